@@ -12,6 +12,7 @@ from numbers import Integral, Real
 
 # Up to this many cut points a chain of comparisons is faster than a binary search.
 MAX_CHAINED_CUTS = 16
+MAX_FUSED_ELEMENTS = 16
 
 
 def quoted(name: str) -> str:
@@ -44,6 +45,21 @@ def array_of(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def unfused(items: Sequence[str]) -> list[str]:
+    """The expressions of a wide projection, in a form that Spark compiles into many small methods.
+
+    Whole-stage code generation would put them all into one method, too large for the JVM to compile and some
+    five times slower. It leaves a projection alone if that holds a lambda function.
+    """
+    if len(items) <= MAX_FUSED_ELEMENTS:
+        return list(items)
+    return [*items[:-1], f"transform(array({items[-1]}), _same -> _same)[0]"]
+
+
+def wide_array_of(items: Sequence[str]) -> str:
+    return array_of(unfused(items))
+
+
 def stacked(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
     """A generator that turns each input row into the given rows of expressions."""
     cells = ", ".join(cell for row in rows for cell in row)

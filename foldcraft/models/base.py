@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.functions.sqltext import array_of, literal, quoted
+from foldcraft.functions.sqltext import literal, quoted, wide_array_of
 from foldcraft.functions.values import number, present
 from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES, feature_width
@@ -76,7 +76,7 @@ class Trial:
 
 def chosen_features(columns: Sequence[int] | None) -> str:
     """SQL for the ``features`` array, or for some of its positions."""
-    return FEATURES if columns is None else array_of(f"{FEATURES}[{i}]" for i in columns)
+    return FEATURES if columns is None else wide_array_of([f"{FEATURES}[{i}]" for i in columns])
 
 
 def linear_combination(weights: np.ndarray, intercept: float, columns: Sequence[int] | None) -> str:
@@ -147,14 +147,15 @@ class Trainer(ABC):
         self.rows = rows.selectExpr(
             f"{quoted(learner.id_col)} AS id", FEATURES, f"{label} AS label", FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
         ).where("label IS NOT NULL")
-        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
-        for table in self._cached:
-            table.unpersist()
+        self.close()
+
+    def close(self) -> None:
+        """Release whatever the trainer holds in the executors' memory."""
 
     @abstractmethod
     def fit_one(self, trial: Trial) -> Predictor:
@@ -186,10 +187,6 @@ class Trainer(ABC):
     def _as_given(self, rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed("id", self.learner.id_col)
 
-    def _cache(self, table: DataFrame) -> DataFrame:
-        self._cached.append(table.persist())
-        return table
-
 
 class BatchedValidation:
     """For trainers whose ``fit`` and ``score`` handle a whole list of small models in shared passes."""

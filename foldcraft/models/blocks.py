@@ -14,6 +14,7 @@ from foldcraft.models.base import CountingTrainer, Learner, Trial, chosen_featur
 from foldcraft.operators.batches import Summary, aggregate_batches, as_lists, as_matrix
 from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES
+from foldcraft.runtime import materialize
 
 MIN_ROWS_PER_TASK = 4096
 
@@ -21,8 +22,10 @@ Reader = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"block": [as_matrix(batch["values"]).tobytes()]})
+    """The partition, whose size is bounded, is read before anything is sent back: heavy traffic in both
+    directions at once can stall the socket between a Python worker and the JVM for good."""
+    blocks = [as_matrix(batch["values"]).tobytes() for batch in batches]
+    return (pa.record_batch({"block": [block]}) for block in blocks)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
@@ -66,7 +69,11 @@ class BlockTrainer(CountingTrainer):
         label = self.all_classes.number_of("label") if self.all_classes else "label"
         spread, self.tasks = self._spread(MIN_ROWS_PER_TASK)
         values = spread.selectExpr(f"concat({FEATURES}, array(double({label}), double({FOLD}))) AS `values`")
-        self._blocks = self._cache(values.mapInArrow(_pack, "block binary"))
+        # Passes read the cache. After a lost executor they read the checkpoint rather than repeat the shuffle.
+        self._blocks = materialize(values.mapInArrow(_pack, "block binary")).persist()
+
+    def close(self) -> None:
+        self._blocks.unpersist()
 
     def class_numbers(self, labels: Sequence) -> np.ndarray:
         """How the blocks write these labels."""

@@ -89,31 +89,45 @@ def _predictions(blocks: Iterator[np.ndarray], checks: Sequence[tuple]) -> Itera
 
 
 class LogisticTrainer(BatchedValidation, BlockTrainer):
+    def __init__(self, learner: Learner, rows: DataFrame) -> None:
+        super().__init__(learner, rows)
+        self._reader = cache(reader)
+        # A refit on other folds or fewer features starts from the last solution for the same penalty and classes.
+        self._solved: dict[tuple, np.ndarray] = {}
+
+    def _kind(self, trial: Trial) -> tuple:
+        return trial.learner.c, trial.learner.penalty, *self.class_sizes(trial)
+
+    def _terms(self, trial: Trial) -> list[int]:
+        return [*(range(self.width) if trial.columns is None else trial.columns), self.width]
+
+    def _problem(self, trial: Trial) -> Problem:
+        classes, earlier = self.class_numbers(self.class_sizes(trial)), self._solved.get(self._kind(trial))
+        return Problem(
+            self._reader(trial.folds, trial.columns),
+            partial(log_loss, classes=classes),
+            width=len(self._terms(trial)) - 1,
+            outputs=1 if len(classes) == 2 else len(classes),
+            start=None if earlier is None else earlier[:, self._terms(trial)],
+            **{trial.learner.penalty: 1 / trial.learner.c},
+        )
+
     def fit_one(self, trial: Trial) -> Predictor:
         return self.fit([trial])[0]
 
     def fit(self, trials: Sequence[Trial]) -> list[Predictor]:
-        shared_reader = cache(reader)
-        problems = []
-        for trial in trials:
-            classes = self.class_numbers(self.classes_of(trial).labels)
-            problems.append(
-                Problem(
-                    shared_reader(trial.folds, trial.columns),
-                    partial(log_loss, classes=classes),
-                    width=self.width if trial.columns is None else len(trial.columns),
-                    outputs=1 if len(classes) == 2 else len(classes),
-                    **{trial.learner.penalty: 1 / trial.learner.c},
-                )
-            )
+        problems = [self._problem(trial) for trial in trials]
         if max(problem.outputs * (problem.width + 1) for problem in problems) <= MAX_NEWTON_WEIGHTS:
             solutions = minimise(self, problems)
         else:
             solutions = [self._fit_wide(trial) for trial in trials]
-        return [
-            LogisticModel(weights=weights, columns=trial.columns, classes=self.classes_of(trial))
-            for trial, weights in zip(trials, solutions)
-        ]
+        models = []
+        for trial, weights in zip(trials, solutions):
+            padded = np.zeros((len(weights), self.width + 1))
+            padded[:, self._terms(trial)] = weights
+            self._solved[self._kind(trial)] = padded
+            models.append(LogisticModel(weights=weights, columns=trial.columns, classes=self.classes_of(trial)))
+        return models
 
     def _fit_wide(self, trial: Trial) -> np.ndarray:
         rows = trial.rows_of(self.rows).select(

@@ -26,6 +26,10 @@ MOMENTUM_DECAY = 0.9
 VELOCITY_DECAY = 0.999
 # With early stopping, one training row in this many only measures the loss.
 WATCH_EVERY = 10
+# A pass counts as an improvement if it lowers the watched loss by this share.
+MIN_IMPROVEMENT = 0.001
+# The weights of idle units fade toward 0. Gradients stop at this size, as arithmetic on denormal numbers is very slow.
+NEGLIGIBLE_GRADIENT = 1e-15
 
 
 @dataclass(eq=False, kw_only=True)
@@ -45,7 +49,7 @@ class Network(Learner):
     passes: int = 500
     patience: int | None = 3
     learning_rate: float = 0.001
-    batch_size: int = 64
+    batch_size: int = 200
     l2: float = 0.0001
     dropout: float = 0.0
 
@@ -148,6 +152,7 @@ class _LocalPass:
                 batch = order[start : start + self.batch_size]
                 gradient = self.layout.gradient(layers, features[batch], targets[batch], self._masks(draw, len(batch)))
                 gradient = (gradient + self.l2 * weights) / self.batch_size
+                gradient[np.abs(gradient) < NEGLIGIBLE_GRADIENT] = NEGLIGIBLE_GRADIENT
                 steps += 1
                 momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
                 velocity += (1 - VELOCITY_DECAY) * (gradient**2 - velocity)
@@ -197,7 +202,7 @@ class NetworkTrainer(BlockTrainer):
             rate = learner.learning_rate * (1 - number / learner.passes)
             one_pass = partial(local.run, state=state, steps=steps, rate=rate, seed=[learner.seed, number])
             trained, summed_state, summed_steps, watched_loss = self.aggregate(one_pass)
-            if watched_loss < best_loss:
+            if watched_loss < best_loss * (1 - MIN_IMPROVEMENT):
                 best_loss, best_pass, weights = watched_loss, number, state[0]
             elif watches and number - best_pass >= learner.patience:
                 break

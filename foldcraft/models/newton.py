@@ -30,7 +30,8 @@ Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, Callable[[int
 class Problem:
     """Minimise ``loss + l1 * sum(|w|) + l2 * sum(w^2) / 2`` with a free intercept per output.
 
-    Neighbouring problems with the same ``read`` object share the work of reading.
+    Neighbouring problems with the same ``read`` object share the work of reading. ``start`` is a first
+    guess of the weights; without one they start at 0.
     """
 
     read: Reader
@@ -40,6 +41,7 @@ class Problem:
     l1: float = 0.0
     l2: float = 0.0
     tolerance: float = 1e-8
+    start: np.ndarray | None = None
 
 
 def with_intercept(features: np.ndarray) -> np.ndarray:
@@ -84,7 +86,7 @@ class _Descent:
         self.problem = problem
         is_penalised = np.tile(np.append(np.ones(problem.width), 0.0), problem.outputs)
         self._l1, self._l2 = problem.l1 * is_penalised, problem.l2 * is_penalised
-        self._best = self._trying = np.zeros(len(is_penalised))
+        self._best = self._trying = np.zeros(len(is_penalised)) if problem.start is None else problem.start.ravel()
         self._objective = np.inf
         self.is_done = False
 

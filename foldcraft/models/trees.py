@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from foldcraft.models.base import (
     Trial,
     chosen_features,
 )
-from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently, shared_folder
+from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently, materialize
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
@@ -165,14 +167,19 @@ class TreeModel(Predictor):
         return self._with_decision(scored, array_of(probabilities)).drop("_vector", *outputs)
 
 
+def _without_summary(model: Model) -> Model:
+    """A forest's training summary holds the session, which cannot be sent to tasks once it has observed metrics."""
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
+    return model
+
+
 class TreeTrainer(CountingTrainer):
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         super().__init__(learner, rows)
-        # MLlib cuts the lineage of long boosting runs with checkpoints once the shared folder is set.
-        shared_folder(self.spark)
         spread, tasks = self._spread(MIN_ROWS_PER_TASK)
-        self.rows = self._cache(spread)
-        self.rows.count()
+        # Trees take a job per level. With the lineage cut, their tasks do not each carry the whole feature plan.
+        self.rows = materialize(spread)
         self._idle_slots = min(math.ceil(4 * self.spark.sparkContext.defaultParallelism / tasks), CONCURRENT_ACTIONS)
 
     def fit_one(self, trial: Trial) -> TreeModel:
@@ -190,10 +197,10 @@ class TreeTrainer(CountingTrainer):
                 F.expr(f"double({target}{'' if against_rest is None else f' = {against_rest}'}) AS label"),
                 F.expr(f"{weight} AS weight"),
             )
-            outputs = {"predictionCol": f"_member{number}"}
-            if classes is not None:
-                outputs = {"probabilityCol": f"_member{number}", "predictionCol": "", "rawPredictionCol": ""}
-            return estimator.setParams(featuresCol="_vector", weightCol="weight", **outputs).fit(rows)
+            model = estimator.setFeaturesCol("_vector").setWeightCol("weight").fit(rows)
+            if classes is None:
+                return model.setPredictionCol(f"_member{number}")
+            return _without_summary(model).setProbabilityCol(f"_member{number}").setPredictionCol("").setRawPredictionCol("")
 
         return TreeModel(
             models=concurrently(self.spark, grow, range(len(members))),

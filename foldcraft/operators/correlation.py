@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.functions.values import number
+from foldcraft.operators.frames import per_column
 from foldcraft.operators.moments import pairwise_correlations
 from foldcraft.runtime import summary_table
 from foldcraft.stages import Fitted, Stage
@@ -30,14 +31,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> dict[str, tuple[int, float | None]]:
     """Each column's number of rows shared with the label, and its correlation with the label over those."""
-    aggregates = []
-    for name in columns:
-        x = f"IF({number(label)} IS NULL, NULL, {number(name)})"
-        y = f"IF({number(name)} IS NULL, NULL, {number(label)})"
-        pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        aggregates.append(f"struct(count({x}), IF(min({x}) < max({x}) AND min({y}) < max({y}), {pearson}, NULL))")
-    found = zip(columns, df.selectExpr(*aggregates).first())
-    return {name: (count, r if r is None else max(-1.0, min(r, 1.0))) for name, (count, r) in found}
+    x, y = "IF(y IS NULL, NULL, x)", "IF(x IS NULL, NULL, y)"
+    pearson = f"try_divide(covar_pop(x, y), stddev_pop({x}) * stddev_pop({y}))"
+    aggregates = [f"count({x})", f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {pearson}, NULL)"]
+    found = per_column(df, columns, aggregates, f"{number(label)} AS y")
+    return {name: (count or 0, r if r is None else max(-1.0, min(r, 1.0))) for name, (count, r) in found.items()}
 
 
 def rank_by_label_correlation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcraft.functions.sqltext import array_of, literal, quoted, unique_names
+from foldcraft.functions.sqltext import array_of, literal, quoted, unfused, unique_names
 from foldcraft.operators.frames import ORIGIN_NUMBER, stack_sources, union_all, unstack_source
 from foldcraft.operators.vocabulary import Domain, Vocabulary, level_cells
 from foldcraft.runtime import summary_table
@@ -31,7 +31,8 @@ class Feature(NamedTuple):
 def select_features(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One column per feature. Names that differ only by case get a suffix, as Spark cannot tell them apart."""
     names = unique_names(feature.name for feature in features)
-    return df.selectExpr(*(f"{feature.sql} AS _{i}" for i, feature in enumerate(features))).toDF(*names)
+    values = unfused([feature.sql for feature in features])
+    return df.selectExpr(*(f"{value} AS _{i}" for i, value in enumerate(values))).toDF(*names)
 
 
 def encoding_plan(df: DataFrame, columns: Sequence[str], max_one_hot: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import cuts_below, literal, stacked
 from foldcraft.functions.values import number, present
 from foldcraft.operators.correlation import label_correlations
+from foldcraft.operators.frames import per_column
 from foldcraft.operators.quantiles import quantile_edges
 from foldcraft.operators.vocabulary import LEVEL_KEY, level_cells
 from foldcraft.runtime import summary_table
@@ -24,12 +25,12 @@ def feature_variances(df: DataFrame, numeric: Sequence[str], categorical: Sequen
 
     An indicator's variance follows from its level's count, so the indicators are never built.
     """
-    n_rows, *variances = df.selectExpr("count(*)", *(f"var_pop({number(name)})" for name in numeric)).first()
-    result = summary_table(df.sparkSession, zip(numeric, variances), "feature string, pop_variance double")
+    variances = [(name, *found) for name, found in per_column(df, numeric, ["var_pop(x)"]).items()]
+    result = summary_table(df.sparkSession, variances, "feature string, pop_variance double")
     if not categorical:
         return result
     counts = level_cells(df, categorical).groupBy(*LEVEL_KEY).count()
-    total = literal(max(n_rows, 1))
+    total = literal(max(df.count(), 1))
     name = f"concat({literal(list(categorical))}[slot], '_', text)"
     return result.union(counts.selectExpr(name, f"(count / {total}) * (({total} - count) / {total})"))
 

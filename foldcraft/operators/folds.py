@@ -57,13 +57,15 @@ def kfold(
     """
     order = RowOrder.by_id(df, id_col, seed)
     held_out = _test_rows(order.n_rows, test_share)
-    fold = order.run_number({None: [*fold_lengths(order.n_rows - held_out, folds), held_out]})
+    fold = order.run_number({0: [*fold_lengths(order.n_rows - held_out, folds), held_out]})
     return df.withColumn(FOLD, F.expr(f"({fold} + 1) % {folds + 1} - 1" if held_out else fold))
 
 
-def _deal_strata(df: DataFrame, stratum: str, folds: int, seed: int | None, id_col: str) -> tuple[DataFrame, int]:
+def _deal_strata(
+    df: DataFrame, stratum: str, folds: int, seed: int | None, id_col: str, n_rows: int | None = None
+) -> tuple[DataFrame, int]:
     """Folds whose sizes differ by at most one, overall and in each stratum, and the number of strata."""
-    order = RowOrder.by_id(df.where(f"{stratum} IS NOT NULL"), id_col, seed, group=stratum)
+    order = RowOrder.by_id(df.where(f"{stratum} IS NOT NULL"), id_col, seed, stratum, n_rows)
     lengths, dealt = {}, 0
     for value, size in order.sizes.items():
         lengths[value] = fold_lengths(size, folds, dealt)
@@ -102,12 +104,14 @@ def regression_kfold(
 ) -> DataFrame:
     """Add ``kfold`` so that every decile of a numeric label is spread evenly; ``stratum_col`` keeps the decile."""
     values = df.selectExpr(f"{number(label)} AS value").where("value IS NOT NULL")
-    # Counting exactly shuffles every distinct value, so it is left to labels that have few.
+    n_rows, roughly_distinct = values.selectExpr("count(*)", "approx_count_distinct(value, 0.1)").first()
     parts = MAX_LABEL_BINS
-    if values.selectExpr("approx_count_distinct(value, 0.1)").first()[0] < 10 * MAX_LABEL_BINS:
+    # Counting exactly shuffles every distinct value, so it is left to labels that have few.
+    if roughly_distinct < 10 * MAX_LABEL_BINS:
         parts = min(parts, max(values.distinct().count(), 1))
     stratum = stratum_col or "_stratum"
-    folded, _ = _deal_strata(quantile_bins(df, label, parts, stratum), quoted(stratum), folds, seed, id_col)
+    binned = quantile_bins(df, label, parts, stratum, n_rows)
+    folded, _ = _deal_strata(binned, quoted(stratum), folds, seed, id_col, n_rows)
     return folded.drop("_stratum")
 
 
@@ -139,13 +143,13 @@ def holdout(
     kept = order.n_rows - held_out
     if position_col is not None:
         return order.numbered(position_col).withColumn(FOLD, F.expr(f"int({quoted(position_col)} >= {kept})"))
-    return df.withColumn(FOLD, F.expr(order.run_number({None: [kept, held_out]})))
+    return df.withColumn(FOLD, F.expr(order.run_number({0: [kept, held_out]})))
 
 
 def _is_test(df: DataFrame, share: float, seed: int | None, id_col: str) -> str:
     order = RowOrder.by_id(df, id_col, seed)
     held_out = _test_rows(order.n_rows, share)
-    return f"({order.run_number({None: [order.n_rows - held_out, held_out]})} = 1)"
+    return f"({order.run_number({0: [order.n_rows - held_out, held_out]})} = 1)"
 
 
 def train_test_split(df: DataFrame, test_share: float = 0.2, *, seed: int = 42, id_col: str = "id") -> DataFrame:

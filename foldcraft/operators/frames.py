@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from foldcraft.functions.sqltext import array_of, literal, quoted
+from foldcraft.functions.sqltext import literal, quoted, stacked, wide_array_of
 from foldcraft.functions.values import number
 
 FEATURES = "features"
@@ -35,6 +35,19 @@ def feature_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return columns_of_type(df, (NumericType, StringType), exclude)
 
 
+def per_column(df: DataFrame, columns: Sequence[str], aggregates: Sequence[str], *extras: str) -> dict[str, list]:
+    """Aggregates of ``x``, which stands for each numeric column in turn, in one pass; all null for an empty table.
+
+    The aggregates may also use the ``extras``. In long form the plan stays small however many columns there are.
+    """
+    found = {}
+    if columns:
+        values = stacked([(str(slot), number(name)) for slot, name in enumerate(columns)], ("slot", "x"))
+        summaries = df.selectExpr(values, *extras).groupBy("slot").agg(*map(F.expr, aggregates))
+        found = {slot: results for slot, *results in summaries.collect()}
+    return {name: found.get(slot, [None] * len(aggregates)) for slot, name in enumerate(columns)}
+
+
 def first_rows(df: DataFrame, count: int, id_col: str = "id") -> DataFrame:
     return df.orderBy(quoted(id_col)).limit(count)
 
@@ -88,7 +101,7 @@ def array_to_columns(df: DataFrame, column: str, names: Sequence[str] | int) ->
 
 def feature_array(values: Sequence[str]) -> Column:
     """The ``features`` column that learners read: SQL values as doubles, gaps as 0, the width as metadata."""
-    array = array_of(f"coalesce(double({value}), 0D)" for value in values)
+    array = wide_array_of([f"coalesce(double({value}), 0D)" for value in values])
     return F.expr(array).alias(FEATURES, metadata={"width": len(values)})
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 from foldcraft.functions.sqltext import array_of, literal, quoted
 from foldcraft.functions.values import level, number
 from foldcraft.operators.folds import FOLD
+from foldcraft.operators.frames import per_column
 from foldcraft.operators.lookup import lookup_join
 from foldcraft.operators.ordering import running_totals
 from foldcraft.operators.scaling import centre_and_scale
@@ -46,13 +47,9 @@ def with_other_fold_codes(folded: DataFrame, outputs: Mapping[str, str], folds:
 
 def with_other_fold_scaling(folded: DataFrame, outputs: Mapping[str, str], folds: int) -> DataFrame:
     """For each column in ``outputs``, add its value standardised by the other folds' mean and deviation."""
-    training_values = {
-        column: [f"IF({FOLD} <> {fold}, {number(column)}, NULL)" for fold in range(folds)] for column in outputs
-    }
-    aggregates = (array_of(map(centre_and_scale, values)) for values in training_values.values())
-    learned = folded.where(f"{FOLD} >= 0").selectExpr(*aggregates).first()
+    aggregates = [array_of(centre_and_scale(f"IF({FOLD} <> {fold}, x, NULL)")) for fold in range(folds)]
     scaled = {}
-    for (column, output), scales in zip(outputs.items(), learned):
-        own = f"get({literal(scales)}, {FOLD})"
-        scaled[output] = F.expr(f"({number(column)} - {own}[0]) / {own}[1]")
+    for column, scales in per_column(folded.where(f"{FOLD} >= 0"), list(outputs), aggregates, FOLD).items():
+        own = f"get(CAST({literal(scales)} AS array<array<double>>), {FOLD})"
+        scaled[outputs[column]] = F.expr(f"({number(column)} - {own}[0]) / {own}[1]")
     return folded.withColumns(scaled)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import literal, quoted
@@ -24,10 +24,8 @@ def lookup_join(
     ``spread_by``; only the table's rows for those keys are repeated.
     """
     if table_bytes is None:
-        size = Observation()
-        measure = F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0) AS n_bytes")
-        table = materialize(table.observe(size, measure))
-        table_bytes = size.get["n_bytes"]
+        table = materialize(table)
+        table_bytes = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0] or 0
     if table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, "left")
 

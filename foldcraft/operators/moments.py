@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldcraft.functions.sqltext import array_of
+from foldcraft.functions.sqltext import wide_array_of
 from foldcraft.functions.values import number
 from foldcraft.operators.batches import aggregate_batches, as_matrix
 
@@ -112,7 +112,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> tuple[np.nda
 
     A correlation is NaN where either column is constant on those rows.
     """
-    rows = df.selectExpr(f"{array_of(map(number, columns))} AS `values`")
+    rows = df.selectExpr(f"{wide_array_of([number(name) for name in columns])} AS `values`")
     nothing = np.zeros((len(columns), len(columns)))
     counts, _, squares, products = aggregate_batches(rows, _summarise_pairs, _merge_pairs) or (nothing,) * 4
     correlations = _pearson((products + products.T) / 2, squares)

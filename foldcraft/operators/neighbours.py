@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import quoted
-from foldcraft.operators.batches import as_matrix
+from foldcraft.operators.batches import as_lists, as_matrix
 from foldcraft.operators.frames import FEATURES
 from foldcraft.operators.kdtree import KdTree
 from foldcraft.runtime import cluster_width, materialize, summary_table
@@ -80,12 +80,15 @@ def _search_cell(queries: pa.Table, points: pa.Table, k: int, power: int, shrink
         ["distance", *chosen.column_names],
     )
     offsets = np.searchsorted(rows[order], np.arange(len(targets) + 1)).astype(np.int32)
-    return queries.select(["id", FEATURES]).append_column("neighbours", pa.ListArray.from_arrays(offsets, neighbours))
+    per_query = pa.ListArray.from_arrays(offsets, neighbours)
+    return pa.table({"id": queries["id"], FEATURES: as_lists(targets), "neighbours": per_query})
 
 
-def _own_cells(batches: Iterator[pa.RecordBatch], cells: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("cell", pa.array(KdTree(*cells.value).leaf_of(as_matrix(batch[FEATURES]))))
+def _in_own_cell(df: DataFrame, cells: Broadcast) -> DataFrame:
+    def locate(features: pa.Array) -> pa.Array:
+        return pa.array(KdTree(*cells.value).leaf_of(as_matrix(features)))
+
+    return df.withColumn("cell", F.arrow_udf(locate, "bigint")(FEATURES))
 
 
 def _other_cells(batches: Iterator[pa.RecordBatch], cells: Broadcast, power: int, shrink: float) -> Iterator[pa.RecordBatch]:
@@ -101,10 +104,6 @@ def _other_cells(batches: Iterator[pa.RecordBatch], cells: Broadcast, power: int
             yield part.take(rows[is_other]).append_column("cell", pa.array(leaves[is_other]))
 
 
-def _with_cells(df: DataFrame, route) -> DataFrame:
-    return df.mapInArrow(route, ", ".join([*(f"{name} {kind}" for name, kind in df.dtypes), "cell bigint"]))
-
-
 def _cut_into_cells(points: DataFrame, k: int) -> Broadcast:
     """Cells from a bounded sample. Every cell holds at least k points, unless there are fewer in all."""
     n_points, width = points.selectExpr("count(*)", f"coalesce(max(size({FEATURES})), 1)").first()
@@ -160,15 +159,16 @@ def nearest_neighbours(
 
     # Of many equal points only the k lowest ids can be anyone's neighbours. Spark drops the rest before the shuffle.
     candidates = points.selectExpr(f"{quoted(id_col)} AS neighbour_id", FEATURES, f"{quoted(label)} AS label")
-    copy_no = F.expr(f"row_number() OVER (PARTITION BY {FEATURES} ORDER BY neighbour_id)")
+    copy_no = F.expr(f"row_number() OVER (PARTITION BY xxhash64({FEATURES}), {FEATURES} ORDER BY neighbour_id)")
     candidates = materialize(candidates.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no"))
     cells = _cut_into_cells(candidates, k)
-    located = _with_cells(candidates, partial(_own_cells, cells=cells))
+    located = _in_own_cell(candidates, cells)
 
     unbounded = queries.selectExpr(f"{quoted(id_col)} AS id", FEATURES, "double('inf') AS reach")
-    at_home = materialize(_search(_with_cells(unbounded, partial(_own_cells, cells=cells)), located, search_cell))
+    at_home = materialize(_search(_in_own_cell(unbounded, cells), located, search_cell))
     bounded = at_home.selectExpr("id", FEATURES, f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS reach")
-    travelling = _with_cells(bounded, partial(_other_cells, cells=cells, power=power, shrink=shrink))
+    route = partial(_other_cells, cells=cells, power=power, shrink=shrink)
+    travelling = bounded.mapInArrow(route, bounded.selectExpr("*", "bigint(NULL) AS cell").schema.toNullable())
     found = at_home.union(_search(travelling, located, search_cell)).selectExpr("id", "inline(neighbours)")
     ranked = found.withColumn("place", F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)"))
     return ranked.where(f"place <= {k}").selectExpr(

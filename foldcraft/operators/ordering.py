@@ -10,23 +10,25 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from foldcraft.functions.sqltext import cuts_below, literal, quoted
-from foldcraft.runtime import cluster_width
+from foldcraft.functions.sqltext import MAX_CHAINED_CUTS, cuts_below, literal, quoted
+from foldcraft.runtime import cluster_width, summary_table
 
 ROWS_PER_RANGE = 500_000
 MIN_ROWS_PER_RANGE = 64
 MAX_RANGES = 16_384
 SAMPLED_KEYS_PER_RANGE = 20
-MAX_GROUPS = 100_000
 SAMPLE_SEED = 1
+# The most row counts, one per group and range, that an order fetches and later broadcasts.
+MAX_CELLS = 500_000
 
 
 def seeded_hash(id_col: str, seed: int) -> str:
@@ -34,6 +36,10 @@ def seeded_hash(id_col: str, seed: int) -> str:
     return f"xxhash64({literal(seed)}, {quoted(id_col)})"
 
 
+def _type_of(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
+
+
 def _sampled_cuts(keyed: DataFrame, n_rows: int | None) -> list:
     n_rows = keyed.count() if n_rows is None else n_rows
     to_fill_cluster = min(2 * cluster_width(keyed.sparkSession), n_rows // MIN_ROWS_PER_RANGE)
@@ -45,8 +51,14 @@ def _sampled_cuts(keyed: DataFrame, n_rows: int | None) -> list:
 
 
 def _with_range(keyed: DataFrame, cuts: Sequence) -> DataFrame:
-    key_type = keyed.schema["_key"].dataType.simpleString()
-    return keyed.selectExpr("*", f"{cuts_below('_key', cuts, key_type)} AS _range")
+    return keyed.selectExpr("*", f"coalesce({cuts_below('_key', cuts, _type_of(keyed, '_key'))}, 0) AS _range")
+
+
+class _Cell(NamedTuple):
+    """The rows of one group in one range: the position of the first of them, and the range's number."""
+
+    start: int
+    range_number: int
 
 
 class RowOrder:
@@ -54,73 +66,96 @@ class RowOrder:
 
     Both are SQL expressions that are never null. Building the order counts the rows per range, reading only
     those two. ``sizes`` then gives each group's row count, groups in the order of their smallest key;
-    without a ``group`` there is one, called ``None``. Groups are things like classes or columns.
+    without a ``group`` there is one, called 0. Groups are things like classes or columns.
+    ``n_rows``, the row count or a close upper bound, saves a pass if the caller knows it.
     """
 
     def __init__(
         self,
         df: DataFrame,
         key: str,
-        group: str | None = None,
+        group: str = "0",
         n_rows: int | None = None,
         cuts: Sequence | None = None,
     ) -> None:
-        self._df = df
-        self._group = group
-        self._key = key if group is None else f"named_struct('grouped_by', {group}, 'ordered_by', {key})"
-        keyed = df.selectExpr("*", f"{self._key} AS _key")
-        self._key_type = keyed.schema["_key"].dataType.simpleString()
-        cuts = _sampled_cuts(keyed, n_rows) if cuts is None else cuts
-        self._ranged = _with_range(keyed, cuts)
-
-        parts = ("0 AS _group", "_key") if group is None else ("_key.grouped_by AS _group", "_key.ordered_by AS _key")
-        counted = self._ranged.selectExpr("_range", *parts).groupBy("_range", "_group")
-        cells = counted.agg(F.count("*"), F.min("_key")).limit(MAX_GROUPS + MAX_RANGES + 1).collect()
-        range_sizes, group_sizes = Counter(), Counter()
-        for range_number, value, count, _ in sorted(cells, key=lambda cell: cell[3]):
-            range_sizes[range_number] += count
-            group_sizes[None if group is None else value] += count
-        if len(group_sizes) > MAX_GROUPS:
-            raise ValueError(f"{group} has more than {MAX_GROUPS} values; bin it before grouping by it.")
-        self.sizes: dict[Hashable, int] = dict(group_sizes)
-        self._range_starts = list(accumulate((range_sizes[i] for i in range(len(cuts))), initial=0))
-        groups = sorted(self.sizes)
-        self._group_starts = dict(zip(groups, accumulate((self.sizes[value] for value in groups), initial=0)))
+        self._key, self._group, self._columns = key, group, df.columns
+        keyed = df.selectExpr("*", f"{group} AS _group", f"{key} AS _key")
+        self._ranged, counted = self._count_cells(keyed, _sampled_cuts(keyed, n_rows) if cuts is None else cuts)
+        self.sizes: dict[Hashable, int] = {}
+        self._cells: dict[Hashable, list[_Cell]] = defaultdict(list)
+        for value, range_number, count, _ in sorted(counted, key=lambda cell: cell.smallest):
+            self._cells[value].append(_Cell(self.sizes.setdefault(value, 0), range_number))
+            self.sizes[value] += count
+
+    @staticmethod
+    def _count_cells(keyed: DataFrame, cuts: Sequence) -> tuple[DataFrame, list]:
+        """The table with its ranges, and the rows per group and range. Very many groups get wider ranges."""
+        while True:
+            ranged = _with_range(keyed, cuts)
+            cells = ranged.groupBy("_group", "_range").agg(F.expr("count(*)"), F.expr("min(_key) AS smallest"))
+            counted = cells.limit(MAX_CELLS + 1).collect()
+            if len(counted) <= MAX_CELLS:
+                return ranged, counted
+            if not cuts:
+                raise ValueError(f"There are more than {MAX_CELLS} groups; bin the values before grouping by them.")
+            merged = max(math.ceil(len({cell[0] for cell in counted}) * (len(cuts) + 1) / MAX_CELLS), 2)
+            cuts = cuts[merged - 1 :: merged]
 
     @classmethod
-    def by_id(cls, df: DataFrame, id_col: str, seed: int | None = None, group: str | None = None) -> RowOrder:
+    def by_id(
+        cls, df: DataFrame, id_col: str, seed: int | None = None, group: str = "0", n_rows: int | None = None
+    ) -> RowOrder:
         """Ascending id order, or with a seed a shuffle that depends on nothing but seed and ids."""
         if seed is None:
-            return cls(df, quoted(id_col), group)
+            return cls(df, quoted(id_col), group, n_rows)
         key = seeded_hash(id_col, seed)
         if not isinstance(df.schema[id_col].dataType, IntegralType):
-            return cls(df, f"named_struct('drawn', {key}, 'id', {quoted(id_col)})", group)
-        if group is not None:
-            return cls(df, key, group)
+            return cls(df, f"named_struct('drawn', {key}, 'id', {quoted(id_col)})", group, n_rows)
+        # Hashes are spread evenly, so equal steps cut them well without a sample.
         ranges = min(2 * cluster_width(df.sparkSession), MAX_RANGES)
-        return cls(df, key, cuts=[(i << 64) // ranges - (1 << 63) for i in range(1, ranges)])
+        return cls(df, key, group, cuts=[(i << 64) // ranges - (1 << 63) for i in range(1, ranges)])
 
     @property
     def n_rows(self) -> int:
         return sum(self.sizes.values())
 
+    def _with_cells(self, rows: Sequence[tuple], column: str) -> DataFrame:
+        """The rows of some cells, each with a value of its cell. There are at most ``MAX_CELLS`` to broadcast."""
+        schema = f"_group {_type_of(self._ranged, '_group')}, _range int, {column}"
+        cells = summary_table(self._ranged.sparkSession, rows, schema)
+        return self._ranged.join(F.broadcast(cells), ["_group", "_range"])
+
     def numbered(self, output: str) -> DataFrame:
         """The table with each row's gap-free 0-based position in its group. Keys must be unique."""
-        in_range = "row_number() OVER (PARTITION BY _range ORDER BY _key) - 1"
-        position = f"{literal(self._range_starts)}[_range] + ({in_range})"
-        if self._group is not None and self.sizes:
-            groups, starts = list(self._group_starts), list(self._group_starts.values())
-            position += f" - map_from_arrays({literal(groups)}, {literal(starts)})[_key.grouped_by]"
-        return self._ranged.withColumn(output, F.expr(position)).drop("_key", "_range")
+        starts = [(group, cell.range_number, cell.start) for group, cells in self._cells.items() for cell in cells]
+        position = "_start + row_number() OVER (PARTITION BY _group, _range ORDER BY _key) - 1"
+        others = (quoted(name) for name in self._columns if name != output)
+        return self._with_cells(starts, "_start bigint").selectExpr(*others, f"{position} AS {quoted(output)}")
 
     def keys_at(self, positions: Mapping[Hashable, Sequence[int]]) -> dict[Hashable, list]:
-        """The keys at some 0-based positions of each group. Equal keys each take a position."""
-        overall = {group: [self._group_starts[group] + i for i in wanted] for group, wanted in positions.items()}
-        found = self._select([position for wanted in overall.values() for position in wanted])
-        return {
-            group: [found[position] if self._group is None else found[position][1] for position in wanted]
-            for group, wanted in overall.items()
-        }
+        """The keys at some 0-based positions of each group. Equal keys each take a position.
+
+        Only the ranges that hold such a position are shuffled, with their equal keys merged beforehand.
+        """
+        wanted: dict[tuple[Hashable, _Cell], set[int]] = defaultdict(set)
+        for group, asked in positions.items():
+            cells = self._cells[group]
+            for position in asked:
+                cell = cells[bisect_right(cells, position, key=lambda cell: cell.start) - 1]
+                wanted[group, cell].add(position - cell.start)
+        found = {}
+        if wanted:
+            listed = list(wanted)
+            numbers = [(group, cell.range_number, number) for number, (group, cell) in enumerate(listed)]
+            spans = self._with_cells(numbers, "_cell int").groupBy("_cell", "_key").count().selectExpr(
+                "*", "sum(count) OVER (PARTITION BY _cell ORDER BY _key ROWS UNBOUNDED PRECEDING) AS stop"
+            )
+            offsets = spans.selectExpr("*", f"explode({literal(list(map(sorted, wanted.values())))}[_cell]) AS _offset")
+            hits = offsets.where("_offset >= stop - count AND _offset < stop").select("_cell", "_offset", "_key")
+            for number, offset, key in hits.collect():
+                group, cell = listed[number]
+                found[group, cell.start + offset] = key
+        return {group: [found[group, position] for position in asked] for group, asked in positions.items()}
 
     def run_number(self, lengths: Mapping[Hashable, Sequence[int]]) -> str:
         """SQL for the run that a row falls in when each group is cut into consecutive runs of these lengths.
@@ -128,30 +163,21 @@ class RowOrder:
         Only the keys at the ends of the runs are looked up. Rows are then placed by comparing their key
         with those, so the table itself is neither sorted nor shuffled.
         """
-        runs = [
-            (run, length) for group in self._group_starts for run, length in enumerate(lengths[group]) if length
-        ]
-        last_positions = [end - 1 for end in accumulate(length for _, length in runs)][:-1]
-        found = self._select(last_positions)
-        place = cuts_below(self._key, [found[position] for position in last_positions], self._key_type)
-        numbers = [run for run, _ in runs]
-        return place if numbers == list(range(len(runs))) else f"int({literal(numbers)}[{place}])"
-
-    def _select(self, positions: Sequence[int]) -> dict:
-        """The keys at positions of the whole order. Only the ranges that hold one are shuffled."""
-        positions = sorted(set(positions))
-        if not positions:
-            return {}
-        ranges = sorted({bisect_right(self._range_starts, position) - 1 for position in positions})
-        nearby = self._ranged.where(f"_range IN ({', '.join(map(str, ranges))})")
-        so_far = "sum(count) OVER (PARTITION BY _range ORDER BY _key ROWS UNBOUNDED PRECEDING)"
-        spans = nearby.groupBy("_range", "_key").count().selectExpr(
-            "_key", "count", f"{literal(self._range_starts)}[_range] + {so_far} AS stop"
-        )
-        passed_before, passed = (cuts_below(end, positions, "bigint") for end in ("stop - count", "stop"))
-        hits = sorted(spans.where(f"{passed} > {passed_before}").select("stop", "_key").collect())
-        stops = [stop for stop, _ in hits]
-        return {position: hits[bisect_right(stops, position)][1] for position in positions}
+        groups = sorted(self.sizes)
+        runs = {group: [run for run, length in enumerate(lengths[group]) if length] for group in groups}
+        last_keys = self.keys_at({group: [end - 1 for end in accumulate(filter(None, lengths[group]))] for group in groups})
+        key_type = _type_of(self._ranged, "_key")
+        if len(groups) <= MAX_CHAINED_CUTS:
+            branches = []
+            for group in groups:
+                place = cuts_below(self._key, last_keys[group][:-1], key_type)
+                run = place if runs[group][-1] < len(runs[group]) else f"int({literal(runs[group])}[{place}])"
+                branches.append(f"WHEN {self._group} = {literal(group)} THEN {run}")
+            return f"CASE {' '.join(branches)} END" if branches else "int(NULL)"
+        ends = [(group, key) for group in groups for key in last_keys[group]]
+        pair_type = f"struct<grouped_by: {_type_of(self._ranged, '_group')}, ordered_by: {key_type}>"
+        place = cuts_below(f"named_struct('grouped_by', {self._group}, 'ordered_by', {self._key})", ends[:-1], pair_type)
+        return f"int({literal([run for group in groups for run in runs[group]])}[{place}])"
 
 
 def with_position(df: DataFrame, seed: int | None = None, id_col: str = "id", output: str = "pos") -> DataFrame:
@@ -165,9 +191,8 @@ def running_totals(df: DataFrame, key: str, totals: Mapping[str, str], within: S
     For each name and SQL expression in ``totals`` it adds ``<name>_so_far``, the sum up to and including the
     row, and ``<name>_total``, the sum over the group. The input is read several times, so materialize it.
     """
-    group = f"struct({', '.join(f'{quoted(name)} AS g{i}' for i, name in enumerate(within)) or '0'})"
-    keyed = df.selectExpr("*", f"named_struct('grouped_by', {group}, 'ordered_by', {key}) AS _key")
-    ranged = _with_range(keyed, _sampled_cuts(keyed, None)).selectExpr("*", "_key.grouped_by AS _group")
+    keyed = df.selectExpr("*", f"struct({', '.join(map(quoted, within)) or '0'}) AS _group", f"{key} AS _key")
+    ranged = _with_range(keyed, _sampled_cuts(keyed, None))
     subtotals = ranged.groupBy("_group", "_range").agg(
         *(F.expr(f"sum({value}) AS _{name}") for name, value in totals.items())
     )
@@ -178,7 +203,7 @@ def running_totals(df: DataFrame, key: str, totals: Mapping[str, str], within: S
         *(f"coalesce(sum(_{name}) OVER ({earlier}), 0) AS _{name}" for name in totals),
         *(f"sum(_{name}) OVER (PARTITION BY _group) AS {name}_total" for name in totals),
     )
-    in_range = "PARTITION BY _group, _range ORDER BY _key.ordered_by ROWS UNBOUNDED PRECEDING"
+    in_range = "PARTITION BY _group, _range ORDER BY _key ROWS UNBOUNDED PRECEDING"
     return ranged.join(offsets, ["_group", "_range"]).selectExpr(
         *map(quoted, df.columns),
         *(f"_{name} + sum({value}) OVER ({in_range}) AS {name}_so_far" for name, value in totals.items()),

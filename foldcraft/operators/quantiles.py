@@ -50,9 +50,9 @@ def bin_by_edges(df: DataFrame, column: str, edges: Sequence[float], output: str
     return df.withColumn(output, F.expr(bin_number(column, edges[1:-1])))
 
 
-def quantile_bins(df: DataFrame, column: str, parts: int, output: str = "bin") -> DataFrame:
+def quantile_bins(df: DataFrame, column: str, parts: int, output: str = "bin", n_rows: int | None = None) -> DataFrame:
     """Add the bin between exact quantiles. Equal edges merge, so there may be fewer bins than ``parts``."""
-    (edges,) = quantile_edges(df, [number(column)], parts)
+    (edges,) = quantile_edges(df, [number(column)], parts, n_rows)
     return bin_by_edges(df, column, sorted(set(edges)), output)
 
 

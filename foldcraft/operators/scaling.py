@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import literal
 from foldcraft.functions.values import number
+from foldcraft.operators.frames import per_column
 from foldcraft.stages import Fitted, Stage
 
 
-def centre_and_scale(value: str) -> str:
-    """An aggregate giving the mean and population deviation of an expression.
+def centre_and_scale(value: str) -> list[str]:
+    """Aggregates for the mean and the population deviation of an expression.
 
     A constant gets its own value and 1, free of rounding; without values the mean is null.
     """
-    varying = f"array(avg({value}), stddev_pop({value}))"
-    return f"IF(min({value}) < max({value}), {varying}, array(min({value}), 1D))"
+    varies = f"min({value}) < max({value})"
+    return [f"IF({varies}, avg({value}), min({value}))", f"IF({varies}, stddev_pop({value}), 1D)"]
 
 
 @dataclass(eq=False)
@@ -29,10 +30,7 @@ class Standardizer(Stage):
     columns: Sequence[str] = ()
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        if not self.columns:
-            return StandardizerModel({})
-        learned = dataset.selectExpr(*(centre_and_scale(number(name)) for name in self.columns)).first()
-        return StandardizerModel(dict(zip(self.columns, learned)))
+        return StandardizerModel(per_column(dataset, self.columns, centre_and_scale("x")))
 
 
 @dataclass(eq=False)

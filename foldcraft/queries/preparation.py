@@ -59,7 +59,8 @@ def _spread(value: str, outputs: dict[str, str]) -> str:
 
 
 def _digits(columns: Sequence[str]) -> str:
-    return f"concat({', '.join(f'string({quoted(name)})' for name in columns)})"
+    digits = (f"IF({quoted(name)} = 1, '1', '0')" for name in columns)
+    return f"concat({', '.join(digits)})"
 
 
 def impute_and_bin(spark: SparkSession, sf_dir: str) -> DataFrame:
