@@ -171,7 +171,7 @@ class Trainer(ABC):
             model, fold = model_and_fold
             scored = model.transform(self._as_given(self.rows.where(f"{FOLD} = {fold}")))
             classes = {"probability": "probability", "positive": model.classes.labels[-1]} if model.classes else {}
-            return metric_table(scored, metrics, "label", **classes).collect()[0].asDict()
+            return metric_table(scored, metrics, "label", **classes).drop("n_bad").collect()[0].asDict()
 
         return concurrently(self.spark, check, checks)
 

@@ -21,7 +21,8 @@ def lookup_join(
 
     A table that is measured, or known from ``table_bytes``, to be small is broadcast. A larger one is joined
     by a shuffle in which the rows of each frequent key are dealt over many tasks by a hash of the column
-    ``spread_by``; only the table's rows for those keys are repeated.
+    ``spread_by``; only the table's rows for those keys are repeated. A stream cannot be searched for
+    frequent keys beforehand; there the size of a batch bounds the work of a task.
     """
     if table_bytes is None:
         table = materialize(table)
@@ -31,7 +32,7 @@ def lookup_join(
 
     salts = min(4 * cluster_width(rows.sparkSession), MAX_SALTS)
     key_hash = f"xxhash64({quoted(on)})"
-    frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).first()[0]
+    frequent = [] if rows.isStreaming else rows.selectExpr(f"{key_hash} AS k").freqItems(["k"], 1 / salts).first()[0]
     copies = f"IF({key_hash} IN ({', '.join(map(literal, frequent))}), {salts}, 1)" if frequent else "1"
     salted = rows.selectExpr("*", f"pmod(hash({quoted(spread_by)}), {copies}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _salt")

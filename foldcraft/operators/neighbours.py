@@ -119,14 +119,16 @@ def _cut_into_cells(points: DataFrame, k: int) -> Broadcast:
 def _search(queries: DataFrame, points: DataFrame, search_cell) -> DataFrame:
     """Search the cell of each routed query. A cell with very many queries is copied to several tasks."""
     crowded = queries.groupBy("cell").count().where(f"count > {QUERIES_PER_TASK}").collect()
-    keys = ["cell"]
     if crowded:
+        # There are fewer cells than sampled points, so the broadcast is bounded.
         rows = [(cell, math.ceil(count / QUERIES_PER_TASK)) for cell, count in crowded]
-        # There are fewer cells than sampled points, so this table is bounded.
-        lanes = F.broadcast(summary_table(queries.sparkSession, rows, "cell bigint, lanes int"))
-        queries = queries.join(lanes, "cell", "left").selectExpr("*", "pmod(hash(id), coalesce(lanes, 1)) AS lane")
-        points = points.join(lanes, "cell", "left").selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
-        keys.append("lane")
+
+        def with_lane(side: DataFrame, lane: str) -> DataFrame:
+            lanes = F.broadcast(summary_table(side.sparkSession, rows, "cell bigint, lanes int"))
+            return side.join(lanes, "cell", "left").fillna({"lanes": 1}).selectExpr(*side.columns, f"{lane} AS lane")
+
+        queries, points = with_lane(queries, "pmod(hash(id), lanes)"), with_lane(points, "explode(sequence(0, lanes - 1))")
+    keys = ["cell", "lane"] if crowded else ["cell"]
     types = dict(queries.dtypes + points.dtypes)
     neighbour = f"struct<distance: double, neighbour_id: {types['neighbour_id']}, label: {types['label']}>"
     schema = f"id {types['id']}, {FEATURES} array<double>, neighbours array<{neighbour}>"

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,6 +29,22 @@ def stream_table(spark: SparkSession, path: str, schema: StructType | str, files
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
 
 
+def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, where rows with equal ``keys`` are copies.
+
+    Spark shuffles every copy to the task that keeps the key's state. So copies that arrive together are
+    merged first, and a row that is repeated millions of times does not flood that task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates(list(keys))
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream. It runs a batch ``every`` interval, or else stops when it has caught up.
 

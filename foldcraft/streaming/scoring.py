@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldcraft.functions.sqltext import quoted
 from foldcraft.sources.bundles import load_model
-from foldcraft.streaming.running import start
+from foldcraft.streaming.running import first_copies, start
 
 
 def score_stream(
@@ -20,6 +20,6 @@ def score_stream(
     """
     bundle = load_model(rows.sparkSession, model_path)
     id_col, label = bundle.learner.id_col, bundle.learner.label
-    scored = bundle.transform(rows).selectExpr(quoted(id_col), f"prediction AS {quoted(label)}")
-    writer = scored.dropDuplicates([id_col]).writeStream.format("parquet").option("path", output_path)
+    scored = bundle.transform(first_copies(rows, [id_col])).selectExpr(quoted(id_col), f"prediction AS {quoted(label)}")
+    writer = scored.writeStream.format("parquet").option("path", output_path)
     return start(rows.sparkSession, writer, checkpoint_path, every)

@@ -10,7 +10,7 @@ from foldcraft.functions.sqltext import quoted
 from foldcraft.functions.values import above_threshold
 from foldcraft.operators.frames import attach_columns
 from foldcraft.sources.tables import write_parquet
-from foldcraft.streaming.running import start
+from foldcraft.streaming.running import first_copies, start
 
 # Each cell of the confusion matrix as its actual and predicted class.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -32,7 +32,7 @@ def track_metrics(
     each batch rewrites the small output from them, so a batch that is run again counts nothing twice.
     """
     decided = scores.selectExpr(quoted(id_col), "model_name", "fold", f"{above_threshold('probability')} AS predicted")
-    once = decided.where("predicted IS NOT NULL").dropDuplicates([id_col, "model_name", "fold"])
+    once = first_copies(decided.where("predicted IS NOT NULL"), [id_col, "model_name", "fold"])
     cells = (
         F.expr(f"count_if({quoted(label)} = {actual} AND predicted = {predicted}) AS {name}")
         for name, (actual, predicted) in CELLS.items()
