@@ -21,7 +21,7 @@ from foldcraft.plans.features import select_features
 from foldcraft.plans.folding import create_folds
 from foldcraft.plans.ingest import ingest_uploads
 from foldcraft.plans.scoring import score_ensemble, score_with_schema
-from foldcraft.plans.training import train_folds, validate_folds
+from foldcraft.plans.training import train_folds, train_model, validate_folds
 
 JOBS = (
     ingest_uploads,
@@ -29,6 +29,7 @@ JOBS = (
     explore_categories,
     create_folds,
     select_features,
+    train_model,
     train_folds,
     validate_folds,
     score_ensemble,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import literal, quoted, wide_array_of
 from foldcraft.functions.values import number, present
 from foldcraft.operators.folds import FOLD
-from foldcraft.operators.frames import FEATURES, feature_width
+from foldcraft.operators.frames import FEATURES, feature_level_counts
 from foldcraft.operators.metrics import metric_table
 from foldcraft.operators.ordering import seeded_hash
 from foldcraft.runtime import concurrently
@@ -141,7 +141,8 @@ class Trainer(ABC):
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         self.learner = learner
         self.spark = rows.sparkSession
-        self.width = feature_width(rows)
+        self.level_counts = feature_level_counts(rows)
+        self.width = len(self.level_counts)
         self.is_classifier = learner.task == CLASSIFICATION
         label = present(learner.label, rows.schema[learner.label].dataType) if self.is_classifier else number(learner.label)
         self.rows = rows.selectExpr(
@@ -157,6 +158,10 @@ class Trainer(ABC):
     def close(self) -> None:
         """Release whatever the trainer holds in the executors' memory."""
 
+    def classes_of(self, trial: Trial) -> Classes | None:
+        """The classes among a trial's training rows; ``None`` for a regression."""
+        return None
+
     @abstractmethod
     def fit_one(self, trial: Trial) -> Predictor:
         """Fit a single model."""
@@ -169,9 +174,7 @@ class Trainer(ABC):
 
         def check(model_and_fold: tuple[Predictor, int]) -> dict:
             model, fold = model_and_fold
-            scored = model.transform(self._as_given(self.rows.where(f"{FOLD} = {fold}")))
-            classes = {"probability": "probability", "positive": model.classes.labels[-1]} if model.classes else {}
-            return metric_table(scored, metrics, "label", **classes).drop("n_bad").collect()[0].asDict()
+            return self._metrics_of(model, model.transform(self._fold_rows(fold)), metrics)
 
         return concurrently(self.spark, check, checks)
 
@@ -184,6 +187,14 @@ class Trainer(ABC):
 
         return concurrently(self.spark, validate, trials)
 
+    @staticmethod
+    def _metrics_of(model: Predictor, scored: DataFrame, metrics: Sequence[str]) -> dict:
+        classes = {"probability": "probability", "positive": model.classes.labels[-1]} if model.classes else {}
+        return metric_table(scored, metrics, "label", **classes).drop("n_bad").collect()[0].asDict()
+
+    def _fold_rows(self, fold: int) -> DataFrame:
+        return self._as_given(self.rows.where(f"{FOLD} = {fold}"))
+
     def _as_given(self, rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed("id", self.learner.id_col)
 
@@ -230,6 +241,6 @@ class CountingTrainer(Trainer):
         partition that is rebuilt after a lost executor is the same row for row.
         """
         to_fill_cluster = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.n_rows / min_rows_per_task))
-        tasks = max(to_fill_cluster, math.ceil(self.n_rows * (self.width + 2) / MAX_VALUES_PER_TASK), 1)
+        tasks = max(to_fill_cluster, math.ceil(self.n_rows * (self.width + 2) / MAX_VALUES_PER_TASK), 2)
         drawn = F.expr(seeded_hash("id", self.learner.seed + 1))
         return self.rows.repartition(tasks, drawn).sortWithinPartitions(drawn), tasks

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from foldcraft.functions.sqltext import array_of, quoted
 from foldcraft.models.base import CountingTrainer, Learner, Predictor, Trainer, Trial, chosen_features
 from foldcraft.operators.frames import FEATURES
 from foldcraft.operators.neighbours import nearest_neighbours
+from foldcraft.runtime import concurrently, materialize
 
 WEIGHTINGS = ("uniform", "distance")
 
@@ -51,16 +54,25 @@ class NeighboursModel(Predictor):
     points: DataFrame
     settings: Neighbours
 
+    def neighbours_of(self, dataset: DataFrame) -> DataFrame:
+        settings = self.settings
+        queries = dataset.selectExpr(quoted(settings.id_col), f"{chosen_features(self.columns)} AS {FEATURES}")
+        return nearest_neighbours(
+            queries.distinct(), self.points, "label", settings.k, settings.power, settings.slack, settings.id_col
+        )
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.predict_from(dataset, self.neighbours_of(dataset))
+
+    def predict_from(self, dataset: DataFrame, neighbours: DataFrame) -> DataFrame:
+        """Predict from neighbours that were found before, for this ``k`` or a larger one."""
         settings, key = self.settings, quoted(self.settings.id_col)
-        queries = dataset.selectExpr(key, f"{chosen_features(self.columns)} AS {FEATURES}").distinct()
-        found = nearest_neighbours(queries, self.points, "label", settings.k, settings.power, settings.slack, settings.id_col)
         if self.classes is None:
             mean = neighbour_mean("label", settings.weights)
         else:
             is_class = (f"double({self.classes.number_of('label')} = {k})" for k in range(len(self.classes)))
             mean = array_of(neighbour_mean(value, settings.weights) for value in is_class)
-        means = found.groupBy(key).agg(F.expr(f"{mean} AS _mean"))
+        means = neighbours.where(f"place <= {settings.k}").groupBy(key).agg(F.expr(f"{mean} AS _mean"))
         scored = dataset.join(means, settings.id_col, "left").select(*map(quoted, dataset.columns), "_mean")
         if self.classes is None:
             return scored.withColumn("prediction", F.col("_mean")).drop("_mean")
@@ -73,3 +85,24 @@ class NeighboursTrainer(CountingTrainer):
         return NeighboursModel(
             points=self._as_given(points), settings=trial.learner, columns=trial.columns, classes=self.classes_of(trial)
         )
+
+    def cross_validate(self, trials: Sequence[tuple[Trial, int]], metric: str) -> list[float | None]:
+        """Trials that differ only in ``k`` and weights share one neighbour join, made for the largest ``k``."""
+        searches = [(fold, trial.folds, trial.columns, trial.learner.power, trial.learner.slack) for trial, fold in trials]
+        sharing = defaultdict(list)
+        for search, (trial, _) in zip(searches, trials):
+            sharing[search].append(trial)
+
+        def join(search: tuple) -> DataFrame:
+            widest = self.fit_one(max(sharing[search], key=lambda trial: trial.learner.k))
+            return materialize(widest.neighbours_of(self._fold_rows(search[0])))
+
+        neighbours = dict(zip(sharing, concurrently(self.spark, join, sharing)))
+
+        def validate(number: int) -> float | None:
+            trial, fold = trials[number]
+            model = self.fit_one(trial)
+            scored = model.predict_from(self._fold_rows(fold), neighbours[searches[number]])
+            return self._metrics_of(model, scored, [metric])[metric]
+
+        return concurrently(self.spark, validate, range(len(trials)))

@@ -40,7 +40,7 @@ class Problem:
     outputs: int = 1
     l1: float = 0.0
     l2: float = 0.0
-    tolerance: float = 1e-8
+    tolerance: float = 1e-10
     start: np.ndarray | None = None
 
 

@@ -11,27 +11,24 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import SparkContext
 from pyspark.ml import Estimator, Model, classification, regression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import array_of, literal
-from foldcraft.models.base import (
-    CLASSIFICATION,
-    CountingTrainer,
-    Learner,
-    Predictor,
-    Trainer,
-    Trial,
-    chosen_features,
-)
+from foldcraft.models.base import CLASSIFICATION, CountingTrainer, Learner, Predictor, Trainer, Trial
+from foldcraft.operators.frames import FEATURES
 from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently, materialize
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 32_000
 MIN_TREES_PER_GROVE = 25
+# Label codes with fewer levels than this are split into any two sets of levels, others by their order.
+MAX_UNORDERED_LEVELS = 64
 
 
 class Member(NamedTuple):
@@ -133,6 +130,16 @@ class Boosting(TreeLearner):
         ]
 
 
+def _with_vector(df: DataFrame, columns: Sequence[int] | None) -> DataFrame:
+    """Add ``_vector``: all or some of the features in the form that MLlib reads."""
+    is_vector = isinstance(df.schema[FEATURES].dataType, VectorUDT)
+    whole = F.expr(FEATURES) if is_vector else array_to_vector(F.expr(FEATURES))
+    if columns is None:
+        return df.withColumn("_vector", whole)
+    slicer = VectorSlicer(inputCol="_whole", outputCol="_vector", indices=list(columns))
+    return slicer.transform(df.withColumn("_whole", whole)).drop("_whole")
+
+
 @dataclass(eq=False, kw_only=True)
 class TreeModel(Predictor):
     """MLlib ``models`` whose outputs are averaged by ``shares``, or else each stand for one class."""
@@ -147,7 +154,7 @@ class TreeModel(Predictor):
         return total / (total.sum() or 1.0)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("_vector", array_to_vector(F.expr(chosen_features(self.columns))))
+        scored = _with_vector(dataset, self.columns)
         for model in self.models:
             scored = model.transform(scored)
         outputs = [f"_member{i}" for i in range(len(self.models))]
@@ -179,9 +186,23 @@ class TreeTrainer(CountingTrainer):
         super().__init__(learner, rows)
         spread, tasks = self._spread(MIN_ROWS_PER_TASK)
         # Trees take a job per level. With the lineage cut, their tasks do not each carry the whole feature plan.
-        self.rows = materialize(spread)
+        self.rows = materialize(spread.withColumn(FEATURES, self._as_vector()))
         self._idle_slots = min(math.ceil(4 * self.spark.sparkContext.defaultParallelism / tasks), CONCURRENT_ACTIONS)
 
+    def _as_vector(self) -> Column:
+        """The features as a vector whose metadata marks small label codes. Unseen ones become a last level."""
+        counts = [count if count < MAX_UNORDERED_LEVELS else 0 for count in self.level_counts]
+        values = FEATURES
+        if any(counts):
+            levels = f"{literal(counts)}[_i]"
+            values = f"transform({FEATURES}, (_x, _i) -> IF(_x < 0 AND {levels} > 0, {levels}, _x))"
+        attributes = {
+            "numeric": [{"idx": i} for i, count in enumerate(counts) if not count],
+            "nominal": [{"idx": i, "num_vals": count + 1} for i, count in enumerate(counts) if count],
+        }
+        described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": self.width}
+        return array_to_vector(F.expr(values)).alias(FEATURES, metadata={"ml_attr": described})
+
     def fit_one(self, trial: Trial) -> TreeModel:
         classes, sizes = self.classes_of(trial), list(self.class_sizes(trial).values())
         target = "label" if classes is None else classes.number_of("label")
@@ -189,14 +210,18 @@ class TreeTrainer(CountingTrainer):
         if classes is not None and trial.learner.balanced:
             weight = f"{literal([max(sizes) / size for size in sizes])}[int({target})]"
         members = trial.learner.members(len(sizes), self._idle_slots)
+        chosen = _with_vector(trial.rows_of(self.rows), trial.columns)
+        most_levels = max((count + 1 for count in self.level_counts if count < MAX_UNORDERED_LEVELS), default=0)
+        if sum(sizes) < most_levels:
+            # MLlib needs a bin per level and has no more bins than rows.
+            chosen = chosen.withMetadata("_vector", {})
 
         def grow(number: int) -> Model:
             estimator, _, against_rest = members[number]
-            rows = trial.rows_of(self.rows).select(
-                array_to_vector(F.expr(chosen_features(trial.columns))).alias("_vector"),
-                F.expr(f"double({target}{'' if against_rest is None else f' = {against_rest}'}) AS label"),
-                F.expr(f"{weight} AS weight"),
-            )
+            label = F.expr(f"double({target}{'' if against_rest is None else f' = {against_rest}'})")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes) if against_rest is None else 2}}
+            rows = chosen.select("_vector", label.alias("label", metadata=nominal if classes else {}), F.expr(f"{weight} AS weight"))
+            estimator.setMaxBins(max(trial.learner.max_bins, most_levels))
             model = estimator.setFeaturesCol("_vector").setWeightCol("weight").fit(rows)
             if classes is None:
                 return model.setPredictionCol(f"_member{number}")

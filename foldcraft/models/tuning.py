@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.models.base import CLASSIFICATION, REGRESSION, Learner, Predictor, Trainer, Trial
 from foldcraft.models.recipe import Recipe, feature_overlap
@@ -18,7 +18,7 @@ from foldcraft.operators.correlation import not_repeating
 from foldcraft.operators.folds import NO_FOLD, kfold, split_fold, stratified_kfold
 from foldcraft.operators.frames import union_all
 from foldcraft.operators.metrics import metric_named
-from foldcraft.runtime import concurrently
+from foldcraft.runtime import concurrently, summary_table
 
 TUNING_METHODS = ("random",)
 SEARCH_METRIC = {CLASSIFICATION: "accuracy", REGRESSION: "r2"}
@@ -49,6 +49,16 @@ class Search:
     def best_settings(self) -> dict:
         return self.candidates[self.best]
 
+    def table(self, spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+        """Per ``candidate``: the settings named in ``types``, with those SQL types, its mean score and ``is_best``."""
+        best = self.best
+        rows = [
+            (number, *map(settings.get, types), score, number == best)
+            for number, (settings, score) in enumerate(zip(self.candidates, self.mean_scores))
+        ]
+        columns = ["candidate int", *map(" ".join, types.items()), f"mean_{self.metric} double", "is_best boolean"]
+        return summary_table(spark, rows, ", ".join(columns))
+
 
 @dataclass(frozen=True)
 class Tuned:
@@ -59,6 +69,11 @@ class Tuned:
     model: Predictor
     holdout: Mapping[str, float | None]
 
+    @property
+    def notes(self) -> dict:
+        """What is worth saving with the model."""
+        return {"settings": self.search.best_settings, "holdout": dict(self.holdout)}
+
 
 def split_for_tuning(df: DataFrame, learner: Learner, folds: int = 5, test_share: float = 0.2) -> DataFrame:
     """Hold out a random share of the rows and fold the rest, stratified for a classifier."""

@@ -22,10 +22,11 @@ MAX_INDICATOR_COLUMNS = 4096
 
 
 class Feature(NamedTuple):
-    """One numeric output: its name and the SQL that computes it."""
+    """One numeric output: its name, the SQL that computes it and, if it is a label code, its number of levels."""
 
     name: str
     sql: str
+    level_count: int = 0
 
 
 def select_features(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -121,7 +122,7 @@ class EncoderModel(Fitted):
         domain, code = self.vocabulary.domain_of(column), self.vocabulary.code_column(column)
         match self.kinds[column]:
             case "label":
-                return [Feature(column, code)]
+                return [Feature(column, code, domain.size)]
             case "ordinal":
                 return [Feature(column, f"int({code})")]
             case "one_hot":

@@ -99,10 +99,13 @@ def array_to_columns(df: DataFrame, column: str, names: Sequence[str] | int) ->
     return df.selectExpr(*map(quoted, df.columns[:place]), *elements, *map(quoted, df.columns[place + 1 :]))
 
 
-def feature_array(values: Sequence[str]) -> Column:
-    """The ``features`` column that learners read: SQL values as doubles, gaps as 0, the width as metadata."""
+def feature_array(values: Sequence[str], level_counts: Sequence[int] | None = None) -> Column:
+    """The ``features`` column that learners read: SQL values as doubles, with gaps as 0.
+
+    Its metadata has the ``level_counts``: for a feature that is a label code its number of levels, else 0.
+    """
     array = wide_array_of([f"coalesce(double({value}), 0D)" for value in values])
-    return F.expr(array).alias(FEATURES, metadata={"width": len(values)})
+    return F.expr(array).alias(FEATURES, metadata={"level_counts": list(level_counts or [0] * len(values))})
 
 
 def with_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,7 +113,7 @@ def with_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.drop(FEATURES).select("*", feature_array([number(name) for name in columns]))
 
 
-def feature_width(df: DataFrame) -> int:
-    """The length of the ``features`` arrays."""
-    known = df.schema[FEATURES].metadata.get("width")
-    return known if known is not None else sum(df.selectExpr(f"size({FEATURES})").first() or ())
+def feature_level_counts(df: DataFrame) -> list[int]:
+    """Per element of ``features``, its number of levels if it is known to be a label code, else 0."""
+    known = df.schema[FEATURES].metadata.get("level_counts")
+    return known if known is not None else [0] * sum(df.selectExpr(f"size({FEATURES})").first() or ())

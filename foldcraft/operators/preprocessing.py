@@ -88,7 +88,7 @@ class PreprocessorModel(Fitted):
         return [Feature(NUMERIC_PREFIX + name, sql) for name, sql in values.items()]
 
     def _features(self) -> list[Feature]:
-        encoded = [Feature(CATEGORICAL_PREFIX + name, sql) for name, sql in self.encoder.features()]
+        encoded = [feature._replace(name=CATEGORICAL_PREFIX + feature.name) for feature in self.encoder.features()]
         features = self._numeric_features() + encoded
         return features if self.kept is None else [features[i] for i in self.kept]
 
@@ -112,8 +112,9 @@ class PreprocessorModel(Fitted):
         names = [name for name in dataset.columns if name != FEATURES]
         originals = {name: f"_raw{i}" for i, name in enumerate(names) if name in self.fill or name in self.bins}
         inputs = self._inputs(dataset.selectExpr("*", *(f"{quoted(name)} AS {to}" for name, to in originals.items())))
-        columns = (F.expr(f"{originals.get(name, quoted(name))} AS {quoted(name)}") for name in names)
-        return inputs.select(*columns, feature_array([feature.sql for feature in self._features()]))
+        columns = (F.expr(f"{originals[name]} AS {quoted(name)}" if name in originals else quoted(name)) for name in names)
+        features = self._features()
+        return inputs.select(*columns, feature_array([one.sql for one in features], [one.level_count for one in features]))
 
     def to_columns(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns and one named column per feature; the cleaned table if there are no features."""
@@ -125,13 +126,13 @@ class PreprocessorModel(Fitted):
     def to_entries(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """Long form, ``feature`` and ``feature_value``, without the indicators that are 0. It suits any width."""
         vocabulary = self.encoder.vocabulary
-        entries = [(literal(name), sql) for name, sql in self._numeric_features()]
+        entries = [(literal(name), sql) for name, sql, _ in self._numeric_features()]
         for column, kind in self.encoder.kinds.items():
             if kind == "one_hot":
                 name = f"concat({literal(f'{CATEGORICAL_PREFIX}{column}_')}, string({vocabulary.level_column(column)}))"
                 entries.append((f"IF({vocabulary.code_column(column)} < 0, NULL, {name})", "1D"))
             else:
                 features = self.encoder.features_of(column)
-                entries += [(literal(CATEGORICAL_PREFIX + name), f"double({sql})") for name, sql in features]
+                entries += [(literal(CATEGORICAL_PREFIX + name), f"double({sql})") for name, sql, _ in features]
         cells = self._inputs(df).selectExpr(*map(quoted, keep), stacked(entries, ("feature", "feature_value")))
         return cells.where(cells.feature.isNotNull() if self.kept is None else cells.feature.isin(self.feature_names()))

@@ -17,6 +17,7 @@ from foldcraft.operators.voting import fold_averages, latest_predictions, votes
 from foldcraft.plans.scoring import submit_votes
 from foldcraft.plans.training import REGRESSION_METRICS
 from foldcraft.queries.datasets import LOGGED_CAR_MODELS, PETAL_CUTS, flowers, priced_cars, table
+from foldcraft.queries.ingestion import FLOWER_FEATURE_TABLE_SQL
 from foldcraft.queries.sql_parts import histogram_of, num
 from foldcraft.runtime import materialize, run_folder
 
@@ -90,26 +91,56 @@ CONFUSION_MATRIX_SQL = f"""
     GROUP BY model_name, actual, predicted"""
 
 
+def _class_report_of(source: str) -> str:
+    return f"""(
+        WITH tallies AS (SELECT g, k, count(*) FILTER (WHERE y = k AND called = k) AS hits,
+                                count(*) FILTER (WHERE y = k) AS n, count(*) FILTER (WHERE called = k) AS calls
+                         FROM (SELECT *, unnest([0, 1, 2]) AS k FROM {source} WHERE called IS NOT NULL)
+                         GROUP BY g, k HAVING n + calls > 0),
+        classes AS (SELECT *, hits / greatest(calls, 1) AS p, hits / greatest(n, 1) AS r, 2 * hits / (n + calls) AS f,
+                           n / sum(n) OVER (PARTITION BY g) AS w FROM tallies)
+        SELECT g, k::VARCHAR AS report_line, p AS precision_score, r AS recall_score, f AS f1_score, n AS support
+        FROM classes
+        UNION ALL SELECT g, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT FROM classes GROUP BY g
+        UNION ALL SELECT g, 'weighted avg', sum(p * w), sum(r * w), sum(f * w), sum(n)::BIGINT FROM classes GROUP BY g
+        UNION ALL SELECT g, 'accuracy', sum(hits) / sum(n) AS a, a, a, sum(n)::BIGINT FROM classes GROUP BY g)"""
+
+
+def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every logged classifier its precision, recall and F1 per decision, with macro and weighted averages."""
+    return class_reports.classification_report(_judged_loans(spark, sf_dir), "loan_status", by=["model_name"])
+
+
+CLASSIFICATION_REPORT_SQL = f"""
+    SELECT g AS model_name, * EXCLUDE g
+    FROM {_class_report_of(f"(SELECT model_name AS g, y, called FROM {JUDGED_LOANS_SQL})")}"""
+
+
+def _guessed_flowers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return classify_by_cuts(flowers(spark, sf_dir), "petal_length", PETAL_CUTS)
+
+
+_GUESSED_FLOWERS = f"""(
+    SELECT * EXCLUDE target_name, (petal_length > 2.5)::INT + (petal_length > 4.8)::INT AS prediction
+    FROM ({FLOWER_FEATURE_TABLE_SQL}))"""
+
+
 def rule_baseline_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify flowers by two petal lengths alone, and report on each class: the mark that a model has to beat."""
-    guessed = classify_by_cuts(flowers(spark, sf_dir), "petal_length", PETAL_CUTS)
-    return class_reports.classification_report(guessed, "target")
+    return class_reports.classification_report(_guessed_flowers(spark, sf_dir), "target")
 
 
 RULE_BASELINE_REPORT_SQL = f"""
-    WITH judged AS (SELECT target AS y, {num("measures[3]")} AS x, (x > 2.5)::INT + (x > 4.8)::INT AS called
-                    FROM flowers WHERE x IS NOT NULL),
-    tallies AS (SELECT k, count(*) FILTER (WHERE y = k AND called = k) AS hits,
-                       count(*) FILTER (WHERE y = k) AS support, count(*) FILTER (WHERE called = k) AS calls
-                FROM (SELECT *, unnest([0, 1, 2]) AS k FROM judged) GROUP BY k HAVING support + calls > 0),
-    classes AS (SELECT *, hits / greatest(calls, 1) AS p, hits / greatest(support, 1) AS r,
-                       2 * hits / (support + calls) AS f FROM tallies)
-    SELECT k::VARCHAR AS report_line, p AS precision_score, r AS recall_score, f AS f1_score, support FROM classes
-    UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes
-    UNION ALL SELECT 'weighted avg', sum(p * support) / sum(support), sum(r * support) / sum(support),
-                     sum(f * support) / sum(support), sum(support)::BIGINT FROM classes
-    UNION ALL SELECT 'accuracy', avg((y = called)::INT) AS right_share, right_share, right_share, count(*)
-    FROM judged"""
+    SELECT * EXCLUDE g
+    FROM {_class_report_of(f"(SELECT 0 AS g, target AS y, prediction AS called FROM {_GUESSED_FLOWERS})")}"""
+
+
+def misclassified_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List, with their measures, the flowers that the petal length rule gets wrong."""
+    return class_reports.misclassified(_guessed_flowers(spark, sf_dir), "target")
+
+
+MISCLASSIFIED_ROWS_SQL = f"SELECT * FROM {_GUESSED_FLOWERS} WHERE target <> prediction"
 
 LATEST_PRICES_SQL = f"""(
     SELECT id, model_name, fold, {num("prediction")} AS p FROM car_predictions

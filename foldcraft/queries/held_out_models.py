@@ -52,6 +52,12 @@ def extra_trees_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("id", "target", "probability", "prediction")
 
 
+def extra_trees_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Price houses with 50 randomised trees that each see all training rows."""
+    trees = family_named("extra_trees", REGRESSION, label="saleprice", trees=50, max_depth=8)
+    return _predict_last_fifth(table(spark, sf_dir, "house_train"), trees).select("id", "saleprice", "prediction")
+
+
 def balanced_boosted_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify categorical rows with 100 boosted trees that weigh the rare class up."""
     boosting = family_named("boosting", CLASSIFICATION, label="target", balanced=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.operators import correlation, distributions
 from foldcraft.operators.frames import numeric_columns
-from foldcraft.operators.profile import approx_profile, describe
+from foldcraft.operators.profile import approx_profile, describe, missing_counts
 from foldcraft.operators.quantiles import approx_quantile_edges, bin_by_edges
 from foldcraft.plans.exploration import explore_categories, profile_tables
 from foldcraft.queries.datasets import CAR_MEASURES, FLOWER_MEASURES, LOAN_ROLES, flowers, table, table_path
@@ -47,6 +47,17 @@ LOAN_PROFILE_SQL = f"""
     FROM cells GROUP BY origin, column_name, kind"""
 
 
+def null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the house columns that have gaps, with the number of null or NaN values in each."""
+    houses = table(spark, sf_dir, "house_train")
+    gaps = [(name, count) for name, count in missing_counts(houses, houses.columns).items() if count]
+    return summary_table(spark, gaps, "column_name string, n_missing bigint")
+
+
+NULL_COUNTS_SQL = f"""
+    SELECT column_name, count(*) AS n_missing FROM {cells_of("house_train")} WHERE text IS NULL GROUP BY column_name"""
+
+
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise the listings' numbers by count, mean, deviation, extremes and exact quartiles."""
     return describe(table(spark, sf_dir, "car_train"), DESCRIBED_CAR_COLUMNS)

@@ -157,7 +157,7 @@ def test_held_out_flowers_get_the_optimal_probabilities(results, data_dir):
     # Half the Gram matrix bounds the curvature of the softmax loss, so these steps always descend.
     step = np.linalg.inv(design[:kept].T @ design[:kept] / 2 + penalty)
     previous = weights
-    for number in range(1500):
+    for number in range(6000):
         ahead = weights + number / (number + 3) * (weights - previous)
         odds = np.exp(design @ ahead)
         shares = odds / odds.sum(axis=1, keepdims=True)

@@ -21,6 +21,7 @@ REGRESSORS = {
     models.tree_regressor: ("car_train", "price", 0.5),
     models.neural_regressor: ("car_train", "price", 0.6),
     models.forest_regressor: ("house_train", "saleprice", 0.58),
+    models.extra_trees_regressor: ("house_train", "saleprice", 0.58),
     models.kernel_svm_regressor: ("house_train", "saleprice", 0.55),
 }
 CLASSIFIERS = {
@@ -45,7 +46,10 @@ QUERIES = [
     chains.car_ensemble_submission,
     chains.category_train_folds,
     chains.category_submission,
-    chains.train_any_registered_model,
+    searches.train_any_registered_model,
+    searches.auto_model_select,
+    searches.neighbour_count_search,
+    searches.kernel_search,
     models.tree_classifier,
     importance_select,
     full_selection_chain,
@@ -145,8 +149,8 @@ def test_fold_forests_vote_on_new_categorical_rows(results, data_dir):
 
 
 def test_models_chosen_by_name_beat_a_constant_guess(results):
-    found = results.of(chains.train_any_registered_model, "metric", "kfold")
-    assert found.metric_value["r2"].mean() > 0.7 and found.metric_value["auc"].mean() > 0.65
+    found = results.of(searches.train_any_registered_model, "metric")
+    assert found.metric_value["r2"] > 0.7 and found.metric_value["auc"] > 0.65
     assert all(json.loads(settings) for settings in found.best_params)
 
 
@@ -180,6 +184,19 @@ def test_the_winning_family_beats_the_commonest_decision(results, data_dir):
     assert (held_out == labels[held_out.index]).mean() > labels[held_out.index].value_counts(normalize=True).max()
 
 
+def test_the_winning_regressor_prices_held_out_and_new_houses(results, data_dir):
+    prices = results.of(searches.auto_model_select, "origin", "id").saleprice
+    assert r2(read(data_dir, "house_train").saleprice[prices["holdout"].index], prices["holdout"]) >= 0.7
+    assert_plausible_house_prices(prices["test"], data_dir)
+
+
+@pytest.mark.parametrize("query, candidates", [(searches.neighbour_count_search, 6), (searches.kernel_search, 3)])
+def test_every_flower_candidate_tells_the_species_apart(query, candidates, results):
+    found = results.of(query, "candidate")
+    assert len(found) == candidates and found.mean_accuracy.min() >= 0.9 and found.mean_accuracy.nunique() > 1
+    assert found.index[found.is_best].tolist() == [found.mean_accuracy.idxmax()]
+
+
 def test_only_the_best_candidate_meets_the_held_out_loans(results, data_dir):
     found = results.of(searches.tune_with_holdout, "candidate")
     best = found.mean_accuracy.idxmax()

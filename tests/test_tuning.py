@@ -6,13 +6,22 @@ from pyspark.sql import functions as F
 
 from foldcraft.models.base import CLASSIFICATION, REGRESSION
 from foldcraft.models.contest import Contest
+from foldcraft.models.knn import Neighbours
 from foldcraft.models.linear import Lasso, Ridge
 from foldcraft.models.logistic import Logistic
 from foldcraft.models.recipe import Recipe
 from foldcraft.models.registry import family_named
 from foldcraft.models.selection import FeatureSelector, by_falling_score, most_important, univariate_scores
 from foldcraft.models.spaces import LogUniform, draw_candidates
-from foldcraft.models.tuning import Search, out_of_fold, search_recipe, split_for_tuning, tune
+from foldcraft.models.tuning import (
+    Search,
+    cross_validate,
+    out_of_fold,
+    random_search,
+    search_recipe,
+    split_for_tuning,
+    tune,
+)
 from foldcraft.operators.folds import split_fold
 from foldcraft.operators.frames import with_features
 from foldcraft.operators.metrics import evaluate
@@ -85,6 +94,15 @@ def test_a_recipe_search_scores_like_fitting_each_recipe_alone(table):
         search_recipe(recipe, folded, {"depth": [1]}, 1, 2, "mae")
 
 
+def test_neighbour_candidates_that_share_a_join_score_as_they_would_alone(table):
+    learner = Neighbours(label="amount")
+    rows = with_features(table, ["strong", "weak"]).withColumn("kfold", F.expr("id % 2"))
+    with learner.trainer(rows) as trainer:
+        search = random_search(trainer, {"k": [2, 9]}, draws=2, folds=2)
+    alone = cross_validate(learner.with_settings(k=2), rows, ["r2"], folds=2)
+    assert search.fold_scores[0] == pytest.approx([fold["r2"] for fold in alone])
+
+
 def test_a_contest_keeps_the_first_of_the_best_families(table):
     penalties = {"blunt": 1e6, "sharp": 0.1, "equally sharp": 0.1}
     families = {name: family_named("ridge", space={"alpha": [alpha]}, label="amount") for name, alpha in penalties.items()}
