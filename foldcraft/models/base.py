@@ -144,9 +144,12 @@ class Trainer(ABC):
         self.level_counts = feature_level_counts(rows)
         self.width = len(self.level_counts)
         self.is_classifier = learner.task == CLASSIFICATION
-        label = present(learner.label, rows.schema[learner.label].dataType) if self.is_classifier else number(learner.label)
+        label_type = rows.schema[learner.label].dataType
         self.rows = rows.selectExpr(
-            f"{quoted(learner.id_col)} AS id", FEATURES, f"{label} AS label", FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
+            f"{quoted(learner.id_col)} AS id",
+            FEATURES,
+            f"{present(learner.label, label_type) if self.is_classifier else number(learner.label)} AS label",
+            FOLD if FOLD in rows.columns else f"0 AS {FOLD}",
         ).where("label IS NOT NULL")
 
     def __enter__(self) -> Self:
@@ -204,7 +207,8 @@ class BatchedValidation:
 
     def cross_validate(self, trials: Sequence[tuple[Trial, int]], metric: str) -> list[float | None]:
         models = self.fit([trial for trial, _ in trials])
-        return [found[metric] for found in self.score([(m, fold) for m, (_, fold) in zip(models, trials)], [metric])]
+        checks = [(model, fold) for model, (_, fold) in zip(models, trials)]
+        return [found[metric] for found in self.score(checks, [metric])]
 
 
 class CountingTrainer(Trainer):

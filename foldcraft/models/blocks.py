@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -18,23 +19,27 @@ from foldcraft.runtime import materialize
 
 MIN_ROWS_PER_TASK = 4096
 
-Reader = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Blocks = Iterator[np.ndarray]
+FeaturesAndLabels = tuple[np.ndarray, np.ndarray]
+Reader = Callable[[np.ndarray], FeaturesAndLabels]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The partition, whose size is bounded, is read before anything is sent back: heavy traffic in both
-    directions at once can stall the socket between a Python worker and the JVM for good."""
+    """Reads the whole partition, whose size is bounded, before sending anything back.
+
+    Heavy traffic in both directions at once can stall the socket between a Python worker and the JVM for good.
+    """
     blocks = [as_matrix(batch["values"]).tobytes() for batch in batches]
     return (pa.record_batch({"block": [block]}) for block in blocks)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Blocks:
     for batch in batches:
         for cell in batch["block"]:
             yield np.frombuffer(cell.as_buffer()).reshape(-1, width + 2)
 
 
-def _read(block: np.ndarray, folds: Sequence[int] | None, columns: Sequence[int] | None) -> tuple[np.ndarray, np.ndarray]:
+def _read(block: np.ndarray, folds: Sequence[int] | None, columns: Sequence[int] | None) -> FeaturesAndLabels:
     rows = block if folds is None else block[np.isin(block[:, -1], folds)]
     return rows[:, :-2] if columns is None else rows[:, list(columns)], rows[:, -2]
 
@@ -51,6 +56,17 @@ def add_up(left, right):
     return left + right
 
 
+def power_sums(values: np.ndarray) -> np.ndarray:
+    """The count, sum and sum of squares of some values, which add up over blocks."""
+    return np.array([values.size, values.sum(), (values**2).sum()])
+
+
+def centre_and_spread(sums: np.ndarray) -> tuple[float, float]:
+    """The mean and the population deviation behind :func:`power_sums`; a deviation of 0 counts as 1."""
+    _, mean, mean_square = (sums / sums[0]).tolist()
+    return mean, math.sqrt(max(mean_square - mean**2, 0.0)) or 1.0
+
+
 def outputs_of(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[int] | None) -> Column:
     """A column that applies a function from a feature matrix to an output matrix, one Arrow batch at a time."""
 
@@ -81,13 +97,13 @@ class BlockTrainer(CountingTrainer):
 
     def aggregate(
         self,
-        summarise: Callable[[Iterator[np.ndarray]], Iterator[Summary]],
+        summarise: Callable[[Blocks], Iterator[Summary]],
         merge: Callable[[Summary, Summary], Summary] = add_up,
     ) -> Summary:
         """One pass over all blocks."""
         unpack = partial(_unpack, width=self.width)
         return aggregate_batches(self._blocks, lambda batches: summarise(unpack(batches)), merge, self.tasks)
 
-    def map_blocks(self, function: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def map_blocks(self, function: Callable[[Blocks], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         unpack = partial(_unpack, width=self.width)
         return self._blocks.mapInArrow(lambda batches: function(unpack(batches)), schema)

@@ -88,7 +88,9 @@ class NeighboursTrainer(CountingTrainer):
 
     def cross_validate(self, trials: Sequence[tuple[Trial, int]], metric: str) -> list[float | None]:
         """Trials that differ only in ``k`` and weights share one neighbour join, made for the largest ``k``."""
-        searches = [(fold, trial.folds, trial.columns, trial.learner.power, trial.learner.slack) for trial, fold in trials]
+        searches = [
+            (fold, trial.folds, trial.columns, trial.learner.power, trial.learner.slack) for trial, fold in trials
+        ]
         sharing = defaultdict(list)
         for search, (trial, _) in zip(searches, trials):
             sharing[search].append(trial)

@@ -148,9 +148,8 @@ class LogisticTrainer(BatchedValidation, BlockTrainer):
             (reader([fold], model.columns), model.weights, self.class_numbers(model.classes.labels))
             for model, fold in checks
         ]
-        scored = self.map_blocks(
-            partial(_predictions, checks=scorers), "check_no bigint, label bigint, prediction bigint, probability double"
-        )
+        schema = "check_no bigint, label bigint, prediction bigint, probability double"
+        scored = self.map_blocks(partial(_predictions, checks=scorers), schema)
         table = metric_table(
             scored, metrics, "label", probability="probability", by=["check_no"], positive=len(self.all_classes) - 1
         )

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from foldcraft.models.base import Learner, Predictor, Trainer, Trial
-from foldcraft.models.blocks import BlockTrainer, Reader, outputs_of, reader
+from foldcraft.models.blocks import BlockTrainer, Reader, centre_and_spread, outputs_of, power_sums, reader
 from foldcraft.models.newton import class_probabilities
 
 ACTIVATIONS = ("relu", "tanh")
@@ -161,11 +161,6 @@ class _LocalPass:
         yield trained, updated.astype(float) * trained, steps * trained, watched_loss
 
 
-def _label_sums(blocks: Iterator[np.ndarray], read: Reader) -> Iterator[tuple]:
-    for _, labels in map(read, blocks):
-        yield len(labels), labels.sum(), labels @ labels
-
-
 @dataclass(eq=False, kw_only=True)
 class NetworkModel(Predictor):
     layout: Layout
@@ -184,9 +179,8 @@ class NetworkTrainer(BlockTrainer):
         sizes = [self.width if trial.columns is None else len(trial.columns), *learner.hidden]
         if classes is not None:
             return Layout([*sizes, len(classes)], learner.activation)
-        count, total, squares = self.aggregate(partial(_label_sums, read=read))
-        spread = math.sqrt(max(squares / count - (total / count) ** 2, 0.0)) or 1.0
-        return Layout([*sizes, 1], learner.activation, float(total / count), spread)
+        label_sums = self.aggregate(lambda blocks: (power_sums(labels) for _, labels in map(read, blocks)))
+        return Layout([*sizes, 1], learner.activation, *centre_and_spread(label_sums))
 
     def fit_one(self, trial: Trial) -> NetworkModel:
         learner, classes, read = trial.learner, self.classes_of(trial), reader(trial.folds, trial.columns)

@@ -36,12 +36,14 @@ class Recipe(Stage):
         encoder = self.preprocessor.encoder
         encoder = replace(encoder, max_one_hot=settings.pop("max_one_hot", encoder.max_one_hot))
         max_correlation = settings.pop("max_correlation", self.max_correlation)
-        return Recipe(replace(self.preprocessor, encoder=encoder), self.learner.with_settings(**settings), max_correlation)
+        learner = self.learner.with_settings(**settings)
+        return Recipe(replace(self.preprocessor, encoder=encoder), learner, max_correlation)
 
     def _fit(self, dataset: DataFrame) -> Bundle:
         features = self.preprocessor.fit(dataset)
         if self.max_correlation is not None:
-            features = features.keeping(not_repeating(feature_overlap(features.transform(dataset)), self.max_correlation))
+            overlap = feature_overlap(features.transform(dataset))
+            features = features.keeping(not_repeating(overlap, self.max_correlation))
         return Bundle(features, self.learner.fit(features.transform(dataset)), self.learner)
 
 

@@ -73,7 +73,9 @@ def importances_of(trainer: Trainer, names: Sequence[str], among: Sequence[str]
     return dict(zip(among, model.importances.tolist()))
 
 
-def eliminate(trainer: Trainer, names: Sequence[str], keep: int | None = None, among: Sequence[str] | None = None) -> list[str]:
+def eliminate(
+    trainer: Trainer, names: Sequence[str], keep: int | None = None, among: Sequence[str] | None = None
+) -> list[str]:
     """Refit and remove the weakest feature, the earlier on a tie, until ``keep`` remain; half by default.
 
     Returns the removed features in the order of their removal.
@@ -87,7 +89,9 @@ def eliminate(trainer: Trainer, names: Sequence[str], keep: int | None = None, a
     return removed
 
 
-def most_important(importances: Mapping[str, float], threshold: float | None = None, at_most: int | None = None) -> list[str]:
+def most_important(
+    importances: Mapping[str, float], threshold: float | None = None, at_most: int | None = None
+) -> list[str]:
     """The features at or above the threshold, by default the mean. If there are too many, the earlier win ties."""
     threshold = min(fmean(importances.values()), max(importances.values())) if threshold is None else threshold
     best = sorted(importances, key=lambda name: -importances[name])[:at_most]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.models.base import Learner, Predictor, Trainer, Trial
-from foldcraft.models.blocks import BlockTrainer, Reader, add_up, outputs_of, reader
+from foldcraft.models.blocks import BlockTrainer, Reader, centre_and_spread, outputs_of, power_sums, reader
 from foldcraft.models.newton import Problem, class_probabilities, log_loss, minimise, with_intercept
 
 KERNELS = ("linear", "rbf", "poly")
@@ -118,7 +118,7 @@ def _first_look(blocks: Iterator[np.ndarray], read: Reader, quota: int) -> Itera
     """Sums for the variances of features and label, and the first rows of the partition, which are random."""
     for block in blocks:
         features, labels = read(block)
-        yield np.array([len(labels), features.sum(), (features**2).sum(), labels.sum(), labels @ labels]), features[:quota]
+        yield power_sums(features), power_sums(labels), features[:quota]
         quota -= len(features[:quota])
 
 
@@ -152,13 +152,11 @@ class SupportVectorTrainer(BlockTrainer):
     def fit_one(self, trial: Trial) -> SupportVectorModel:
         learner, classes, read = trial.learner, self.classes_of(trial), reader(trial.folds, trial.columns)
         wanted = learner.landmarks
-        (count, feature_sum, feature_squares, label_sum, label_squares), landmarks = self.aggregate(
+        feature_sums, label_sums, landmarks = self.aggregate(
             partial(_first_look, read=read, quota=math.ceil(wanted / self.tasks)),
-            lambda left, right: (add_up(left[0], right[0]), np.vstack([left[1], right[1]])[:wanted]),
+            lambda left, right: (left[0] + right[0], left[1] + right[1], np.vstack([left[2], right[2]])[:wanted]),
         )
-        values = count * landmarks.shape[1]
-        variance = feature_squares / values - (feature_sum / values) ** 2
-        gamma = learner.gamma or (float(1 / (landmarks.shape[1] * variance)) if variance > 0 else 1.0)
+        gamma = learner.gamma or 1 / (landmarks.shape[1] * centre_and_spread(feature_sums)[1] ** 2)
         kernel_map = KernelMap.through(landmarks, learner.kernel, gamma, learner.degree)
         problem = partial(
             Problem,
@@ -168,10 +166,9 @@ class SupportVectorTrainer(BlockTrainer):
             tolerance=FIT_TOLERANCE,
         )
         if classes is None:
-            centre = label_sum / count
-            spread = math.sqrt(max(label_squares / count - centre**2, 0.0)) or 1.0
-            (weights,) = minimise(self, [problem(partial(_tube_loss, centre=centre, spread=spread, epsilon=learner.epsilon))])
-            weights = weights * spread
+            centre, spread = centre_and_spread(label_sums)
+            loss = partial(_tube_loss, centre=centre, spread=spread, epsilon=learner.epsilon)
+            weights = minimise(self, [problem(loss)])[0] * spread
             weights[0, -1] += centre
             return SupportVectorModel(kernel_map=kernel_map, weights=weights, columns=trial.columns)
 
@@ -186,7 +183,8 @@ class SupportVectorTrainer(BlockTrainer):
     def _calibrate(self, read: Reader, margins_of: Callable, classes: np.ndarray) -> np.ndarray:
         count = 1 if len(classes) == 2 else len(classes)
         read_margins = partial(_read_mapped, read=read, mapping=margins_of)
-        problem = Problem(read_margins, partial(log_loss, classes=classes), count, count, l2=1.0, tolerance=FIT_TOLERANCE)
+        loss = partial(log_loss, classes=classes)
+        problem = Problem(read_margins, loss, width=count, outputs=count, l2=1.0, tolerance=FIT_TOLERANCE)
         (calibration,) = minimise(self, [problem])
         if count == 1:
             calibration[0, 0] = max(calibration[0, 0], 0.0)

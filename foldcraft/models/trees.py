@@ -59,7 +59,8 @@ class TreeLearner(Learner):
         shared = {
             "maxDepth": MAX_DEPTH if self.max_depth is None else self.max_depth,
             "minInstancesPerNode": self.min_leaf,
-            "maxBins": self.max_bins,
+            "featuresCol": "_vector",
+            "weightCol": "weight",
             "seed": self.seed,
         }
         return (classifier if self.task == CLASSIFICATION else regressor)(**shared | params)
@@ -174,25 +175,33 @@ class TreeModel(Predictor):
         return self._with_decision(scored, array_of(probabilities)).drop("_vector", *outputs)
 
 
-def _without_summary(model: Model) -> Model:
-    """A forest's training summary holds the session, which cannot be sent to tasks once it has observed metrics."""
+def _writing_only(model: Model, column: str) -> Model:
+    """Set a model up to add one column: its probabilities if it has them, else its prediction."""
     if isinstance(model, HasTrainingSummary):
+        # The summary holds the session, which cannot be sent to tasks once anything in it has observed metrics.
         model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
-    return model
+    if not model.hasParam("probabilityCol"):
+        return model.setPredictionCol(column)
+    return model.setProbabilityCol(column).setPredictionCol("").setRawPredictionCol("")
+
+
+def _class_label(number: str, classes: int) -> Column:
+    """A label whose metadata saves MLlib the pass that counts the classes."""
+    return F.expr(f"double({number})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
 
 
 class TreeTrainer(CountingTrainer):
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         super().__init__(learner, rows)
         spread, tasks = self._spread(MIN_ROWS_PER_TASK)
+        self._unordered = [count if count < MAX_UNORDERED_LEVELS else 0 for count in self.level_counts]
         # Trees take a job per level. With the lineage cut, their tasks do not each carry the whole feature plan.
         self.rows = materialize(spread.withColumn(FEATURES, self._as_vector()))
         self._idle_slots = min(math.ceil(4 * self.spark.sparkContext.defaultParallelism / tasks), CONCURRENT_ACTIONS)
 
     def _as_vector(self) -> Column:
         """The features as a vector whose metadata marks small label codes. Unseen ones become a last level."""
-        counts = [count if count < MAX_UNORDERED_LEVELS else 0 for count in self.level_counts]
-        values = FEATURES
+        counts, values = self._unordered, FEATURES
         if any(counts):
             levels = f"{literal(counts)}[_i]"
             values = f"transform({FEATURES}, (_x, _i) -> IF(_x < 0 AND {levels} > 0, {levels}, _x))"
@@ -203,29 +212,32 @@ class TreeTrainer(CountingTrainer):
         described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": self.width}
         return array_to_vector(F.expr(values)).alias(FEATURES, metadata={"ml_attr": described})
 
+    def _label_and_weight(self, trial: Trial, against_rest: int | None) -> tuple[Column, Column]:
+        classes, weight = self.classes_of(trial), "1D"
+        if classes is None:
+            return F.expr("label"), F.expr(f"{weight} AS weight")
+        number = classes.number_of("label")
+        if trial.learner.balanced:
+            sizes = self.class_sizes(trial).values()
+            weight = f"{literal([max(sizes) / size for size in sizes])}[int({number})]"
+        if against_rest is None:
+            return _class_label(number, len(classes)), F.expr(f"{weight} AS weight")
+        return _class_label(f"{number} = {against_rest}", 2), F.expr(f"{weight} AS weight")
+
     def fit_one(self, trial: Trial) -> TreeModel:
-        classes, sizes = self.classes_of(trial), list(self.class_sizes(trial).values())
-        target = "label" if classes is None else classes.number_of("label")
-        weight = "1D"
-        if classes is not None and trial.learner.balanced:
-            weight = f"{literal([max(sizes) / size for size in sizes])}[int({target})]"
+        classes, sizes = self.classes_of(trial), self.class_sizes(trial)
         members = trial.learner.members(len(sizes), self._idle_slots)
-        chosen = _with_vector(trial.rows_of(self.rows), trial.columns)
-        most_levels = max((count + 1 for count in self.level_counts if count < MAX_UNORDERED_LEVELS), default=0)
-        if sum(sizes) < most_levels:
-            # MLlib needs a bin per level and has no more bins than rows.
-            chosen = chosen.withMetadata("_vector", {})
+        rows = _with_vector(trial.rows_of(self.rows), trial.columns)
+        # MLlib needs a bin for each level of an unordered feature, and has no more bins than rows.
+        level_bins = max(self._unordered, default=0) + 1
+        if sum(sizes.values()) < level_bins:
+            rows = rows.withMetadata("_vector", {})
 
         def grow(number: int) -> Model:
             estimator, _, against_rest = members[number]
-            label = F.expr(f"double({target}{'' if against_rest is None else f' = {against_rest}'})")
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes) if against_rest is None else 2}}
-            rows = chosen.select("_vector", label.alias("label", metadata=nominal if classes else {}), F.expr(f"{weight} AS weight"))
-            estimator.setMaxBins(max(trial.learner.max_bins, most_levels))
-            model = estimator.setFeaturesCol("_vector").setWeightCol("weight").fit(rows)
-            if classes is None:
-                return model.setPredictionCol(f"_member{number}")
-            return _without_summary(model).setProbabilityCol(f"_member{number}").setPredictionCol("").setRawPredictionCol("")
+            estimator.setMaxBins(max(trial.learner.max_bins, level_bins))
+            model = estimator.fit(rows.select("_vector", *self._label_and_weight(trial, against_rest)))
+            return _writing_only(model, f"_member{number}")
 
         return TreeModel(
             models=concurrently(self.spark, grow, range(len(members))),

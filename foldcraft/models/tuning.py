@@ -18,6 +18,7 @@ from foldcraft.operators.correlation import not_repeating
 from foldcraft.operators.folds import NO_FOLD, kfold, split_fold, stratified_kfold
 from foldcraft.operators.frames import union_all
 from foldcraft.operators.metrics import metric_named
+from foldcraft.operators.preprocessing import PreprocessorModel
 from foldcraft.runtime import concurrently, summary_table
 
 TUNING_METHODS = ("random",)
@@ -146,9 +147,9 @@ def search_recipe(recipe: Recipe, folded: DataFrame, space: Space, draws: int, f
         variant = recipe.with_settings(**candidate)
         alike.setdefault(variant.preprocessor.encoder.max_one_hot, {})[number] = variant
 
-    def validate(fold_and_variants: tuple[int, dict[int, Recipe]]) -> dict:
-        fold, variants = fold_and_variants
-        rows = next(iter(variants.values())).preprocessor.fit(split_fold(folded, fold)[0]).transform(folded)
+    def validate(job: tuple[int, PreprocessorModel, dict[int, Recipe]]) -> dict:
+        fold, features, variants = job
+        rows = features.transform(folded)
         is_filtered = any(variant.max_correlation is not None for variant in variants.values())
         overlap = feature_overlap(split_fold(rows, fold)[0]) if is_filtered else None
         trials = []
@@ -158,6 +159,9 @@ def search_recipe(recipe: Recipe, folded: DataFrame, space: Space, draws: int, f
         with recipe.learner.trainer(rows) as trainer:
             return {(number, fold): score for number, score in zip(variants, trainer.cross_validate(trials, metric))}
 
-    jobs = [(fold, variants) for fold in range(folds) for variants in alike.values()]
+    jobs = []
+    for variants in alike.values():
+        per_fold = variants[min(variants)].preprocessor.fit_per_fold(folded, range(folds))
+        jobs += [(fold, features, variants) for fold, features in enumerate(per_fold)]
     scores = {key: score for found in concurrently(folded.sparkSession, validate, jobs) for key, score in found.items()}
     return Search(candidates, metric, [[scores[i, fold] for fold in range(folds)] for i in range(len(candidates))])

@@ -54,8 +54,8 @@ def aggregate_batches(
     def emit(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
         first = next(summaries, None)
         if first is not None:
-            merged = pickle.dumps(reduce(merge, summaries, first))
-            yield pa.record_batch({"task": pa.array([TaskContext.get().partitionId()], pa.int32()), "summary": [merged]})
+            task = pa.array([TaskContext.get().partitionId()], pa.int32())
+            yield pa.record_batch({"task": task, "summary": [pickle.dumps(reduce(merge, summaries, first))]})
 
     def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return emit(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])

@@ -21,7 +21,7 @@ def _confusion_counts(df: DataFrame, label: str, prediction: str, by: Sequence[s
 def confusion_matrix(
     df: DataFrame, label: str, classes: Sequence, prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, ``n_rows`` for each ``actual`` and ``predicted`` class; 0 for pairs of ``classes`` that never occur."""
+    """Per group, ``n_rows`` for each ``actual`` and ``predicted`` class; 0 for absent pairs of the ``classes``."""
     keys = list(map(quoted, by))
     counts = _confusion_counts(df, label, prediction, by)
     listed = f"CAST({literal(list(classes))} AS array<{counts.schema['actual'].dataType.simpleString()}>)"
@@ -45,7 +45,9 @@ def per_class_scores(df: DataFrame, label: str, prediction: str = "prediction",
     )
 
 
-def classification_report(df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+def classification_report(
+    df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
     """One ``report_line`` per class, then ``accuracy``, ``macro avg`` and ``weighted avg``."""
     keys = list(map(quoted, by))
     classes = per_class_scores(df, label, prediction, by)

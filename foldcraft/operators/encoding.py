@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.functions.sqltext import array_of, literal, quoted, unfused, unique_names
+from foldcraft.operators.folds import FOLD, split_fold
 from foldcraft.operators.frames import ORIGIN_NUMBER, stack_sources, union_all, unstack_source
-from foldcraft.operators.vocabulary import Domain, Vocabulary, level_cells
-from foldcraft.runtime import summary_table
+from foldcraft.operators.vocabulary import Domain, Vocabulary, find_levels, level_cells
+from foldcraft.runtime import concurrently, materialize, summary_table
 from foldcraft.stages import Fitted, Stage
 
 MODES = ("label", "one_hot", "binary", "auto")
@@ -58,6 +59,7 @@ class CategoricalEncoder(Stage):
             ``<column>_0``, ``<column>_1``, ..., high digit first. Unseen levels give zeros, as with ``one_hot``.
         auto: columns that are ``one_hot`` up to ``max_one_hot`` levels and ``binary`` beyond.
         appearance_order: the columns that say which row comes first; the id by default.
+        label_by_appearance: number the ``label`` levels by first appearance too, rather than in sorted order.
     """
 
     label: Sequence[str] = ()
@@ -67,8 +69,14 @@ class CategoricalEncoder(Stage):
     auto: Sequence[str] = ()
     max_one_hot: int = 5
     appearance_order: Sequence[str] = ()
+    label_by_appearance: bool = False
     id_col: str = "id"
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if repeated := [name for name, count in Counter(self.columns).items() if count > 1]:
+            raise ValueError(f"Columns can have only one encoding: {', '.join(repeated)}")
+
     @classmethod
     def in_mode(cls, mode: str, columns: Sequence[str], **settings) -> CategoricalEncoder:
         """An encoder that treats all columns alike, in one of the ``MODES``."""
@@ -80,21 +88,42 @@ class CategoricalEncoder(Stage):
     def columns(self) -> list[str]:
         return [*self.label, *self.ordinal, *self.one_hot, *self.binary, *self.auto]
 
-    def _is_binary(self, column: str, size: int) -> bool:
-        return column in self.binary or (column in self.auto and size > self.max_one_hot)
+    @property
+    def _learned(self) -> list[str]:
+        return [name for name in self.columns if name not in self.ordinal]
+
+    def _is_binary(self, domain: Domain) -> bool:
+        return domain.column in self.binary or (domain.column in self.auto and domain.size > self.max_one_hot)
+
+    def _by_appearance(self, domain: Domain) -> bool:
+        return self._is_binary(domain) or (domain.column in self.label and self.label_by_appearance)
+
+    def _find_levels(self, df: DataFrame, *per: str) -> DataFrame:
+        needs_order = self.binary or self.auto or self.label_by_appearance
+        return find_levels(df, self._learned, (self.appearance_order or [self.id_col]) if needs_order else (), per)
+
+    def _vocabulary(self, df: DataFrame, levels: DataFrame) -> Vocabulary:
+        return Vocabulary.of(levels, [df.schema[name] for name in self._learned], self._by_appearance)
 
     def _fit(self, dataset: DataFrame) -> EncoderModel:
-        repeated = [name for name, count in Counter(self.columns).items() if count > 1]
-        if repeated:
-            raise ValueError(f"Columns can have only one encoding: {', '.join(repeated)}")
-        learned = [name for name in self.columns if name not in self.ordinal]
-        order = (self.appearance_order or [self.id_col]) if self.binary or self.auto else ()
-        vocabulary = Vocabulary.learn(dataset, learned, order, self._is_binary)
+        return self._model(self._vocabulary(dataset, self._find_levels(dataset)) if self._learned else Vocabulary([]))
+
+    def fit_per_fold(self, folded: DataFrame, folds: Sequence[int]) -> list[EncoderModel]:
+        if not self._learned:
+            return super().fit_per_fold(folded, folds)
+        levels = materialize(self._find_levels(folded, FOLD))
+
+        def without(fold: int) -> EncoderModel:
+            return self._model(self._vocabulary(folded, split_fold(levels, fold)[0]))
+
+        return concurrently(folded.sparkSession, without, folds)
+
+    def _model(self, vocabulary: Vocabulary) -> EncoderModel:
         declared = [
             Domain(name, all(isinstance(level, int) for level in levels), len(levels), levels=list(levels))
             for name, levels in self.ordinal.items()
         ]
-        auto_binary = [name for name in self.auto if self._is_binary(name, vocabulary.domain_of(name).size)]
+        auto_binary = [name for name in self.auto if self._is_binary(vocabulary.domain_of(name))]
         kinds = {
             **dict.fromkeys(self.label, "label"),
             **dict.fromkeys(self.ordinal, "ordinal"),
@@ -146,7 +175,9 @@ class EncoderModel(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Other columns come first, with label codes in the place of their column, then the other features."""
         in_place = [name for name in dataset.columns if self.kinds.get(name, "label") == "label"]
-        leading = [self.features_of(name)[0] if name in self.kinds else Feature(name, quoted(name)) for name in in_place]
+        leading = [
+            self.features_of(name)[0] if name in self.kinds else Feature(name, quoted(name)) for name in in_place
+        ]
         trailing = [feature for name in self.kinds if name not in in_place for feature in self.features_of(name)]
         return select_features(self.with_codes(dataset), leading + trailing)
 
@@ -187,10 +218,13 @@ class JointEncoding(NamedTuple):
     test: DataFrame
 
 
-def encode_jointly(train: DataFrame, test: DataFrame, columns: Sequence[str], mode: str, id_col: str = "id") -> JointEncoding:
+def encode_jointly(
+    train: DataFrame, test: DataFrame, columns: Sequence[str], mode: str, id_col: str = "id"
+) -> JointEncoding:
     """Learn levels from labelled and then unlabelled rows, so that neither table holds an unseen one."""
     stack = stack_sources({"train": train, "test": test})
-    encoder = CategoricalEncoder.in_mode(mode, columns, appearance_order=[ORIGIN_NUMBER, id_col], id_col=id_col).fit(stack)
+    settings = CategoricalEncoder.in_mode(mode, columns, appearance_order=[ORIGIN_NUMBER, id_col], id_col=id_col)
+    encoder = settings.fit(stack)
     encoded = encoder.transform(stack)
     return JointEncoding(
         encoder,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import cuts_below, literal, stacked
 from foldcraft.functions.values import number, present
 from foldcraft.operators.correlation import label_correlations
-from foldcraft.operators.frames import per_column
+from foldcraft.operators.frames import number_cells, per_column
 from foldcraft.operators.quantiles import quantile_edges
 from foldcraft.operators.vocabulary import LEVEL_KEY, level_cells
 from foldcraft.runtime import summary_table
@@ -49,8 +49,7 @@ def class_scores(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame
     Chi-squared compares the feature's sum per class with the class's share of the rows, so it is null for
     a feature that ``has_negative`` values.
     """
-    values = stacked([(str(slot), number(name)) for slot, name in enumerate(columns)], ("slot", "x"))
-    cells = df.selectExpr(values, f"{present(label, df.schema[label].dataType)} AS y").dropna()
+    cells = number_cells(df, columns, f"{present(label, df.schema[label].dataType)} AS y").dropna()
     classes = cells.groupBy("slot", "y").agg(
         F.expr("count(*) AS n"),
         F.expr("sum(x) AS observed"),
@@ -89,9 +88,10 @@ def mutual_information(df: DataFrame, columns: Sequence[str], label: str, contin
         values += [f"IF({number(name)} IS NULL, NULL, {y})" for name in columns]
     inner_edges = [sorted(set(edges))[1:-1] for edges in quantile_edges(df, values, INFORMATION_BINS)]
     rows = []
-    for slot, name in enumerate(columns):
+    for slot in range(len(columns)):
         x_bin = f"IF(_x{slot} IS NULL, NULL, {cuts_below(f'_x{slot}', inner_edges[slot])})"
-        rows.append((str(slot), x_bin, cuts_below("_y", inner_edges[len(columns) + slot]) if continuous_label else "_y"))
+        y_bin = cuts_below("_y", inner_edges[len(columns) + slot]) if continuous_label else "_y"
+        rows.append((str(slot), x_bin, y_bin))
     named = df.selectExpr(f"{y} AS _y", *(f"{values[slot]} AS _x{slot}" for slot in range(len(columns))))
     joint = named.selectExpr(stacked(rows, ("slot", "x", "y"))).where("x IS NOT NULL").groupBy("slot", "x", "y").count()
     margins = joint.repartition("slot").selectExpr(

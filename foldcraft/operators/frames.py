@@ -35,15 +35,20 @@ def feature_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return columns_of_type(df, (NumericType, StringType), exclude)
 
 
-def per_column(df: DataFrame, columns: Sequence[str], aggregates: Sequence[str], *extras: str) -> dict[str, list]:
-    """Aggregates of ``x``, which stands for each numeric column in turn, in one pass; all null for an empty table.
+def number_cells(df: DataFrame, columns: Sequence[str], *extras: str) -> DataFrame:
+    """One row per cell of some numeric columns: the column's ``slot``, its value ``x`` and the ``extras``.
 
-    The aggregates may also use the ``extras``. In long form the plan stays small however many columns there are.
+    Aggregating this long form takes one small plan however many columns there are.
     """
+    values = [(str(slot), number(name)) for slot, name in enumerate(columns)]
+    return df.selectExpr(stacked(values, ("slot", "x")), *extras)
+
+
+def per_column(df: DataFrame, columns: Sequence[str], aggregates: Sequence[str], *extras: str) -> dict[str, list]:
+    """Aggregates of each column's :func:`number_cells`, from one pass; all null for an empty table."""
     found = {}
     if columns:
-        values = stacked([(str(slot), number(name)) for slot, name in enumerate(columns)], ("slot", "x"))
-        summaries = df.selectExpr(values, *extras).groupBy("slot").agg(*map(F.expr, aggregates))
+        summaries = number_cells(df, columns, *extras).groupBy("slot").agg(*map(F.expr, aggregates))
         found = {slot: results for slot, *results in summaries.collect()}
     return {name: found.get(slot, [None] * len(aggregates)) for slot, name in enumerate(columns)}
 

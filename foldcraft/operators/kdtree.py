@@ -5,11 +5,14 @@ The neighbour join uses this twice: to shuffle nearby rows to the same task, and
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
+POINTS_PER_LEAF = 128
+QUERIES_PER_STEP = 4096
 # Bounds and distances add their terms in different orders, so bounds get the benefit of rounding.
 ROUNDING_ALLOWANCE = 1 + 1e-12
 
@@ -27,7 +30,7 @@ def _best_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
 
 
 class KdTree(NamedTuple):
-    """Per node: the ``axis`` it cuts, or ``LEAF``; the ``cut``; and its ``lower`` child, which the upper one follows."""
+    """Per node: the ``axis`` it cuts or ``LEAF``, the ``cut``, and its ``lower`` child; the upper one comes next."""
 
     axis: np.ndarray
     cut: np.ndarray
@@ -47,6 +50,10 @@ class KdTree(NamedTuple):
             members += [inside[~is_upper], inside[is_upper]]
         return cls(*map(np.array, zip(*nodes)))
 
+    @property
+    def leaf_count(self) -> int:
+        return int((self.axis == LEAF).sum())
+
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         nodes = np.zeros(len(points), np.int64)
         while len(rows := np.flatnonzero(self.axis[nodes] != LEAF)):
@@ -70,3 +77,56 @@ class KdTree(NamedTuple):
             rows, nodes = np.concatenate([rows, rows[crosses]]), np.concatenate([near, far[crosses]])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
         return tuple(map(np.concatenate, zip(*found)))
+
+
+def _distances(queries: np.ndarray, points: np.ndarray, power: int) -> np.ndarray:
+    """Distances raised to ``power``, summed axis by axis so that equal distances come out exactly equal."""
+    total = np.zeros((len(queries), len(points)))
+    for query_values, point_values in zip(queries.T, points.T.copy()):
+        gaps = query_values[:, None] - point_values
+        total += np.abs(gaps, out=gaps) if power == 1 else np.square(gaps, out=gaps)
+    return total
+
+
+def _by_leaf(leaves: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(leaves, kind="stable")
+    distinct, starts = np.unique(leaves[order], return_index=True)
+    return dict(zip(distinct, np.split(rows[order], starts[1:])))
+
+
+def _best(matches: list[tuple], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of batches of query rows, point rows and distances, the k best per query, sorted."""
+    rows, partners, distances = map(np.concatenate, zip(*matches))
+    order = np.lexsort((partners, distances, rows))
+    best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[best], partners[best], distances[best]
+
+
+def nearest_within(
+    queries: np.ndarray, points: np.ndarray, reach: np.ndarray, k: int, power: int, shrink: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, point rows and raised distances of each query's up to k nearest points within its reach.
+
+    Ties go to the earlier point. With ``shrink`` below 1, leaves near the edge of the reach are skipped.
+    """
+    if not len(queries) or not len(points):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    tree = KdTree.over(points, POINTS_PER_LEAF, k)
+    members, homes = _by_leaf(tree.leaf_of(points), np.arange(len(points))), tree.leaf_of(queries)
+    reach = reach.copy()
+    for leaf, rows in _by_leaf(homes, np.arange(len(queries))).items():
+        if len(members[leaf]) >= k:
+            nearby = _distances(queries[rows], points[members[leaf]], power)
+            reach[rows] = np.minimum(reach[rows], np.partition(nearby, k - 1)[:, k - 1])
+
+    def search(step: np.ndarray) -> tuple:
+        visitors, leaves = tree.leaves_within(queries[step], reach[step] * shrink, power)
+        matches = []
+        for leaf, rows in _by_leaf(leaves, step[visitors]).items():
+            nearby = _distances(queries[rows], points[members[leaf]], power)
+            i, j = np.nonzero(nearby <= reach[rows, None])
+            matches.append((rows[i], members[leaf][j], nearby[i, j]))
+        return _best(matches, k)
+
+    steps = np.array_split(np.argsort(homes), math.ceil(len(queries) / QUERIES_PER_STEP))
+    return _best([search(step) for step in steps], k)

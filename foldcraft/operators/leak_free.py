@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from foldcraft.functions.sqltext import array_of, literal, quoted
-from foldcraft.functions.values import level, number
+from foldcraft.functions.sqltext import array_of, quoted
+from foldcraft.functions.values import level
 from foldcraft.operators.folds import FOLD
-from foldcraft.operators.frames import per_column
 from foldcraft.operators.lookup import lookup_join
 from foldcraft.operators.ordering import running_totals
-from foldcraft.operators.scaling import centre_and_scale
+from foldcraft.operators.scaling import Standardizer
 from foldcraft.operators.vocabulary import LEVEL_KEY, SORTED_ORDER, level_cells
 from foldcraft.runtime import materialize
 
@@ -47,9 +46,6 @@ def with_other_fold_codes(folded: DataFrame, outputs: Mapping[str, str], folds:
 
 def with_other_fold_scaling(folded: DataFrame, outputs: Mapping[str, str], folds: int) -> DataFrame:
     """For each column in ``outputs``, add its value standardised by the other folds' mean and deviation."""
-    aggregates = [array_of(centre_and_scale(f"IF({FOLD} <> {fold}, x, NULL)")) for fold in range(folds)]
-    scaled = {}
-    for column, scales in per_column(folded.where(f"{FOLD} >= 0"), list(outputs), aggregates, FOLD).items():
-        own = f"get(CAST({literal(scales)} AS array<array<double>>), {FOLD})"
-        scaled[outputs[column]] = F.expr(f"({number(column)} - {own}[0]) / {own}[1]")
-    return folded.withColumns(scaled)
+    scalers = Standardizer(list(outputs)).fit_per_fold(folded, range(folds))
+    by_fold = {output: array_of(scaler.scaled(column) for scaler in scalers) for column, output in outputs.items()}
+    return folded.withColumns({output: F.expr(f"get({values}, {FOLD})") for output, values in by_fold.items()})

@@ -40,6 +40,7 @@ def _log_error(predicted: str) -> str:
 
 _HITS = "count_if(is_positive AND called_positive)"
 _MSE = "avg(pow(double(actual) - predicted, 2))"
+_R2 = f"IF(min(actual) < max(actual), 1 - {_MSE} / var_pop(actual), double({_MSE} = 0))"
 _LIKELIHOOD = (
     f"least(greatest(IF(is_positive, score, 1 - score), {literal(PROBABILITY_MARGIN)}), "
     f"{literal(1 - PROBABILITY_MARGIN)})"
@@ -60,7 +61,7 @@ METRICS = {
     "msle": Metric("regression", False, _log_error("predicted")),
     "rmsle": Metric("regression", False, f"sqrt({_log_error('greatest(predicted, 0)')})"),
     "unclipped_rmsle": Metric("regression", False, f"sqrt({_log_error('predicted')})"),
-    "r2": Metric("regression", True, f"IF(min(actual) < max(actual), 1 - {_MSE} / var_pop(actual), double({_MSE} = 0))"),
+    "r2": Metric("regression", True, _R2),
 }
 LOGARITHMIC_METRICS = ("msle", "rmsle", "unclipped_rmsle")
 
@@ -96,7 +97,10 @@ def metric_table(
         f"IF({is_good}, {actual}, NULL) AS actual",
         f"IF({is_good}, {predicted}, NULL) AS predicted",
         f"{score} AS score",
-    ).selectExpr("*", f"actual = {literal(positive)} AS is_positive", f"predicted = {literal(positive)} AS called_positive")
+    )
+    if any("_positive" in (metric.sql or "") for metric in chosen.values()):
+        wanted = literal(positive)
+        rows = rows.selectExpr("*", f"actual = {wanted} AS is_positive", f"predicted = {wanted} AS called_positive")
 
     aggregates = ["count(actual) AS n_rows", "count_if(actual IS NULL) AS n_bad"]
     aggregates += [f"{metric.sql} AS {name}" for name, metric in chosen.items() if metric.sql]
@@ -106,10 +110,11 @@ def metric_table(
     if "weighted_f1" in chosen:
         classes = per_class_scores(rows, "actual", "predicted", by).groupBy(*map(quoted, by))
         parts.append(classes.agg(F.expr("try_divide(sum(f1_score * support), sum(support)) AS weighted_f1")))
-    table = union_all(parts)
+    table, outputs = union_all(parts), ("n_rows", "n_bad", *metrics)
     if len(parts) > 1:
-        table = table.groupBy(*map(quoted, by)).agg(*(F.max(name).alias(name) for name in ("n_rows", "n_bad", *metrics)))
-    return table.select(*map(quoted, by), "n_rows", "n_bad", *metrics)
+        # Each part fills its own columns of a group's row and leaves the others null.
+        table = table.groupBy(*map(quoted, by)).agg(*(F.max(name).alias(name) for name in outputs))
+    return table.select(*map(quoted, by), *outputs)
 
 
 def evaluate(

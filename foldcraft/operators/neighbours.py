@@ -7,7 +7,7 @@ bounds how far its neighbours can be. It then visits just those other cells that
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,67 +19,27 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import quoted
 from foldcraft.operators.batches import as_lists, as_matrix
 from foldcraft.operators.frames import FEATURES
-from foldcraft.operators.kdtree import KdTree
-from foldcraft.runtime import cluster_width, materialize, summary_table
+from foldcraft.operators.kdtree import KdTree, nearest_within
+from foldcraft.runtime import materialize, summary_table
 
 POINTS_PER_CELL = 100_000
 MIN_POINTS_PER_CELL = 256
 QUERIES_PER_TASK = 200_000
 SAMPLED_POINTS_PER_CELL = 64
 MAX_SAMPLED_VALUES = 16_000_000
-POINTS_PER_LEAF = 128
-QUERIES_PER_STEP = 4096
-
-
-def _distances(queries: np.ndarray, points: np.ndarray, power: int) -> np.ndarray:
-    """Distances raised to ``power``, summed axis by axis so that equal distances come out exactly equal."""
-    total = np.zeros((len(queries), len(points)))
-    for query_values, point_values in zip(queries.T, points.T.copy()):
-        gaps = query_values[:, None] - point_values
-        total += np.abs(gaps, out=gaps) if power == 1 else np.square(gaps, out=gaps)
-    return total
-
-
-def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return dict(zip(distinct, np.split(values[order], starts[1:])))
 
 
 def _search_cell(queries: pa.Table, points: pa.Table, k: int, power: int, shrink: float) -> pa.Table:
     """Each query with its up to k nearest ``neighbours`` among a cell's points that lie within its ``reach``."""
-    points = points.sort_by("neighbour_id").combine_chunks()
-    targets, candidates = as_matrix(queries[FEATURES]), as_matrix(points[FEATURES])
-    reach = queries["reach"].to_numpy().copy()
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(targets) and len(candidates):
-        tree = KdTree.over(candidates, POINTS_PER_LEAF, k)
-        members = _grouped(tree.leaf_of(candidates), np.arange(len(candidates)))
-        homes = tree.leaf_of(targets)
-        for leaf, rows in _grouped(homes, np.arange(len(targets))).items():
-            if len(members[leaf]) >= k:
-                nearby = _distances(targets[rows], candidates[members[leaf]], power)
-                reach[rows] = np.minimum(reach[rows], np.partition(nearby, k - 1)[:, k - 1])
-        for step in np.array_split(np.argsort(homes), math.ceil(len(targets) / QUERIES_PER_STEP)):
-            visitors, leaves = tree.leaves_within(targets[step], reach[step] * shrink, power)
-            pairs = []
-            for leaf, rows in _grouped(leaves, step[visitors]).items():
-                nearby = _distances(targets[rows], candidates[members[leaf]], power)
-                i, j = np.nonzero(nearby <= reach[rows, None])
-                pairs.append((rows[i], members[leaf][j], nearby[i, j]))
-            rows, partners, distances = map(np.concatenate, zip(*pairs))
-            order = np.lexsort((partners, distances, rows))
-            best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-            found.append((rows[best], partners[best], distances[best]))
-
-    rows, partners, distances = map(np.concatenate, zip(*found))
-    order = np.argsort(rows, kind="stable")
-    chosen = points.select(["neighbour_id", "label"]).take(partners[order])
+    points, targets = points.sort_by("neighbour_id"), as_matrix(queries[FEATURES])
+    reach = queries["reach"].to_numpy()
+    rows, partners, distances = nearest_within(targets, as_matrix(points[FEATURES]), reach, k, power, shrink)
+    chosen = points.select(["neighbour_id", "label"]).take(partners)
     neighbours = pa.StructArray.from_arrays(
-        [pa.array(distances[order]), *(column.combine_chunks() for column in chosen.columns)],
+        [pa.array(distances), *(column.combine_chunks() for column in chosen.columns)],
         ["distance", *chosen.column_names],
     )
-    offsets = np.searchsorted(rows[order], np.arange(len(targets) + 1)).astype(np.int32)
+    offsets = np.searchsorted(rows, np.arange(len(targets) + 1)).astype(np.int32)
     per_query = pa.ListArray.from_arrays(offsets, neighbours)
     return pa.table({"id": queries["id"], FEATURES: as_lists(targets), "neighbours": per_query})
 
@@ -91,7 +51,10 @@ def _in_own_cell(df: DataFrame, cells: Broadcast) -> DataFrame:
     return df.withColumn("cell", F.arrow_udf(locate, "bigint")(FEATURES))
 
 
-def _other_cells(batches: Iterator[pa.RecordBatch], cells: Broadcast, power: int, shrink: float) -> Iterator[pa.RecordBatch]:
+def _other_cells(
+    batches: Iterator[pa.RecordBatch], cells: Broadcast, power: int, shrink: float
+) -> Iterator[pa.RecordBatch]:
+    """Each query once for every cell but its own that lies within its ``reach``."""
     tree = KdTree(*cells.value)
     for batch in batches:
         # A query may reach every cell, so the number of cells bounds how many are routed at a time.
@@ -107,16 +70,16 @@ def _other_cells(batches: Iterator[pa.RecordBatch], cells: Broadcast, power: int
 def _cut_into_cells(points: DataFrame, k: int) -> Broadcast:
     """Cells from a bounded sample. Every cell holds at least k points, unless there are fewer in all."""
     n_points, width = points.selectExpr("count(*)", f"coalesce(max(size({FEATURES})), 1)").first()
-    to_fill_cluster = min(cluster_width(points.sparkSession), n_points // MIN_POINTS_PER_CELL)
+    to_fill_cluster = min(points.sparkSession.sparkContext.defaultParallelism, n_points // MIN_POINTS_PER_CELL)
     cells = max(math.ceil(n_points / POINTS_PER_CELL), to_fill_cluster, 1)
     wanted = min(cells * max(SAMPLED_POINTS_PER_CELL, 4 * k), MAX_SAMPLED_VALUES // width)
     drawn = points.select(FEATURES).sample(min(1.0, wanted / max(n_points, 1)), seed=1)
-    sample = as_matrix(drawn.toArrow()[FEATURES])
+    sample = as_matrix(drawn.limit(2 * wanted).toArrow()[FEATURES])
     tree = KdTree.over(sample, math.ceil(1.5 * len(sample) / cells), k)
     return points.sparkSession.sparkContext.broadcast(tuple(tree))
 
 
-def _search(queries: DataFrame, points: DataFrame, search_cell) -> DataFrame:
+def _search(queries: DataFrame, points: DataFrame, search_cell: Callable, cells: int) -> DataFrame:
     """Search the cell of each routed query. A cell with very many queries is copied to several tasks."""
     crowded = queries.groupBy("cell").count().where(f"count > {QUERIES_PER_TASK}").collect()
     if crowded:
@@ -127,13 +90,14 @@ def _search(queries: DataFrame, points: DataFrame, search_cell) -> DataFrame:
             lanes = F.broadcast(summary_table(side.sparkSession, rows, "cell bigint, lanes int"))
             return side.join(lanes, "cell", "left").fillna({"lanes": 1}).selectExpr(*side.columns, f"{lane} AS lane")
 
-        queries, points = with_lane(queries, "pmod(hash(id), lanes)"), with_lane(points, "explode(sequence(0, lanes - 1))")
+        queries = with_lane(queries, "pmod(hash(id), lanes)")
+        points = with_lane(points, "explode(sequence(0, lanes - 1))")
     keys = ["cell", "lane"] if crowded else ["cell"]
     types = dict(queries.dtypes + points.dtypes)
     neighbour = f"struct<distance: double, neighbour_id: {types['neighbour_id']}, label: {types['label']}>"
     schema = f"id {types['id']}, {FEATURES} array<double>, neighbours array<{neighbour}>"
     # The search is heavy for its bytes, so the shuffle is not left to be coalesced by size.
-    tasks = 2 * cluster_width(queries.sparkSession)
+    tasks = cells + sum(count // QUERIES_PER_TASK for _, count in crowded)
     left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (queries, points))
     return left.cogroup(right).applyInArrow(lambda found, held: search_cell(found, held), schema)
 
@@ -164,14 +128,16 @@ def nearest_neighbours(
     copy_no = F.expr(f"row_number() OVER (PARTITION BY xxhash64({FEATURES}), {FEATURES} ORDER BY neighbour_id)")
     candidates = materialize(candidates.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no"))
     cells = _cut_into_cells(candidates, k)
-    located = _in_own_cell(candidates, cells)
+    search = partial(
+        _search, points=_in_own_cell(candidates, cells), search_cell=search_cell, cells=KdTree(*cells.value).leaf_count
+    )
 
     unbounded = queries.selectExpr(f"{quoted(id_col)} AS id", FEATURES, "double('inf') AS reach")
-    at_home = materialize(_search(_in_own_cell(unbounded, cells), located, search_cell))
+    at_home = materialize(search(_in_own_cell(unbounded, cells)))
     bounded = at_home.selectExpr("id", FEATURES, f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS reach")
     route = partial(_other_cells, cells=cells, power=power, shrink=shrink)
     travelling = bounded.mapInArrow(route, bounded.selectExpr("*", "bigint(NULL) AS cell").schema.toNullable())
-    found = at_home.union(_search(travelling, located, search_cell)).selectExpr("id", "inline(neighbours)")
+    found = at_home.union(search(travelling)).selectExpr("id", "inline(neighbours)")
     ranked = found.withColumn("place", F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)"))
     return ranked.where(f"place <= {k}").selectExpr(
         f"id AS {quoted(id_col)}",

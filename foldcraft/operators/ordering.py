@@ -165,18 +165,20 @@ class RowOrder:
         """
         groups = sorted(self.sizes)
         runs = {group: [run for run, length in enumerate(lengths[group]) if length] for group in groups}
-        last_keys = self.keys_at({group: [end - 1 for end in accumulate(filter(None, lengths[group]))] for group in groups})
+        ends = {group: list(accumulate(lengths[group][run] for run in runs[group])) for group in groups}
+        last_keys = self.keys_at({group: [end - 1 for end in ends[group]] for group in groups})
         key_type = _type_of(self._ranged, "_key")
         if len(groups) <= MAX_CHAINED_CUTS:
             branches = []
             for group in groups:
                 place = cuts_below(self._key, last_keys[group][:-1], key_type)
                 run = place if runs[group][-1] < len(runs[group]) else f"int({literal(runs[group])}[{place}])"
-                branches.append(f"WHEN {self._group} = {literal(group)} THEN {run}")
+                branches.append(f"WHEN ({self._group}) = {literal(group)} THEN {run}")
             return f"CASE {' '.join(branches)} END" if branches else "int(NULL)"
-        ends = [(group, key) for group in groups for key in last_keys[group]]
-        pair_type = f"struct<grouped_by: {_type_of(self._ranged, '_group')}, ordered_by: {key_type}>"
-        place = cuts_below(f"named_struct('grouped_by', {self._group}, 'ordered_by', {self._key})", ends[:-1], pair_type)
+        # With many groups, one binary search over pairs of group and key replaces the branches.
+        last_pairs = [(group, key) for group in groups for key in last_keys[group]]
+        pair_type = f"struct<g: {_type_of(self._ranged, '_group')}, k: {key_type}>"
+        place = cuts_below(f"named_struct('g', {self._group}, 'k', {self._key})", last_pairs[:-1], pair_type)
         return f"int({literal([run for group in groups for run in runs[group]])}[{place}])"
 
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import literal, quoted, stacked
 from foldcraft.functions.values import number
@@ -57,13 +56,22 @@ class Preprocessor(Stage):
         encoder = CategoricalEncoder.in_mode(encoding, categorical, **encoder_settings)
         return cls(scaled=numeric, encoder=encoder) if scale else cls(unscaled=numeric, encoder=encoder)
 
-    def _fit(self, dataset: DataFrame) -> PreprocessorModel:
-        cleaned = apply_bins(fill_missing(dataset, self.fill), self.bins)
+    def _learn(self, df: DataFrame, fit: Callable[[Stage, DataFrame], list]) -> list[PreprocessorModel]:
+        cleaned = apply_bins(fill_missing(df, self.fill), self.bins)
         stages = [Standardizer(self.scaled), self.encoder]
-        scaler, encoder = concurrently(dataset.sparkSession, lambda stage: stage.fit(cleaned), stages)
+        scalers, encoders = concurrently(df.sparkSession, lambda stage: fit(stage, cleaned), stages)
         used = {*self.scaled, *self.unscaled, *self.encoder.columns}
         unused = [name for name in cleaned.columns if name not in used]
-        return PreprocessorModel(scaler, list(self.unscaled), encoder, dict(self.fill), dict(self.bins), unused)
+        return [
+            PreprocessorModel(scaler, list(self.unscaled), encoder, dict(self.fill), dict(self.bins), unused)
+            for scaler, encoder in zip(scalers, encoders)
+        ]
+
+    def _fit(self, dataset: DataFrame) -> PreprocessorModel:
+        return self._learn(dataset, lambda stage, cleaned: [stage.fit(cleaned)])[0]
+
+    def fit_per_fold(self, folded: DataFrame, folds: Sequence[int]) -> list[PreprocessorModel]:
+        return self._learn(folded, lambda stage, cleaned: stage.fit_per_fold(cleaned, folds))
 
 
 @dataclass(eq=False)
@@ -109,12 +117,15 @@ class PreprocessorModel(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Add the ``features`` array that learners read. All other columns stay as they are."""
-        names = [name for name in dataset.columns if name != FEATURES]
-        originals = {name: f"_raw{i}" for i, name in enumerate(names) if name in self.fill or name in self.bins}
+        dataset = dataset.drop(FEATURES)
+        changed = [name for name in dataset.columns if name in self.fill or name in self.bins]
+        originals = {name: f"_raw{i}" for i, name in enumerate(changed)}
         inputs = self._inputs(dataset.selectExpr("*", *(f"{quoted(name)} AS {to}" for name, to in originals.items())))
-        columns = (F.expr(f"{originals[name]} AS {quoted(name)}" if name in originals else quoted(name)) for name in names)
         features = self._features()
-        return inputs.select(*columns, feature_array([one.sql for one in features], [one.level_count for one in features]))
+        array = feature_array([feature.sql for feature in features], [feature.level_count for feature in features])
+        columns = {name: quoted(name) for name in dataset.columns}
+        columns |= {name: f"{original} AS {quoted(name)}" for name, original in originals.items()}
+        return inputs.select("*", array).selectExpr(*columns.values(), FEATURES)
 
     def to_columns(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns and one named column per feature; the cleaned table if there are no features."""

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import literal
 from foldcraft.functions.values import number
-from foldcraft.operators.frames import per_column
+from foldcraft.operators.folds import FOLD
+from foldcraft.operators.frames import number_cells
 from foldcraft.stages import Fitted, Stage
 
+_SUMMARY = ("count(x) AS n", "avg(x) AS mean", "var_pop(x) AS variance", "min(x) AS low", "max(x) AS high")
 
-def centre_and_scale(value: str) -> list[str]:
-    """Aggregates for the mean and the population deviation of an expression.
 
-    A constant gets its own value and 1, free of rounding; without values the mean is null.
-    """
-    varies = f"min({value}) < max({value})"
-    return [f"IF({varies}, avg({value}), min({value}))", f"IF({varies}, stddev_pop({value}), 1D)"]
+def _pooled_scale(parts: Sequence[Row]) -> list[float | None]:
+    """The mean and deviation of several parts of a column. A constant gets its own value and 1, free of rounding."""
+    if not parts:
+        return [None, 1.0]
+    if min(part.low for part in parts) == max(part.high for part in parts):
+        return [parts[0].low, 1.0]
+    count = sum(part.n for part in parts)
+    mean = math.fsum(part.mean * (part.n / count) for part in parts)
+    variance = math.fsum((part.variance + (part.mean - mean) ** 2) * (part.n / count) for part in parts)
+    return [mean, math.sqrt(variance) or 1.0]
 
 
 @dataclass(eq=False)
@@ -29,8 +36,22 @@ class Standardizer(Stage):
 
     columns: Sequence[str] = ()
 
+    def _summarise(self, df: DataFrame, *per: str) -> list[Row]:
+        if not self.columns:
+            return []
+        cells = number_cells(df, self.columns, *per).where("x IS NOT NULL")
+        return cells.groupBy("slot", *per).agg(*map(F.expr, _SUMMARY)).collect()
+
+    def _model(self, parts: Sequence[Row]) -> StandardizerModel:
+        scales = (_pooled_scale([part for part in parts if part.slot == slot]) for slot in range(len(self.columns)))
+        return StandardizerModel(dict(zip(self.columns, scales)))
+
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        return StandardizerModel(per_column(dataset, self.columns, centre_and_scale("x")))
+        return self._model(self._summarise(dataset))
+
+    def fit_per_fold(self, folded: DataFrame, folds: Sequence[int]) -> list[StandardizerModel]:
+        parts = self._summarise(folded.where(f"{FOLD} >= 0"), FOLD)
+        return [self._model([part for part in parts if part[FOLD] != fold]) for fold in folds]
 
 
 @dataclass(eq=False)

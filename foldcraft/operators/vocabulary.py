@@ -2,17 +2,19 @@
 
 A column with a handful of levels is looked up in the plan itself. Any larger vocabulary stays a table: it is
 numbered in parallel and joined back, so it may grow with the data, as a column of seller ids does.
+
+All columns share one table, in which a level is its column's ``slot`` with a ``number`` or a ``text``.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from foldcraft.functions.sqltext import literal, quoted, stacked
 from foldcraft.functions.values import MISSING_NUMBER, level, position_in
@@ -25,6 +27,7 @@ MAX_INLINE_LEVELS = 256
 MAX_INLINE_BYTES = 64 << 10
 LEVEL_KEY = ("slot", "number", "text")
 SORTED_ORDER = "struct(number, text)"
+FIRST_SEEN = "first_seen"
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,23 @@ class Domain:
     n_bytes: int = 0
     levels: Sequence | None = None
 
+    @property
+    def carrier(self) -> str:
+        return "number" if self.numeric else "text"
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= MAX_INLINE_LEVELS and self.n_bytes <= MAX_INLINE_BYTES
+
+    def level_in(self, df: DataFrame) -> str:
+        """SQL for the column's level in a table, which is -9999999 throughout if the table lacks the column."""
+        if self.column not in df.columns:
+            return literal(MISSING_NUMBER if self.numeric else str(MISSING_NUMBER))
+        return level(self.column, df.schema[self.column].dataType, self.numeric)
+
 
 def level_cells(df: DataFrame, columns: Sequence[str], *extras: str) -> DataFrame:
-    """One row per input cell: its column's ``slot``, its level as ``number`` or ``text``, and the ``extras``."""
+    """One row per input cell, with its level and the ``extras``."""
     rows = []
     for slot, name in enumerate(columns):
         data_type = df.schema[name].dataType
@@ -48,71 +65,74 @@ def level_cells(df: DataFrame, columns: Sequence[str], *extras: str) -> DataFram
     return df.selectExpr(stacked(rows, LEVEL_KEY), *extras)
 
 
-def _in_slots(slots: Sequence[int]) -> str:
-    return f"slot IN ({', '.join(map(str, slots))})"
+def find_levels(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The one pass over a table: its levels for each value of the ``per`` columns, possibly with repeats.
+
+    Given ``order_by`` columns, ``first_seen`` tells where in their order a level appears.
+    """
+    if not order_by:
+        return level_cells(df, columns, *per).distinct()
+    *major, minor = aliases = [f"order{i}" for i in range(len(order_by))]
+    cells = level_cells(df, columns, *per, *(f"{quoted(name)} AS {to}" for name, to in zip(order_by, aliases)))
+    # The minimum of a struct is found by sorting, so only a plain minimum is taken over all the cells.
+    reduced = cells.groupBy(*LEVEL_KEY, *per, *major).agg(F.min(minor).alias(minor))
+    return reduced.select(*LEVEL_KEY, *per, (F.struct(*aliases) if major else F.col(minor)).alias(FIRST_SEEN))
 
 
-def _distinct_levels(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each level once, with the ``first_seen`` values of the ``order_by`` columns."""
-    order = [f"order{i}" for i in range(len(order_by))]
-    cells = level_cells(df, columns, *(f"{quoted(name)} AS {alias}" for name, alias in zip(order_by, order)))
-    if not order:
-        return cells.distinct()
-    # The minimum of a struct is found by sorting, so a plain minimum first reduces the cells to their levels.
-    *major, minor = order
-    reduced = cells.groupBy(*LEVEL_KEY, *major).agg(F.min(minor).alias("first_seen"))
-    if not major:
-        return reduced
-    return reduced.groupBy(*LEVEL_KEY).agg(F.min(F.struct(*major, "first_seen")).alias("first_seen"))
+def _in_slots(levels: DataFrame, slots: Sequence[int]) -> DataFrame:
+    return levels.where(f"slot IN ({', '.join(map(str, slots))})")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Codes 0..K-1 for each column. ``table`` has ``slot``, ``number``, ``text`` and ``code`` of the large ones."""
+    """Codes 0..K-1 for each column. ``table`` holds the levels of the large ones with their ``code``."""
 
     domains: Sequence[Domain]
     table: DataFrame | None = None
 
     @classmethod
-    def learn(
-        cls,
-        df: DataFrame,
-        columns: Sequence[str],
-        order_by: Sequence[str] = (),
-        by_appearance: Callable[[str, int], bool] = lambda column, size: False,
+    def of(
+        cls, found: DataFrame, fields: Sequence[StructField], by_appearance: Callable[[Domain], bool]
     ) -> Vocabulary:
-        """Find the levels of all columns in one pass.
-
-        Codes follow the sorted levels, or their first appearance in the order of the ``order_by`` columns
-        where ``by_appearance`` says so for a column and its number of levels.
-        """
-        if not columns:
-            return cls([])
-        levels = materialize(_distinct_levels(df, columns, order_by))
-        measured = levels.groupBy("slot").agg(F.count("*"), F.expr(f"sum(octet_length(text) + {ROW_OVERHEAD_BYTES})"))
-        extent = {slot: (0, 0) for slot in range(len(columns))} | {slot: rest for slot, *rest in measured.collect()}
-        sizes = {slot: size for slot, (size, _) in extent.items()}
-        small = [slot for slot, (size, n_bytes) in extent.items() if size <= MAX_INLINE_LEVELS and n_bytes <= MAX_INLINE_BYTES]
-        appearing = [slot for slot, name in enumerate(columns) if by_appearance(name, sizes[slot])]
-        listed = levels.where(_in_slots(small)).collect() if small else []
-
-        domains = []
-        for slot, name in enumerate(columns):
-            numeric = isinstance(df.schema[name].dataType, NumericType)
-            carrier = "number" if numeric else "text"
-            rows = [row for row in listed if row.slot == slot]
-            rows.sort(key=lambda row: row["first_seen" if slot in appearing else carrier])
-            domains.append(Domain(name, numeric, *extent[slot], [row[carrier] for row in rows] if slot in small else None))
-
-        large = {"first_seen": [], SORTED_ORDER: []}
-        for slot in sorted(sizes.keys() - small):
-            large["first_seen" if slot in appearing else SORTED_ORDER].append(slot)
-        tables = [
-            RowOrder(levels.where(_in_slots(slots)), key, "slot", sum(map(sizes.get, slots))).numbered("code")
-            for key, slots in large.items()
-            if slots
+        """Number what :func:`find_levels` found: in sorted order, or for some domains by first appearance."""
+        if FIRST_SEEN in found.columns:
+            levels = materialize(found.groupBy(*LEVEL_KEY).agg(F.min(FIRST_SEEN).alias(FIRST_SEEN)))
+        else:
+            levels = materialize(found.select(*LEVEL_KEY).distinct())
+        domains = cls._measure(levels, fields)
+        orders = [FIRST_SEEN if by_appearance(domain) else SORTED_ORDER for domain in domains]
+        return cls(cls._list_small(levels, domains, orders), cls._number_large(levels, domains, orders))
+
+    @staticmethod
+    def _measure(levels: DataFrame, fields: Sequence[StructField]) -> list[Domain]:
+        sizes = levels.groupBy("slot").agg(F.count("*"), F.expr(f"sum(octet_length(text) + {ROW_OVERHEAD_BYTES})"))
+        extents = {slot: (size, n_bytes) for slot, size, n_bytes in sizes.collect()}
+        return [
+            Domain(field.name, isinstance(field.dataType, NumericType), *extents.get(slot, (0, 0)))
+            for slot, field in enumerate(fields)
         ]
-        return cls(domains, materialize(union_all(tables).select(*LEVEL_KEY, "code")) if tables else None)
+
+    @staticmethod
+    def _list_small(levels: DataFrame, domains: Sequence[Domain], orders: Sequence[str]) -> list[Domain]:
+        listed = list(domains)
+        slots = [slot for slot, domain in enumerate(domains) if domain.is_small]
+        rows = _in_slots(levels, slots).collect() if slots else []
+        for slot in slots:
+            carrier = domains[slot].carrier
+            order = FIRST_SEEN if orders[slot] == FIRST_SEEN else carrier
+            in_order = sorted((row[order], row[carrier]) for row in rows if row.slot == slot)
+            listed[slot] = replace(domains[slot], levels=[value for _, value in in_order])
+        return listed
+
+    @staticmethod
+    def _number_large(levels: DataFrame, domains: Sequence[Domain], orders: Sequence[str]) -> DataFrame | None:
+        tables = []
+        for order in (FIRST_SEEN, SORTED_ORDER):
+            slots = [slot for slot, domain in enumerate(domains) if orders[slot] == order and not domain.is_small]
+            if slots:
+                n_levels = sum(domains[slot].size for slot in slots)
+                tables.append(RowOrder(_in_slots(levels, slots), order, "slot", n_levels).numbered("code"))
+        return materialize(union_all(tables).select(*LEVEL_KEY, "code")) if tables else None
 
     def slot_of(self, column: str) -> int:
         return [domain.column for domain in self.domains].index(column)
@@ -128,33 +148,21 @@ class Vocabulary:
 
     def codes_of(self, column: str) -> DataFrame:
         """``level`` and ``code`` of a column whose levels are in the table."""
-        carrier = "number" if self.domain_of(column).numeric else "text"
-        return self.table.where(f"slot = {self.slot_of(column)}").selectExpr(f"{carrier} AS level", "code")
+        rows = _in_slots(self.table, [self.slot_of(column)])
+        return rows.selectExpr(f"{self.domain_of(column).carrier} AS level", "code")
 
     def with_codes(self, df: DataFrame, id_col: str) -> DataFrame:
-        """Add each column's :meth:`level_column` and :meth:`code_column`; unseen levels have code -1.
-
-        A column that the table lacks is taken to hold the level -9999999 throughout, with a warning.
-        """
-        absent = [domain.column for domain in self.domains if domain.column not in df.columns]
-        if absent:
-            warnings.warn(f"Absent categorical columns are taken as {MISSING_NUMBER}: {', '.join(absent)}", stacklevel=2)
-        levels, inline_codes = [], []
+        """Add each column's :meth:`level_column` and :meth:`code_column`; unseen levels have code -1."""
+        if absent := ", ".join(domain.column for domain in self.domains if domain.column not in df.columns):
+            warnings.warn(f"Absent categorical columns are taken as {MISSING_NUMBER}: {absent}", stacklevel=2)
+        coded = df.selectExpr("*", *(f"{one.level_in(df)} AS {self.level_column(one.column)}" for one in self.domains))
+        codes = []
         for domain in self.domains:
-            name, alias = domain.column, self.level_column(domain.column)
-            if name in absent:
-                levels.append(f"{literal(MISSING_NUMBER if domain.numeric else str(MISSING_NUMBER))} AS {alias}")
-            else:
-                levels.append(f"{level(name, df.schema[name].dataType, domain.numeric)} AS {alias}")
+            key, code = self.level_column(domain.column), self.code_column(domain.column)
             if domain.levels is not None:
-                inline_codes.append(f"{position_in(alias, domain.levels)} AS {self.code_column(name)}")
-
-        coded = df.selectExpr("*", *levels)
-        joined_codes = []
-        for domain in self.domains:
-            if domain.levels is None:
-                key, code = self.level_column(domain.column), self.code_column(domain.column)
+                codes.append(f"{position_in(key, domain.levels)} AS {code}")
+            else:
                 table = self.codes_of(domain.column).toDF(key, f"{code}_found")
                 coded = lookup_join(coded, table, key, id_col, domain.n_bytes)
-                joined_codes.append(f"coalesce({code}_found, -1L) AS {code}")
-        return coded.selectExpr("*", *inline_codes, *joined_codes)
+                codes.append(f"coalesce({code}_found, -1L) AS {code}")
+        return coded.selectExpr("*", *codes)

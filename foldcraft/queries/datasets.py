@@ -45,7 +45,9 @@ CAR_MEASURES = ("model_year", "mileage", "horsepower", "litres")
 LOGGED_CAR_MODELS = ("boost_leafwise", "boost_depthwise", "boost_symmetric", "conv_net")
 
 LOAN_ROLES = ("id", "loan_status")
-LOAN_MEASURES = ("age", "income", "emp_years", "loan_amount", "interest_rate", "income_share", "credit_years", "balance")
+LOAN_MEASURES = (
+    "age", "income", "emp_years", "loan_amount", "interest_rate", "income_share", "credit_years", "balance",
+)
 LOAN_STRINGS = ("home_ownership", "loan_intent", "loan_grade", "prior_default", "branch")
 
 FLOWER_MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.models.base import CLASSIFICATION, REGRESSION
@@ -12,12 +10,16 @@ from foldcraft.models.registry import Family, family_named
 from foldcraft.operators.folds import holdout, split_fold
 from foldcraft.queries.datasets import measured_flowers, priced_cars, table
 
-SELLER_COLUMNS = ("seller_id", "seller_note")
-
 
-def _predict_last_fifth(df: DataFrame, family: Family, exclude: Collection[str] = ()) -> DataFrame:
+def _predict_last_fifth(df: DataFrame, family: Family, **feature_settings) -> DataFrame:
     training, held_out = split_fold(holdout(df, 20), 1)
-    return Recipe(family.preprocessor(df, exclude), family.learner).fit(training).transform(held_out)
+    return Recipe(family.preprocessor(df, **feature_settings), family.learner).fit(training).transform(held_out)
+
+
+def _price_last_listings(spark: SparkSession, sf_dir: str, family: Family) -> DataFrame:
+    """Engine names sort by horsepower. With sorted codes, trees would take a new engine for the weakest one."""
+    cars = priced_cars(spark, sf_dir).drop("seller_id", "seller_note")
+    return _predict_last_fifth(cars, family, label_by_appearance=True).select("id", "price", "prediction")
 
 
 def tree_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def tree_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tree_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price listings with one regression tree."""
     tree = family_named("tree", REGRESSION, label="price", max_depth=10, min_leaf=4)
-    return _predict_last_fifth(priced_cars(spark, sf_dir), tree, SELLER_COLUMNS).select("id", "price", "prediction")
+    return _price_last_listings(spark, sf_dir, tree)
 
 
 def forest_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def balanced_boosted_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boosted_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price listings with 100 gradient-boosted trees."""
     boosting = family_named("boosting", REGRESSION, label="price")
-    return _predict_last_fifth(priced_cars(spark, sf_dir), boosting, SELLER_COLUMNS).select("id", "price", "prediction")
+    return _price_last_listings(spark, sf_dir, boosting)
 
 
 def kernel_svm_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,4 +98,4 @@ def neural_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def neural_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price listings with a network of 128 and 64 hidden units, trained for 20 passes."""
     network = family_named("dropout_network", REGRESSION, label="price", dropout=0.1, batch_size=128)
-    return _predict_last_fifth(priced_cars(spark, sf_dir), network, SELLER_COLUMNS).select("id", "price", "prediction")
+    return _price_last_listings(spark, sf_dir, network)

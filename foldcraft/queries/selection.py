@@ -91,7 +91,9 @@ def class_feature_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return class_scores(loans, numeric_columns(loans, LOAN_ROLES), "loan_status").drop("has_negative")
 
 
-CLASS_FEATURE_SCORES_SQL = f"SELECT g AS feature, * EXCLUDE g FROM {_class_scores_of(f'({_LOAN_VALUES})')}"
+CLASS_FEATURE_SCORES_SQL = f"""
+    SELECT g AS feature, coalesce(n_rows, 0) AS n_rows, f_score, chi2_score
+    FROM (SELECT unnest({list(LOAN_MEASURES)}) AS g) LEFT JOIN {_class_scores_of(f"({_LOAN_VALUES})")} USING (g)"""
 
 
 def class_mutual_information(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,8 +103,9 @@ def class_mutual_information(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CLASS_MUTUAL_INFORMATION_SQL = f"""
-    SELECT g AS feature, * EXCLUDE g
-    FROM {_information_of(quantile_binned(f"(SELECT * FROM ({_LOAN_VALUES}) WHERE x IS NOT NULL)"))}"""
+    SELECT g AS feature, coalesce(n_rows, 0) AS n_rows, coalesce(n_bins, 0) AS n_bins, mutual_info
+    FROM (SELECT unnest({list(LOAN_MEASURES)}) AS g)
+    LEFT JOIN {_information_of(quantile_binned(f"(SELECT * FROM ({_LOAN_VALUES}) WHERE x IS NOT NULL)"))} USING (g)"""
 
 
 def regression_feature_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,8 +126,10 @@ REGRESSION_FEATURE_SCORES_SQL = f"""
     WITH v AS (SELECT * FROM ({_CAR_VALUES}) WHERE x + y IS NOT NULL),
     binned AS (SELECT g, a.bin, b.bin AS y FROM {quantile_binned("(SELECT * FROM v)")} a
                JOIN {quantile_binned("(SELECT id, g, y AS x FROM v)")} b USING (id, g))
-    SELECT g AS feature, n_rows, (n_rows - 2) * r * r / nullif(1 - r * r, 0) AS f_score, mutual_info
-    FROM {_information_of("binned")} JOIN (SELECT g, corr(x, y) AS r FROM v GROUP BY g) USING (g)"""
+    SELECT g AS feature, coalesce(n_rows, 0) AS n_rows,
+           (n_rows - 2) * r * r / nullif(1 - r * r, 0) AS f_score, mutual_info
+    FROM (SELECT unnest({list(CAR_MEASURES)}) AS g) LEFT JOIN {_information_of("binned")} USING (g)
+    LEFT JOIN (SELECT g, {num("corr(x, y)")} AS r FROM v GROUP BY g) USING (g)"""
 
 
 def select_k_best(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
+from foldcraft.operators.folds import split_fold
+from foldcraft.runtime import concurrently
+
 
 class NotFittedError(RuntimeError):
     """A stage was asked for something that only the result of its ``fit`` can give."""
@@ -27,6 +31,13 @@ class Stage(Estimator):
             raise ValueError(f"{type(self).__name__} has no setting {', '.join(unknown)}")
         return replace(self, **settings)
 
+    def fit_per_fold(self, folded: DataFrame, folds: Sequence[int]) -> list[Fitted]:
+        """For each of the ``folds``, what the stage learns from the other folds.
+
+        Stages that can do so override this to serve all folds from a single pass over the table.
+        """
+        return concurrently(folded.sparkSession, lambda fold: self.fit(split_fold(folded, fold)[0]), folds)
+
     def transform(self, dataset: DataFrame) -> DataFrame:
         raise NotFittedError(f"Fit the {type(self).__name__} first and transform with the result.")
 

@@ -20,7 +20,9 @@ STATE_SETTINGS = {
 }
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later, or a single file, with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:

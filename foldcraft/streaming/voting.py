@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldcraft.operators.frames import rows_with_ids
-from foldcraft.operators.voting import fold_averages, latest_predictions, vote_type, votes
+from foldcraft.operators.voting import latest_predictions, vote_of
 from foldcraft.runtime import summary_table
 from foldcraft.sources import files
 from foldcraft.streaming.running import start
@@ -43,7 +43,9 @@ def _live_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(VOTE_TABLE_SCHEMA).parquet(*folders) if folders else summary_table(spark, [], VOTE_TABLE_SCHEMA)
+    if not folders:
+        return summary_table(spark, [], VOTE_TABLE_SCHEMA)
+    return spark.read.schema(VOTE_TABLE_SCHEMA).parquet(*folders)
 
 
 def _newest(rows: DataFrame) -> DataFrame:
@@ -58,6 +60,15 @@ def current_votes(spark: SparkSession, path: str) -> DataFrame:
     return (_newest(rows) if len(folders) > 1 else rows).select("id", "n_models", "vote")
 
 
+def _with_vote(rows: DataFrame, vote: str) -> DataFrame:
+    """The vote over each model's mean in ``folds``, which has one element per model and fold."""
+    of_model = "array_compact(filter(folds, _fold -> _fold.model_name = _model).prediction)"
+    means = f"array_compact(transform(array_distinct(folds.model_name), _model -> {vote_of(of_model, 'soft')}))"
+    return rows.selectExpr("*", f"{means} AS means").selectExpr(
+        "id", "size(means) AS n_models", f"{vote_of('means', vote)} AS vote", "folds"
+    )
+
+
 def upsert_votes(batch: DataFrame, path: str, vote: str = "hard") -> None:
     """Merge logged predictions into the vote table.
 
@@ -68,19 +79,15 @@ def upsert_votes(batch: DataFrame, path: str, vote: str = "hard") -> None:
     folders = _live_folders(spark, path)
     stored = _read(spark, folders)
     before = _newest(rows_with_ids(stored, batch))
-    merged = latest_predictions(batch.unionByName(before.selectExpr("id", "inline(folds)"))).repartition("id").persist()
-    try:
-        folds = F.expr("sort_array(collect_list(struct(model_name, fold, prediction, scored_at))) AS folds")
-        changed = merged.groupBy("id").agg(folds).join(before, ["id", "folds"], "left_anti")
-        version = max((int(name.split("-")[0]) for name in _versions(spark, path)), default=0) + 1
-        rows = votes(fold_averages(merged)).join(changed, "id")
-        rows = rows.selectExpr("id", "n_models", f"{vote_type(vote)} AS vote", "folds", f"{version}L AS version")
-        is_snapshot = len(folders) >= CHANGES_PER_SNAPSHOT
-        folder = f"{path}/{version:012d}-{'snapshot' if is_snapshot else 'changes'}"
-        (_newest(stored.unionByName(rows)) if is_snapshot else rows).write.parquet(folder)
-        files.write_json(spark, f"{folder}/_complete", {"version": version})
-    finally:
-        merged.unpersist()
+    latest = latest_predictions(batch.unionByName(before.selectExpr("id", "inline(folds)")))
+    folds = F.expr("sort_array(collect_list(struct(model_name, fold, prediction, scored_at))) AS folds")
+    changed = latest.groupBy("id").agg(folds).join(before, ["id", "folds"], "left_anti")
+    version = max((int(name.split("-")[0]) for name in _versions(spark, path)), default=0) + 1
+    rows = _with_vote(changed, vote).selectExpr("*", f"{version}L AS version")
+    is_snapshot = len(folders) >= CHANGES_PER_SNAPSHOT
+    folder = f"{path}/{version:012d}-{'snapshot' if is_snapshot else 'changes'}"
+    (_newest(stored.unionByName(rows)) if is_snapshot else rows).write.parquet(folder)
+    files.write_json(spark, f"{folder}/_complete", {"version": version})
 
 
 def track_votes(

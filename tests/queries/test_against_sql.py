@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from foldcraft.queries import evaluation, ingestion, preparation, profiling, selection, splitting, streams
+from tests.queries.distorted import write_distorted
 from tests.support import QueryResults
 
 STATEMENTS = {
@@ -20,15 +21,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["given", "distorted"])
+def tables(request, data_dir, tmp_path_factory) -> str:
+    return data_dir if request.param == "given" else write_distorted(data_dir, tmp_path_factory.mktemp("tables"))
+
+
 @pytest.fixture(scope="module")
-def results(spark, data_dir):
-    return QueryResults(spark, data_dir, list(STATEMENTS))
+def results(spark, tables):
+    return QueryResults(spark, tables, list(STATEMENTS))
 
 
 @pytest.fixture(scope="module")
-def database(data_dir):
+def database(tables):
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
+        for path in Path(tables).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         yield connection
 

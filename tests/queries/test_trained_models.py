@@ -177,7 +177,8 @@ def test_all_families_are_judged_on_the_same_houses(results, data_dir):
 
 
 def test_the_winning_family_beats_the_commonest_decision(results, data_dir):
-    found, labels = results.of(searches.loan_status_submission, "origin", "id"), read(data_dir, "loan_train").loan_status
+    found = results.of(searches.loan_status_submission, "origin", "id")
+    labels = read(data_dir, "loan_train").loan_status
     held_out = found.loan_status["holdout"]
     assert found.loan_status["test"].index.equals(read(data_dir, "loan_test").index)
     assert len(held_out) == math.ceil(len(labels) / 5) and found.winner.nunique() == 1
@@ -200,7 +201,8 @@ def test_every_flower_candidate_tells_the_species_apart(query, candidates, resul
 def test_only_the_best_candidate_meets_the_held_out_loans(results, data_dir):
     found = results.of(searches.tune_with_holdout, "candidate")
     best = found.mean_accuracy.idxmax()
-    assert len(found) == 10 and found.index[found.is_best].tolist() == [best] == found.holdout_auc.dropna().index.tolist()
+    assert len(found) == 10
+    assert found.index[found.is_best].tolist() == [best] == found.holdout_auc.dropna().index.tolist()
     assert found.holdout_auc[best] >= 0.75
     assert found.mean_accuracy[best] > read(data_dir, "loan_train").loan_status.value_counts(normalize=True).max()
 

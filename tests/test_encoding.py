@@ -11,7 +11,7 @@ from foldcraft.operators.leak_free import with_other_fold_codes, with_other_fold
 from foldcraft.operators.preprocessing import Preprocessor
 from foldcraft.operators.scaling import Standardizer
 from foldcraft.sources.bundles import load_model, save_model
-from foldcraft.stages import NotFittedError
+from foldcraft.stages import NotFittedError, Stage
 from tests.support import NAN, by_id, column_of, table_of
 
 
@@ -26,7 +26,8 @@ def any_lookup(request, monkeypatch):
 
 def test_saved_encodings_apply_to_new_rows(spark, tmp_path, any_lookup):
     schema = "id int, size double, kind string, tone string"
-    train = table_of(spark, [(1, 10.9, "c", "x"), (2, 2.0, "a", None), (3, NAN, "d", "X"), (4, -2.9, "b", "nan")], schema)
+    rows = [(1, 10.9, "c", "x"), (2, 2.0, "a", None), (3, NAN, "d", "X"), (4, -2.9, "b", "nan")]
+    train = table_of(spark, rows, schema)
     save_model(spark, CategoricalEncoder(label=["size"], binary=["kind"], one_hot=["tone"]).fit(train), str(tmp_path))
     encoder = load_model(spark, str(tmp_path))
     new = table_of(spark, [(1, 10.0, "b", "X"), (2, None, "c", None), (3, 7.0, "z", "x ")], schema)
@@ -40,11 +41,13 @@ def test_saved_encodings_apply_to_new_rows(spark, tmp_path, any_lookup):
 def test_text_is_coded_in_full_and_by_code_point(spark, any_lookup):
     levels = ["", " ", "${x}", "'", "Z", "a" * 9000 + "1", "a" * 9000 + "2", "é", "é", "～", "\U0001f600"]
     table = column_of(spark, levels[::-1], "string", "`odd.name`")
-    assert by_id(CategoricalEncoder(label=["odd.name"]).fit(table).transform(table), "odd.name") == list(range(11))[::-1]
+    encoded = CategoricalEncoder(label=["odd.name"]).fit(table).transform(table)
+    assert by_id(encoded, "odd.name") == list(range(11))[::-1]
 
 
 def test_auto_counts_missing_as_a_level_and_keeps_its_choice(spark):
-    train = table_of(spark, [(i, str(i % 5), None if i == 9 else str(i % 5)) for i in range(10)], "id int, a string, b string")
+    rows = [(i, str(i % 5), None if i == 9 else str(i % 5)) for i in range(10)]
+    train = table_of(spark, rows, "id int, a string, b string")
     encoder = CategoricalEncoder.in_mode("auto", ["b", "a"]).fit(train)
     assert encoder.transform(train.limit(1)).columns == ["id", *(f"a_{i}" for i in range(5)), "b_0", "b_1", "b_2"]
 
@@ -67,7 +70,8 @@ def test_an_encoder_fitted_to_no_rows_knows_no_levels(spark):
 
 
 def test_joint_encoding_counts_labelled_rows_first_and_gives_both_tables_back(spark):
-    train, test = table_of(spark, [(9, "q", 1)], "id int, x string, y int"), table_of(spark, [(1, "p")], "id int, x string")
+    train = table_of(spark, [(9, "q", 1)], "id int, x string, y int")
+    test = table_of(spark, [(1, "p")], "id int, x string")
     joint = encode_jointly(train, test, ["x"], "binary")
     assert joint.train.first().asDict() == {"id": 9, "y": 1, "x_0": 0, "x_1": 1}
     assert joint.test.first().asDict() == {"id": 1, "x_0": 1, "x_1": 0}
@@ -85,7 +89,8 @@ def test_misuse_is_rejected(spark):
 
 
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
-    table = table_of(spark, [(i, x, 0.1, None) for i, x in enumerate([1.0, 2.0, 3.0, NAN])], "id int, a double, b double, c int")
+    rows = [(i, x, 0.1, None) for i, x in enumerate([1.0, 2.0, 3.0, NAN])]
+    table = table_of(spark, rows, "id int, a double, b double, c int")
     scaled = Standardizer(["a", "b", "c"]).fit(table).transform(table)
     assert by_id(scaled, "a") == pytest.approx([-(1.5**0.5), 0, 1.5**0.5, None])
     assert by_id(scaled, "b") == [0] * 4 and by_id(scaled, "c") == [None] * 4
@@ -102,24 +107,30 @@ def test_labelled_bins_are_open_above_and_skip_absent_columns(spark):
 def test_row_rules(spark):
     values = column_of(spark, [2.5, 2.6, 4.8, 4.9, NAN], "double")
     assert by_id(classify_by_cuts(values, "x", [2.5, 4.8]), "prediction") == [0, 1, 1, 2, None]
-    assert by_id(with_class_weights(column_of(spark, ["a", "a", "b", None], "string"), "x"), "weight") == [1, 1, 2, None]
+    labels = column_of(spark, ["a", "a", "b", None], "string")
+    assert by_id(with_class_weights(labels, "x"), "weight") == [1, 1, 2, None]
     lists = array_to_columns(column_of(spark, [[1.0, NAN, 3.0], [4.0], None], "array<double>"), "x", 2)
     assert by_id(lists, "feat_0") == [1, 4, None] and by_id(lists, "feat_1") == [None] * 3
 
 
 def test_preprocessing_gives_the_same_features_in_every_form(spark, tmp_path):
-    table = table_of(spark, [(0, None, 1905, "a", 7), (1, 2.0, None, "b", 7)], "id int, area double, year int, kind string, spare int")
+    rows = [(0, None, 1905, "a", 7), (1, 2.0, None, "b", 7)]
+    table = table_of(spark, rows, "id int, area double, year int, kind string, spare int")
     settings = {"fill": {"area": 0}, "bins": {"year": LabelledBins.decades(1900, 1920)}}
-    fitted = Preprocessor(["area"], encoder=CategoricalEncoder(label=["kind"], one_hot=["year_binned"]), **settings).fit(table)
+    encoder = CategoricalEncoder(label=["kind"], one_hot=["year_binned"])
+    fitted = Preprocessor(["area"], encoder=encoder, **settings).fit(table)
     save_model(spark, fitted, str(tmp_path))
     features = load_model(spark, str(tmp_path))
-    names = ["numeric__area", "categorical__kind", "categorical__year_binned_1900-09", "categorical__year_binned_missing"]
+    names = ["numeric__area", "categorical__kind"]
+    names += ["categorical__year_binned_1900-09", "categorical__year_binned_missing"]
     assert features.feature_names() == names and features.unused == ["id", "spare"]
     assert by_id(features.transform(table), "features") == [[-1, 0, 1, 0], [1, 1, 0, 1]]
     assert sorted(features.transform(table).drop("features").collect()) == sorted(table.collect())
     assert sorted(features.to_columns(table).collect()) == [(0, -1, 0, 1, 0), (1, 1, 1, 0, 1)]
-    assert sorted(features.keeping([0, 3]).to_entries(table).collect()) == [(0, names[0], -1), (1, names[3], 1), (1, names[0], 1)]
-    assert Preprocessor(**settings).fit(table).to_columns(table).columns == ["id", "area", "kind", "spare", "year_binned"]
+    entries = sorted(features.keeping([0, 3]).to_entries(table).collect())
+    assert entries == [(0, names[0], -1), (1, names[3], 1), (1, names[0], 1)]
+    only_cleaned = Preprocessor(**settings).fit(table).to_columns(table)
+    assert only_cleaned.columns == ["id", "area", "kind", "spare", "year_binned"]
 
 
 def test_stages_compose_with_mllib(spark, tmp_path):
@@ -128,6 +139,16 @@ def test_stages_compose_with_mllib(spark, tmp_path):
     assert by_id(load_model(spark, str(tmp_path)).transform(table), "x") == [1, -1]
 
 
+def test_one_pass_for_all_folds_learns_what_a_fit_per_fold_learns(spark):
+    rows = [(i, i % 4 - 1, f"v{i * i % 13}", None if i == 5 else 1e6 + i * i % 11) for i in range(30)]
+    folded = table_of(spark, rows, "id int, kfold int, kind string, size double")
+    preprocessor = Preprocessor.for_table(folded, ["id", "kfold"], "binary")
+    shared = preprocessor.fit_per_fold(folded, [2, 0])
+    for features, alone in zip(shared, Stage.fit_per_fold(preprocessor, folded, [2, 0])):
+        assert features.encoder.vocabulary == alone.encoder.vocabulary
+        assert features.scaler.scales["size"] == pytest.approx(alone.scaler.scales["size"], rel=1e-9)
+
+
 def test_other_fold_features_equal_those_of_one_fit_per_fold(spark):
     rows = [(i, i % 3, None if i == 4 else f"v{i * i % 17}", None if i == 5 else float(i * i % 11)) for i in range(20)]
     folded = table_of(spark, rows, "id int, kfold int, kind string, size double")

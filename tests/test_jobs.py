@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import shlex
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,8 @@ from tests.support import by_id, r2
 def new_prices(tmp_path) -> np.ndarray:
     """Writes train.csv and test.csv, keyed by ``key``, and gives the prices that the test rows hide."""
     draw = np.random.default_rng(6)
-    frame = pd.DataFrame({"key": 2**53 + np.arange(300), "area (m.sq)": draw.normal(90, 20, 300), "kind": draw.choice(["a", "b"], 300)})
+    frame = pd.DataFrame({"key": 2**53 + np.arange(300), "area (m.sq)": draw.normal(90, 20, 300)})
+    frame["kind"] = draw.choice(["a", "b"], 300)
     frame["sale price"] = 100 + 3 * frame["area (m.sq)"] + 50 * (frame.kind == "b") + draw.normal(size=300)
     frame[:250].to_csv(tmp_path / "train.csv", index=False)
     frame[250:].drop(columns="sale price").to_csv(tmp_path / "test.csv", index=False)
@@ -41,12 +43,14 @@ def written_prices(spark, path) -> list[float]:
 
 
 def test_the_command_line_goes_from_csv_to_voted_predictions(spark, tmp_path, new_prices):
-    shared = ["--id-col", "key", "--folds", "2"]
-    labelled = ["--model-dir", f"{tmp_path}/models", "--label", "sale price", *shared]
-    main(["create-folds", "--input-path", f"{tmp_path}/train.csv", "--output-path", f"{tmp_path}/folds.csv", "--no-shuffle", *shared])
+    def run(command: str) -> None:
+        main(shlex.split(f"{command} --id-col key --folds 2"))
+
+    labelled, space = f"--model-dir {tmp_path}/models --label 'sale price'", json.dumps({"alpha": [0.01, 99]})
+    run(f"create-folds --input-path {tmp_path}/train.csv --output-path {tmp_path}/folds.csv --no-shuffle")
     for model in ("Ridge", "lasso"):
-        main(["train-folds", "--folded-path", f"{tmp_path}/folds.csv", "--model", model, "--space", '{"alpha": [0.01, 99]}', *labelled])
-    main(["score-ensemble", "--input-path", f"{tmp_path}/test.csv", "--output-dir", str(tmp_path), "--models", "Ridge", "lasso", *labelled])
+        run(f"train-folds --folded-path {tmp_path}/folds.csv --model {model} --space '{space}' {labelled}")
+    run(f"score-ensemble --input-path {tmp_path}/test.csv --output-dir {tmp_path} --models Ridge lasso {labelled}")
     assert r2(new_prices, written_prices(spark, tmp_path / "Ridge_lasso_hard.csv")) > 0.99
 
 
@@ -56,7 +60,8 @@ def test_a_stopped_training_run_resumes_with_the_unsaved_folds(spark, tmp_path,
     options = {"label": "sale price", "folds": 2, "id_col": "key"}
 
     def train(alpha: float, fold: int | None = None) -> None:
-        train_folds(spark, folded_path, model_dir, model="ridge", fold=fold, settings={"alpha": alpha}, draws=0, **options)
+        untuned = {"model": "ridge", "settings": {"alpha": alpha}, "draws": 0}
+        train_folds(spark, folded_path, model_dir, fold=fold, **untuned, **options)
 
     def saved_penalties() -> list[float]:
         return [load_model(spark, bundle_path(model_dir, "ridge", fold)).learner.alpha for fold in range(2)]
@@ -72,7 +77,8 @@ def test_a_stopped_training_run_resumes_with_the_unsaved_folds(spark, tmp_path,
 
 def test_a_published_search_scores_from_its_files_alone(spark, tmp_path, new_prices):
     table, folder = read_table(spark, f"{tmp_path}/train.csv"), f"{tmp_path}/published"
-    recipe = Recipe(Preprocessor.for_table(table, ["key", "sale price"], id_col="key"), Ridge(label="sale price", id_col="key"))
+    preprocessor = Preprocessor.for_table(table, ["key", "sale price"], id_col="key")
+    recipe = Recipe(preprocessor, Ridge(label="sale price", id_col="key"))
     search_and_publish(spark, f"{tmp_path}/train.csv", folder, recipe, {"alpha": [1e4, 0.01]}, folds=2)
     assert json.loads(Path(folder, "settings.json").read_text())["settings"] == {"alpha": 0.01}
     assert read_table(spark, f"{folder}/folds.csv").columns == [*table.columns, "kfold"]
@@ -90,7 +96,8 @@ def test_choosing_a_regressor_reports_its_errors(spark, tmp_path, new_prices):
 
 
 def test_a_saved_selector_gives_the_written_columns(spark, tmp_path, new_prices):
-    select_features(spark, f"{tmp_path}/train.csv", f"{tmp_path}/out", "sale price", REGRESSION, model="ridge", id_col="key")
+    paths = f"{tmp_path}/train.csv", f"{tmp_path}/out"
+    select_features(spark, *paths, "sale price", REGRESSION, model="ridge", id_col="key")
     again = load_model(spark, f"{tmp_path}/out/selector").transform(read_table(spark, f"{tmp_path}/train.csv"))
     assert again.columns == ["key", "area (m.sq)"]
     assert sorted(again.collect()) == sorted(read_table(spark, f"{tmp_path}/out/selected.parquet").collect())

@@ -30,13 +30,13 @@ IS_HIGH = (AMOUNTS + 15 * DRAW.normal(size=900) > 60).astype(int)
 QUICK = {"trees": 8, "rounds": 3, "max_depth": 5, "passes": 6, "batch_size": 16, "alpha": 0.01}
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(seed=st.integers(0, 10**6), l1=st.sampled_from([0.0, 1e-3, 1.0, 30.0]), nonnegative=st.booleans())
 def test_the_quadratic_solver_is_optimal_even_for_dependent_features(seed, l1, nonnegative):
     draw = np.random.default_rng(seed)
-    base = draw.normal(size=(draw.integers(3, 40), 4))
-    design = np.column_stack([base, base[:, 0], base[:, 1] - 2 * base[:, 2], 0 * base[:, 0], 100 * base[:, 3] + base[:, 0] ** 2])
-    curvature, pull = design.T @ design, design.T @ draw.normal(base[:, 0])
+    a, b, c, d = draw.normal(size=(4, draw.integers(3, 40)))
+    design = np.column_stack([a, b, c, d, a, b - 2 * c, 0 * a, 100 * d + a**2])
+    curvature, pull = design.T @ design, design.T @ draw.normal(a)
     weights = minimise_quadratic(curvature, pull, l1, nonnegative)
     descent = pull - curvature @ weights
     if nonnegative:
@@ -54,7 +54,8 @@ def test_scores_from_moments_equal_scores_from_predictions(spark):
     rows = examples(spark, POINTS, AMOUNTS).withColumn("kfold", F.expr("int(id % 2)"))
     with LeastSquares().trainer(rows) as trainer:
         model = trainer.fit_one(Trial(LeastSquares(), folds=(0,), columns=(2, 0)))
-        (quick,), (slow,) = trainer.score([(model, 1)], ["r2", "mse"]), trainer.score([(model, 1)], ["r2", "mse", "mae"])
+        (quick,) = trainer.score([(model, 1)], ["r2", "mse"])
+        (slow,) = trainer.score([(model, 1)], ["r2", "mse", "mae"])
     assert quick | {"mae": slow["mae"]} == pytest.approx(slow)
 
 
@@ -74,8 +75,12 @@ def test_logistic_converges_on_separable_rows_of_any_scale(spark):
 def test_network_gradients_match_finite_differences(activation, outputs):
     layout = Layout([3, 5, 4, outputs], activation)
     weights, targets = layout.initial_weights(1).astype(float), np.eye(3)[[0, 1, 2, 1], :outputs]
-    losses = [[layout.loss(layout.layers(weights + side * step), POINTS[:4], targets) for side in (1, -1)] for step in 1e-6 * np.eye(len(weights))]
-    assert_allclose(layout.gradient(layout.layers(weights), POINTS[:4], targets), -np.diff(losses)[:, 0] / 2e-6, atol=1e-6)
+
+    def loss_at(point: np.ndarray) -> float:
+        return layout.loss(layout.layers(point), POINTS[:4], targets)
+
+    slopes = [(loss_at(weights + step) - loss_at(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert_allclose(layout.gradient(layout.layers(weights), POINTS[:4], targets), slopes, atol=1e-6)
 
 
 @pytest.mark.parametrize("task", [REGRESSION, CLASSIFICATION])

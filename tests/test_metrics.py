@@ -80,7 +80,8 @@ def test_votes_use_only_the_latest_prediction_of_each_fold(spark):
     rows = [(1, "a", 0, 99.0, early), (1, "a", 0, 1.0, late), (1, "a", 1, 3.0, early), (1, "b", 0, 4.0, late)]
     rows += [(1, "c", 0, 12.0, late), (2, "a", 0, 5.0, early), (2, "a", 0, NAN, late)]
     log = table_of(spark, rows * 2, "id int, model_name string, fold int, prediction double, scored_at timestamp")
-    assert sorted(votes(fold_averages(latest_predictions(log))).drop("by_model").collect()) == [(1, 3, 4, 6, 4), (2, 0, 0, None, None)]
+    voted = votes(fold_averages(latest_predictions(log))).drop("by_model")
+    assert sorted(voted.collect()) == [(1, 3, 4, 6, 4), (2, 0, 0, None, None)]
 
 
 def test_predictions_are_named_after_models_and_vote():

@@ -23,7 +23,8 @@ def test_a_shuffle_depends_on_the_seed_and_not_on_the_layout(spark, id_type):
     rows = spark.range(1500).selectExpr(f"{id_type}(id) AS id")
     first = by_id(with_position(rows, seed=7), "pos")
     assert sorted(first) == list(range(1500))
-    assert first == by_id(with_position(rows.repartition(5), seed=7), "pos") != by_id(with_position(rows, seed=8), "pos")
+    assert first == by_id(with_position(rows.repartition(5), seed=7), "pos")
+    assert first != by_id(with_position(rows, seed=8), "pos")
 
 
 def test_a_hot_group_is_ranked_by_many_tasks(spark):

@@ -66,8 +66,9 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
 
 def test_uploads_are_accepted_or_quarantined_once(spark, tmp_path, lines):
     write_parquet(lines, f"{tmp_path}/lines")
+    columns = {"id": "bigint", "rate": "double", "note": "string"}
     for _ in range(2):
-        parsed = ingest_uploads(spark, f"{tmp_path}/lines", str(tmp_path), {"id": "bigint", "rate": "double", "note": "string"})
+        parsed = ingest_uploads(spark, f"{tmp_path}/lines", str(tmp_path), columns)
     rows = sorted(parsed.collect())
     assert {file: [row.status for row in rows if row.file_id == file] for file in UPLOADS} == STATUSES
     accepted = sorted(read_table(spark, f"{tmp_path}/accepted").select("id", "rate", "note").collect())
@@ -93,11 +94,17 @@ def test_scoring_data_is_checked_and_conformed(spark, tmp_path):
     train = table_of(spark, [(1, 2, "", None, 1.0)], "id int, rooms bigint, kind string, empty string, price double")
     SchemaSnapshot.of(train, exclude=["price"]).save(str(tmp_path))
     snapshot = SchemaSnapshot.load(spark, str(tmp_path))
-    assert {row.column_name: row.levels for row in snapshot.overview().collect()} == {"rooms": None, "kind": [""], "empty": []}
+    levels = {row.column_name: row.levels for row in snapshot.overview().collect()}
+    assert levels == {"rooms": None, "kind": [""], "empty": []}
     new = table_of(spark, [(1, "new", -2.9, 0), (2, None, NAN, 0)], "id int, kind string, rooms double, more int")
     with pytest.warns(UserWarning, match="The scoring table"):
         verdicts = sorted(snapshot.check(new).collect())
-    assert verdicts == [("empty", "missing", None, None), ("kind", "ok", 1, 1), ("more", "extra", 0, None), ("rooms", "retyped", 1, None)]
+    assert verdicts == [
+        ("empty", "missing", None, None),
+        ("kind", "ok", 1, 1),
+        ("more", "extra", 0, None),
+        ("rooms", "retyped", 1, None),
+    ]
     assert conform(conform(new, snapshot.schema), snapshot.schema).collect() == [(1, -2, "new"), (2, 0, None)]
     with pytest.raises(ValueError, match="no id"):
         conform(new.drop("id"), snapshot.schema)

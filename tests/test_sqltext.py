@@ -12,7 +12,7 @@ from tests.support import by_id
 VALUES = st.one_of(st.text(), st.integers(-(2**63), 2**63 - 1), st.floats(allow_nan=False), st.booleans())
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(values=st.lists(VALUES, min_size=1, max_size=20))
 @example(values=["${spark.app.name}", "it's", "back\\slash", "-- no comment", "", -(2**63), 5e-324, 1e308])
 def test_literals_read_back_unchanged(spark, values):

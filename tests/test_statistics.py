@@ -29,8 +29,9 @@ def test_describe_interpolates_and_lists_empty_columns(spark):
 def test_profiles_count_values_as_they_are(spark):
     rows = [(0.0, "", 2**60), (-0.0, "nan", 2**60 + 1), (NAN, None, None)]
     table = table_of(spark, rows, "a double, b string, c bigint")
-    assert {name: found[-2:] for name, found in by_name(column_profile(table, "abc")).items()} == {"a": (1, 1), "b": (1, 2), "c": (1, 2)}
-    assert {name: found[:2] for name, found in by_name(approx_profile(table, "abc")).items()} == {"a": (2, 1), "b": (2, 2), "c": (2, 2)}
+    exact, sketched = column_profile(table, table.columns), approx_profile(table, table.columns)
+    assert exact.select("n_missing", "n_distinct").collect() == [(1, 1), (1, 2), (1, 2)]
+    assert sketched.select("n_values", "approx_distinct").collect() == [(2, 1), (2, 2), (2, 2)]
 
 
 def test_profiles_of_an_empty_table(spark):
@@ -44,7 +45,8 @@ def test_histograms_close_the_last_bin_and_list_empty_ones(spark):
     rows = [(0, "spread", x) for x in (0.0, 2.5, 7.5, 10.0, NAN)] + [(0, None, 3.0), (0, "gaps", None)]
     found = histogram(table_of(spark, rows, "id int, g string, x double"), "x", "g", 4).orderBy("g", "bin").collect()
     assert [(row.g, row.n_rows, row.density) for row in found[:2]] == [(None, 1, None), (None, 0, None)]
-    assert [(row.lo, row.n_rows, row.density) for row in found[4:]] == [(0, 1, 0.1), (2.5, 1, 0.1), (5, 0, 0), (7.5, 2, 0.2)]
+    spread = [(row.lo, row.n_rows, row.density) for row in found[4:]]
+    assert spread == [(0, 1, 0.1), (2.5, 1, 0.1), (5, 0, 0), (7.5, 2, 0.2)]
 
 
 def test_density_is_exact_far_into_the_tails(spark):
@@ -52,7 +54,8 @@ def test_density_is_exact_far_into_the_tails(spark):
     table = table_of(spark, [(0, "a", x) for x in values] + [(0, "flat", 1.0)] * 2, "id int, g string, x double")
     found = kernel_density(table, "x", "g").orderBy("point_no").toPandas()
     width = values.std(ddof=1) * len(values) ** -0.2
-    expected = np.exp(-(((found.x.to_numpy()[:, None] - values) / width) ** 2) / 2).mean(axis=1) / width / math.sqrt(2 * math.pi)
+    gaps = (found.x.to_numpy()[:, None] - values) / width
+    expected = np.exp(-(gaps**2) / 2).mean(axis=1) / width / math.sqrt(2 * math.pi)
     assert len(found) == 200 and (expected < 1e-15).any()
     assert_allclose(found.density, np.where(expected < 1e-15, 0, expected), rtol=1e-10)
 
@@ -71,9 +74,11 @@ def test_correlations_use_each_pairs_own_rows(spark, partitions):
 
 
 def test_a_dropped_column_still_drops_later_ones(spark):
-    table = table_of(spark, zip([1, 2, 3, 4, 5], [2, 1, 3, 4, 5], [2, 1, 3, 5, 4], [7] * 5), "a int, b int, c int, d int")
+    rows = zip([1, 2, 3, 4, 5], [2, 1, 3, 4, 5], [2, 1, 3, 5, 4], [7] * 5)
+    table = table_of(spark, rows, "a int, b int, c int, d int")
     assert CorrelationFilter("abcd", 0.85).fit(table).transform(table).columns == ["a", "d"]
-    assert [row.feature for row in rank_by_label_correlation(table, "dcb", "a").orderBy("place").collect()] == list("bcd")
+    ranking = rank_by_label_correlation(table, "dcb", "a").orderBy("place")
+    assert [row.feature for row in ranking.collect()] == list("bcd")
 
 
 def test_undefined_scores_are_null(spark):

@@ -67,7 +67,8 @@ def test_votes_follow_the_latest_prediction_whenever_it_arrives(spark, tmp_path,
 def test_a_replayed_batch_writes_no_row_and_an_unfinished_write_is_ignored(spark, tmp_path):
     batch = table_of(spark, [(1, "a", 0, 10.0, day(1)), (1, "a", 1, None, day(1))], PREDICTION_LOG_SCHEMA)
     upsert_votes(batch, str(tmp_path))
-    spark.range(1, 2).selectExpr("id", "-1D AS vote", "2L AS version").write.parquet(f"{tmp_path}/000000000002-snapshot")
+    unfinished = spark.range(1, 2).selectExpr("id", "-1D AS vote", "2L AS version")
+    unfinished.write.parquet(f"{tmp_path}/000000000002-snapshot")
     upsert_votes(batch, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/000000000003-changes").isEmpty()
     assert current_votes(spark, str(tmp_path)).collect() == [(1, 1, 10)]

@@ -36,7 +36,8 @@ NUMBERS = ["flat", "strong", "twin", "weak", "noise", "hum"]
 def table(spark):
     strong, weak, noise, hum, error = np.random.default_rng(4).normal(size=(5, 400))
     amount = 30 * strong + 10 * weak + 5 * error
-    columns = [range(400), noise / 100, strong, strong + hum / 10, weak, noise, hum, list("abcd") * 100, amount, amount > 0]
+    numbers = [noise / 100, strong, strong + hum / 10, weak, noise, hum]
+    columns = [range(400), *numbers, list("abcd") * 100, amount, amount > 0]
     schema = f"id int, {', '.join(f'{name} double' for name in NUMBERS)}, kind string, amount double, high boolean"
     return table_of(spark, zip(*(np.asarray(values).tolist() for values in columns)), schema)
 
@@ -105,7 +106,9 @@ def test_neighbour_candidates_that_share_a_join_score_as_they_would_alone(table)
 
 def test_a_contest_keeps_the_first_of_the_best_families(table):
     penalties = {"blunt": 1e6, "sharp": 0.1, "equally sharp": 0.1}
-    families = {name: family_named("ridge", space={"alpha": [alpha]}, label="amount") for name, alpha in penalties.items()}
+    families = {
+        name: family_named("ridge", space={"alpha": [alpha]}, label="amount") for name, alpha in penalties.items()
+    }
     contest = Contest(families, Preprocessor(scaled=NUMBERS))
     with pytest.raises(NotFittedError):
         contest.evaluate(table)
@@ -115,7 +118,7 @@ def test_a_contest_keeps_the_first_of_the_best_families(table):
 
 def test_each_selection_method_drops_its_own_kind_of_feature(table):
     selection = FeatureSelector(NUMBERS, "amount", REGRESSION, learner=Ridge()).fit(table)
-    expected = {"flat": "variance", "strong": None, "twin": "correlation", "weak": "importance", "noise": "rfe", "hum": "rfe"}
+    expected = dict(zip(NUMBERS, ["variance", None, "correlation", "importance", "rfe", "rfe"]))
     assert selection.dropped_by == expected and list(selection.importances) == NUMBERS
     kept = selection.transform(table).toPandas()
     assert list(kept) == ["id", "strong"] and kept.strong.std(ddof=0) == pytest.approx(1)
