@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.functions.sqltext import literal, quoted, wide_array_of
+from foldcraft.functions.sqltext import literal, quoted, unfused, wide_array_of
 from foldcraft.functions.values import number, present
 from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES, feature_level_counts
@@ -82,7 +82,8 @@ def chosen_features(columns: Sequence[int] | None) -> str:
 def linear_combination(weights: np.ndarray, intercept: float, columns: Sequence[int] | None) -> str:
     """SQL for a weighted sum of features. Terms are paired up so that wide models do not nest deeply."""
     positions = range(len(weights)) if columns is None else columns
-    terms = [literal(intercept), *(f"{FEATURES}[{i}] * {literal(w)}" for i, w in zip(positions, weights) if w)]
+    products = (f"{FEATURES}[{i}] * {literal(weight)}" for i, weight in zip(positions, weights) if weight)
+    terms = unfused([literal(intercept), *products])
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
     return terms[0]

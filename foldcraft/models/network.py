@@ -26,6 +26,8 @@ MOMENTUM_DECAY = 0.9
 VELOCITY_DECAY = 0.999
 # With early stopping, one training row in this many only measures the loss.
 WATCH_EVERY = 10
+# More local steps than this gain little, as tasks drift apart before their weights are averaged.
+MAX_STEPS_PER_PASS = 200
 # A pass counts as an improvement if it lowers the watched loss by this share.
 MIN_IMPROVEMENT = 0.001
 # The weights of idle units fade toward 0. Gradients stop at this size, as arithmetic on denormal numbers is very slow.
@@ -40,6 +42,7 @@ class Network(Learner):
         hidden: the units of each hidden layer.
         passes: the most passes over the training rows. The learning rate falls to 0 over them.
         patience: stop after this many passes without a lower loss on watched rows; ``None`` runs all passes.
+        batch_size: the rows per step. It grows in partitions that would take more than ``MAX_STEPS_PER_PASS``.
         l2: the weight penalty per batch.
         dropout: the share of hidden units that each training row ignores.
     """
@@ -185,9 +188,11 @@ class NetworkTrainer(BlockTrainer):
     def fit_one(self, trial: Trial) -> NetworkModel:
         learner, classes, read = trial.learner, self.classes_of(trial), reader(trial.folds, trial.columns)
         layout = self._layout(trial, read)
-        watches = learner.patience is not None and sum(self.class_sizes(trial).values()) >= WATCH_EVERY**2
+        n_rows = sum(self.class_sizes(trial).values())
+        watches = learner.patience is not None and n_rows >= WATCH_EVERY**2
+        batch_size = max(learner.batch_size, n_rows // (self.tasks * MAX_STEPS_PER_PASS))
         numbers = None if classes is None else self.class_numbers(classes.labels)
-        local = _LocalPass(layout, read, numbers, learner.batch_size, learner.l2, learner.dropout, watches)
+        local = _LocalPass(layout, read, numbers, batch_size, learner.l2, learner.dropout, watches)
 
         weights = layout.initial_weights(learner.seed)
         state, steps = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0.0

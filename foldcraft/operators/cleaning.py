@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import literal, quoted
 from foldcraft.functions.values import bin_number, number, present
-from foldcraft.operators.lookup import lookup_join
+from foldcraft.operators.lookup import TABLE_BYTES, lookup_join
 from foldcraft.runtime import materialize
 
 
@@ -66,7 +66,8 @@ def classify_by_cuts(df: DataFrame, column: str, cuts: Sequence[float], output:
 
 def with_class_weights(df: DataFrame, label: str, output: str = "weight", id_col: str = "id") -> DataFrame:
     """Weigh each row by the size of the largest class over that of its own, so all classes count equally."""
-    classes = materialize(df.where(f"{quoted(label)} IS NOT NULL").groupBy(quoted(label)).agg(F.expr("count(*) AS _n")))
-    largest = classes.selectExpr("coalesce(max(_n), 0)").first()[0]
-    weights = classes.selectExpr(quoted(label), f"{literal(largest)} / _n AS {quoted(output)}")
-    return lookup_join(df, weights, label, spread_by=id_col).select(*map(quoted, [*df.columns, output]))
+    key = quoted(label)
+    classes = materialize(df.dropna(subset=[key]).groupBy(key).agg(F.expr("count(*) AS _n")))
+    largest, table_bytes = classes.selectExpr("coalesce(max(_n), 0)", TABLE_BYTES).first()
+    weights = classes.selectExpr(key, f"{literal(largest)} / _n AS {quoted(output)}")
+    return lookup_join(df, weights, label, id_col, table_bytes).select(*map(quoted, [*df.columns, output]))

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from foldcraft.functions.sqltext import array_of, quoted
 from foldcraft.functions.values import level
 from foldcraft.operators.folds import FOLD
-from foldcraft.operators.lookup import lookup_join
+from foldcraft.operators.lookup import ROW_OVERHEAD_BYTES, lookup_join
 from foldcraft.operators.ordering import running_totals
 from foldcraft.operators.scaling import Standardizer
 from foldcraft.operators.vocabulary import LEVEL_KEY, SORTED_ORDER, level_cells
@@ -34,12 +34,15 @@ def with_other_fold_codes(folded: DataFrame, outputs: Mapping[str, str], folds:
     per_fold = array_of(f"IF(sole_fold = {fold}, -1L, known{fold}_so_far - 1)" for fold in range(folds))
     ranked = running_totals(levels, SORTED_ORDER, is_known, within=["slot"])
     codes = materialize(ranked.selectExpr(*LEVEL_KEY, f"{per_fold} AS _codes"))
+    row_bytes = F.expr(f"sum(octet_length(text) + {8 * folds + ROW_OVERHEAD_BYTES})")
+    table_bytes = dict(codes.groupBy("slot").agg(row_bytes).collect())
 
     for slot, (column, output) in enumerate(outputs.items()):
         data_type = folded.schema[column].dataType
         carrier = "number" if isinstance(data_type, NumericType) else "text"
         table = codes.where(f"slot = {slot}").selectExpr(f"{carrier} AS _level", "_codes")
-        joined = lookup_join(folded.withColumn("_level", F.expr(level(column, data_type))), table, "_level", id_col)
+        keyed = folded.withColumn("_level", F.expr(level(column, data_type)))
+        joined = lookup_join(keyed, table, "_level", id_col, table_bytes.get(slot, 0))
         folded = joined.selectExpr(*map(quoted, folded.columns), f"get(_codes, {FOLD}) AS {quoted(output)}")
     return folded
 

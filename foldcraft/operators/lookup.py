@@ -11,6 +11,8 @@ from foldcraft.runtime import cluster_width, materialize
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row of a broadcast hash table takes beyond its values.
 ROW_OVERHEAD_BYTES = 64
+# An aggregate for the size that a table would have as a broadcast.
+TABLE_BYTES = f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)"
 MAX_SALTS = 1024
 
 
@@ -26,7 +28,7 @@ def lookup_join(
     """
     if table_bytes is None:
         table = materialize(table)
-        table_bytes = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0] or 0
+        table_bytes = table.selectExpr(TABLE_BYTES).first()[0]
     if table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, "left")
 

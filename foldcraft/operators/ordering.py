@@ -15,11 +15,13 @@ from collections.abc import Hashable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
-from foldcraft.functions.sqltext import MAX_CHAINED_CUTS, cuts_below, literal, quoted
+from foldcraft.functions.sqltext import MAX_CHAINED_CUTS, array_of, cuts_below, literal, quoted
+from foldcraft.functions.values import position_in
 from foldcraft.runtime import cluster_width, summary_table
 
 ROWS_PER_RANGE = 500_000
@@ -51,7 +53,13 @@ def _sampled_cuts(keyed: DataFrame, n_rows: int | None) -> list:
 
 
 def _with_range(keyed: DataFrame, cuts: Sequence) -> DataFrame:
-    return keyed.selectExpr("*", f"coalesce({cuts_below('_key', cuts, _type_of(keyed, '_key'))}, 0) AS _range")
+    """Add ``_range``, a number that never falls as ``_key`` rises and goes up by one at each cut."""
+    if len(cuts) <= MAX_CHAINED_CUTS or not isinstance(keyed.schema["_key"].dataType, NumericType):
+        return keyed.selectExpr("*", f"coalesce({cuts_below('_key', cuts, _type_of(keyed, '_key'))}, 0) AS _range")
+    # MLlib's binary search is compiled code, where one written in SQL is interpreted.
+    splits = sorted({-math.inf, *map(float, cuts), math.inf})
+    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep")
+    return bucketizer.transform(keyed).withColumn("_range", F.expr("coalesce(int(_range), 0)"))
 
 
 class _Cell(NamedTuple):
@@ -169,13 +177,15 @@ class RowOrder:
         last_keys = self.keys_at({group: [end - 1 for end in ends[group]] for group in groups})
         key_type = _type_of(self._ranged, "_key")
         if len(groups) <= MAX_CHAINED_CUTS:
-            branches = []
+            choices = []
             for group in groups:
                 place = cuts_below(self._key, last_keys[group][:-1], key_type)
-                run = place if runs[group][-1] < len(runs[group]) else f"int({literal(runs[group])}[{place}])"
-                branches.append(f"WHEN ({self._group}) = {literal(group)} THEN {run}")
-            return f"CASE {' '.join(branches)} END" if branches else "int(NULL)"
-        # With many groups, one binary search over pairs of group and key replaces the branches.
+                skips_runs = runs[group][-1] >= len(runs[group])
+                choices.append(f"int({literal(runs[group])}[{place}])" if skips_runs else place)
+            if len(groups) < 2:
+                return choices[0] if choices else "int(NULL)"
+            return f"get({array_of(choices)}, int({position_in(self._group, groups)}))"
+        # With many groups, one binary search over pairs of group and key is cheaper than trying each group.
         last_pairs = [(group, key) for group in groups for key in last_keys[group]]
         pair_type = f"struct<g: {_type_of(self._ranged, '_group')}, k: {key_type}>"
         place = cuts_below(f"named_struct('g', {self._group}, 'k', {self._key})", last_pairs[:-1], pair_type)

@@ -100,6 +100,10 @@ class PreprocessorModel(Fitted):
         features = self._numeric_features() + encoded
         return features if self.kept is None else [features[i] for i in self.kept]
 
+    @property
+    def input_columns(self) -> set[str]:
+        return {*self.scaler.scales, *self.unscaled, *self.encoder.kinds, *self.bins}
+
     def feature_names(self) -> list[str]:
         return [feature.name for feature in self._features()]
 

@@ -13,13 +13,20 @@ from foldcraft.operators.quantiles import equal_width_bins, quantile_bins, quant
 from tests.support import NAN, by_id, column_of, plan_of, table_of
 
 
-def test_positions_follow_ids_with_gaps_and_extremes(spark):
-    ids = [2**63 - 1, -(2**63), *random.Random(1).sample(range(-(10**12), 10**12), 2000)]
+@pytest.fixture(params=["few ranges", "many ranges"])
+def any_range_count(request, monkeypatch):
+    """Cuts small tables into as many ranges as large ones get."""
+    if request.param == "many ranges":
+        monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 10)
+
+
+def test_positions_follow_ids_with_gaps_and_extremes(spark, any_range_count):
+    ids = [*range(2**63 - 300, 2**63), -(2**63), *random.Random(1).sample(range(-(10**12), 10**12), 2000)]
     assert by_id(with_position(table_of(spark, [(i,) for i in ids], "id bigint")), "pos") == list(range(len(ids)))
 
 
 @pytest.mark.parametrize("id_type", ["bigint", "string"])
-def test_a_shuffle_depends_on_the_seed_and_not_on_the_layout(spark, id_type):
+def test_a_shuffle_depends_on_the_seed_and_not_on_the_layout(spark, id_type, any_range_count):
     rows = spark.range(1500).selectExpr(f"{id_type}(id) AS id")
     first = by_id(with_position(rows, seed=7), "pos")
     assert sorted(first) == list(range(1500))
@@ -43,7 +50,7 @@ def test_very_many_groups_get_wider_ranges(spark, monkeypatch):
         RowOrder(spark.range(4000), "id", "id % 400")
 
 
-def test_running_totals_per_group_with_a_null_group(spark):
+def test_running_totals_per_group_with_a_null_group(spark, any_range_count):
     rows = [(i, [None, "a", "a"][i % 3], (i * 37) % 1201, i % 7) for i in range(1200)]
     found = running_totals(table_of(spark, rows, "id int, g string, k int, v int"), "k", {"v": "v"}, ["g"]).collect()
     for group in (None, "a"):
@@ -52,7 +59,7 @@ def test_running_totals_per_group_with_a_null_group(spark):
         assert {row.v_total for row in members} == {sum(v for _, g, _, v in rows if g == group)}
 
 
-def test_quantiles_are_exact_with_a_value_that_holds_a_third_of_the_rows(spark):
+def test_quantiles_are_exact_with_a_value_that_holds_a_third_of_the_rows(spark, any_range_count):
     draw = np.random.default_rng(0)
     skewed = np.where(draw.random(5000) < 1 / 3, 1.5, draw.lognormal(size=5000))
     table = table_of(spark, [(x, -1e12 * x, None) for x in skewed], "a double, b double, c double")
