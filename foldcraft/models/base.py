@@ -24,7 +24,7 @@ from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES, feature_level_counts
 from foldcraft.operators.metrics import metric_table
 from foldcraft.operators.ordering import seeded_hash
-from foldcraft.runtime import concurrently
+from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently
 from foldcraft.stages import Fitted, Stage
 
 CLASSIFICATION = "classification"
@@ -144,6 +144,7 @@ class Trainer(ABC):
         self.spark = rows.sparkSession
         self.level_counts = feature_level_counts(rows)
         self.width = len(self.level_counts)
+        self.fits_at_once = CONCURRENT_ACTIONS
         self.is_classifier = learner.task == CLASSIFICATION
         label_type = rows.schema[learner.label].dataType
         self.rows = rows.selectExpr(
@@ -171,7 +172,7 @@ class Trainer(ABC):
         """Fit a single model."""
 
     def fit(self, trials: Sequence[Trial]) -> list[Predictor]:
-        return concurrently(self.spark, self.fit_one, trials)
+        return concurrently(self.spark, self.fit_one, trials, self.fits_at_once)
 
     def score(self, checks: Sequence[tuple[Predictor, int]], metrics: Sequence[str]) -> list[dict]:
         """For each model and fold, ``n_rows`` and the metrics of the model on that fold."""
@@ -189,7 +190,7 @@ class Trainer(ABC):
             trial, fold = trial_and_fold
             return self.score([(self.fit_one(trial), fold)], [metric])[0][metric]
 
-        return concurrently(self.spark, validate, trials)
+        return concurrently(self.spark, validate, trials, self.fits_at_once)
 
     @staticmethod
     def _metrics_of(model: Predictor, scored: DataFrame, metrics: Sequence[str]) -> dict:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import array_of, literal
 from foldcraft.models.base import CLASSIFICATION, CountingTrainer, Learner, Predictor, Trainer, Trial
 from foldcraft.operators.frames import FEATURES
-from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently, materialize
+from foldcraft.runtime import concurrently, materialize
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
@@ -197,7 +197,9 @@ class TreeTrainer(CountingTrainer):
         self._unordered = [count if count < MAX_UNORDERED_LEVELS else 0 for count in self.level_counts]
         # Trees take a job per level. With the lineage cut, their tasks do not each carry the whole feature plan.
         self.rows = materialize(spread.withColumn(FEATURES, self._as_vector()))
-        self._idle_slots = min(math.ceil(4 * self.spark.sparkContext.defaultParallelism / tasks), CONCURRENT_ACTIONS)
+        # Every MLlib fit caches its own binned copy of the rows, so fits overlap only while cores would be idle.
+        cores = self.spark.sparkContext.defaultParallelism
+        self.fits_at_once = min(math.ceil(4 * cores / tasks), self.fits_at_once)
 
     def _as_vector(self) -> Column:
         """The features as a vector whose metadata marks small label codes. Unseen ones become a last level."""
@@ -226,7 +228,7 @@ class TreeTrainer(CountingTrainer):
 
     def fit_one(self, trial: Trial) -> TreeModel:
         classes, sizes = self.classes_of(trial), self.class_sizes(trial)
-        members = trial.learner.members(len(sizes), self._idle_slots)
+        members = trial.learner.members(len(sizes), self.fits_at_once)
         rows = _with_vector(trial.rows_of(self.rows), trial.columns)
         # MLlib needs a bin for each level of an unordered feature, and has no more bins than rows.
         level_bins = max(self._unordered, default=0) + 1

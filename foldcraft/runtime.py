@@ -61,12 +61,14 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
+) -> list[Result]:
     """Run independent Spark actions side by side. A failure is raised and cancels those not yet started."""
     items = list(items)
-    if len(items) == 1:
-        return [action(items[0])]
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    if min(len(items), at_once) <= 1:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]

@@ -28,23 +28,31 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
+def _has_multi_line_records(spark: SparkSession, path: str) -> bool:
+    """Whether some record spans several lines, which shows as a line with an odd number of quotes."""
+    lines = spark.read.text(path)
+    return not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """Read CSV with a header.
 
-    What :func:`write_csv` wrote comes back exactly. In other files the usual spellings of a missing value
-    become null, and columns take the types of ``schema`` by name, or else types inferred from all rows.
-    Pass ``multi_line=False`` if no field holds a line break: Spark can then split a large file among tasks.
+    What :func:`write_csv` wrote comes back exactly. In other files, which must agree in their headers, the
+    usual spellings of a missing value become null, and columns take the types of ``schema`` by name, or else
+    types inferred from all rows. Spark can split a large file among tasks only if no field holds a line
+    break. Unless ``multi_line`` says whether one does, a parallel scan finds out.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
+    reader = spark.read.options(**CSV_DIALECT)
     if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
         saved = StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}"))
-        table = reader.csv(path, schema=saved, lineSep="\n", nullValue=UNUSED_NULL_MARKER, mode="FAILFAST")
+        table = reader.csv(path, saved, multiLine=True, lineSep="\n", nullValue=UNUSED_NULL_MARKER, mode="FAILFAST")
         if schema is None:
             return table
     else:
-        raw = reader.csv(path)
+        multi_line = _has_multi_line_records(spark, path) if multi_line is None else multi_line
+        raw = reader.csv(path, multiLine=multi_line, enforceSchema=False)
         table = raw.selectExpr(*(f"{unless_missing(quoted(name))} AS {quoted(name)}" for name in raw.columns))
     if schema is None:
         inferred = table.selectExpr(*(inferred_type(quoted(name)) for name in table.columns)).first()

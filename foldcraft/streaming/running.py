@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from foldcraft.functions.sqltext import quoted
+
 # No row is ever too late for these jobs, so their state grows with the keys and belongs on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,13 +41,13 @@ def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     merged first, and a row that is repeated millions of times does not flood that task.
     """
 
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def is_first_in_batch(*columns: pa.Array) -> pa.Array:
+        numbers = np.arange(len(columns[0]))
+        groups = pa.table([*columns, numbers], [*keys, "_row"]).group_by(keys, use_threads=False)
+        return pa.array(np.isin(numbers, groups.aggregate([("_row", "min")])["_row_min"]))
 
-    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates(list(keys))
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return rows.where(is_first(*map(quoted, keys))).dropDuplicates(list(keys))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,6 +35,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(plan: str) -> None:
+    """No pairing of all rows, no Python row by row, and no window that gathers its input in one task."""
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
 def read(data_dir: str, name: str) -> pd.DataFrame:
     """A table in id order, with each id once."""
     return pd.read_parquet(f"{data_dir}/{name}.parquet").drop_duplicates("id").set_index("id").sort_index()
@@ -44,7 +52,9 @@ class QueryResults:
     def __init__(self, spark, data_dir: str, queries) -> None:
         def run(query):
             try:
-                return query(spark, data_dir).toArrow()
+                result = query(spark, data_dir)
+                assert_scalable(plan_of(result))
+                return result.toArrow()
             except Exception as failure:
                 return failure
 

@@ -6,13 +6,13 @@ from numpy.testing import assert_allclose
 
 from foldcraft.operators import neighbours
 from foldcraft.operators.neighbours import nearest_neighbours
-from tests.support import examples, nearest, plan_of
+from tests.support import assert_scalable, examples, nearest, plan_of
 
 
 def search(spark, queries: np.ndarray, points: np.ndarray, **settings):
     tables = (examples(spark, matrix, np.zeros(len(matrix))) for matrix in (queries, points))
     found = nearest_neighbours(*tables, "label", **settings)
-    assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
+    assert_scalable(plan_of(found))
     rows = found.toPandas().sort_values(["id", "place"])
     return [rows[name].to_numpy().reshape(len(queries), -1) for name in ("neighbour_id", "distance")]
 

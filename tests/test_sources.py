@@ -54,6 +54,12 @@ def test_foreign_csv_gets_its_types_from_all_rows(spark, tmp_path):
     assert read_table(spark, str(path), "gappy int, id string").collect() == [(None, "1"), (5, "2")]
 
 
+def test_a_large_csv_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,text\n" + f'1,"a, ""b"" {"c" * 1000}"\n' * 9000)
+    table = read_table(spark, f"{tmp_path}/in.csv", "id int, text string")
+    assert table.rdd.getNumPartitions() > 1 and table.groupBy("text").count().first()["count"] == 9000
+
+
 def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
     for count in (3, 2):
         write_parquet(spark.range(count), f"{tmp_path}/out")
