@@ -61,6 +61,7 @@ def _add_job(jobs, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show the start of its result."""
     parser = argparse.ArgumentParser(prog="foldcraft", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:

@@ -57,6 +57,7 @@ def unfused(items: Sequence[str]) -> list[str]:
 
 
 def wide_array_of(items: Sequence[str]) -> str:
+    """An array that may have very many computed elements; see :func:`unfused`."""
     return array_of(unfused(items))
 
 

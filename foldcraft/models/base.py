@@ -35,6 +35,8 @@ MAX_VALUES_PER_TASK = 16_000_000
 
 @dataclass(eq=False, kw_only=True)
 class Learner(Stage):
+    """The settings of a model. ``fit`` ignores rows without a ``label`` and gives a :class:`Predictor`."""
+
     task: str = REGRESSION
     label: str = "label"
     id_col: str = "id"

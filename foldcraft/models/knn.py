@@ -80,6 +80,8 @@ class NeighboursModel(Predictor):
 
 
 class NeighboursTrainer(CountingTrainer):
+    """Fitting only picks the training rows; the work is done when a model predicts."""
+
     def fit_one(self, trial: Trial) -> NeighboursModel:
         points = trial.rows_of(self.rows).selectExpr("id", f"{chosen_features(trial.columns)} AS {FEATURES}", "label")
         return NeighboursModel(

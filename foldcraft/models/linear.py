@@ -69,6 +69,8 @@ class Lasso(ElasticNet):
 
 @dataclass(eq=False, kw_only=True)
 class LinearModel(Predictor):
+    """One weight per feature and an intercept. Predicting is a plain SQL expression."""
+
     weights: np.ndarray
     intercept: float
 
@@ -81,6 +83,8 @@ class LinearModel(Predictor):
 
 
 class MomentTrainer(BatchedValidation, Trainer):
+    """Holds each fold's moments of features and label, the label last."""
+
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         super().__init__(learner, rows)
         if self.width > MAX_FEATURES:

@@ -89,6 +89,8 @@ def _predictions(blocks: Iterator[np.ndarray], checks: Sequence[tuple]) -> Itera
 
 
 class LogisticTrainer(BatchedValidation, BlockTrainer):
+    """Fits all the trials of a list in the same passes over the rows."""
+
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         super().__init__(learner, rows)
         self._reader = cache(reader)

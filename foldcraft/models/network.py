@@ -166,6 +166,8 @@ class _LocalPass:
 
 @dataclass(eq=False, kw_only=True)
 class NetworkModel(Predictor):
+    """A trained network, applied to one Arrow batch at a time."""
+
     layout: Layout
     weights: np.ndarray
 
@@ -177,6 +179,8 @@ class NetworkModel(Predictor):
 
 
 class NetworkTrainer(BlockTrainer):
+    """Runs one Spark job per pass and averages what the tasks have learned."""
+
     def _layout(self, trial: Trial, read: Reader) -> Layout:
         learner, classes = trial.learner, self.classes_of(trial)
         sizes = [self.width if trial.columns is None else len(trial.columns), *learner.hidden]

@@ -99,6 +99,7 @@ def most_important(
 
 
 def write_importances(spark: SparkSession, importances: Mapping[str, float | None], path: str) -> None:
+    """Write one CSV line per feature, with the columns ``Feature`` and ``Importance``."""
     write_csv(summary_table(spark, importances.items(), "Feature string, Importance double").coalesce(1), path)
 
 

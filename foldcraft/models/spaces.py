@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Uniform:
+    """Any number between two bounds, all equally likely."""
+
     low: float
     high: float
 
@@ -19,6 +21,8 @@ class Uniform:
 
 @dataclass(frozen=True)
 class LogUniform(Uniform):
+    """Any number between two positive bounds, each order of magnitude equally likely."""
+
     def draw(self, source: random.Random) -> float:
         return math.exp(source.uniform(math.log(self.low), math.log(self.high)))
 

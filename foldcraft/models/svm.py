@@ -149,6 +149,8 @@ class SupportVectorModel(Predictor):
 
 
 class SupportVectorTrainer(BlockTrainer):
+    """Picks the landmarks, fits the margins and, for a classifier, calibrates them."""
+
     def fit_one(self, trial: Trial) -> SupportVectorModel:
         learner, classes, read = trial.learner, self.classes_of(trial), reader(trial.folds, trial.columns)
         wanted = learner.landmarks

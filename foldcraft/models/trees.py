@@ -68,6 +68,8 @@ class TreeLearner(Learner):
 
 @dataclass(eq=False, kw_only=True)
 class Tree(TreeLearner):
+    """A single decision tree."""
+
     max_bins: int = 128
 
     def members(self, classes: int, idle_slots: int) -> list[Member]:
@@ -191,6 +193,8 @@ def _class_label(number: str, classes: int) -> Column:
 
 
 class TreeTrainer(CountingTrainer):
+    """Converts the rows to MLlib vectors once and grows every trial from that table."""
+
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         super().__init__(learner, rows)
         spread, tasks = self._spread(MIN_ROWS_PER_TASK)

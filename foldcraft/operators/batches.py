@@ -35,6 +35,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists of doubles."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.astype(np.float64).ravel())
 

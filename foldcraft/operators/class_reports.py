@@ -66,8 +66,10 @@ def classification_report(
 
 
 def with_correctness(df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """Add ``is_correct``: whether the prediction equals the label."""
     return df.withColumn("is_correct", F.expr(f"{quoted(label)} = {quoted(prediction)}"))
 
 
 def misclassified(df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """The rows that have a label and a different prediction."""
     return df.where(f"{quoted(label)} <> {quoted(prediction)}")

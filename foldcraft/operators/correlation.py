@@ -74,6 +74,8 @@ class CorrelationFilter(Stage):
 
 @dataclass(eq=False)
 class CorrelationFilterModel(Fitted):
+    """Each column's ``strongest`` correlation with an earlier one. Transforming drops those not ``kept``."""
+
     strongest: dict[str, float | None]
     kept: Sequence[str]
 

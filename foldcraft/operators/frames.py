@@ -54,6 +54,7 @@ def per_column(df: DataFrame, columns: Sequence[str], aggregates: Sequence[str],
 
 
 def first_rows(df: DataFrame, count: int, id_col: str = "id") -> DataFrame:
+    """The rows with the lowest ids. Each task passes on only its own few."""
     return df.orderBy(quoted(id_col)).limit(count)
 
 

@@ -30,14 +30,18 @@ def _best_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
 
 
 class KdTree(NamedTuple):
-    """Per node: the ``axis`` it cuts or ``LEAF``, the ``cut``, and its ``lower`` child; the upper one comes next."""
+    """Per node: the ``axis`` it cuts or ``LEAF``, the ``cut``, and its ``lower`` child; the upper one comes next.
+
+    ``box`` has the lowest and the highest value of each axis, as two rows.
+    """
 
     axis: np.ndarray
     cut: np.ndarray
     lower: np.ndarray
+    box: np.ndarray
 
     @classmethod
-    def over(cls, points: np.ndarray, leaf_size: int, min_leaf: int) -> KdTree:
+    def over(cls, points: np.ndarray, leaf_size: int, min_leaf: int, box: np.ndarray) -> KdTree:
         members, nodes = [points], []
         while len(nodes) < len(members):
             inside, members[len(nodes)] = members[len(nodes)], None
@@ -48,7 +52,7 @@ class KdTree(NamedTuple):
             nodes.append((*found, len(members)))
             is_upper = inside[:, found[0]] > found[1]
             members += [inside[~is_upper], inside[is_upper]]
-        return cls(*map(np.array, zip(*nodes)))
+        return cls(*map(np.array, zip(*nodes)), box)
 
     @property
     def leaf_count(self) -> int:
@@ -62,8 +66,9 @@ class KdTree(NamedTuple):
         return nodes
 
     def leaves_within(self, points: np.ndarray, reach: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a leaf whose box lies within its reach, a distance raised to ``power``."""
-        rows, nodes, gaps = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(points.shape)
+        """Each point's row with its own leaf and every other within its reach, a distance raised to ``power``."""
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
+        gaps = np.abs(points - points.clip(*self.box)) ** power
         found = [(rows[:0], nodes[:0])]
         while len(rows):
             is_leaf = self.axis[nodes] == LEAF
@@ -111,7 +116,7 @@ def nearest_within(
     """
     if not len(queries) or not len(points):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    tree = KdTree.over(points, POINTS_PER_LEAF, k)
+    tree = KdTree.over(points, POINTS_PER_LEAF, k, box=np.stack([points.min(axis=0), points.max(axis=0)]))
     members, homes = _by_leaf(tree.leaf_of(points), np.arange(len(points))), tree.leaf_of(queries)
     reach = reach.copy()
     for leaf, rows in _by_leaf(homes, np.arange(len(queries))).items():

@@ -24,7 +24,7 @@ from foldcraft.runtime import materialize, summary_table
 
 POINTS_PER_CELL = 100_000
 MIN_POINTS_PER_CELL = 256
-QUERIES_PER_TASK = 200_000
+QUERIES_PER_TASK = 50_000
 SAMPLED_POINTS_PER_CELL = 64
 MAX_SAMPLED_VALUES = 16_000_000
 
@@ -69,13 +69,17 @@ def _other_cells(
 
 def _cut_into_cells(points: DataFrame, k: int) -> Broadcast:
     """Cells from a bounded sample. Every cell holds at least k points, unless there are fewer in all."""
-    n_points, width = points.selectExpr("count(*)", f"coalesce(max(size({FEATURES})), 1)").first()
+    values = points.selectExpr(f"posexplode({FEATURES}) AS (axis, x)")
+    extents = values.groupBy("axis").agg(F.expr("count(*) AS n"), F.expr("array(min(x), max(x)) AS ends"))
+    axes = sorted(extents.collect())
+    n_points, width = (axes[0].n, len(axes)) if axes else (0, 1)
+    box = np.array([axis.ends for axis in axes] or [[0.0, 0.0]]).T
     to_fill_cluster = min(points.sparkSession.sparkContext.defaultParallelism, n_points // MIN_POINTS_PER_CELL)
     cells = max(math.ceil(n_points / POINTS_PER_CELL), to_fill_cluster, 1)
     wanted = min(cells * max(SAMPLED_POINTS_PER_CELL, 4 * k), MAX_SAMPLED_VALUES // width)
     drawn = points.select(FEATURES).sample(min(1.0, wanted / max(n_points, 1)), seed=1)
     sample = as_matrix(drawn.limit(2 * wanted).toArrow()[FEATURES])
-    tree = KdTree.over(sample, math.ceil(1.5 * len(sample) / cells), k)
+    tree = KdTree.over(sample, math.ceil(1.5 * len(sample) / cells), k, box)
     return points.sparkSession.sparkContext.broadcast(tuple(tree))
 
 
@@ -97,7 +101,7 @@ def _search(queries: DataFrame, points: DataFrame, search_cell: Callable, cells:
     neighbour = f"struct<distance: double, neighbour_id: {types['neighbour_id']}, label: {types['label']}>"
     schema = f"id {types['id']}, {FEATURES} array<double>, neighbours array<{neighbour}>"
     # The search is heavy for its bytes, so the shuffle is not left to be coalesced by size.
-    tasks = cells + sum(count // QUERIES_PER_TASK for _, count in crowded)
+    tasks = 2 * (cells + sum(count // QUERIES_PER_TASK for _, count in crowded))
     left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (queries, points))
     return left.cogroup(right).applyInArrow(lambda found, held: search_cell(found, held), schema)
 

@@ -16,7 +16,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
@@ -42,10 +42,19 @@ def _type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def _range_count(spark: SparkSession, n_rows: int) -> int:
+    to_fill_cluster = min(2 * cluster_width(spark), n_rows // MIN_ROWS_PER_RANGE)
+    return min(max(math.ceil(n_rows / ROWS_PER_RANGE), to_fill_cluster, 2), MAX_RANGES)
+
+
+def _hash_cuts(ranges: int) -> list[int]:
+    """Hashes are spread evenly, so equal steps cut them well without a sample."""
+    return [(i << 64) // ranges - (1 << 63) for i in range(1, ranges)]
+
+
 def _sampled_cuts(keyed: DataFrame, n_rows: int | None) -> list:
     n_rows = keyed.count() if n_rows is None else n_rows
-    to_fill_cluster = min(2 * cluster_width(keyed.sparkSession), n_rows // MIN_ROWS_PER_RANGE)
-    ranges = min(max(math.ceil(n_rows / ROWS_PER_RANGE), to_fill_cluster, 2), MAX_RANGES)
+    ranges = _range_count(keyed.sparkSession, n_rows)
     wanted = ranges * SAMPLED_KEYS_PER_RANGE
     sample = keyed.select("_key").sample(min(1.0, wanted / max(n_rows, 1)), seed=SAMPLE_SEED)
     keys = [row[0] for row in sample.orderBy("_key").limit(2 * wanted).collect()]
@@ -62,6 +71,12 @@ def _with_range(keyed: DataFrame, cuts: Sequence) -> DataFrame:
     return bucketizer.transform(keyed).withColumn("_range", F.expr("coalesce(int(_range), 0)"))
 
 
+def _run_of(key: str, key_type: str, runs: list[int], last_keys: Sequence) -> str:
+    """SQL for the one of the ``runs`` that a key falls in, given the last key of each."""
+    place = cuts_below(key, last_keys[:-1], key_type)
+    return place if runs == list(range(len(runs))) else f"int({literal(runs)}[{place}])"
+
+
 class _Cell(NamedTuple):
     """The rows of one group in one range: the position of the first of them, and the range's number."""
 
@@ -119,9 +134,11 @@ class RowOrder:
         key = seeded_hash(id_col, seed)
         if not isinstance(df.schema[id_col].dataType, IntegralType):
             return cls(df, f"named_struct('drawn', {key}, 'id', {quoted(id_col)})", group, n_rows)
-        # Hashes are spread evenly, so equal steps cut them well without a sample.
+        # The first count doubles as the row count. Only a table that needs more ranges is counted again.
         ranges = min(2 * cluster_width(df.sparkSession), MAX_RANGES)
-        return cls(df, key, group, cuts=[(i << 64) // ranges - (1 << 63) for i in range(1, ranges)])
+        order = cls(df, key, group, cuts=_hash_cuts(ranges))
+        needed = _range_count(df.sparkSession, order.n_rows)
+        return order if needed <= 2 * ranges else cls(df, key, group, cuts=_hash_cuts(needed))
 
     @property
     def n_rows(self) -> int:
@@ -151,20 +168,26 @@ class RowOrder:
             for position in asked:
                 cell = cells[bisect_right(cells, position, key=lambda cell: cell.start) - 1]
                 wanted[group, cell].add(position - cell.start)
-        found = {}
-        if wanted:
-            listed = list(wanted)
-            numbers = [(group, cell.range_number, number) for number, (group, cell) in enumerate(listed)]
-            spans = self._with_cells(numbers, "_cell int").groupBy("_cell", "_key").count().selectExpr(
-                "*", "sum(count) OVER (PARTITION BY _cell ORDER BY _key ROWS UNBOUNDED PRECEDING) AS stop"
-            )
-            offsets = spans.selectExpr("*", f"explode({literal(list(map(sorted, wanted.values())))}[_cell]) AS _offset")
-            hits = offsets.where("_offset >= stop - count AND _offset < stop").select("_cell", "_offset", "_key")
-            for number, offset, key in hits.collect():
-                group, cell = listed[number]
-                found[group, cell.start + offset] = key
+        found = self._keys_in_cells(wanted) if wanted else {}
         return {group: [found[group, position] for position in asked] for group, asked in positions.items()}
 
+    def _keys_in_cells(self, offsets: Mapping[tuple[Hashable, _Cell], set[int]]) -> dict[tuple[Hashable, int], object]:
+        """The keys at some offsets into each cell, by group and position."""
+        cells = list(offsets)
+        numbers = [(group, cell.range_number, number) for number, (group, cell) in enumerate(cells)]
+        keys = self._with_cells(numbers, "_cell int").groupBy("_cell", "_key").count()
+        stop = "sum(count) OVER (PARTITION BY _cell ORDER BY _key ROWS UNBOUNDED PRECEDING)"
+        hits = (
+            keys.selectExpr("*", f"{stop} AS stop")
+            .selectExpr("*", f"explode({literal([sorted(offsets[cell]) for cell in cells])}[_cell]) AS _offset")
+            .where("_offset >= stop - count AND _offset < stop")
+        )
+        found = {}
+        for number, offset, key in hits.select("_cell", "_offset", "_key").collect():
+            group, cell = cells[number]
+            found[group, cell.start + offset] = key
+        return found
+
     def run_number(self, lengths: Mapping[Hashable, Sequence[int]]) -> str:
         """SQL for the run that a row falls in when each group is cut into consecutive runs of these lengths.
 
@@ -172,24 +195,22 @@ class RowOrder:
         with those, so the table itself is neither sorted nor shuffled.
         """
         groups = sorted(self.sizes)
+        if not groups:
+            return "int(NULL)"
         runs = {group: [run for run, length in enumerate(lengths[group]) if length] for group in groups}
         ends = {group: list(accumulate(lengths[group][run] for run in runs[group])) for group in groups}
         last_keys = self.keys_at({group: [end - 1 for end in ends[group]] for group in groups})
         key_type = _type_of(self._ranged, "_key")
-        if len(groups) <= MAX_CHAINED_CUTS:
-            choices = []
-            for group in groups:
-                place = cuts_below(self._key, last_keys[group][:-1], key_type)
-                skips_runs = runs[group][-1] >= len(runs[group])
-                choices.append(f"int({literal(runs[group])}[{place}])" if skips_runs else place)
-            if len(groups) < 2:
-                return choices[0] if choices else "int(NULL)"
-            return f"get({array_of(choices)}, int({position_in(self._group, groups)}))"
-        # With many groups, one binary search over pairs of group and key is cheaper than trying each group.
-        last_pairs = [(group, key) for group in groups for key in last_keys[group]]
-        pair_type = f"struct<g: {_type_of(self._ranged, '_group')}, k: {key_type}>"
-        place = cuts_below(f"named_struct('g', {self._group}, 'k', {self._key})", last_pairs[:-1], pair_type)
-        return f"int({literal([run for group in groups for run in runs[group]])}[{place}])"
+        if len(groups) > MAX_CHAINED_CUTS:
+            # With many groups, one binary search over pairs of group and key is cheaper than trying each group.
+            return _run_of(
+                f"named_struct('g', {self._group}, 'k', {self._key})",
+                f"struct<g: {_type_of(self._ranged, '_group')}, k: {key_type}>",
+                [run for group in groups for run in runs[group]],
+                [(group, key) for group in groups for key in last_keys[group]],
+            )
+        choices = [_run_of(self._key, key_type, runs[group], last_keys[group]) for group in groups]
+        return choices[0] if len(groups) == 1 else f"get({array_of(choices)}, int({position_in(self._group, groups)}))"
 
 
 def with_position(df: DataFrame, seed: int | None = None, id_col: str = "id", output: str = "pos") -> DataFrame:

@@ -70,10 +70,12 @@ def flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measured_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flowers that have all four measures."""
     return flowers(spark, data_dir).dropna(subset=list(FLOWER_MEASURES))
 
 
 def priced_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training listings that have a price."""
     return table(spark, data_dir, "car_train").dropna(subset=["price"])
 
 

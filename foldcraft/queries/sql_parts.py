@@ -11,10 +11,12 @@ def each(template: str, columns: Iterable[str], joiner: str = " UNION ALL ") ->
 
 
 def num(value: str) -> str:
+    """The value as a double, with NaN as null."""
     return f"(CASE WHEN NOT isnan(({value})::DOUBLE) THEN ({value})::DOUBLE END)"
 
 
 def number_level(value: str) -> str:
+    """The category level of a number."""
     return f"coalesce(trunc({num(value)})::BIGINT, -9999999)"
 
 
@@ -37,6 +39,7 @@ def cells_of(table: str) -> str:
 
 
 def contiguous_folds(source: str) -> str:
+    """The rows of a source with ``kfold``: five consecutive folds in id order."""
     return f"(SELECT *, (ntile(5) OVER (ORDER BY id) - 1)::INT AS kfold FROM {source})"
 
 
@@ -62,6 +65,7 @@ def dealt_folds(source: str) -> str:
 
 
 def grid_bin(bins: int) -> str:
+    """The equal-width bin of ``x`` between ``low`` and ``high``."""
     return f"(CASE WHEN high > low THEN least(floor((x - low) * {bins} / (high - low)), {bins - 1}) ELSE 0 END)::INT"
 
 

@@ -30,6 +30,7 @@ def save_model(spark: SparkSession, model, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str):
+    """What :func:`save_model` saved. Its tables are read lazily, so the folder has to stay."""
     if not files.exists(spark, f"{path}/{MANIFEST}"):
         raise FileNotFoundError(f"No model is saved at {path}.")
     return _restore(files.read_json(spark, f"{path}/{MANIFEST}"), spark, path)

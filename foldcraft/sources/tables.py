@@ -86,10 +86,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet, replacing an earlier output."""
     _replacing(df, path).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write one JSON object per row, replacing an earlier output."""
     _replacing(df, path).json(path)
 
 

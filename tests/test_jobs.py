@@ -73,6 +73,8 @@ def test_a_stopped_training_run_resumes_with_the_unsaved_folds(spark, tmp_path,
     assert saved_penalties() == [1.0, 2.0]
     train(3.0, fold=0)
     assert saved_penalties() == [3.0, 2.0]
+    with pytest.raises(ValueError, match="has 2 folds, not 5"):
+        train_folds(spark, folded_path, model_dir, "sale price", "ridge")
 
 
 def test_a_published_search_scores_from_its_files_alone(spark, tmp_path, new_prices):

@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from foldcraft.operators import neighbours
+from foldcraft.operators.kdtree import KdTree
 from foldcraft.operators.neighbours import nearest_neighbours
 from tests.support import assert_scalable, examples, nearest, plan_of
 
@@ -36,6 +37,14 @@ def test_fewer_points_than_neighbours_are_all_returned(spark, count):
     assert rows.tolist() == [list(range(count))[::-1]]
 
 
+def test_a_query_far_from_all_points_still_skips_most_leaves():
+    points = np.random.default_rng(0).random((4000, 3)) * [1, 1, 0]
+    tree = KdTree.over(points, leaf_size=50, min_leaf=5, box=np.array([[0, 0, 0], [1, 1, 0]]))
+    query = np.array([[0.3, 0.3, 100.0]])
+    _, leaves = tree.leaves_within(query, nearest(query, points, 5, 2)[1][:, -1] ** 2, power=2)
+    assert 1 <= len(leaves) <= 4 < tree.leaf_count / 10
+
+
 def test_slack_bounds_every_distance(spark):
     draw = np.random.default_rng(5)
     points, queries = draw.normal(size=(5000, 12)), draw.normal(size=(200, 12))
