@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import literal, quoted, unfused, wide_array_of
@@ -91,6 +91,15 @@ def linear_combination(weights: np.ndarray, intercept: float, columns: Sequence[
     return terms[0]
 
 
+def with_output(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a model's output so that it is computed once.
+
+    Spark pushes a later filter down by copying the column's expression into it, which for a model means the
+    whole feature array once per weight. It does not push filters through a generator.
+    """
+    return df.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
+
+
 @dataclass(frozen=True)
 class Classes:
     """The sorted labels that a classifier knows, and their SQL type."""
@@ -133,7 +142,7 @@ class Predictor(Fitted):
         decision = self.classes.with_highest("probabilities")
         if len(self.classes) == 2:
             decision = f"{self.classes.sql}[int(probabilities[1] > 0.5)]"
-        return df.withColumn("probabilities", F.expr(probabilities)).withColumns(
+        return with_output(df, "probabilities", F.expr(probabilities)).withColumns(
             {"probability": F.expr("element_at(probabilities, -1)"), "prediction": F.expr(decision)}
         )
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.models.base import BatchedValidation, Learner, Predictor, Trainer, Trial, linear_combination
+from foldcraft.models.base import BatchedValidation, Learner, Predictor, Trainer, Trial, linear_combination, with_output
 from foldcraft.models.quadratic import minimise_quadratic
 from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES
@@ -79,7 +79,8 @@ class LinearModel(Predictor):
         return np.abs(self.weights)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("prediction", F.expr(linear_combination(self.weights, self.intercept, self.columns)))
+        prediction = linear_combination(self.weights, self.intercept, self.columns)
+        return with_output(dataset, "prediction", F.expr(prediction))
 
 
 class MomentTrainer(BatchedValidation, Trainer):

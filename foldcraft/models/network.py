@@ -16,7 +16,7 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from foldcraft.models.base import Learner, Predictor, Trainer, Trial
+from foldcraft.models.base import Learner, Predictor, Trainer, Trial, with_output
 from foldcraft.models.blocks import BlockTrainer, Reader, centre_and_spread, outputs_of, power_sums, reader
 from foldcraft.models.newton import class_probabilities
 
@@ -174,7 +174,7 @@ class NetworkModel(Predictor):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         outputs = outputs_of(partial(self.layout.predict, weights=self.weights), self.columns)
         if self.classes is None:
-            return dataset.withColumn("prediction", outputs[0])
+            return with_output(dataset, "prediction", outputs[0])
         return self._with_decision(dataset.withColumn("probabilities", outputs), "probabilities")
 
 

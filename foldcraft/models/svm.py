@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.models.base import Learner, Predictor, Trainer, Trial
+from foldcraft.models.base import Learner, Predictor, Trainer, Trial, with_output
 from foldcraft.models.blocks import BlockTrainer, Reader, centre_and_spread, outputs_of, power_sums, reader
 from foldcraft.models.newton import Problem, class_probabilities, log_loss, minimise, with_intercept
 
@@ -136,10 +136,10 @@ class SupportVectorModel(Predictor):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         margins_of = partial(_margins, kernel_map=self.kernel_map, weights=self.weights)
         if self.classes is None:
-            return dataset.withColumn("prediction", outputs_of(margins_of, self.columns)[0])
+            return with_output(dataset, "prediction", outputs_of(margins_of, self.columns)[0])
         both = partial(_margins_and_probabilities, margins_of=margins_of, calibration=self.calibration)
         count = len(self.weights)
-        scored = dataset.withColumn("_outputs", outputs_of(both, self.columns))
+        scored = with_output(dataset, "_outputs", outputs_of(both, self.columns))
         decision = self.classes.with_highest("array(0D, _outputs[0])" if count == 1 else f"slice(_outputs, 1, {count})")
         return (
             self._with_decision(scored, f"slice(_outputs, {count + 1}, {len(self.classes)})")

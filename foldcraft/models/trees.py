@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import array_of, literal
-from foldcraft.models.base import CLASSIFICATION, CountingTrainer, Learner, Predictor, Trainer, Trial
+from foldcraft.models.base import CLASSIFICATION, CountingTrainer, Learner, Predictor, Trainer, Trial, with_output
 from foldcraft.operators.frames import FEATURES
 from foldcraft.runtime import concurrently, materialize
 
@@ -167,7 +167,7 @@ class TreeModel(Predictor):
             return f"({weighted}) / ({' + '.join(map(literal, self.shares))})"
 
         if self.classes is None:
-            return scored.withColumn("prediction", F.expr(average())).drop("_vector", *outputs)
+            return with_output(scored, "prediction", F.expr(average())).drop("_vector", *outputs)
         scored = scored.withColumns({name: vector_to_array(F.col(name)) for name in outputs})
         if self.one_per_class:
             total = " + ".join(f"{name}[1]" for name in outputs)

@@ -70,4 +70,5 @@ def with_class_weights(df: DataFrame, label: str, output: str = "weight", id_col
     classes = materialize(df.dropna(subset=[key]).groupBy(key).agg(F.expr("count(*) AS _n")))
     largest, table_bytes = classes.selectExpr("coalesce(max(_n), 0)", TABLE_BYTES).first()
     weights = classes.selectExpr(key, f"{literal(largest)} / _n AS {quoted(output)}")
-    return lookup_join(df, weights, label, id_col, table_bytes).select(*map(quoted, [*df.columns, output]))
+    rows = df.drop(output)
+    return lookup_join(rows, weights, label, id_col, table_bytes).select(*map(quoted, [*rows.columns, output]))

@@ -70,7 +70,7 @@ def _deal_strata(
     for value, size in order.sizes.items():
         lengths[value] = fold_lengths(size, folds, dealt)
         dealt += size
-    fold = f"IF({stratum} IS NULL, {NO_FOLD}, {order.run_number(lengths)})"
+    fold = f"coalesce({order.run_number(lengths)}, {NO_FOLD})"
     return df.withColumn(FOLD, F.expr(fold)), len(lengths)
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from foldcraft.functions.sqltext import MAX_CHAINED_CUTS, array_of, cuts_below, literal, quoted
-from foldcraft.functions.values import position_in
 from foldcraft.runtime import cluster_width, summary_table
 
 ROWS_PER_RANGE = 500_000
@@ -29,6 +28,7 @@ MIN_ROWS_PER_RANGE = 64
 MAX_RANGES = 16_384
 SAMPLED_KEYS_PER_RANGE = 20
 SAMPLE_SEED = 1
+NO_GROUP = "0"
 # The most row counts, one per group and range, that an order fetches and later broadcasts.
 MAX_CELLS = 500_000
 
@@ -97,7 +97,7 @@ class RowOrder:
         self,
         df: DataFrame,
         key: str,
-        group: str = "0",
+        group: str = NO_GROUP,
         n_rows: int | None = None,
         cuts: Sequence | None = None,
     ) -> None:
@@ -126,7 +126,7 @@ class RowOrder:
 
     @classmethod
     def by_id(
-        cls, df: DataFrame, id_col: str, seed: int | None = None, group: str = "0", n_rows: int | None = None
+        cls, df: DataFrame, id_col: str, seed: int | None = None, group: str = NO_GROUP, n_rows: int | None = None
     ) -> RowOrder:
         """Ascending id order, or with a seed a shuffle that depends on nothing but seed and ids."""
         if seed is None:
@@ -192,7 +192,7 @@ class RowOrder:
         """SQL for the run that a row falls in when each group is cut into consecutive runs of these lengths.
 
         Only the keys at the ends of the runs are looked up. Rows are then placed by comparing their key
-        with those, so the table itself is neither sorted nor shuffled.
+        with those, so the table itself is neither sorted nor shuffled. Where the group is null, so is the run.
         """
         groups = sorted(self.sizes)
         if not groups:
@@ -200,17 +200,21 @@ class RowOrder:
         runs = {group: [run for run, length in enumerate(lengths[group]) if length] for group in groups}
         ends = {group: list(accumulate(lengths[group][run] for run in runs[group])) for group in groups}
         last_keys = self.keys_at({group: [end - 1 for end in ends[group]] for group in groups})
-        key_type = _type_of(self._ranged, "_key")
+        group_type, key_type = _type_of(self._ranged, "_group"), _type_of(self._ranged, "_key")
         if len(groups) > MAX_CHAINED_CUTS:
             # With many groups, one binary search over pairs of group and key is cheaper than trying each group.
-            return _run_of(
+            run = _run_of(
                 f"named_struct('g', {self._group}, 'k', {self._key})",
-                f"struct<g: {_type_of(self._ranged, '_group')}, k: {key_type}>",
+                f"struct<g: {group_type}, k: {key_type}>",
                 [run for group in groups for run in runs[group]],
                 [(group, key) for group in groups for key in last_keys[group]],
             )
+            return f"IF({self._group} IS NULL, NULL, {run})"
         choices = [_run_of(self._key, key_type, runs[group], last_keys[group]) for group in groups]
-        return choices[0] if len(groups) == 1 else f"get({array_of(choices)}, int({position_in(self._group, groups)}))"
+        if self._group == NO_GROUP:
+            return choices[0]
+        own_group = f"array_position(CAST({literal(groups)} AS array<{group_type}>), {self._group})"
+        return f"get({array_of(choices)}, int({own_group}) - 1)"
 
 
 def with_position(df: DataFrame, seed: int | None = None, id_col: str = "id", output: str = "pos") -> DataFrame:

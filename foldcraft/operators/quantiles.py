@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import literal, stacked
 from foldcraft.functions.values import bin_number, number
 from foldcraft.operators.ordering import RowOrder
+from foldcraft.runtime import cluster_width
 
 # Sketched quantiles are off by at most one part in this many of the rows.
 SKETCH_ACCURACY = 10_000
+SKETCHES_PER_TASK_SLOT = 2
 
 
 def quantile_edges(df: DataFrame, values: Sequence[str], parts: int, n_rows: int | None = None) -> list[list[float]]:
@@ -35,11 +37,16 @@ def quantile_edges(df: DataFrame, values: Sequence[str], parts: int, n_rows: int
     return edges
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """One task merges the sketches of all partitions, so their number follows the cluster and not the data."""
+    return df.coalesce(SKETCHES_PER_TASK_SLOT * cluster_width(df.sparkSession))
+
+
 def approx_quantile_edges(df: DataFrame, column: str, parts: int) -> list[float]:
     """Quantile edges from one pass with a sketch. Minimum and maximum are exact."""
     value = number(column)
     shares = literal([j / parts for j in range(parts + 1)])
-    low, sketched, high = df.selectExpr(
+    low, sketched, high = for_sketching(df).selectExpr(
         f"min({value})", f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})", f"max({value})"
     ).first()
     return [] if low is None else [low, *sketched[1:-1], high]

@@ -67,6 +67,12 @@ def balanced_boosted_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("id", "target", "probability", "prediction")
 
 
+def multiclass_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell the three species apart with a short run of a boosting preset, each species against the rest."""
+    boosting = family_named("sampled_boosting", CLASSIFICATION, label="target", rounds=10, max_depth=3, row_share=0.8)
+    return _predict_last_fifth(measured_flowers(spark, sf_dir), boosting).select("id", "target", "prediction")
+
+
 def boosted_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price listings with 100 gradient-boosted trees."""
     boosting = family_named("boosting", REGRESSION, label="price")

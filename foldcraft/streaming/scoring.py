@@ -16,7 +16,8 @@ def score_stream(
     """Append one prediction per id to a Parquet table, using the bundle saved at ``model_path``.
 
     The stream's state remembers the ids it has scored, and the file sink commits each batch once. So an id
-    is neither lost nor repeated, whether its row comes again or the stream is restarted.
+    is neither lost nor repeated, whether its row comes again or the stream is restarted. Neighbour
+    models search a whole table at a time and cannot score a stream.
     """
     bundle = load_model(rows.sparkSession, model_path)
     id_col, label = bundle.learner.id_col, bundle.learner.label

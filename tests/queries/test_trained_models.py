@@ -51,6 +51,7 @@ QUERIES = [
     searches.neighbour_count_search,
     searches.kernel_search,
     models.tree_classifier,
+    models.multiclass_boosting,
     importance_select,
     full_selection_chain,
 ]
@@ -90,10 +91,16 @@ def test_classifier_separates_the_held_out_rows(query, results, data_dir):
     assert found.prediction.tolist() == (found.margin > 0 if "margin" in found else found.probability > 0.5).tolist()
 
 
-def test_one_tree_tells_the_species_apart(results):
-    found = results.of(models.tree_classifier)
+@pytest.mark.parametrize("query", [models.tree_classifier, models.multiclass_boosting])
+def test_trees_tell_the_species_apart(query, results):
+    found = results.of(query)
     assert (found.target == found.prediction).mean() >= 0.9
-    assert results.of(models.tree_regressor).prediction.nunique() <= 1024
+
+
+def test_one_regression_tree_gives_few_prices_within_the_training_range(results, data_dir):
+    predicted = results.of(models.tree_regressor).prediction
+    training = read(data_dir, "car_train").price.drop(predicted.index)
+    assert predicted.nunique() <= 1024 and predicted.between(training.min(), training.max()).all()
 
 
 def test_balanced_boosting_recalls_both_classes(results):

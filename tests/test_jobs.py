@@ -18,7 +18,7 @@ from foldcraft.plans.features import select_features
 from foldcraft.plans.folding import create_folds
 from foldcraft.plans.scoring import score_ensemble, score_with_schema
 from foldcraft.plans.search import search_and_publish
-from foldcraft.plans.training import bundle_path, train_folds
+from foldcraft.plans.training import bundle_path, train_folds, validate_folds
 from foldcraft.sources.bundles import load_model
 from foldcraft.sources.tables import read_table
 from tests.support import by_id, r2
@@ -77,6 +77,16 @@ def test_a_stopped_training_run_resumes_with_the_unsaved_folds(spark, tmp_path,
         train_folds(spark, folded_path, model_dir, "sale price", "ridge")
 
 
+def test_text_classes_are_validated_but_cannot_be_averaged(spark, tmp_path, new_prices):
+    folded_path, model_dir = f"{tmp_path}/folds.csv", f"{tmp_path}/models"
+    create_folds(spark, f"{tmp_path}/train.csv", folded_path, ["kind"], "binary_classification", 2, id_col="key")
+    train_folds(spark, folded_path, model_dir, "kind", "logistic", folds=2, draws=0, id_col="key")
+    _, metrics = validate_folds(spark, folded_path, model_dir, "logistic", folds=2)
+    assert min(row.auc for row in metrics.collect()) > 0.95
+    with pytest.raises(ValueError, match="have to be numbers"):
+        score_ensemble(spark, folded_path, model_dir, str(tmp_path), ["logistic"], "kind", folds=2, id_col="key")
+
+
 def test_a_published_search_scores_from_its_files_alone(spark, tmp_path, new_prices):
     table, folder = read_table(spark, f"{tmp_path}/train.csv"), f"{tmp_path}/published"
     preprocessor = Preprocessor.for_table(table, ["key", "sale price"], id_col="key")

@@ -17,9 +17,10 @@ from foldcraft.models.quadratic import minimise_quadratic
 from foldcraft.models.registry import FAMILIAR_NAMES, FAMILIES, family_named
 from foldcraft.models.svm import SupportVectorMachine
 from foldcraft.models.trees import Forest
+from foldcraft.operators.frames import with_features
 from foldcraft.runtime import concurrently
 from foldcraft.sources.bundles import load_model, save_model
-from tests.support import assert_l1_optimal, by_id, examples, logistic, r2, ridge
+from tests.support import assert_l1_optimal, by_id, examples, logistic, plan_of, r2, ridge
 
 DRAW = np.random.default_rng(3)
 POINTS = DRAW.normal(size=(900, 3))
@@ -66,6 +67,12 @@ def test_logistic_weights_are_optimal(spark, monkeypatch, limit, tolerance):
     assert_allclose(model.weights[0], logistic(POINTS, IS_HIGH, 0.1), atol=tolerance)
 
 
+def test_filtering_on_a_prediction_does_not_repeat_the_model(spark):
+    rows = with_features(spark.range(90).selectExpr("id", "sin(id) AS x", "id % 3 AS label"), ["x"])
+    scored = Logistic().fit(rows).transform(rows)
+    assert plan_of(scored.where("prediction = 1")).count("SIN(") == plan_of(scored).count("SIN(") == 1
+
+
 def test_logistic_converges_on_separable_rows_of_any_scale(spark):
     rows = examples(spark, POINTS * [1e5, 1e-3, 0], POINTS[:, 0] > 0, "boolean")
     assert by_id(Logistic().fit(rows).transform(rows), "prediction") == (POINTS[:, 0] > 0).tolist()
