@@ -7,7 +7,7 @@ segment scores Karlin and Altschul (1990, 1993).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from foldcraft.llm.arrays import offsets_of, owners_of, ranges, run_offsets, sorted_sets
 from foldcraft.llm.rows import labelled_sample, texts_of
 from foldcraft.llm.scratch import scratch_tables
-from foldcraft.llm.words import Words, map_texts, shingles, span_hashes
+from foldcraft.llm.words import Words, map_texts, shingles, span_hashes, text_slices
 
 SKETCH_SIZE, SKETCH_SHINGLE_WORDS = 8, 5
 # Scores are multiples of this, so that their sums are exact wherever in a batch a text lies.
 SCORE_STEP = 2.0**-16
+# A weak ridge keeps the logistic curve finite when the classes lie apart.
+RIDGE, NEWTON_STEPS = 0.1, 50
 SEGMENT_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 SEGMENTS_SCHEMA = "n_tokens long, segments array<struct<start: long, end: long, log_odds: double>>"
 
@@ -36,8 +38,8 @@ class ToxicitySettings:
 
     A token's terms are its word and its first ``stem_bytes``, which lets rare forms share evidence. ``prior`` is
     each term's Dirichlet pseudo-count, split between the classes by their sizes. A term gets log-odds of its own if
-    they reach ``min_log_odds`` and its counts are ``e ** min_evidence`` times likelier with them than without. All
-    other tokens share the slightly negative log-odds of their pool.
+    they reach ``min_log_odds`` and its log-likelihood ratio reaches a bar. All other tokens share the slightly
+    negative log-odds of their pool. Of the ``evidence_bars``, the one that predicts left-out texts best is taken.
     """
 
     max_labelled: int = 50_000
@@ -45,7 +47,7 @@ class ToxicitySettings:
     stem_bytes: tuple[int, ...] = (4, 6)
     prior: float = 2.0
     min_log_odds: float = 2.0
-    min_evidence: float = 9.0
+    evidence_bars: tuple[float, ...] = (5.0, 7.0, 10.0, 14.0)
 
 
 class Segment(NamedTuple):
@@ -91,15 +93,13 @@ class Lexicon:
     background: float
     stem_bytes: tuple[int, ...]
 
-    def scan(self, texts: pa.Array) -> dict:
+    def scan(self, words: Words, terms: np.ndarray) -> dict:
         """The columns of ``SEGMENTS_SCHEMA``, with segments as spans of bytes."""
-        words = Words.of(texts, punctuation=False)
-        terms = _terms(words, self.stem_bytes)
         places = pc.index_in(terms.T.ravel(), pa.array(self.terms)).fill_null(-1).to_numpy()
         scores = np.append(self.log_odds, self.background)[places].reshape(terms.T.shape).max(axis=0)
         sums, hits = np.append(0, np.cumsum(scores)), np.flatnonzero(scores > 0)
         owners = words.offsets.searchsorted(hits, "right") - 1
-        segments = [[] for _ in range(len(texts))]
+        segments = [[] for _ in words.offsets[1:]]
         for start, end in pairwise(run_offsets(owners)):
             tokens, base = hits[start:end], words.text_offsets[owners[start]]
             segments[owners[start]] = [
@@ -108,12 +108,6 @@ class Lexicon:
             ]
         return {"n_tokens": np.diff(words.offsets), "segments": pa.array(segments, pa.list_(SEGMENT_TYPE))}
 
-    def segments(self, docs: DataFrame) -> DataFrame:
-        def scan(batch: pa.RecordBatch) -> dict:
-            return {"doc_id": batch["doc_id"]} | self.scan(batch["text"])
-
-        return map_texts(texts_of(docs), scan, f"doc_id long, {SEGMENTS_SCHEMA}")
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -158,32 +152,29 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _TermCounts:
-    """In how many toxic and clean texts each term occurs, and the toxic texts' share of all such counts."""
+    """In how many clean and toxic texts the most telling terms occur, as two rows, and those sums over all terms."""
 
     terms: np.ndarray
-    toxic: np.ndarray
-    clean: np.ndarray
-    toxic_share: float
+    counts: np.ndarray
+    totals: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame, max_terms: int) -> _TermCounts:
-        share = counts.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)").first()[0]
-        excess = (F.col("toxic") - share * F.expr("toxic + clean")) / F.expr("sqrt(toxic + clean)")
+        clean, toxic = ((total or 0) + 1 for total in counts.selectExpr("sum(clean)", "sum(toxic)").first())
+        excess = (F.col("toxic") / toxic - F.col("clean") / clean) / F.expr("sqrt(toxic + clean)")
         table = counts.where(excess > 0).orderBy(excess.desc(), "term").limit(max_terms).toArrow()
-        return cls(*(table[name].to_numpy() for name in ("term", "toxic", "clean")), share)
+        return cls(table["term"].to_numpy(), np.array([table["clean"], table["toxic"]]), np.array([[clean], [toxic]]))
 
-    def lexicon(self, settings: ToxicitySettings, background: float, without: int | None = None) -> Lexicon:
+    def lexicon(self, settings: ToxicitySettings, bar: float, without: int | None = None) -> Lexicon:
         """``without`` a label, it is the lexicon that a training text of that label would have got from the others."""
-        toxic, clean = np.maximum(self.toxic - (without == 1), 0), np.maximum(self.clean - (without == 0), 0)
-        shares = self.toxic_share, 1 - self.toxic_share
-        log_odds = np.log(toxic / shares[0] + settings.prior) - np.log(clean / shares[1] + settings.prior)
-        evidence = sum(
-            seen * np.log(np.maximum(seen, 1) / (np.maximum(toxic + clean, 1) * share))
-            for seen, share in zip((toxic, clean), shares)
-        )
-        own = (log_odds >= settings.min_log_odds) & (evidence >= settings.min_evidence)
-        *rounded, background = np.floor(np.append(log_odds[own], background) / SCORE_STEP) * SCORE_STEP
-        return Lexicon(self.terms[own], np.array(rounded), background, settings.stem_bytes)
+        counts = np.maximum(self.counts - [[without == 0], [without == 1]], 0)
+        shares = self.totals / self.totals.sum()
+        (log_odds,) = np.diff(np.log(counts / shares + settings.prior), axis=0)
+        evidence = (counts * np.log(counts.clip(min=1) / (counts.sum(axis=0).clip(min=1) * shares))).sum(axis=0)
+        own = (log_odds >= settings.min_log_odds) & (evidence >= bar)
+        (pooled,) = np.diff(np.log1p(-counts[:, own].sum(axis=1) / self.totals[:, 0]))
+        scores = np.floor(np.append(log_odds[own], min(pooled, -SCORE_STEP)) / SCORE_STEP) * SCORE_STEP
+        return Lexicon(self.terms[own], scores[:-1], scores[-1], settings.stem_bytes)
 
 
 def _count_terms(sample: DataFrame, stem_bytes: Sequence[int]) -> DataFrame:
@@ -198,54 +189,53 @@ def _count_terms(sample: DataFrame, stem_bytes: Sequence[int]) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _pool_log_odds(sample: DataFrame, lexicon: Lexicon) -> float:
-    """The log-odds of a token being outside the lexicon. They are kept negative, so that segments end."""
+def _left_out_scans(sample: DataFrame, counts: _TermCounts, settings: ToxicitySettings) -> DataFrame:
+    """The segments of each training text for each ``bar``, with the log-odds that the other texts alone give."""
+    lexicons = [{bar: counts.lexicon(settings, bar, label) for bar in settings.evidence_bars} for label in (0, 1)]
 
-    def count(batch: pa.RecordBatch) -> dict:
-        words = Words.of(batch["text"], punctuation=False)
-        terms = _terms(words, lexicon.stem_bytes)
-        is_listed = pc.is_in(terms.ravel(), pa.array(lexicon.terms)).to_numpy(zero_copy_only=False)
-        listed = np.flatnonzero(is_listed.reshape(terms.shape).any(axis=1)).searchsorted(words.offsets)
-        return {"toxic": batch["toxic"], "tokens": np.diff(words.offsets), "listed": np.diff(listed)}
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            for label in batch["toxic"].unique().to_pylist():
+                texts = batch.filter(pc.field("toxic") == label)["text"]
+                words = Words.of(texts, punctuation=False)
+                terms = _terms(words, settings.stem_bytes)
+                for bar, lexicon in lexicons[label].items():
+                    case = {"bar": np.full(len(texts), float(bar)), "toxic": np.full(len(texts), label)}
+                    yield pa.record_batch(case | lexicon.scan(words, terms))
 
-    counts = map_texts(sample, count, "toxic int, tokens long, listed long").groupBy("toxic")
-    logs = dict(counts.agg(F.expr("ln((sum(tokens - listed) + 1) / (sum(tokens) + 1))")).collect())
-    return min(logs.get(1, 0.0) - logs.get(0, 0.0), -SCORE_STEP)
+    return sample.mapInArrow(scan, f"bar double, toxic long, {SEGMENTS_SCHEMA}")
 
 
-def _logistic_curve(strength: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method. A weak ridge keeps them finite when the classes are apart."""
-    design, weights, ridge = np.column_stack([np.ones(len(strength)), strength]), np.zeros(2), 0.1
-    for _ in range(50):
+def _calibrated(lexicon: Lexicon, scanned: DataFrame, lowest_score: float) -> tuple[float, ToxicityModel]:
+    """The log loss on left-out scans, and the model. The rate is that of the segments in clean texts."""
+    per_token = "(coalesce(sum(size(segments)), 0) + 1) / (coalesce(sum(n_tokens), 0) + 1)"
+    log_rate = math.log(scanned.where("toxic = 0").selectExpr(per_token).first()[0]) + lowest_score
+    points = scanned.select(_strength(_passages(log_rate)).alias("strength"), "toxic").toArrow()
+    strength, toxic = map(np.array, points.sort_by([("strength", "ascending"), ("toxic", "ascending")]).columns)
+    design, weights = np.column_stack([np.ones(len(strength)), strength]), np.zeros(2)
+    for _ in range(NEWTON_STEPS):
         chance = 0.5 + 0.5 * np.tanh(design @ weights / 2)
-        curvature = design.T * (chance * (1 - chance)) @ design + ridge * np.eye(2)
-        weights -= np.clip(np.linalg.solve(curvature, design.T @ (chance - toxic) + ridge * weights), -1, 1)
-    return float(weights[0]), float(weights[1])
+        curvature = design.T * (chance * (1 - chance)) @ design + RIDGE * np.eye(2)
+        weights -= np.clip(np.linalg.solve(curvature, design.T @ (chance - toxic) + RIDGE * weights), -1, 1)
+    log_loss = np.logaddexp(0, (1 - 2 * toxic) * (design @ weights)).sum()
+    return log_loss, ToxicityModel(lexicon, log_rate, *weights.tolist())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1; other labels, null too, are ignored.
 
-    The calibration scans each training text with the log-odds that the others alone would give. Without any
-    labelled text, the model scores everything 0.5.
+    Without any labelled text, the model scores everything 0.5.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         sample = store(_without_near_copies(store(labelled_sample(docs, known, settings.max_labelled))))
         counts = _TermCounts.of(store(_count_terms(sample, settings.stem_bytes)), settings.max_terms)
-        background = _pool_log_odds(sample, counts.lexicon(settings, 0.0))
-
-        def unseen(label: int) -> DataFrame:
-            lexicon = counts.lexicon(settings, background, without=label)
-            return lexicon.segments(sample.where(F.col("toxic") == label)).withColumn("toxic", F.lit(label))
-
-        scanned = store(unseen(0).union(unseen(1)))
-        per_token = "(coalesce(sum(size(segments)), 0) + 1) / (coalesce(sum(n_tokens), 0) + 1)"
-        log_rate = math.log(scanned.where("toxic = 0").selectExpr(per_token).first()[0]) + settings.min_log_odds
-        points = scanned.select(_strength(_passages(log_rate)).alias("strength"), "toxic").toArrow()
-    points = points.sort_by([("strength", "ascending"), ("toxic", "ascending")])
-    curve = _logistic_curve(points["strength"].to_numpy(), points["toxic"].to_numpy())
-    return ToxicityModel(counts.lexicon(settings, background), log_rate, *curve)
+        scanned = store(_left_out_scans(sample, counts, settings))
+        candidates = [
+            _calibrated(counts.lexicon(settings, bar), scanned.where(F.col("bar") == bar), settings.min_log_odds)
+            for bar in settings.evidence_bars
+        ]
+    return min(candidates, key=lambda candidate: candidate[0])[1]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -256,6 +246,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shorter ones are reported. A null or empty text has no passages and scores like any other text without one.
     Repeated rows and null ids get their own rows. Other columns are ignored, and no rows give no rows.
     """
-    found = model.lexicon.segments(docs).select("doc_id", _passages(model.log_rate).alias("passages"))
+
+    def scan(batch: pa.RecordBatch) -> dict:
+        words = Words.of(batch["text"], punctuation=False)
+        return {"doc_id": batch["doc_id"]} | model.lexicon.scan(words, _terms(words, model.lexicon.stem_bytes))
+
+    scanned = map_texts(texts_of(docs), scan, f"doc_id long, {SEGMENTS_SCHEMA}")
+    found = scanned.select("doc_id", _passages(model.log_rate).alias("passages"))
     margin = model.intercept + model.slope * _strength(F.col("passages"))
     return found.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"), "passages")
