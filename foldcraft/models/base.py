@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import literal, quoted, unfused, wide_array_of
 from foldcraft.functions.values import number, present
 from foldcraft.operators.folds import FOLD
-from foldcraft.operators.frames import FEATURES, feature_level_counts
+from foldcraft.operators.frames import FEATURES, feature_level_counts, union_all
 from foldcraft.operators.metrics import metric_table
 from foldcraft.operators.ordering import seeded_hash
 from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently
@@ -31,16 +32,23 @@ CLASSIFICATION = "classification"
 REGRESSION = "regression"
 MAX_CLASSES = 1000
 MAX_VALUES_PER_TASK = 16_000_000
+# Tables too small to need many partitions still get up to this many.
+SMALL_TABLE_TASKS = 8
 
 
 @dataclass(eq=False, kw_only=True)
 class Learner(Stage):
-    """The settings of a model. ``fit`` ignores rows without a ``label`` and gives a :class:`Predictor`."""
+    """The settings of a model. ``fit`` ignores rows without a ``label`` and gives a :class:`Predictor`.
+
+    Resampling and averaging happen per partition, so the number of ``partitions`` is part of some models. By default
+    it follows from the size of the table, never from that of the cluster.
+    """
 
     task: str = REGRESSION
     label: str = "label"
     id_col: str = "id"
     seed: int = 42
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -150,6 +158,9 @@ class Predictor(Fitted):
 class Trainer(ABC):
     """Labelled rows, as ``id``, ``features``, ``label`` and ``kfold``, ready for fitting and scoring."""
 
+    # How many fitted models a search keeps and scores together. Small models need no limit.
+    models_at_a_time: int | None = 32
+
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         self.learner = learner
         self.spark = rows.sparkSession
@@ -186,27 +197,30 @@ class Trainer(ABC):
         return concurrently(self.spark, self.fit_one, trials, self.fits_at_once)
 
     def score(self, checks: Sequence[tuple[Predictor, int]], metrics: Sequence[str]) -> list[dict]:
-        """For each model and fold, ``n_rows`` and the metrics of the model on that fold."""
-
-        def check(model_and_fold: tuple[Predictor, int]) -> dict:
-            model, fold = model_and_fold
-            return self._metrics_of(model, model.transform(self._fold_rows(fold)), metrics)
-
-        return concurrently(self.spark, check, checks)
+        """For each model and fold, ``n_rows`` and the metrics of the model on that fold, in one grouped aggregate."""
+        return self._metrics_of([(model, model.transform(self._fold_rows(fold))) for model, fold in checks], metrics)
 
     def cross_validate(self, trials: Sequence[tuple[Trial, int]], metric: str) -> list[float | None]:
-        """Fit each trial and score it on its fold. Models are dropped as soon as they are scored."""
-
-        def validate(trial_and_fold: tuple[Trial, int]) -> float | None:
-            trial, fold = trial_and_fold
-            return self.score([(self.fit_one(trial), fold)], [metric])[0][metric]
-
-        return concurrently(self.spark, validate, trials, self.fits_at_once)
+        """Fit each trial and score it on its fold. Only the models of one scoring job are held at a time."""
+        scores = []
+        for group in batched(trials, self.models_at_a_time or len(trials)):
+            models = self.fit([trial for trial, _ in group])
+            checks = [(model, fold) for model, (_, fold) in zip(models, group)]
+            scores += [found[metric] for found in self.score(checks, [metric])]
+        return scores
 
     @staticmethod
-    def _metrics_of(model: Predictor, scored: DataFrame, metrics: Sequence[str]) -> dict:
-        classes = {"probability": "probability", "positive": model.classes.labels[-1]} if model.classes else {}
-        return metric_table(scored, metrics, "label", **classes).drop("n_bad").collect()[0].asDict()
+    def _metrics_by_check(scored: DataFrame, checks: int, metrics: Sequence[str], positive: object) -> list[dict]:
+        classes = {} if positive is None else {"probability": "probability", "positive": positive}
+        table = metric_table(scored, metrics, "label", by=["check_no"], **classes)
+        found = {row.check_no: {name: row[name] for name in ("n_rows", *metrics)} for row in table.collect()}
+        return [found.get(check_no, {"n_rows": 0, **dict.fromkeys(metrics)}) for check_no in range(checks)]
+
+    def _metrics_of(self, scored: Sequence[tuple[Predictor, DataFrame]], metrics: Sequence[str]) -> list[dict]:
+        outputs = ["label", "prediction", "probability"] if self.is_classifier else ["label", "prediction"]
+        stack = union_all(rows.selectExpr(f"{place} AS check_no", *outputs) for place, (_, rows) in enumerate(scored))
+        positive = max(model.classes.labels[-1] for model, _ in scored) if self.is_classifier else None
+        return self._metrics_by_check(stack, len(scored), metrics, positive)
 
     def _fold_rows(self, fold: int) -> DataFrame:
         return self._as_given(self.rows.where(f"{FOLD} = {fold}"))
@@ -215,15 +229,6 @@ class Trainer(ABC):
         return rows.withColumnRenamed("id", self.learner.id_col)
 
 
-class BatchedValidation:
-    """For trainers whose ``fit`` and ``score`` handle a whole list of small models in shared passes."""
-
-    def cross_validate(self, trials: Sequence[tuple[Trial, int]], metric: str) -> list[float | None]:
-        models = self.fit([trial for trial, _ in trials])
-        checks = [(model, fold) for model, (_, fold) in zip(models, trials)]
-        return [found[metric] for found in self.score(checks, [metric])]
-
-
 class CountingTrainer(Trainer):
     """A trainer that first counts the rows of each fold and class."""
 
@@ -254,10 +259,11 @@ class CountingTrainer(Trainer):
     def _spread(self, min_rows_per_task: int) -> tuple[DataFrame, int]:
         """The rows in even partitions and a seeded order, and the number of partitions.
 
-        Both follow from the ids alone. So a model does not depend on how its input was stored, and a
-        partition that is rebuilt after a lost executor is the same row for row.
+        Both follow from the rows and the settings alone. So a model depends neither on the cluster nor on how its
+        input was stored, and a partition that is rebuilt after a lost executor is the same row for row.
         """
-        to_fill_cluster = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.n_rows / min_rows_per_task))
-        tasks = max(to_fill_cluster, math.ceil(self.n_rows * (self.width + 2) / MAX_VALUES_PER_TASK), 2)
+        to_share_work = min(SMALL_TABLE_TASKS, math.ceil(self.n_rows / min_rows_per_task))
+        to_fit_memory = math.ceil(self.n_rows * (self.width + 2) / MAX_VALUES_PER_TASK)
+        tasks = self.learner.partitions or max(to_share_work, to_fit_memory, 2)
         drawn = F.expr(seeded_hash("id", self.learner.seed + 1))
         return self.rows.repartition(tasks, drawn).sortWithinPartitions(drawn), tasks

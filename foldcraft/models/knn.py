@@ -31,18 +31,23 @@ def neighbour_mean(value: str, weights: str) -> str:
 
 @dataclass(eq=False, kw_only=True)
 class Neighbours(Learner):
-    """The vote or mean of the ``k`` nearest rows; ``power`` and ``slack`` are those of the neighbour join."""
+    """The vote or mean of the ``k`` nearest rows; ``power``, ``slack`` and ``probes`` go to the neighbour join."""
 
     k: int = 5
     weights: str = "distance"
     power: int = 2
     slack: float = 0.0
+    probes: int | None = None
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.weights not in WEIGHTINGS:
             raise ValueError(f"Unknown weights {self.weights!r}; choose from {', '.join(WEIGHTINGS)}.")
 
+    @property
+    def search(self) -> dict:
+        return {"power": self.power, "slack": self.slack, "probes": self.probes}
+
     def trainer(self, rows: DataFrame) -> Trainer:
         return NeighboursTrainer(self, rows)
 
@@ -58,7 +63,7 @@ class NeighboursModel(Predictor):
         settings = self.settings
         queries = dataset.selectExpr(quoted(settings.id_col), f"{chosen_features(self.columns)} AS {FEATURES}")
         return nearest_neighbours(
-            queries.distinct(), self.points, "label", settings.k, settings.power, settings.slack, settings.id_col
+            queries.distinct(), self.points, "label", settings.k, id_col=settings.id_col, **settings.search
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -90,9 +95,7 @@ class NeighboursTrainer(CountingTrainer):
 
     def cross_validate(self, trials: Sequence[tuple[Trial, int]], metric: str) -> list[float | None]:
         """Trials that differ only in ``k`` and weights share one neighbour join, made for the largest ``k``."""
-        searches = [
-            (fold, trial.folds, trial.columns, trial.learner.power, trial.learner.slack) for trial, fold in trials
-        ]
+        searches = [(fold, trial.folds, trial.columns, *trial.learner.search.values()) for trial, fold in trials]
         sharing = defaultdict(list)
         for search, (trial, _) in zip(searches, trials):
             sharing[search].append(trial)
@@ -102,11 +105,8 @@ class NeighboursTrainer(CountingTrainer):
             return materialize(widest.neighbours_of(self._fold_rows(search[0])))
 
         neighbours = dict(zip(sharing, concurrently(self.spark, join, sharing)))
-
-        def validate(number: int) -> float | None:
-            trial, fold = trials[number]
+        scored = []
+        for search, (trial, fold) in zip(searches, trials):
             model = self.fit_one(trial)
-            scored = model.predict_from(self._fold_rows(fold), neighbours[searches[number]])
-            return self._metrics_of(model, scored, [metric])[metric]
-
-        return concurrently(self.spark, validate, range(len(trials)))
+            scored.append((model, model.predict_from(self._fold_rows(fold), neighbours[search])))
+        return [found[metric] for found in self._metrics_of(scored, [metric])]

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.models.base import BatchedValidation, Learner, Predictor, Trainer, Trial, linear_combination, with_output
+from foldcraft.models.base import Learner, Predictor, Trainer, Trial, linear_combination, with_output
 from foldcraft.models.quadratic import minimise_quadratic
 from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES
@@ -83,7 +83,7 @@ class LinearModel(Predictor):
         return with_output(dataset, "prediction", F.expr(prediction))
 
 
-class MomentTrainer(BatchedValidation, Trainer):
+class MomentTrainer(Trainer):
     """Holds each fold's moments of features and label, the label last."""
 
     def __init__(self, learner: Learner, rows: DataFrame) -> None:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import array_of
 from foldcraft.models.base import (
     CLASSIFICATION,
-    BatchedValidation,
     Learner,
     Predictor,
     Trainer,
@@ -26,25 +25,30 @@ from foldcraft.models.base import (
 )
 from foldcraft.models.blocks import BlockTrainer, reader
 from foldcraft.models.newton import Problem, class_probabilities, log_loss, minimise, with_intercept
-from foldcraft.operators.metrics import metric_table
 
-# A Hessian grows with the square of the number of weights. Beyond this many, MLlib's first-order solver is used.
-MAX_NEWTON_WEIGHTS = 1024
+# A Hessian grows with the square of the number of weights; for this many it takes 32 MB.
+MAX_NEWTON_WEIGHTS = 2048
+FIRST_ORDER_TOLERANCE = 1e-14
 MAX_FIRST_ORDER_PASSES = 1000
 
 
 @dataclass(eq=False, kw_only=True)
 class Logistic(Learner):
-    """Minimises ``c * (summed log loss)`` plus ``sum(w^2) / 2`` (``l2``) or ``sum(|w|)`` (``l1``)."""
+    """Minimises ``c * (summed log loss)`` plus ``sum(w^2) / 2`` (``l2``) or ``sum(|w|)`` (``l1``).
+
+    The ``newton`` solver fits a whole search in about ten passes. ``lbfgs``, which is MLlib's, needs hundreds of
+    passes for each model but takes any number of weights.
+    """
 
     task: str = CLASSIFICATION
     c: float = 1.0
     penalty: str = "l2"
+    solver: str = "newton"
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.penalty not in ("l1", "l2") or self.c <= 0:
-            raise ValueError("The penalty is l1 or l2, and c is positive.")
+        if self.penalty not in ("l1", "l2") or self.solver not in ("newton", "lbfgs") or self.c <= 0:
+            raise ValueError("The penalty is l1 or l2, the solver newton or lbfgs, and c is positive.")
 
     def trainer(self, rows: DataFrame) -> Trainer:
         return LogisticTrainer(self, rows)
@@ -88,9 +92,11 @@ def _predictions(blocks: Iterator[np.ndarray], checks: Sequence[tuple]) -> Itera
             )
 
 
-class LogisticTrainer(BatchedValidation, BlockTrainer):
+class LogisticTrainer(BlockTrainer):
     """Fits all the trials of a list in the same passes over the rows."""
 
+    models_at_a_time = None
+
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         super().__init__(learner, rows)
         self._reader = cache(reader)
@@ -118,20 +124,20 @@ class LogisticTrainer(BatchedValidation, BlockTrainer):
         return self.fit([trial])[0]
 
     def fit(self, trials: Sequence[Trial]) -> list[Predictor]:
-        problems = [self._problem(trial) for trial in trials]
-        if max(problem.outputs * (problem.width + 1) for problem in problems) <= MAX_NEWTON_WEIGHTS:
-            solutions = minimise(self, problems)
-        else:
-            solutions = [self._fit_wide(trial) for trial in trials]
+        problems = {trial: self._problem(trial) for trial in trials if trial.learner.solver == "newton"}
+        if any(problem.outputs * (problem.width + 1) > MAX_NEWTON_WEIGHTS for problem in problems.values()):
+            raise ValueError(f"The newton solver takes up to {MAX_NEWTON_WEIGHTS} weights; set solver to lbfgs.")
+        solutions = dict(zip(problems, minimise(self, list(problems.values())))) if problems else {}
         models = []
-        for trial, weights in zip(trials, solutions):
+        for trial in trials:
+            weights = solutions[trial] if trial in solutions else self._fit_first_order(trial)
             padded = np.zeros((len(weights), self.width + 1))
             padded[:, self._terms(trial)] = weights
             self._solved[self._kind(trial)] = padded
             models.append(LogisticModel(weights=weights, columns=trial.columns, classes=self.classes_of(trial)))
         return models
 
-    def _fit_wide(self, trial: Trial) -> np.ndarray:
+    def _fit_first_order(self, trial: Trial) -> np.ndarray:
         rows = trial.rows_of(self.rows).select(
             array_to_vector(F.expr(chosen_features(trial.columns))).alias("features"),
             F.expr(self.classes_of(trial).number_of("label")).alias("label"),
@@ -141,6 +147,7 @@ class LogisticTrainer(BatchedValidation, BlockTrainer):
             elasticNetParam=float(trial.learner.penalty == "l1"),
             standardization=False,
             maxIter=MAX_FIRST_ORDER_PASSES,
+            tol=FIRST_ORDER_TOLERANCE,
         ).fit(rows)
         return np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
 
@@ -152,8 +159,4 @@ class LogisticTrainer(BatchedValidation, BlockTrainer):
         ]
         schema = "check_no bigint, label bigint, prediction bigint, probability double"
         scored = self.map_blocks(partial(_predictions, checks=scorers), schema)
-        table = metric_table(
-            scored, metrics, "label", probability="probability", by=["check_no"], positive=len(self.all_classes) - 1
-        )
-        found = {row.check_no: {name: row[name] for name in ("n_rows", *metrics)} for row in table.collect()}
-        return [found.get(number, {"n_rows": 0, **dict.fromkeys(metrics)}) for number in range(len(checks))]
+        return self._metrics_by_check(scored, len(checks), metrics, positive=len(self.all_classes) - 1)

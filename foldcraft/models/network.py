@@ -24,12 +24,6 @@ ACTIVATIONS = ("relu", "tanh")
 # Adam's decay rates for the mean gradient and the mean squared gradient (Kingma and Ba 2015).
 MOMENTUM_DECAY = 0.9
 VELOCITY_DECAY = 0.999
-# With early stopping, one training row in this many only measures the loss.
-WATCH_EVERY = 10
-# More local steps than this gain little, as tasks drift apart before their weights are averaged.
-MAX_STEPS_PER_PASS = 200
-# A pass counts as an improvement if it lowers the watched loss by this share.
-MIN_IMPROVEMENT = 0.001
 # The weights of idle units fade toward 0. Gradients stop at this size, as arithmetic on denormal numbers is very slow.
 NEGLIGIBLE_GRADIENT = 1e-15
 
@@ -41,8 +35,9 @@ class Network(Learner):
     Attributes:
         hidden: the units of each hidden layer.
         passes: the most passes over the training rows. The learning rate falls to 0 over them.
-        patience: stop after this many passes without a lower loss on watched rows; ``None`` runs all passes.
-        batch_size: the rows per step. It grows in partitions that would take more than ``MAX_STEPS_PER_PASS``.
+        patience: stop once this many passes have not lowered the training loss by the share ``tolerance``;
+            ``None`` runs all passes. Every pass trains on every row.
+        batch_size: the rows per step.
         l2: the weight penalty per batch.
         dropout: the share of hidden units that each training row ignores.
     """
@@ -51,6 +46,7 @@ class Network(Learner):
     activation: str = "relu"
     passes: int = 500
     patience: int | None = 3
+    tolerance: float = 0.02
     learning_rate: float = 0.001
     batch_size: int = 200
     l2: float = 0.0001
@@ -96,22 +92,23 @@ class Layout:
             slopes.append(slope * masks[depth] if masks else slope)
         return [*signals, signals[-1] @ layers[-1][:-1] + layers[-1][-1]], slopes
 
-    def gradient(self, layers: list, features: np.ndarray, targets: np.ndarray, masks: Sequence = ()) -> np.ndarray:
-        """The gradient of the summed log loss, or of half the summed squared error, as one flat array."""
+    def loss_and_gradient(
+        self, layers: list, features: np.ndarray, targets: np.ndarray, masks: Sequence = ()
+    ) -> tuple[float, np.ndarray]:
+        """The summed log loss, or half the summed squared error, and its gradient as one flat array."""
         (*inputs, output), slopes = self.forward(layers, features, masks)
-        error = ((output if self.sizes[-1] == 1 else class_probabilities(output)) - targets).astype(output.dtype)
+        if self.sizes[-1] == 1:
+            estimate, loss = output, ((output - targets) ** 2).sum() / 2
+        else:
+            estimate = class_probabilities(output)
+            loss = -(targets * np.log(estimate.clip(min=np.finfo(output.dtype).tiny))).sum()
+        error = (estimate - targets).astype(output.dtype)
         parts = []
         for depth in reversed(range(len(layers))):
             parts += [error.sum(axis=0), (inputs[depth].T @ error).ravel()]
             if depth:
                 error = error @ layers[depth][:-1].T * slopes[depth - 1]
-        return np.concatenate(parts[::-1])
-
-    def loss(self, layers: list, features: np.ndarray, targets: np.ndarray) -> float:
-        output = self.forward(layers, features)[0][-1].astype(float)
-        if self.sizes[-1] == 1:
-            return float(((output - targets) ** 2).sum() / 2)
-        return float(-(targets * np.log(class_probabilities(output).clip(min=np.finfo(float).tiny))).sum())
+        return float(loss), np.concatenate(parts[::-1])
 
     def predict(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
         output = self.forward(self.layers(weights.astype(float)), features)[0][-1]
@@ -128,48 +125,58 @@ class _LocalPass:
     batch_size: int
     l2: float
     dropout: float
-    watches: bool
 
-    def _examples(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _examples(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features, labels = self.read(block)
         labels = labels[:, None]
         targets = (labels - self.layout.centre) / self.layout.spread if self.classes is None else labels == self.classes
-        return features, targets, (np.arange(len(labels)) % WATCH_EVERY == WATCH_EVERY - 1) & self.watches
+        return features, targets
+
+    def batches(self, blocks: Iterator[np.ndarray], draw: np.random.Generator) -> Iterator[tuple]:
+        """Every row once, shuffled within its block, in batches of ``batch_size``. Only the last may be smaller."""
+        rest = None
+        for block in blocks:
+            examples = self._examples(block)
+            features, targets = examples if rest is None else map(np.concatenate, zip(rest, examples))
+            *full, left_over = np.split(
+                draw.permutation(len(targets)), range(self.batch_size, len(targets) + 1, self.batch_size)
+            )
+            yield from ((features[batch], targets[batch]) for batch in full)
+            rest = (features[left_over], targets[left_over]) if len(left_over) else None
+        if rest is not None:
+            yield rest
 
     def _masks(self, draw: np.random.Generator, rows: int) -> list[np.ndarray]:
         kept = np.float32(1 - self.dropout)
         return [(draw.random((rows, units), np.float32) < kept) / kept for units in self.layout.sizes[1:-1] if kept < 1]
 
     def run(self, blocks: Iterator[np.ndarray], state: np.ndarray, steps: float, rate: float, seed: list) -> Iterator:
-        """Yields the rows trained on, the row-weighted new state and step count, and the old weights' watched loss."""
+        """Yields the rows trained on, the row-weighted new state and step count, and the summed training loss."""
         draw = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         updated = state.copy()
         weights, momentum, velocity = updated
-        layers, trained, watched_loss = self.layout.layers(weights), 0, 0.0
-        for block in blocks:
-            features, targets, is_watched = self._examples(block)
-            watched_loss += self.layout.loss(self.layout.layers(state[0]), features[is_watched], targets[is_watched])
-            order = draw.permutation(np.flatnonzero(~is_watched))
-            trained += len(order)
-            for start in range(0, len(order), self.batch_size):
-                batch = order[start : start + self.batch_size]
-                gradient = self.layout.gradient(layers, features[batch], targets[batch], self._masks(draw, len(batch)))
-                gradient = (gradient + self.l2 * weights) / self.batch_size
-                gradient[np.abs(gradient) < NEGLIGIBLE_GRADIENT] = NEGLIGIBLE_GRADIENT
-                steps += 1
-                momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-                velocity += (1 - VELOCITY_DECAY) * (gradient**2 - velocity)
-                unbiased = math.sqrt(1 - VELOCITY_DECAY**steps) / (1 - MOMENTUM_DECAY**steps)
-                weights -= rate * unbiased * momentum / (np.sqrt(velocity) + 1e-8)
-        yield trained, updated.astype(float) * trained, steps * trained, watched_loss
+        layers, trained, summed_loss = self.layout.layers(weights), 0, 0.0
+        for features, targets in self.batches(blocks, draw):
+            loss, gradient = self.layout.loss_and_gradient(layers, features, targets, self._masks(draw, len(targets)))
+            gradient = (gradient + self.l2 * weights) / self.batch_size
+            gradient[np.abs(gradient) < NEGLIGIBLE_GRADIENT] = NEGLIGIBLE_GRADIENT
+            trained, summed_loss, steps = trained + len(targets), summed_loss + loss, steps + 1
+            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+            velocity += (1 - VELOCITY_DECAY) * (gradient**2 - velocity)
+            unbiased = math.sqrt(1 - VELOCITY_DECAY**steps) / (1 - MOMENTUM_DECAY**steps)
+            weights -= rate * unbiased * momentum / (np.sqrt(velocity) + 1e-8)
+        yield trained, updated.astype(float) * trained, steps * trained, summed_loss
 
 
 @dataclass(eq=False, kw_only=True)
 class NetworkModel(Predictor):
-    """A trained network, applied to one Arrow batch at a time."""
+    """A trained network, applied to one Arrow batch at a time. ``steps`` counts those that a task took in all."""
 
     layout: Layout
     weights: np.ndarray
+    passes: int
+    rows_per_pass: int
+    steps: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         outputs = outputs_of(partial(self.layout.predict, weights=self.weights), self.columns)
@@ -192,11 +199,8 @@ class NetworkTrainer(BlockTrainer):
     def fit_one(self, trial: Trial) -> NetworkModel:
         learner, classes, read = trial.learner, self.classes_of(trial), reader(trial.folds, trial.columns)
         layout = self._layout(trial, read)
-        n_rows = sum(self.class_sizes(trial).values())
-        watches = learner.patience is not None and n_rows >= WATCH_EVERY**2
-        batch_size = max(learner.batch_size, n_rows // (self.tasks * MAX_STEPS_PER_PASS))
         numbers = None if classes is None else self.class_numbers(classes.labels)
-        local = _LocalPass(layout, read, numbers, batch_size, learner.l2, learner.dropout, watches)
+        local = _LocalPass(layout, read, numbers, learner.batch_size, learner.l2, learner.dropout)
 
         weights = layout.initial_weights(learner.seed)
         state, steps = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0.0
@@ -204,12 +208,11 @@ class NetworkTrainer(BlockTrainer):
         for number in range(learner.passes):
             rate = learner.learning_rate * (1 - number / learner.passes)
             one_pass = partial(local.run, state=state, steps=steps, rate=rate, seed=[learner.seed, number])
-            trained, summed_state, summed_steps, watched_loss = self.aggregate(one_pass)
-            if watched_loss < best_loss * (1 - MIN_IMPROVEMENT):
-                best_loss, best_pass, weights = watched_loss, number, state[0]
-            elif watches and number - best_pass >= learner.patience:
-                break
+            trained, summed_state, summed_steps, loss = self.aggregate(one_pass)
             state, steps = (summed_state / trained).astype(np.float32), summed_steps / trained
-        else:
-            weights = state[0]
-        return NetworkModel(layout=layout, weights=weights, columns=trial.columns, classes=classes)
+            if loss < best_loss * (1 - learner.tolerance):
+                best_loss, best_pass = loss, number
+            elif learner.patience is not None and number - best_pass >= learner.patience:
+                break
+        work = {"passes": number + 1, "rows_per_pass": trained, "steps": steps}
+        return NetworkModel(layout=layout, weights=state[0], columns=trial.columns, classes=classes, **work)

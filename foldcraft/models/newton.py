@@ -94,6 +94,10 @@ class _Descent:
     def weights(self) -> np.ndarray:
         return self._trying.reshape(self.problem.outputs, -1)
 
+    def give_up(self) -> None:
+        """Fall back to the best weights that a pass has evaluated."""
+        self._trying = self._best
+
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         here = self._trying
         objective = loss + self._l1 @ np.abs(here) + self._l2 @ here**2 / 2
@@ -123,4 +127,6 @@ def minimise(trainer: BlockTrainer, problems: Sequence[Problem]) -> list[np.ndar
                 break
         else:
             warnings.warn(f"{len(pending)} models had not converged after {MAX_PASSES} passes.", stacklevel=2)
+            for descent in pending:
+                descent.give_up()
     return [descent.weights for descent in descents]

@@ -63,7 +63,8 @@ FAMILIES: Mapping[str, Family] = {
     "logistic": Family(Logistic(), {"c": LogUniform(0.0001, 10), "penalty": ["l1", "l2"]}, (CLASSIFICATION,)),
     "tree": Family(Tree(), {"max_depth": [10, 20, 30], "min_leaf": [1, 2, 4]}),
     "forest": Family(Forest(), _FOREST | {"min_leaf": range(1, 5)}),
-    "extra_trees": Family(Forest(bootstrap=False), _FOREST),
+    # Without resampling, trees that try all features would all be the same.
+    "extra_trees": Family(Forest(bootstrap=False), _FOREST | {"max_features": ["sqrt", "log2"]}),
     "boosting": Family(Boosting(), _BOOSTING),
     "sampled_boosting": Family(Boosting(), _BOOSTING | {"feature_share": Uniform(0.5, 1)}),
     "deep_boosting": Family(
@@ -75,7 +76,7 @@ FAMILIES: Mapping[str, Family] = {
         {"rounds": range(100, 1000), "learning_rate": _RATE, "max_depth": range(4, 10)},
     ),
     "svm": Family(SupportVectorMachine(), {"c": _PENALTY, "gamma": LogUniform(0.0001, 1), "kernel": ["rbf", "linear"]}),
-    "knn": Family(Neighbours(), {"k": range(3, 15), "weights": ["uniform", "distance"], "power": [1, 2]}),
+    "knn": Family(Neighbours(probes=12), {"k": range(3, 15), "weights": ["uniform", "distance"], "power": [1, 2]}),
     "network": Family(
         Network(),
         {

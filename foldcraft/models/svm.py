@@ -2,14 +2,15 @@
 
 An exact kernel machine compares all pairs of rows. Here each row is compared with a fixed number of
 landmark rows (the Nystroem method, Williams and Seeger 2001), which gives features on which a linear model
-is fitted to all rows. The corner of the hinge loss is rounded so that Newton steps apply (Chapelle 2007).
+is fitted to all rows. The corner of the hinge loss is rounded so that Newton steps apply (Chapelle 2007), and the
+rounding is narrowed step by step until the solution is that of the hinge itself.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,8 @@ from foldcraft.models.newton import Problem, class_probabilities, log_loss, mini
 
 KERNELS = ("linear", "rbf", "poly")
 FIT_TOLERANCE = 1e-3
+# The half-widths of the rounded corner. The last changes no row's loss by more than a quarter of itself.
+ROUNDINGS = (0.5, 0.15, 0.04, 0.01)
 # Rows on the straight part of the loss keep this much curvature, so that a Newton step always exists.
 MIN_CURVATURE = 1e-3
 MIN_EIGENVALUE_SHARE = 1e-10
@@ -83,21 +86,23 @@ class KernelMap:
         return features if self.whitening is None else self.similarities(features) @ self.whitening
 
 
-def _rounded_hinge(excess: np.ndarray, direction: np.ndarray) -> tuple:
-    """Nothing below an excess of 0, quadratic up to 1 and straight beyond."""
-    slope = excess.clip(0, 1)
-    curvature = np.where((excess > 0) & (excess <= 1), 1.0, MIN_CURVATURE)
-    return (slope * (excess - slope / 2)).sum(), (slope * direction)[:, None], lambda a, b: curvature
+def _rounded_hinge(excess: np.ndarray, direction: np.ndarray, rounding: float) -> tuple:
+    """The positive part of the excess, with a parabola in its place within ``rounding`` of 0."""
+    slope = ((excess + rounding) / (2 * rounding)).clip(0, 1)
+    curvature = np.where(np.abs(excess) < rounding, 1 / (2 * rounding), MIN_CURVATURE)
+    return (slope * (excess + rounding * (1 - slope))).sum(), (slope * direction)[:, None], lambda a, b: curvature
 
 
-def _margin_loss(margins: np.ndarray, labels: np.ndarray, positive: int) -> tuple:
+def _margin_loss(margins: np.ndarray, labels: np.ndarray, positive: int, rounding: float) -> tuple:
     sides = np.where(labels == positive, 1.0, -1.0)
-    return _rounded_hinge(1 - sides * margins[:, 0], -sides)
+    return _rounded_hinge(1 - sides * margins[:, 0], -sides, rounding)
 
 
-def _tube_loss(margins: np.ndarray, labels: np.ndarray, centre: float, spread: float, epsilon: float) -> tuple:
+def _tube_loss(
+    margins: np.ndarray, labels: np.ndarray, centre: float, spread: float, epsilon: float, rounding: float
+) -> tuple:
     errors = margins[:, 0] - (labels - centre) / spread
-    return _rounded_hinge(np.abs(errors) - epsilon, np.sign(errors))
+    return _rounded_hinge(np.abs(errors) - epsilon, np.sign(errors), min(rounding, max(epsilon, ROUNDINGS[-1])))
 
 
 def _read_mapped(block: np.ndarray, read: Reader, mapping: Callable) -> tuple[np.ndarray, np.ndarray]:
@@ -165,23 +170,33 @@ class SupportVectorTrainer(BlockTrainer):
             partial(_read_mapped, read=read, mapping=kernel_map),
             width=kernel_map(landmarks).shape[1],
             l2=1 / learner.c,
-            tolerance=FIT_TOLERANCE,
         )
         if classes is None:
             centre, spread = centre_and_spread(label_sums)
             loss = partial(_tube_loss, centre=centre, spread=spread, epsilon=learner.epsilon)
-            weights = minimise(self, [problem(loss)])[0] * spread
+            weights = self._narrowing([problem(loss)]) * spread
             weights[0, -1] += centre
             return SupportVectorModel(kernel_map=kernel_map, weights=weights, columns=trial.columns)
 
         numbers = self.class_numbers(classes.labels)
         against_rest = numbers[1:] if len(numbers) == 2 else numbers
-        weights = np.vstack(minimise(self, [problem(partial(_margin_loss, positive=k)) for k in against_rest]))
+        weights = self._narrowing([problem(partial(_margin_loss, positive=k)) for k in against_rest])
         calibration = self._calibrate(read, partial(_margins, kernel_map=kernel_map, weights=weights), numbers)
         return SupportVectorModel(
             kernel_map=kernel_map, weights=weights, calibration=calibration, columns=trial.columns, classes=classes
         )
 
+    def _narrowing(self, problems: list[Problem]) -> np.ndarray:
+        """One row of weights per problem. Each narrower rounding starts from the solution for the one before."""
+        solutions = [None] * len(problems)
+        for rounding in ROUNDINGS:
+            rounded = [
+                replace(one, loss=partial(one.loss, rounding=rounding), start=start, tolerance=FIT_TOLERANCE * rounding)
+                for one, start in zip(problems, solutions)
+            ]
+            solutions = minimise(self, rounded)
+        return np.vstack(solutions)
+
     def _calibrate(self, read: Reader, margins_of: Callable, classes: np.ndarray) -> np.ndarray:
         count = 1 if len(classes) == 2 else len(classes)
         read_margins = partial(_read_mapped, read=read, mapping=margins_of)

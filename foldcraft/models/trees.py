@@ -26,7 +26,8 @@ from foldcraft.runtime import concurrently, materialize
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
 MIN_ROWS_PER_TASK = 32_000
-MIN_TREES_PER_GROVE = 25
+# A forest is grown in independently seeded groves of about this many trees, whose jobs can overlap.
+TREES_PER_GROVE = 25
 # Label codes with fewer levels than this are split into any two sets of levels, others by their order.
 MAX_UNORDERED_LEVELS = 64
 
@@ -52,8 +53,8 @@ class TreeLearner(Learner):
         return TreeTrainer(self, rows)
 
     @abstractmethod
-    def members(self, classes: int, idle_slots: int) -> list[Member]:
-        """The MLlib estimators that make up this model, of which ``idle_slots`` could run at the same time."""
+    def members(self, classes: int) -> list[Member]:
+        """The MLlib estimators that make up this model. They follow from the settings alone."""
 
     def _estimator(self, classifier: type, regressor: type, **params) -> Estimator:
         shared = {
@@ -72,7 +73,7 @@ class Tree(TreeLearner):
 
     max_bins: int = 128
 
-    def members(self, classes: int, idle_slots: int) -> list[Member]:
+    def members(self, classes: int) -> list[Member]:
         return [Member(self._estimator(classification.DecisionTreeClassifier, regression.DecisionTreeRegressor))]
 
 
@@ -88,9 +89,8 @@ class Forest(TreeLearner):
     max_features: str | float = "sqrt"
     bootstrap: bool = True
 
-    def members(self, classes: int, idle_slots: int) -> list[Member]:
-        """Trees are independent, so where the rows do not fill the cluster they grow in parallel groves."""
-        groves = max(min(idle_slots, self.trees // MIN_TREES_PER_GROVE), 1)
+    def members(self, classes: int) -> list[Member]:
+        groves = max(self.trees // TREES_PER_GROVE, 1)
         members = []
         for grove in range(groves):
             trees = len(range(grove, self.trees, groves))
@@ -102,7 +102,7 @@ class Forest(TreeLearner):
                 bootstrap=self.bootstrap,
                 # MLlib adds the partition number to the seed, so those of the groves must lie far apart.
                 seed=self.seed + (grove << 32),
-                cacheNodeIds=trees >= MIN_TREES_PER_GROVE,
+                cacheNodeIds=trees >= TREES_PER_GROVE,
             )
             members.append(Member(estimator, trees / self.trees))
         return members
@@ -110,7 +110,10 @@ class Forest(TreeLearner):
 
 @dataclass(eq=False, kw_only=True)
 class Boosting(TreeLearner):
-    """Gradient-boosted trees. More than two classes are each boosted against the rest."""
+    """Gradient-boosted trees. More than two classes are each boosted against the rest.
+
+    MLlib starts from a whole first tree instead of a constant, so ``learning_rate`` shrinks only the later ones.
+    """
 
     rounds: int = 100
     learning_rate: float = 0.1
@@ -118,7 +121,7 @@ class Boosting(TreeLearner):
     row_share: float = 1.0
     feature_share: float = 1.0
 
-    def members(self, classes: int, idle_slots: int) -> list[Member]:
+    def members(self, classes: int) -> list[Member]:
         # MLlib fits regression trees to twice the residual, so half the step moves by the learning rate.
         step = self.learning_rate if self.task == CLASSIFICATION else self.learning_rate / 2
         params = {
@@ -133,10 +136,24 @@ class Boosting(TreeLearner):
         ]
 
 
-def _with_vector(df: DataFrame, columns: Sequence[int] | None) -> DataFrame:
+def _as_vector(unordered: Sequence[int]) -> Column:
+    """The features as a vector whose metadata marks label codes with so many levels. Unseen ones are a last level."""
+    values = FEATURES
+    if any(unordered):
+        levels = f"{literal(list(unordered))}[_i]"
+        values = f"transform({FEATURES}, (_x, _i) -> IF(_x < 0 AND {levels} > 0, {levels}, _x))"
+    attributes = {
+        "numeric": [{"idx": i} for i, count in enumerate(unordered) if not count],
+        "nominal": [{"idx": i, "num_vals": count + 1} for i, count in enumerate(unordered) if count],
+    }
+    described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": len(unordered)}
+    return array_to_vector(F.expr(values)).alias(FEATURES, metadata={"ml_attr": described})
+
+
+def _with_vector(df: DataFrame, columns: Sequence[int] | None, unordered: Sequence[int]) -> DataFrame:
     """Add ``_vector``: all or some of the features in the form that MLlib reads."""
     is_vector = isinstance(df.schema[FEATURES].dataType, VectorUDT)
-    whole = F.expr(FEATURES) if is_vector else array_to_vector(F.expr(FEATURES))
+    whole = F.expr(FEATURES) if is_vector else _as_vector(unordered)
     if columns is None:
         return df.withColumn("_vector", whole)
     slicer = VectorSlicer(inputCol="_whole", outputCol="_vector", indices=list(columns))
@@ -145,10 +162,14 @@ def _with_vector(df: DataFrame, columns: Sequence[int] | None) -> DataFrame:
 
 @dataclass(eq=False, kw_only=True)
 class TreeModel(Predictor):
-    """MLlib ``models`` whose outputs are averaged by ``shares``, or else each stand for one class."""
+    """MLlib ``models`` whose outputs are averaged by ``shares``, or else each stand for one class.
+
+    ``unordered`` has the level count of each small label code, so that new rows are read as the training rows were.
+    """
 
     models: Sequence[Model]
     shares: Sequence[float]
+    unordered: Sequence[int]
     one_per_class: bool = False
 
     @property
@@ -157,7 +178,7 @@ class TreeModel(Predictor):
         return total / (total.sum() or 1.0)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = _with_vector(dataset, self.columns)
+        scored = _with_vector(dataset, self.columns, self.unordered)
         for model in self.models:
             scored = model.transform(scored)
         outputs = [f"_member{i}" for i in range(len(self.models))]
@@ -177,7 +198,7 @@ class TreeModel(Predictor):
         return self._with_decision(scored, array_of(probabilities)).drop("_vector", *outputs)
 
 
-def _writing_only(model: Model, column: str) -> Model:
+def writing_only(model: Model, column: str) -> Model:
     """Set a model up to add one column: its probabilities if it has them, else its prediction."""
     if isinstance(model, HasTrainingSummary):
         # The summary holds the session, which cannot be sent to tasks once anything in it has observed metrics.
@@ -187,7 +208,7 @@ def _writing_only(model: Model, column: str) -> Model:
     return model.setProbabilityCol(column).setPredictionCol("").setRawPredictionCol("")
 
 
-def _class_label(number: str, classes: int) -> Column:
+def class_label(number: str, classes: int) -> Column:
     """A label whose metadata saves MLlib the pass that counts the classes."""
     return F.expr(f"double({number})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
 
@@ -200,24 +221,11 @@ class TreeTrainer(CountingTrainer):
         spread, tasks = self._spread(MIN_ROWS_PER_TASK)
         self._unordered = [count if count < MAX_UNORDERED_LEVELS else 0 for count in self.level_counts]
         # Trees take a job per level. With the lineage cut, their tasks do not each carry the whole feature plan.
-        self.rows = materialize(spread.withColumn(FEATURES, self._as_vector()))
+        self.rows = materialize(spread.withColumn(FEATURES, _as_vector(self._unordered)))
         # Every MLlib fit caches its own binned copy of the rows, so fits overlap only while cores would be idle.
         cores = self.spark.sparkContext.defaultParallelism
         self.fits_at_once = min(math.ceil(4 * cores / tasks), self.fits_at_once)
 
-    def _as_vector(self) -> Column:
-        """The features as a vector whose metadata marks small label codes. Unseen ones become a last level."""
-        counts, values = self._unordered, FEATURES
-        if any(counts):
-            levels = f"{literal(counts)}[_i]"
-            values = f"transform({FEATURES}, (_x, _i) -> IF(_x < 0 AND {levels} > 0, {levels}, _x))"
-        attributes = {
-            "numeric": [{"idx": i} for i, count in enumerate(counts) if not count],
-            "nominal": [{"idx": i, "num_vals": count + 1} for i, count in enumerate(counts) if count],
-        }
-        described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": self.width}
-        return array_to_vector(F.expr(values)).alias(FEATURES, metadata={"ml_attr": described})
-
     def _label_and_weight(self, trial: Trial, against_rest: int | None) -> tuple[Column, Column]:
         classes, weight = self.classes_of(trial), "1D"
         if classes is None:
@@ -227,13 +235,13 @@ class TreeTrainer(CountingTrainer):
             sizes = self.class_sizes(trial).values()
             weight = f"{literal([max(sizes) / size for size in sizes])}[int({number})]"
         if against_rest is None:
-            return _class_label(number, len(classes)), F.expr(f"{weight} AS weight")
-        return _class_label(f"{number} = {against_rest}", 2), F.expr(f"{weight} AS weight")
+            return class_label(number, len(classes)), F.expr(f"{weight} AS weight")
+        return class_label(f"{number} = {against_rest}", 2), F.expr(f"{weight} AS weight")
 
     def fit_one(self, trial: Trial) -> TreeModel:
         classes, sizes = self.classes_of(trial), self.class_sizes(trial)
-        members = trial.learner.members(len(sizes), self.fits_at_once)
-        rows = _with_vector(trial.rows_of(self.rows), trial.columns)
+        members = trial.learner.members(len(sizes))
+        rows = _with_vector(trial.rows_of(self.rows), trial.columns, self._unordered)
         # MLlib needs a bin for each level of an unordered feature, and has no more bins than rows.
         level_bins = max(self._unordered, default=0) + 1
         if sum(sizes.values()) < level_bins:
@@ -243,11 +251,12 @@ class TreeTrainer(CountingTrainer):
             estimator, _, against_rest = members[number]
             estimator.setMaxBins(max(trial.learner.max_bins, level_bins))
             model = estimator.fit(rows.select("_vector", *self._label_and_weight(trial, against_rest)))
-            return _writing_only(model, f"_member{number}")
+            return writing_only(model, f"_member{number}")
 
         return TreeModel(
-            models=concurrently(self.spark, grow, range(len(members))),
+            models=concurrently(self.spark, grow, range(len(members)), self.fits_at_once),
             shares=[member.share for member in members],
+            unordered=self._unordered,
             one_per_class=members[0].against_rest is not None,
             columns=trial.columns,
             classes=classes,

@@ -5,6 +5,7 @@ Rows carry ``kfold``. Those in no fold are the held-out rows: they check the cho
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -32,24 +33,36 @@ class Search:
     candidates: Sequence[dict]
     metric: str
     fold_scores: Sequence[Sequence[float | None]]
+    decimals: int | None = None
+
+    @property
+    def skipped_folds(self) -> list[int]:
+        """The folds on which some candidate has no score. They count for none, so that all are judged alike."""
+        return [fold for fold, scores in enumerate(zip(*self.fold_scores)) if None in scores]
 
     @property
     def mean_scores(self) -> list[float]:
-        defined = [[score for score in scores if score is not None] for scores in self.fold_scores]
-        if not all(defined):
+        skipped = self.skipped_folds
+        if len(skipped) == len(self.fold_scores[0]):
             raise ValueError(f"{self.metric} is undefined on every fold.")
-        return [fmean(scores) for scores in defined]
+        if skipped:
+            warnings.warn(f"{self.metric} is undefined on folds {skipped}, which count for no candidate.", stacklevel=2)
+        return [fmean(score for fold, score in enumerate(row) if fold not in skipped) for row in self.fold_scores]
 
     @property
     def best(self) -> int:
-        """The number of the best candidate; the first wins a tie."""
-        means = self.mean_scores
+        """The number of the best candidate, compared at ``decimals`` places if given; the first wins a tie."""
+        means = [mean if self.decimals is None else round(mean, self.decimals) for mean in self.mean_scores]
         return means.index(max(means) if metric_named(self.metric).larger_is_better else min(means))
 
     @property
     def best_settings(self) -> dict:
         return self.candidates[self.best]
 
+    @property
+    def best_score(self) -> float:
+        return self.mean_scores[self.best]
+
     def table(self, spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
         """Per ``candidate``: the settings named in ``types``, with those SQL types, its mean score and ``is_best``."""
         best = self.best
@@ -73,7 +86,7 @@ class Tuned:
     @property
     def notes(self) -> dict:
         """What is worth saving with the model."""
-        return {"settings": self.search.best_settings, "holdout": dict(self.holdout)}
+        return {"settings": self.search.best_settings, "cv_score": self.search.best_score, "holdout": dict(self.holdout)}
 
 
 def split_for_tuning(df: DataFrame, learner: Learner, folds: int = 5, test_share: float = 0.2) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Space is cut into cells that hold about equally many points. Each query first searches its own cell, which
 bounds how far its neighbours can be. It then visits just those other cells that lie within that distance.
+
+With many features nearly all cells do. An approximate search visits a fixed number of k-means cells instead.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from foldcraft.functions.sqltext import quoted
 from foldcraft.operators.batches import as_lists, as_matrix
+from foldcraft.operators.centres import k_means, nearest_centres
 from foldcraft.operators.frames import FEATURES
 from foldcraft.operators.kdtree import KdTree, nearest_within
 from foldcraft.runtime import materialize, summary_table
@@ -27,6 +30,7 @@ MIN_POINTS_PER_CELL = 256
 QUERIES_PER_TASK = 50_000
 SAMPLED_POINTS_PER_CELL = 64
 MAX_SAMPLED_VALUES = 16_000_000
+SMALL_TABLE_CENTRES = 64
 
 
 def _search_cell(queries: pa.Table, points: pa.Table, k: int, power: int, shrink: float) -> pa.Table:
@@ -106,6 +110,37 @@ def _search(queries: DataFrame, points: DataFrame, search_cell: Callable, cells:
     return left.cogroup(right).applyInArrow(lambda found, held: search_cell(found, held), schema)
 
 
+def _within_reach(queries: DataFrame, points: DataFrame, k: int, power: int, shrink: float) -> DataFrame:
+    """The neighbours in each query's own cell, and in all others that could hold nearer ones."""
+    search_cell = partial(_search_cell, k=k, power=power, shrink=shrink)
+    cells = _cut_into_cells(points, k)
+    search = partial(
+        _search, points=_in_own_cell(points, cells), search_cell=search_cell, cells=KdTree(*cells.value).leaf_count
+    )
+    at_home = materialize(search(_in_own_cell(queries, cells)))
+    bounded = at_home.selectExpr("id", FEATURES, f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS reach")
+    route = partial(_other_cells, cells=cells, power=power, shrink=shrink)
+    travelling = bounded.mapInArrow(route, bounded.selectExpr("*", "bigint(NULL) AS cell").schema.toNullable())
+    return at_home.union(search(travelling))
+
+
+def _probed(queries: DataFrame, points: DataFrame, search_cell: Callable, probes: int) -> DataFrame:
+    """The neighbours in the cells of each query's nearest centres, which are fitted to a bounded sample."""
+    n_points, width = points.selectExpr("count(*)", f"max(size({FEATURES}))").first()
+    cells = max(math.ceil(n_points / POINTS_PER_CELL), min(SMALL_TABLE_CENTRES, n_points // MIN_POINTS_PER_CELL), 1)
+    wanted = min(cells * SAMPLED_POINTS_PER_CELL, MAX_SAMPLED_VALUES // (width or 1))
+    sample = as_matrix(points.orderBy(F.xxhash64("neighbour_id")).select(FEATURES).limit(wanted).toArrow()[FEATURES])
+    centres = points.sparkSession.sparkContext.broadcast(k_means(sample, cells))
+
+    def in_cells(rows: DataFrame, count: int) -> DataFrame:
+        def locate(features: pa.Array) -> pa.Array:
+            return as_lists(nearest_centres(as_matrix(features), centres.value, count))
+
+        return rows.withColumn("cell", F.explode(F.arrow_udf(locate, "array<double>")(FEATURES).cast("array<bigint>")))
+
+    return _search(in_cells(queries, probes), in_cells(points, 1), search_cell, cells)
+
+
 def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
@@ -114,34 +149,30 @@ def nearest_neighbours(
     power: int = 2,
     slack: float = 0.0,
     id_col: str = "id",
+    probes: int | None = None,
 ) -> DataFrame:
     """Per query id, its k nearest points: ``place``, ``neighbour_id``, ``distance`` and the point's ``label``.
 
     Both tables have unique ids and ``features`` without gaps. ``power`` 1 sums absolute differences and 2 is
     Euclidean; equal distances go to the lower id. The result is exact unless ``slack`` is above 0. Then no
     returned distance is more than ``1 + slack`` times the true one, and far fewer cells are visited, which
-    matters from about ten features up.
+    matters from about ten features up. With ``probes``, a query visits at most that many cells however many features
+    and points there are, and misses the neighbours that lie elsewhere.
     """
-    if k < 1 or power not in (1, 2) or slack < 0:
-        raise ValueError("k is at least 1, power is 1 or 2, and slack is not negative.")
+    if k < 1 or power not in (1, 2) or slack < 0 or (probes is not None and probes < 1):
+        raise ValueError("k and probes are at least 1, power is 1 or 2, and slack is not negative.")
     shrink = (1 + slack) ** -power
-    search_cell = partial(_search_cell, k=k, power=power, shrink=shrink)
 
     # Of many equal points only the k lowest ids can be anyone's neighbours. Spark drops the rest before the shuffle.
     candidates = points.selectExpr(f"{quoted(id_col)} AS neighbour_id", FEATURES, f"{quoted(label)} AS label")
     copy_no = F.expr(f"row_number() OVER (PARTITION BY xxhash64({FEATURES}), {FEATURES} ORDER BY neighbour_id)")
     candidates = materialize(candidates.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no"))
-    cells = _cut_into_cells(candidates, k)
-    search = partial(
-        _search, points=_in_own_cell(candidates, cells), search_cell=search_cell, cells=KdTree(*cells.value).leaf_count
-    )
-
     unbounded = queries.selectExpr(f"{quoted(id_col)} AS id", FEATURES, "double('inf') AS reach")
-    at_home = materialize(search(_in_own_cell(unbounded, cells)))
-    bounded = at_home.selectExpr("id", FEATURES, f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS reach")
-    route = partial(_other_cells, cells=cells, power=power, shrink=shrink)
-    travelling = bounded.mapInArrow(route, bounded.selectExpr("*", "bigint(NULL) AS cell").schema.toNullable())
-    found = at_home.union(search(travelling)).selectExpr("id", "inline(neighbours)")
+    if probes is None:
+        per_cell = _within_reach(unbounded, candidates, k, power, shrink)
+    else:
+        per_cell = _probed(unbounded, candidates, partial(_search_cell, k=k, power=power, shrink=shrink), probes)
+    found = per_cell.selectExpr("id", "inline(neighbours)")
     ranked = found.withColumn("place", F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)"))
     return ranked.where(f"place <= {k}").selectExpr(
         f"id AS {quoted(id_col)}",

@@ -107,6 +107,19 @@ def logistic(features, labels, c: float = 1.0) -> np.ndarray:
     return weights
 
 
+def hinge_margins(features: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The margins of the exact support vector classifier with C = 1, by optimising the dual one pair at a time."""
+    products, signed = features @ features.T, np.zeros(len(sides))
+    highest, lowest = np.maximum(sides, 0), np.minimum(sides, 0)
+    while True:
+        slack = sides - products @ signed
+        up, down = np.where(signed < highest, slack, -np.inf).argmax(), np.where(signed > lowest, slack, np.inf).argmin()
+        if slack[up] - slack[down] < 1e-5:
+            return products @ signed + slack[up]
+        unbounded = (slack[up] - slack[down]) / ((features[up] - features[down]) ** 2).sum()
+        signed[[up, down]] += min(unbounded, highest[up] - signed[up], signed[down] - lowest[down]) * np.array([1, -1])
+
+
 def assert_l1_optimal(weights, descent, l1: float, tolerance: float) -> None:
     """The conditions that hold at the optimum only: the smooth part's downhill slope balances the L1 penalty."""
     weights, descent = np.asarray(weights), np.asarray(descent)

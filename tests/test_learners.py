@@ -5,22 +5,26 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from foldcraft.models import logistic as logistic_module
+from foldcraft.models import newton
 from foldcraft.models.base import CLASSIFICATION, REGRESSION, Trial
 from foldcraft.models.linear import LeastSquares, Ridge
 from foldcraft.models.logistic import Logistic
-from foldcraft.models.network import Layout
+from foldcraft.models.network import Layout, Network
 from foldcraft.models.quadratic import minimise_quadratic
+from foldcraft.models.recipe import Bundle
 from foldcraft.models.registry import FAMILIAR_NAMES, FAMILIES, family_named
 from foldcraft.models.svm import SupportVectorMachine
-from foldcraft.models.trees import Forest
+from foldcraft.models.trees import Forest, Tree
 from foldcraft.operators.frames import with_features
+from foldcraft.operators.preprocessing import Preprocessor
 from foldcraft.runtime import concurrently
 from foldcraft.sources.bundles import load_model, save_model
-from tests.support import assert_l1_optimal, by_id, examples, logistic, plan_of, r2, ridge
+from tests.support import assert_l1_optimal, by_id, examples, hinge_margins, logistic, plan_of, r2, ridge
 
 DRAW = np.random.default_rng(3)
 POINTS = DRAW.normal(size=(900, 3))
@@ -60,13 +64,22 @@ def test_scores_from_moments_equal_scores_from_predictions(spark):
     assert quick | {"mae": slow["mae"]} == pytest.approx(slow)
 
 
-@pytest.mark.parametrize("limit, tolerance", [(1024, 1e-8), (0, 1e-3)], ids=["newton", "wide"])
-def test_logistic_weights_are_optimal(spark, monkeypatch, limit, tolerance):
-    monkeypatch.setattr(logistic_module, "MAX_NEWTON_WEIGHTS", limit)
-    model = Logistic(c=0.1).fit(examples(spark, POINTS, IS_HIGH, "int"))
+@pytest.mark.parametrize("solver, tolerance", [("newton", 1e-8), ("lbfgs", 1e-6)])
+def test_logistic_weights_are_optimal(spark, solver, tolerance):
+    model = Logistic(c=0.1, solver=solver).fit(examples(spark, POINTS, IS_HIGH, "int"))
     assert_allclose(model.weights[0], logistic(POINTS, IS_HIGH, 0.1), atol=tolerance)
 
 
+def test_the_solver_never_changes_by_itself_and_gives_only_evaluated_weights(spark, monkeypatch):
+    rows = examples(spark, POINTS, IS_HIGH, "int")
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.warns(UserWarning, match="had not converged"):
+        assert not Logistic().fit(rows).weights.any()
+    monkeypatch.setattr(logistic_module, "MAX_NEWTON_WEIGHTS", 3)
+    with pytest.raises(ValueError, match="set solver to lbfgs"):
+        Logistic().fit(rows)
+
+
 def test_filtering_on_a_prediction_does_not_repeat_the_model(spark):
     rows = with_features(spark.range(90).selectExpr("id", "sin(id) AS x", "id % 3 AS label"), ["x"])
     scored = Logistic().fit(rows).transform(rows)
@@ -84,10 +97,10 @@ def test_network_gradients_match_finite_differences(activation, outputs):
     weights, targets = layout.initial_weights(1).astype(float), np.eye(3)[[0, 1, 2, 1], :outputs]
 
     def loss_at(point: np.ndarray) -> float:
-        return layout.loss(layout.layers(point), POINTS[:4], targets)
+        return layout.loss_and_gradient(layout.layers(point), POINTS[:4], targets)[0]
 
     slopes = [(loss_at(weights + step) - loss_at(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert_allclose(layout.gradient(layout.layers(weights), POINTS[:4], targets), slopes, atol=1e-6)
+    assert_allclose(layout.loss_and_gradient(layout.layers(weights), POINTS[:4], targets)[1], slopes, atol=1e-6)
 
 
 @pytest.mark.parametrize("task", [REGRESSION, CLASSIFICATION])
@@ -128,6 +141,41 @@ def test_forests_ignore_the_stored_order_and_score_in_a_session_that_observes(sp
     assert by_id(models[0].transform(rows), "probability") == by_id(models[1].transform(rows), "probability")
 
 
+def test_a_network_trains_on_every_row_at_the_batch_size_asked_for(spark):
+    rows = with_features(spark.range(25_001).selectExpr("id", "sin(id) AS x", "cos(id) AS label"), ["x"])
+    model = Network(hidden=[2], passes=2, batch_size=30, partitions=1).fit(rows)
+    assert (model.passes, model.rows_per_pass, model.steps) == (2, 25_001, 2 * 834)
+
+
+def test_models_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    rows = with_features(spark.range(20_000).selectExpr("id", "sin(id) AS x", "sin(2 * id) AS label"), ["x"])
+    learners, outcomes = [Forest(trees=50, max_depth=2), Network(hidden=[3], passes=2)], []
+    for slots in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", slots)
+        models = concurrently(spark, lambda learner: learner.fit(rows), learners)
+        outcomes.append([by_id(model.transform(rows.where("id < 50")), "prediction") for model in models])
+    assert_allclose(*outcomes, rtol=1e-9)
+
+
+def test_trees_treat_unseen_levels_alike_when_validated_and_when_served(spark, tmp_path):
+    kind = "IF(id < 160, string(id % 8), 'new') AS kind"
+    table = spark.range(200).selectExpr("id", kind, "int(id >= 160) AS kfold", "IF(kind = '3', 100D, 0D) AS label")
+    features = Preprocessor.for_table(table, ["id", "kfold", "label"], "label").fit(table.where("kfold = 0"))
+    with Tree().trainer(features.transform(table)) as trainer:
+        model = trainer.fit_one(Trial(Tree(), (0,)))
+        (validated,) = trainer.score([(model, 1)], ["mae"])
+    save_model(spark, Bundle(features, model, Tree()), str(tmp_path))
+    served = by_id(load_model(spark, str(tmp_path)).transform(table.where("kfold = 1")), "prediction")
+    assert np.abs(served).mean() == validated["mae"]
+
+
+def test_margins_are_those_of_the_exact_hinge(spark):
+    points, sides = POINTS[:300], 2.0 * IS_HIGH[:300] - 1
+    rows = examples(spark, points, IS_HIGH[:300], "int")
+    model = SupportVectorMachine(task=CLASSIFICATION, landmarks=40).fit(rows)
+    assert_allclose(by_id(model.transform(rows), "margin"), hinge_margins(model.kernel_map(points), sides), atol=0.05)
+
+
 def test_training_needs_rows_and_two_classes(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Ridge().fit(examples(spark, POINTS[:2], [np.nan, np.nan]))

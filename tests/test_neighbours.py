@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from foldcraft.models.registry import FAMILIES
 from foldcraft.operators import neighbours
 from foldcraft.operators.kdtree import KdTree
 from foldcraft.operators.neighbours import nearest_neighbours
@@ -52,3 +53,18 @@ def test_slack_bounds_every_distance(spark):
     true = nearest(queries, points, 3, 2)[1]
     assert (distances >= true - 1e-12).all() and (distances <= 2 * true).all()
     assert np.isclose(distances, true).mean() > 0.8
+
+
+def test_probing_bounds_the_cells_per_query_and_finds_most_neighbours_among_100_features(spark, monkeypatch):
+    draw, search_cells, visits = np.random.default_rng(6), neighbours._search, []
+    mixed = draw.normal(size=(16_600, 8)) @ draw.normal(size=(8, 100)) + draw.normal(size=(16_600, 100))
+    queries, points = mixed[:200], mixed[200:]
+
+    def counting(routed, held, *more):
+        visits.append((routed.count(), held.select("cell").distinct().count()))
+        return search_cells(routed, held, *more)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    rows, _ = search(spark, queries, points, k=5, probes=FAMILIES["knn"].learner.probes)
+    assert visits == [(12 * len(queries), 64)]
+    assert np.mean([np.isin(true, found) for true, found in zip(nearest(queries, points, 5, 2)[0], rows)]) >= 0.95
