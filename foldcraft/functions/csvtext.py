@@ -13,6 +13,8 @@ MISSING_TOKENS = (
 # Quantifiers are possessive, so matching takes linear time and constant stack however long a line is.
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^",]*+'
 LINE_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
+# A line that ends inside a quoted field. A quote that does not begin a field, as in 5" screen, opens nothing.
+OPEN_LINE_PATTERN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from foldcraft.functions.csvtext import inferred_type, unless_missing
+from foldcraft.functions.csvtext import OPEN_LINE_PATTERN, inferred_type, unless_missing
 from foldcraft.functions.sqltext import quoted
 from foldcraft.sources import files
 
 SCHEMA_FILE = "_schema.json"
+# Marks a folder as an output of this library, which a later run may replace.
+OUTPUT_MARKER = "_foldcraft_output"
 CSV_DIALECT = {"header": True, "escape": '"'}
 # With a null marker that no text equals, only a bare empty field reads as null and "" stays an empty string.
 UNUSED_NULL_MARKER = "\x00null\x00"
@@ -29,9 +32,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def _has_multi_line_records(spark: SparkSession, path: str) -> bool:
-    """Whether some record spans several lines, which shows as a line with an odd number of quotes."""
+    """Whether some record spans several lines, which shows as a line that ends inside a quoted field."""
     lines = spark.read.text(path)
-    return not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+    return not lines.where(lines.value.contains('"') & lines.value.rlike(OPEN_LINE_PATTERN)).isEmpty()
 
 
 def read_csv(
@@ -42,9 +45,10 @@ def read_csv(
     What :func:`write_csv` wrote comes back exactly. In other files, which must agree in their headers, the
     usual spellings of a missing value become null, and columns take the types of ``schema`` by name, or else
     types inferred from all rows. Spark can split a large file among tasks only if no field holds a line
-    break. Unless ``multi_line`` says whether one does, a parallel scan finds out.
+    break. Unless ``multi_line`` says whether one does, a parallel scan finds out. A record with more or fewer
+    fields than the header fails the job that reads it, whichever columns that job uses.
     """
-    reader = spark.read.options(**CSV_DIALECT)
+    reader = spark.read.options(**CSV_DIALECT, columnPruning=False)
     if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
         saved = StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}"))
         table = reader.csv(path, saved, multiLine=True, lineSep="\n", nullValue=UNUSED_NULL_MARKER, mode="FAILFAST")
@@ -52,7 +56,7 @@ def read_csv(
             return table
     else:
         multi_line = _has_multi_line_records(spark, path) if multi_line is None else multi_line
-        raw = reader.csv(path, multiLine=multi_line, enforceSchema=False)
+        raw = reader.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
         table = raw.selectExpr(*(f"{unless_missing(quoted(name))} AS {quoted(name)}" for name in raw.columns))
     if schema is None:
         inferred = table.selectExpr(*(inferred_type(quoted(name)) for name in table.columns)).first()
@@ -63,36 +67,38 @@ def read_csv(
     return table.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
 
 
-def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer for a path that is new or holds only an earlier output, which must not be the table's input."""
+@contextmanager
+def _replacing(df: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer for a path that is new or holds only a marked earlier output, which must not be the table's input."""
     spark = df.sparkSession
-    names = files.list_names(spark, path)
-    if not names:
-        return df.write.mode("append")
-    foreign = [name for name in names if not name.startswith(("part-", "_", ".part-", "._")) and "=" not in name]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output.")
+    names = [name for name in files.list_names(spark, path) if name != "_temporary"]
+    is_plain = all(name.startswith(("part-", "_", ".part-", "._")) or "=" in name for name in names)
+    if names and not (OUTPUT_MARKER in names and is_plain):
+        raise FileExistsError(f"{path} holds files that are not part of an earlier output.")
     folder = files.absolute_path(spark, path) + "/"
-    if any((unquote(urlparse(source).path) + "/").startswith(folder) for source in df.inputFiles()):
+    if names and any((unquote(urlparse(source).path) + "/").startswith(folder) for source in df.inputFiles()):
         raise ValueError(f"{path} is an input of the table that would replace it.")
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    yield df.write.mode("overwrite" if names else "append").option("partitionOverwriteMode", "static")
+    files.write_json(spark, f"{path}/{OUTPUT_MARKER}", {})
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one CSV file per task, and the schema beside them. Blanks, quotes and line breaks survive."""
-    writer = _replacing(df, path).options(**CSV_DIALECT)
-    writer.csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    with _replacing(df, path) as writer:
+        writer.csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
     files.write_json(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.jsonValue())
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet, replacing an earlier output."""
-    _replacing(df, path).parquet(path, partitionBy=list(partition_by) or None)
+    with _replacing(df, path) as writer:
+        writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row, replacing an earlier output."""
-    _replacing(df, path).json(path)
+    with _replacing(df, path) as writer:
+        writer.json(path)
 
 
 def write_predictions(df: DataFrame, folder: str, name: str, label: str, id_col: str = "id") -> str:

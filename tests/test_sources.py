@@ -60,6 +60,19 @@ def test_a_large_csv_without_line_breaks_is_split_among_tasks(spark, tmp_path):
     assert table.rdd.getNumPartitions() > 1 and table.groupBy("text").count().first()["count"] == 9000
 
 
+def test_a_stray_quote_is_text_and_leaves_a_file_splittable(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('id,text\n2,5" screen\n' + f"1,{'c' * 1000}\n" * 9000)
+    table = read_table(spark, f"{tmp_path}/in.csv", "id int, text string")
+    assert table.rdd.getNumPartitions() > 1 and table.count() == 9001
+    assert table.where("id = 2").first().text == '5" screen'
+
+
+def test_a_line_with_too_many_fields_fails_whichever_columns_are_read(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,name,price\n1,a,5\n2,b,1,200\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_table(spark, f"{tmp_path}/in.csv", "id int, price int").select("id").collect()
+
+
 def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
     for count in (3, 2):
         write_parquet(spark.range(count), f"{tmp_path}/out")
@@ -68,6 +81,9 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
         write_parquet(read_table(spark, f"{tmp_path}/out"), f"{tmp_path}/out")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path))
+    spark.range(2).selectExpr("id", "id AS day").write.parquet(f"{tmp_path}/theirs", partitionBy="day")
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(1), f"{tmp_path}/theirs")
 
 
 def test_uploads_are_accepted_or_quarantined_once(spark, tmp_path, lines):
