@@ -13,7 +13,7 @@ from foldcraft.runtime import run_folder
 from foldcraft.sources.bundles import save_model
 from foldcraft.streaming.running import stream_table
 from foldcraft.streaming.scoring import score_stream
-from foldcraft.streaming.validation import track_metrics
+from foldcraft.streaming.validation import current_metrics, track_metrics
 from foldcraft.streaming.voting import PREDICTION_LOG_SCHEMA, current_votes, track_votes
 
 LISTING_SCHEMA = "id bigint, model_year bigint, mileage bigint, horsepower double, litres double"
@@ -36,7 +36,7 @@ def stream_validation_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = stream_table(spark, table_path(sf_dir, "loan_scores"), SCORE_SCHEMA)
     loans = table(spark, sf_dir, "loan_train")
     track_metrics(scores, loans, "loan_status", f"{folder}/metrics", f"{folder}/progress").awaitTermination()
-    return spark.read.parquet(f"{folder}/metrics")
+    return current_metrics(spark, f"{folder}/metrics")
 
 
 STREAM_VALIDATION_METRICS_SQL = f"""

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldcraft.functions.sqltext import quoted
+from foldcraft.runtime import cluster_width
 
+BATCH_BYTES_PER_TASK = 128 << 20
 # No row is ever too late for these jobs, so their state grows with the keys and belongs on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,9 +28,14 @@ STATE_SETTINGS = {
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there later, or a single file, with a declared schema."""
+    """The Parquet files that are in a folder or arrive there later, or a single file, with a declared schema.
+
+    A batch takes ``files_per_batch`` files, or by default about as much as keeps every task busy once.
+    """
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * cluster_width(spark))
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only as a pattern, and a pattern that matches a folder covers its files.
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import contextlib
+import threading
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldcraft.functions.sqltext import quoted
 from foldcraft.functions.values import above_threshold
 from foldcraft.operators.frames import attach_columns
-from foldcraft.sources.tables import write_parquet
+from foldcraft.runtime import summary_table
 from foldcraft.streaming.running import first_copies, start
+from foldcraft.streaming.versions import SNAPSHOT, claim, live_folders, publish
 
 # Each cell of the confusion matrix as its actual and predicted class.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+METRICS_SCHEMA = (
+    "model_name string, fold int, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, f1_score double"
+)
 
 
 def track_metrics(
@@ -25,12 +33,17 @@ def track_metrics(
     every: str | None = None,
     id_col: str = "id",
 ) -> StreamingQuery:
-    """Keep a Parquet table of confusion counts, accuracy and F1 per ``model_name`` and ``fold``.
+    """Keep confusion counts, accuracy and F1 per ``model_name`` and ``fold`` for :func:`current_metrics` to read.
 
     ``scores`` is a stream with a ``probability`` of class 1, and ``labels`` a table with unique ids and a 0/1
     label. A score counts once, however late or often it arrives. The counts live in the stream's state and
-    each batch rewrites the small output from them, so a batch that is run again counts nothing twice.
+    each batch publishes them as a complete new version, so a batch that is run again counts nothing twice. The
+    labels are read, partitioned and sorted once, and stay cached until the stream ends.
     """
+    spark = scores.sparkSession
+    claim(spark, output_path, checkpoint_path)
+    partitions, key = int(spark.conf.get("spark.sql.shuffle.partitions")), quoted(id_col)
+    labels = labels.select(key, quoted(label)).repartition(partitions, key).sortWithinPartitions(key).persist()
     decided = scores.selectExpr(quoted(id_col), "model_name", "fold", f"{above_threshold('probability')} AS predicted")
     once = first_copies(decided.where("predicted IS NOT NULL"), [id_col, "model_name", "fold"])
     cells = (
@@ -43,5 +56,21 @@ def track_metrics(
         "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
         "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D) AS f1_score",
     )
-    writer = metrics.writeStream.outputMode("complete").foreachBatch(lambda table, _: write_parquet(table, output_path))
-    return start(scores.sparkSession, writer, checkpoint_path, every)
+    writer = metrics.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda table, batch: publish(table, output_path, batch, SNAPSHOT))
+    query = start(spark, writer, checkpoint_path, every)
+    threading.Thread(target=_release_after, args=(query, labels), daemon=True).start()
+    return query
+
+
+def _release_after(query: StreamingQuery, cached: DataFrame) -> None:
+    """Wait for a stream to end and free its cache. A failure is left for the stream's owner to see."""
+    with contextlib.suppress(StreamingQueryException):
+        query.awaitTermination()
+    cached.unpersist()
+
+
+def current_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version that :func:`track_metrics` has written; no rows before its first batch."""
+    folders = live_folders(spark, path).values()
+    return spark.read.parquet(*folders) if folders else summary_table(spark, [], METRICS_SCHEMA)

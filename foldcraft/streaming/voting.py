@@ -1,98 +1,72 @@
 """Keeping one ensemble vote per id current while fold predictions arrive, repeat or are redone.
 
-Parquet cannot change a row in place, and ids are scattered over all files. So a batch writes only the ids
-that it changes, into a new numbered folder, and the newest row of an id is the current one. Every so often
-a batch writes a full snapshot instead; folders before the latest snapshot are never read again.
+Each id's predictions live in the stream's state store, so a batch costs what it holds. It writes only the ids that
+it touches, as a new version of the output, and the newest row of an id is the current one.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldcraft.operators.frames import rows_with_ids
-from foldcraft.operators.voting import latest_predictions, vote_of
+from foldcraft.functions.values import number
+from foldcraft.operators.voting import vote_of
 from foldcraft.runtime import summary_table
-from foldcraft.sources import files
 from foldcraft.streaming.running import start
+from foldcraft.streaming.versions import CHANGES, SNAPSHOT, claim, live_folders, publish, write_version
 
 PREDICTION_LOG_SCHEMA = "id bigint, model_name string, fold int, prediction double, scored_at timestamp"
-VOTE_TABLE_SCHEMA = (
-    "id bigint, n_models int, vote double, "
-    "folds array<struct<model_name: string, fold: int, prediction: double, scored_at: timestamp>>, version bigint"
-)
-CHANGES_PER_SNAPSHOT = 16
+VOTE_TABLE_SCHEMA = "id bigint, n_models int, vote double, version bigint"
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in files.list_names(spark, path) if re.fullmatch(r"\d+-(changes|snapshot)", name)]
-
-
-def _live_folders(spark: SparkSession, path: str) -> list[str]:
-    """The completely written folders from the latest snapshot on."""
-    live = []
-    for name in reversed(_versions(spark, path)):
-        if files.exists(spark, f"{path}/{name}/_complete"):
-            live.append(f"{path}/{name}")
-            if name.endswith("snapshot"):
-                break
-    return live
-
-
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+def _newest(spark: SparkSession, folders: Collection[str]) -> DataFrame:
     if not folders:
         return summary_table(spark, [], VOTE_TABLE_SCHEMA)
-    return spark.read.schema(VOTE_TABLE_SCHEMA).parquet(*folders)
-
-
-def _newest(rows: DataFrame) -> DataFrame:
+    rows = spark.read.schema(VOTE_TABLE_SCHEMA).parquet(*folders)
     age = F.expr("row_number() OVER (PARTITION BY id ORDER BY version DESC)")
-    return rows.withColumn("age", age).where("age = 1").drop("age")
+    return rows if len(folders) == 1 else rows.withColumn("age", age).where("age = 1").drop("age")
 
 
 def current_votes(spark: SparkSession, path: str) -> DataFrame:
     """``id``, ``n_models`` and the ``vote``, which is null if no model has a value."""
-    folders = _live_folders(spark, path)
-    rows = _read(spark, folders)
-    return (_newest(rows) if len(folders) > 1 else rows).select("id", "n_models", "vote")
+    return _newest(spark, live_folders(spark, path).values()).drop("version")
+
+
+def compact_votes(spark: SparkSession, path: str) -> None:
+    """Merge the versions so far into one, to speed up readers. It is safe to run beside the stream."""
+    folders = live_folders(spark, path)
+    if len(folders) > 1:
+        write_version(_newest(spark, folders.values()), path, max(folders), SNAPSHOT)
 
 
 def _with_vote(rows: DataFrame, vote: str) -> DataFrame:
-    """The vote over each model's mean in ``folds``, which has one element per model and fold."""
-    of_model = "array_compact(filter(folds, _fold -> _fold.model_name = _model).prediction)"
-    means = f"array_compact(transform(array_distinct(folds.model_name), _model -> {vote_of(of_model, 'soft')}))"
-    return rows.selectExpr("*", f"{means} AS means").selectExpr(
-        "id", "size(means) AS n_models", f"{vote_of('means', vote)} AS vote", "folds"
+    """The vote over each model's mean of its latest folds. ``log`` is sorted by model, fold and time."""
+    is_latest = "NOT get(log, _i + 1).slot <=> _entry.slot"
+    of_model = "array_compact(filter(folds, _fold -> _fold.slot.model_name = _model).prediction)"
+    means = f"array_compact(transform(array_distinct(folds.slot.model_name), _model -> {vote_of(of_model, 'soft')}))"
+    return (
+        rows.selectExpr("id", f"filter(log, (_entry, _i) -> {is_latest}) AS folds")
+        .selectExpr("id", f"{means} AS means")
+        .selectExpr("id", "size(means) AS n_models", f"{vote_of('means', vote)} AS vote")
     )
 
 
-def upsert_votes(batch: DataFrame, path: str, vote: str = "hard") -> None:
-    """Merge logged predictions into the vote table.
+def track_votes(
+    predictions: DataFrame, output_path: str, checkpoint_path: str, vote: str = "hard", every: str | None = None
+) -> StreamingQuery:
+    """Keep the vote table at ``output_path`` current from a stream with the ``PREDICTION_LOG_SCHEMA``.
 
-    Each id keeps the latest prediction of its models and folds with their times. The merge therefore gives
-    the same table in whatever order batches come, and a batch that comes again writes no row.
+    An id's state is the set of its distinct log entries, so neither their order nor their repeats matter.
     """
-    spark = batch.sparkSession
-    folders = _live_folders(spark, path)
-    stored = _read(spark, folders)
-    before = _newest(rows_with_ids(stored, batch))
-    latest = latest_predictions(batch.unionByName(before.selectExpr("id", "inline(folds)")))
-    folds = F.expr("sort_array(collect_list(struct(model_name, fold, prediction, scored_at))) AS folds")
-    changed = latest.groupBy("id").agg(folds).join(before, ["id", "folds"], "left_anti")
-    version = max((int(name.split("-")[0]) for name in _versions(spark, path)), default=0) + 1
-    rows = _with_vote(changed, vote).selectExpr("*", f"{version}L AS version")
-    is_snapshot = len(folders) >= CHANGES_PER_SNAPSHOT
-    folder = f"{path}/{version:012d}-{'snapshot' if is_snapshot else 'changes'}"
-    (_newest(stored.unionByName(rows)) if is_snapshot else rows).write.parquet(folder)
-    files.write_json(spark, f"{folder}/_complete", {"version": version})
+    claim(predictions.sparkSession, output_path, checkpoint_path)
+    entry = f"struct(struct(model_name, fold) AS slot, scored_at, {number('prediction')} AS prediction)"
+    votes = _with_vote(predictions.groupBy("id").agg(F.expr(f"sort_array(collect_set({entry})) AS log")), vote)
 
+    def upsert(touched: DataFrame, batch: int) -> None:
+        publish(touched.selectExpr("*", f"{batch}L AS version"), output_path, batch, CHANGES)
 
-def track_votes(
-    predictions: DataFrame, output_path: str, checkpoint_path: str, vote: str = "hard", every: str | None = None
-) -> StreamingQuery:
-    """Keep the vote table at ``output_path`` current from a stream with the ``PREDICTION_LOG_SCHEMA``."""
-    writer = predictions.writeStream.foreachBatch(lambda batch, _: upsert_votes(batch, output_path, vote))
+    writer = votes.writeStream.outputMode("update").foreachBatch(upsert)
     return start(predictions.sparkSession, writer, checkpoint_path, every)

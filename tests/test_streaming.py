@@ -11,11 +11,11 @@ from foldcraft.models.recipe import Recipe
 from foldcraft.operators import lookup, vocabulary
 from foldcraft.operators.preprocessing import Preprocessor
 from foldcraft.sources.bundles import save_model
-from foldcraft.streaming import voting
 from foldcraft.streaming.running import STATE_SETTINGS, stream_table
 from foldcraft.streaming.scoring import score_stream
-from foldcraft.streaming.validation import track_metrics
-from foldcraft.streaming.voting import PREDICTION_LOG_SCHEMA, current_votes, track_votes, upsert_votes
+from foldcraft.streaming.validation import current_metrics, track_metrics
+from foldcraft.streaming.versions import live_folders
+from foldcraft.streaming.voting import PREDICTION_LOG_SCHEMA, compact_votes, current_votes, track_votes
 from tests.support import NAN, by_id, table_of
 
 
@@ -47,11 +47,10 @@ def test_repeated_scores_count_once_across_restarts(spark, tmp_path):
         schema = "id bigint, probability double, model_name string, fold int"
         stream = deliver(spark, tmp_path, [(*row, "m", 0) for row in rows], schema)
         track_metrics(stream, labels, "y", f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
-    assert spark.read.parquet(f"{tmp_path}/out").collect() == [("m", 0, 1, 0, 1, 1, 2 / 3, 2 / 3)]
+    assert current_metrics(spark, f"{tmp_path}/out").collect() == [("m", 0, 1, 0, 1, 1, 2 / 3, 2 / 3)]
 
 
-def test_votes_follow_the_latest_prediction_whenever_it_arrives(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(voting, "CHANGES_PER_SNAPSHOT", 2)
+def test_votes_follow_the_latest_prediction_whenever_it_arrives(spark, tmp_path):
     batches = [
         [(1, "a", 0, 10.0, day(5)), (2, "a", 0, 7.0, day(1)), (3, "a", 0, 1.0, day(1))],
         [(1, "a", 0, 99.0, day(2)), (1, "b", 0, 30.0, day(2))],
@@ -61,14 +60,32 @@ def test_votes_follow_the_latest_prediction_whenever_it_arrives(spark, tmp_path,
     for rows in batches:
         stream = deliver(spark, tmp_path, rows, PREDICTION_LOG_SCHEMA)
         track_votes(stream, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+        if rows is batches[1]:
+            compact_votes(spark, f"{tmp_path}/out")
+    assert list(live_folders(spark, f"{tmp_path}/out")) == [3, 2, 1]
     assert sorted(current_votes(spark, f"{tmp_path}/out").collect()) == [(1, 2, 22.5), (2, 0, None), (3, 1, 1)]
 
 
-def test_a_replayed_batch_writes_no_row_and_an_unfinished_write_is_ignored(spark, tmp_path):
-    batch = table_of(spark, [(1, "a", 0, 10.0, day(1)), (1, "a", 1, None, day(1))], PREDICTION_LOG_SCHEMA)
-    upsert_votes(batch, str(tmp_path))
+def test_a_batch_writes_only_its_ids_without_reading_the_table_and_a_replay_writes_nothing(spark, tmp_path):
+    output, progress = tmp_path / "out", tmp_path / "progress"
+    stream = deliver(spark, tmp_path, [(row, "a", 0, 10.0, day(1)) for row in range(100)], PREDICTION_LOG_SCHEMA)
+    track_votes(stream, str(output), str(progress)).awaitTermination()
+    written = {part: part.read_bytes() for part in output.glob("*/part-*")}
+    for part in written:
+        part.write_text("Deliberately corrupted for the test, so that any read fails.")
+    stream = deliver(spark, tmp_path, [(1, "a", 1, 20.0, day(1))], PREDICTION_LOG_SCHEMA)
+    track_votes(stream, str(output), str(progress)).awaitTermination()
+    for part, content in written.items():
+        part.write_bytes(content)
+
+    folders = live_folders(spark, str(output))
+    assert spark.read.parquet(folders[1]).collect() == [(1, 1, 15.0, 1)]
+    for name in ("1", ".1.crc"):
+        (progress / "commits" / name).unlink()
     unfinished = spark.range(1, 2).selectExpr("id", "-1D AS vote", "2L AS version")
-    unfinished.write.parquet(f"{tmp_path}/000000000002-snapshot")
-    upsert_votes(batch, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/000000000003-changes").isEmpty()
-    assert current_votes(spark, str(tmp_path)).collect() == [(1, 1, 10)]
+    unfinished.write.parquet(f"{output}/000000000002-snapshot-0")
+    track_votes(stream, str(output), str(progress)).awaitTermination()
+    assert live_folders(spark, str(output)) == folders and len(list(output.iterdir())) == 3
+    assert by_id(current_votes(spark, str(output)), "vote") == [10, 15, *[10] * 98]
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        track_votes(stream, str(output), f"{tmp_path}/other")
