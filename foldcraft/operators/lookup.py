@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,19 @@ MAX_SALTS = 1024
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: str, spread_by: str, table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    spread_by: str,
+    table_bytes: int | None = None,
+    frequent: Sequence[int] | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has at most one row per key.
 
     A table that is measured, or known from ``table_bytes``, to be small is broadcast. A larger one is joined
     by a shuffle in which the rows of each frequent key are dealt over many tasks by a hash of the column
-    ``spread_by``; only the table's rows for those keys are repeated. A stream cannot be searched for
-    frequent keys beforehand; there the size of a batch bounds the work of a task.
+    ``spread_by``; only the table's rows for those keys are repeated. ``frequent`` has the ``xxhash64`` of those
+    keys. Without it a pass over the rows finds them, which a stream does not allow.
     """
     if table_bytes is None:
         table = materialize(table)
@@ -34,7 +41,8 @@ def lookup_join(
 
     salts = min(4 * cluster_width(rows.sparkSession), MAX_SALTS)
     key_hash = f"xxhash64({quoted(on)})"
-    frequent = [] if rows.isStreaming else rows.selectExpr(f"{key_hash} AS k").freqItems(["k"], 1 / salts).first()[0]
+    if frequent is None:
+        frequent = rows.selectExpr(f"{key_hash} AS k").freqItems(["k"], 1 / salts).first()[0]
     copies = f"IF({key_hash} IN ({', '.join(map(literal, frequent))}), {salts}, 1)" if frequent else "1"
     salted = rows.selectExpr("*", f"pmod(hash({quoted(spread_by)}), {copies}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _salt")

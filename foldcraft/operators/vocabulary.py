@@ -9,17 +9,18 @@ All columns share one table, in which a level is its column's ``slot`` with a ``
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from foldcraft.functions.sqltext import literal, quoted, stacked
+from foldcraft.functions.sqltext import array_of, literal, quoted, stacked
 from foldcraft.functions.values import MISSING_NUMBER, level, position_in
 from foldcraft.operators.frames import union_all
-from foldcraft.operators.lookup import ROW_OVERHEAD_BYTES, lookup_join
+from foldcraft.operators.lookup import MAX_SALTS, ROW_OVERHEAD_BYTES, lookup_join
 from foldcraft.operators.ordering import RowOrder
 from foldcraft.runtime import materialize
 
@@ -32,13 +33,17 @@ FIRST_SEEN = "first_seen"
 
 @dataclass(frozen=True)
 class Domain:
-    """What is known of one column. ``levels`` lists them in code order, unless they are in the table."""
+    """What is known of one column. ``levels`` lists them in code order, unless they are in the table.
+
+    ``frequent`` then has the hashes of the levels that hold so many rows that a join must spread them out.
+    """
 
     column: str
     numeric: bool
     size: int
     n_bytes: int = 0
     levels: Sequence | None = None
+    frequent: Sequence[int] = ()
 
     @property
     def carrier(self) -> str:
@@ -66,17 +71,17 @@ def level_cells(df: DataFrame, columns: Sequence[str], *extras: str) -> DataFram
 
 
 def find_levels(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The one pass over a table: its levels for each value of the ``per`` columns, possibly with repeats.
+    """The one pass over a table: its levels and their ``count`` for each value of the ``per`` columns, perhaps in parts.
 
     Given ``order_by`` columns, ``first_seen`` tells where in their order a level appears.
     """
     if not order_by:
-        return level_cells(df, columns, *per).distinct()
+        return level_cells(df, columns, *per).groupBy(*LEVEL_KEY, *per).count()
     *major, minor = aliases = [f"order{i}" for i in range(len(order_by))]
     cells = level_cells(df, columns, *per, *(f"{quoted(name)} AS {to}" for name, to in zip(order_by, aliases)))
     # The minimum of a struct is found by sorting, so only a plain minimum is taken over all the cells.
-    reduced = cells.groupBy(*LEVEL_KEY, *per, *major).agg(F.min(minor).alias(minor))
-    return reduced.select(*LEVEL_KEY, *per, (F.struct(*aliases) if major else F.col(minor)).alias(FIRST_SEEN))
+    reduced = cells.groupBy(*LEVEL_KEY, *per, *major).agg(F.min(minor).alias(minor), F.count("*").alias("count"))
+    return reduced.select(*LEVEL_KEY, *per, "count", (F.struct(*aliases) if major else F.col(minor)).alias(FIRST_SEEN))
 
 
 def _in_slots(levels: DataFrame, slots: Sequence[int]) -> DataFrame:
@@ -85,43 +90,52 @@ def _in_slots(levels: DataFrame, slots: Sequence[int]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Codes 0..K-1 for each column. ``table`` holds the levels of the large ones with their ``code``."""
+    """Codes 0..K-1 for each column. ``table`` holds the levels of the large ones with their ``code``.
+
+    ``joined`` has SQL for the codes of those columns that :func:`with_shared_codes` has looked up already.
+    """
 
     domains: Sequence[Domain]
     table: DataFrame | None = None
+    joined: Mapping[str, str] | None = None
 
     @classmethod
     def of(
         cls, found: DataFrame, fields: Sequence[StructField], by_appearance: Callable[[Domain], bool]
     ) -> Vocabulary:
         """Number what :func:`find_levels` found: in sorted order, or for some domains by first appearance."""
-        if FIRST_SEEN in found.columns:
-            levels = materialize(found.groupBy(*LEVEL_KEY).agg(F.min(FIRST_SEEN).alias(FIRST_SEEN)))
-        else:
-            levels = materialize(found.select(*LEVEL_KEY).distinct())
-        domains = cls._measure(levels, fields)
+        first_seen = [F.min(FIRST_SEEN).alias(FIRST_SEEN)] if FIRST_SEEN in found.columns else []
+        levels = materialize(found.groupBy(*LEVEL_KEY).agg(F.sum("count").alias("count"), *first_seen))
+        domains, n_rows = cls._measure(levels, fields)
         orders = [FIRST_SEEN if by_appearance(domain) else SORTED_ORDER for domain in domains]
-        return cls(cls._list_small(levels, domains, orders), cls._number_large(levels, domains, orders))
+        return cls(cls._list_few(levels, domains, orders, n_rows), cls._number_large(levels, domains, orders))
 
     @staticmethod
-    def _measure(levels: DataFrame, fields: Sequence[StructField]) -> list[Domain]:
-        sizes = levels.groupBy("slot").agg(F.count("*"), F.expr(f"sum(octet_length(text) + {ROW_OVERHEAD_BYTES})"))
-        extents = {slot: (size, n_bytes) for slot, size, n_bytes in sizes.collect()}
-        return [
+    def _measure(levels: DataFrame, fields: Sequence[StructField]) -> tuple[list[Domain], int]:
+        n_bytes = F.expr(f"sum(octet_length(text) + {ROW_OVERHEAD_BYTES})")
+        sizes = levels.groupBy("slot").agg(F.count("*"), n_bytes, F.sum("count").alias("n_rows")).collect()
+        extents = {row.slot: row[1:3] for row in sizes}
+        domains = [
             Domain(field.name, isinstance(field.dataType, NumericType), *extents.get(slot, (0, 0)))
             for slot, field in enumerate(fields)
         ]
+        return domains, sizes[0].n_rows if sizes else 0
 
     @staticmethod
-    def _list_small(levels: DataFrame, domains: Sequence[Domain], orders: Sequence[str]) -> list[Domain]:
-        listed = list(domains)
-        slots = [slot for slot, domain in enumerate(domains) if domain.is_small]
-        rows = _in_slots(levels, slots).collect() if slots else []
-        for slot in slots:
-            carrier = domains[slot].carrier
-            order = FIRST_SEEN if orders[slot] == FIRST_SEEN else carrier
-            in_order = sorted((row[order], row[carrier]) for row in rows if row.slot == slot)
-            listed[slot] = replace(domains[slot], levels=[value for _, value in in_order])
+    def _list_few(levels: DataFrame, domains: Sequence[Domain], orders: Sequence[str], n_rows: int) -> list[Domain]:
+        """Fetch all levels of the small domains, and the at most ``MAX_SALTS`` frequent ones of each large domain."""
+        is_small = F.col("slot").isin([slot for slot, domain in enumerate(domains) if domain.is_small])
+        few = levels.where(is_small | (F.col("count") >= n_rows / MAX_SALTS))
+        rows = few.selectExpr("*", "xxhash64(number) AS number_hash", "xxhash64(text) AS text_hash").collect()
+        listed = []
+        for slot, domain in enumerate(domains):
+            own, carrier = [row for row in rows if row.slot == slot], domain.carrier
+            if domain.is_small:
+                order = FIRST_SEEN if orders[slot] == FIRST_SEEN else carrier
+                in_order = sorted((row[order], row[carrier]) for row in own)
+                listed.append(replace(domain, levels=[value for _, value in in_order]))
+            else:
+                listed.append(replace(domain, frequent=sorted(row[f"{carrier}_hash"] for row in own)))
         return listed
 
     @staticmethod
@@ -161,8 +175,35 @@ class Vocabulary:
             key, code = self.level_column(domain.column), self.code_column(domain.column)
             if domain.levels is not None:
                 codes.append(f"{position_in(key, domain.levels)} AS {code}")
+            elif domain.column in (self.joined or ()):
+                codes.append(f"coalesce({self.joined[domain.column]}, -1L) AS {code}")
             else:
                 table = self.codes_of(domain.column).toDF(key, f"{code}_found")
-                coded = lookup_join(coded, table, key, id_col, domain.n_bytes)
+                coded = lookup_join(coded, table, key, id_col, domain.n_bytes, domain.frequent)
                 codes.append(f"coalesce({code}_found, -1L) AS {code}")
         return coded.selectExpr("*", *codes)
+
+
+def with_shared_codes(
+    df: DataFrame, vocabularies: Sequence[Vocabulary], columns: Collection[str], id_col: str
+) -> tuple[DataFrame, list[Vocabulary]]:
+    """Join each large one of the ``columns`` once to its codes in all the vocabularies.
+
+    Returns the rows, and vocabularies that read their codes from those rows instead of joining again.
+    """
+    sharing: dict[tuple[str, bool], dict[int, Domain]] = defaultdict(dict)
+    for number, vocabulary in enumerate(vocabularies):
+        for domain in vocabulary.domains:
+            if domain.levels is None and domain.column in columns:
+                sharing[domain.column, domain.numeric][number] = domain
+    joined = [{} for _ in vocabularies]
+    for slot, ((column, _), domains) in enumerate(sharing.items()):
+        codes = union_all(vocabularies[number].codes_of(column).selectExpr("*", f"{number} AS n") for number in domains)
+        per_vocabulary = array_of(f"max(IF(n = {number}, code, NULL))" for number in domains)
+        table = codes.groupBy(F.col("level").alias("_level")).agg(F.expr(f"{per_vocabulary} AS _shared{slot}"))
+        frequent = sorted(set().union(*(domain.frequent for domain in domains.values())))
+        keyed = df.selectExpr("*", f"{domains[min(domains)].level_in(df)} AS _level")
+        df = lookup_join(keyed, table, "_level", id_col, frequent=frequent).drop("_level")
+        for place, number in enumerate(domains):
+            joined[number][column] = f"_shared{slot}[{place}]"
+    return df, [replace(vocabulary, joined=found) for vocabulary, found in zip(vocabularies, joined)]
