@@ -45,6 +45,12 @@ def is_saved(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def saved_notes(spark: SparkSession, path: str) -> dict:
+    """The ``notes`` of the bundle at a path, without loading its model; empty unless one is completely saved."""
+    manifest = files.read_json(spark, f"{path}/{MANIFEST}") if is_saved(spark, path) else {}
+    return _restore(manifest.get("fields", {}).get("notes"), spark, path) or {}
+
+
 def _store(value, path: str):
     if value is None or isinstance(value, (bool, int, float, str)):
         return value
