@@ -21,6 +21,7 @@ from foldcraft.plans.features import select_features
 from foldcraft.plans.folding import create_folds
 from foldcraft.plans.ingest import ingest_uploads
 from foldcraft.plans.scoring import score_ensemble, score_with_schema
+from foldcraft.plans.search import search_model
 from foldcraft.plans.training import train_folds, train_model, validate_folds
 
 JOBS = (
@@ -33,6 +34,7 @@ JOBS = (
     train_folds,
     validate_folds,
     score_ensemble,
+    search_model,
     score_with_schema,
     choose_and_submit,
     rank_regressors,

@@ -66,7 +66,26 @@ METRICS = {
 LOGARITHMIC_METRICS = ("msle", "rmsle", "unclipped_rmsle")
 
 
+class Scorer(str):
+    """A metric of the caller's own, which serves as its name wherever a metric is named.
+
+    ``sql`` aggregates ``actual``, ``predicted`` and, for classifiers, ``score`` and ``is_positive``.
+    """
+
+    metric: Metric
+
+    @classmethod
+    def of(cls, name: str, sql: str, larger_is_better: bool, task: str = "regression") -> Scorer:
+        if name in METRICS or not name.isidentifier():
+            raise ValueError(f"A scorer needs a plain name that no built-in metric has, not {name!r}.")
+        scorer = cls(name)
+        scorer.metric = Metric(task, larger_is_better, f"double({sql})")
+        return scorer
+
+
 def metric_named(name: str) -> Metric:
+    if isinstance(name, Scorer):
+        return name.metric
     if name not in METRICS:
         raise ValueError(f"Unknown metric {name!r}; choose from {', '.join(METRICS)}.")
     return METRICS[name]

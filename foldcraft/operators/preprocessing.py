@@ -56,6 +56,19 @@ class Preprocessor(Stage):
         encoder = CategoricalEncoder.in_mode(encoding, categorical, **encoder_settings)
         return cls(scaled=numeric, encoder=encoder) if scale else cls(unscaled=numeric, encoder=encoder)
 
+    @classmethod
+    def described(
+        cls,
+        scaled: Sequence[str] = (),
+        unscaled: Sequence[str] = (),
+        fill: Mapping[str, object] | None = None,
+        bins: Mapping[str, Mapping] | None = None,
+        **encoder_settings,
+    ) -> Preprocessor:
+        """From plain values, as JSON holds them: each of the ``bins`` and the encoder are given by their fields."""
+        rules = {column: LabelledBins(**rule) for column, rule in (bins or {}).items()}
+        return cls(scaled, unscaled, CategoricalEncoder(**encoder_settings), fill or {}, rules)
+
     def _learn(self, df: DataFrame, fit: Callable[[Stage, DataFrame], list]) -> list[PreprocessorModel]:
         cleaned = apply_bins(fill_missing(df, self.fill), self.bins)
         stages = [Standardizer(self.scaled), self.encoder]

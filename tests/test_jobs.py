@@ -7,21 +7,25 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldcraft.__main__ import main
 from foldcraft.models.base import REGRESSION
 from foldcraft.models.linear import Ridge
-from foldcraft.models.recipe import Recipe
+from foldcraft.models.recipe import Recipe, sharing_lookups
+from foldcraft.models.tuning import split_for_tuning
+from foldcraft.operators import lookup
 from foldcraft.operators.preprocessing import Preprocessor
 from foldcraft.plans.choosing import choose_and_submit
 from foldcraft.plans.features import select_features
 from foldcraft.plans.folding import create_folds
 from foldcraft.plans.scoring import score_ensemble, score_with_schema
 from foldcraft.plans.search import search_and_publish
-from foldcraft.plans.training import bundle_path, train_folds, validate_folds
+from foldcraft.plans.training import bundle_path, train_folds, train_model, validate_folds
+from foldcraft.runtime import concurrently
 from foldcraft.sources.bundles import load_model
 from foldcraft.sources.tables import read_table
-from tests.support import by_id, r2
+from tests.support import by_id, plan_of, r2
 
 
 @pytest.fixture
@@ -54,7 +58,7 @@ def test_the_command_line_goes_from_csv_to_voted_predictions(spark, tmp_path, ne
     assert r2(new_prices, written_prices(spark, tmp_path / "Ridge_lasso_hard.csv")) > 0.99
 
 
-def test_a_stopped_training_run_resumes_with_the_unsaved_folds(spark, tmp_path, new_prices):
+def test_a_training_run_resumes_only_with_the_same_rows_and_settings(spark, tmp_path, new_prices):
     folded_path, model_dir = f"{tmp_path}/folds.parquet", f"{tmp_path}/models"
     create_folds(spark, f"{tmp_path}/train.csv", folded_path, folds=2, id_col="key")
     options = {"label": "sale price", "folds": 2, "id_col": "key"}
@@ -69,10 +73,22 @@ def test_a_stopped_training_run_resumes_with_the_unsaved_folds(spark, tmp_path,
     train(1.0, fold=0)
     with pytest.raises(FileNotFoundError, match="fold_1"):
         score_ensemble(spark, f"{tmp_path}/test.csv", model_dir, str(tmp_path), ["ridge"], **options)
-    train(2.0)
-    assert saved_penalties() == [1.0, 2.0]
+    manifest = Path(bundle_path(model_dir, "ridge", 0), "model.json")
+    written = manifest.stat().st_mtime_ns
+    train(1.0)
+    assert saved_penalties() == [1.0, 1.0] and manifest.stat().st_mtime_ns == written
+
     train(3.0, fold=0)
-    assert saved_penalties() == [3.0, 2.0]
+    with pytest.raises(ValueError, match="different rows or settings"):
+        validate_folds(spark, folded_path, model_dir, "ridge", folds=2)
+    train(2.0)
+    assert saved_penalties() == [2.0, 2.0]
+
+    create_folds(spark, f"{tmp_path}/train.csv", folded_path, folds=2, seed=7, id_col="key")
+    with pytest.raises(ValueError, match="other folds or labels"):
+        validate_folds(spark, folded_path, model_dir, "ridge", folds=2)
+    train(2.0)
+    assert validate_folds(spark, folded_path, model_dir, "ridge", folds=2)[0].count() == 250
     with pytest.raises(ValueError, match="has 2 folds, not 5"):
         train_folds(spark, folded_path, model_dir, "sale price", "ridge")
 
@@ -98,6 +114,33 @@ def test_a_published_search_scores_from_its_files_alone(spark, tmp_path, new_pri
     assert r2(new_prices, written_prices(spark, tmp_path / "prices.csv")) > 0.99
 
 
+def test_the_command_line_searches_with_its_own_scorer_and_scores_the_result(spark, tmp_path, new_prices):
+    space, folder = json.dumps({"alpha": [1e4, 0.01], "max_one_hot": [1, 2]}), f"{tmp_path}/published"
+    main(
+        shlex.split(
+            f"search-model --input-path {tmp_path}/train.csv --model-dir {folder} --label 'sale price' --model ridge "
+            f"--space '{space}' --scorer 'count_if(abs(actual - predicted) < 5)' --larger-is-better --id-col key --folds 2"
+        )
+    )
+    assert json.loads(Path(folder, "settings.json").read_text())["own_score"] == 125
+    score_with_schema(spark, f"{tmp_path}/test.csv", folder, f"{tmp_path}/prices.csv")
+    assert r2(new_prices, written_prices(spark, tmp_path / "prices.csv")) > 0.99
+
+
+def test_bundles_share_one_salted_join_per_column(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    table = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'hot', string(id)) AS seller", "sin(id) AS label")
+    monkeypatch.setattr(type(table), "freqItems", None)
+    recipe = Recipe(Preprocessor.for_table(table, ["id", "label"], "label"), Ridge())
+    bundles = concurrently(spark, lambda part: recipe.fit(table.where(f"id % 5 <> {part}")), range(3))
+    assert len(bundles[0].features.encoder.vocabulary.domain_of("seller").frequent) == 1
+    rows, sharing = sharing_lookups(table, bundles * 5)
+    for number, bundle in enumerate(sharing):
+        rows = bundle.transform(rows).withColumnRenamed("prediction", f"p{number}")
+    assert plan_of(rows).count("Join ") == 1 and "_salt" in plan_of(rows)
+    assert by_id(rows, "p13") == by_id(bundles[1].transform(table), "prediction")
+
+
 def test_choosing_a_regressor_reports_its_errors(spark, tmp_path, new_prices):
     grids = {"tree": {"max_depth": [1]}, "ridge": {"alpha": [0.1, 1.0]}}
     paths = f"{tmp_path}/train.csv", f"{tmp_path}/test.csv", f"{tmp_path}/out"
@@ -114,3 +157,19 @@ def test_a_saved_selector_gives_the_written_columns(spark, tmp_path, new_prices)
     assert again.columns == ["key", "area (m.sq)"]
     assert sorted(again.collect()) == sorted(read_table(spark, f"{tmp_path}/out/selected.parquet").collect())
     assert read_table(spark, f"{tmp_path}/out/importances.csv").columns == ["Feature", "Importance"]
+
+
+def test_a_saved_model_of_any_kind_scores_as_it_was_evaluated(spark, tmp_path, new_prices):
+    table = read_table(spark, f"{tmp_path}/train.csv")
+    table.withColumn("kind", F.expr("IF(key % 9 = 0, string(key), kind)")).write.parquet(f"{tmp_path}/rare.parquet")
+    table = read_table(spark, f"{tmp_path}/rare.parquet")
+    settings = {"tree": {"max_depth": 4}, "svm": {"landmarks": 16}, "network": {"passes": 2}}
+
+    def errors(model: str) -> tuple[float, float]:
+        paths, options = (f"{tmp_path}/rare.parquet", f"{tmp_path}/{model}"), {"draws": 1, "folds": 2, "id_col": "key"}
+        tuned = train_model(spark, *paths, "sale price", model, REGRESSION, settings=settings[model], **options)
+        scored = load_model(spark, paths[1]).transform(split_for_tuning(table, tuned.learner, 2).where("kfold = -1"))
+        return tuned.holdout["mae"], scored.selectExpr("avg(abs(prediction - `sale price`))").first()[0]
+
+    for evaluated, served in concurrently(spark, errors, settings):
+        assert served == pytest.approx(evaluated)

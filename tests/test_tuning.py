@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from foldcraft.models.base import CLASSIFICATION, REGRESSION
 from foldcraft.models.contest import Contest
+from foldcraft.models.estimators import SparkEstimator
 from foldcraft.models.knn import Neighbours
 from foldcraft.models.linear import Lasso, Ridge
 from foldcraft.models.logistic import Logistic
@@ -24,7 +27,7 @@ from foldcraft.models.tuning import (
 )
 from foldcraft.operators.folds import split_fold
 from foldcraft.operators.frames import with_features
-from foldcraft.operators.metrics import evaluate
+from foldcraft.operators.metrics import Scorer, evaluate
 from foldcraft.operators.preprocessing import Preprocessor
 from foldcraft.stages import NotFittedError
 from tests.support import by_id, table_of
@@ -56,8 +59,27 @@ def test_distributions_are_drawn_by_the_seed():
 
 
 def test_each_metric_has_its_direction_and_the_first_candidate_wins_ties():
-    scores = [[2.0, 2.0], [1.0, None], [1.0, 3.0]]
-    assert [Search([{}] * 3, metric, scores).best for metric in ("r2", "rmse")] == [0, 1]
+    scores = [[2.0, 2.0], [1.0, 1.0], [1.0, 3.0]]
+    own = [Scorer.of("own", "avg(predicted)", larger_is_better) for larger_is_better in (True, False)]
+    assert [Search([{}] * 3, metric, scores).best for metric in ("r2", "rmse", *own)] == [0, 1, 0, 1]
+
+
+def test_a_fold_without_a_score_counts_for_no_candidate():
+    with pytest.warns(UserWarning, match=r"undefined on folds \[1\]"):
+        assert Search([{}] * 2, "rmse", [[2.0, None], [1.0, 9.0]]).mean_scores == [2.0, 1.0]
+
+
+def test_any_mllib_estimator_is_tuned_by_its_own_params_and_left_unchanged(table):
+    rows = with_features(table, ["strong", "weak"]).withColumn("kfold", F.expr("id % 2"))
+    regressor = SparkEstimator(estimator=LinearRegression(), label="amount")
+    with regressor.trainer(rows) as trainer:
+        worst_error = Scorer.of("worst_error", "max(abs(actual - predicted))", larger_is_better=False)
+        assert random_search(trainer, {"regParam": [1e3, 0.01]}, 2, 2, worst_error).best_settings == {"regParam": 0.01}
+    assert not regressor.estimator.isSet("regParam") and not regressor.estimator.isSet("featuresCol")
+    classifier = SparkEstimator(estimator=LinearSVC(maxIter=5), task=CLASSIFICATION, label="high")
+    assert evaluate(classifier.fit(rows).transform(rows), ["accuracy"], "high").first().accuracy > 0.9
+    with pytest.raises(ValueError, match="no setting depth"):
+        regressor.with_settings(depth=1)
 
 
 def test_a_folds_own_labels_never_reach_its_predictions(table):
