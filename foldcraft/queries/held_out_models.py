@@ -55,8 +55,8 @@ def extra_trees_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extra_trees_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Price houses with 50 randomised trees that each see all training rows."""
-    trees = family_named("extra_trees", REGRESSION, label="saleprice", trees=50, max_depth=8)
+    """Price houses with 200 randomised trees that each see all training rows."""
+    trees = family_named("extra_trees", REGRESSION, label="saleprice")
     return _predict_last_fifth(table(spark, sf_dir, "house_train"), trees).select("id", "saleprice", "prediction")
 
 
@@ -68,8 +68,8 @@ def balanced_boosted_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def multiclass_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell the three species apart with a short run of a boosting preset, each species against the rest."""
-    boosting = family_named("sampled_boosting", CLASSIFICATION, label="target", rounds=10, max_depth=3, row_share=0.8)
+    """Tell the three species apart with a boosting preset of 100 trees, each species against the rest."""
+    boosting = family_named("sampled_boosting", CLASSIFICATION, label="target")
     return _predict_last_fifth(measured_flowers(spark, sf_dir), boosting).select("id", "target", "prediction")
 
 

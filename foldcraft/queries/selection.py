@@ -212,4 +212,4 @@ def house_feature_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
 def full_selection_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all six selection methods over the loan features, and name the one that drops each."""
     paths = table_path(sf_dir, "loan_train"), run_folder(spark, "loan-features")
-    return select_features(spark, *paths, "loan_status", settings={"trees": 20, "max_depth": 6}).drop("score")
+    return select_features(spark, *paths, "loan_status").drop("score")

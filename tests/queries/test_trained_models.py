@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from foldcraft.models.trees import TreeTrainer
 from foldcraft.queries import fold_training as chains
 from foldcraft.queries import held_out_models as models
 from foldcraft.queries import model_search as searches
+from foldcraft.queries.datasets import HOUSE_LEVELS, HOUSE_MEASURES, HOUSE_NOMINALS
 from foldcraft.queries.selection import full_selection_chain, importance_select
-from tests.support import QueryResults, assert_even_folds, auc, r2, read
+from tests.support import QueryResults, assert_even_folds, auc, r2, read, ridge, standardise
 
 # Per query: its table, its label and the least R2 or area under the ROC curve that it has to reach.
 REGRESSORS = {
@@ -33,6 +37,9 @@ CLASSIFIERS = {
 }
 QUERIES = [
     searches.house_price_search,
+    searches.auto_model_select,
+    full_selection_chain,
+    models.multiclass_boosting,
     *REGRESSORS,
     *CLASSIFIERS,
     searches.regressor_leaderboard,
@@ -47,19 +54,50 @@ QUERIES = [
     chains.category_train_folds,
     chains.category_submission,
     searches.train_any_registered_model,
-    searches.auto_model_select,
+    searches.house_encoding_search,
+    searches.loan_custom_model_select,
     searches.neighbour_count_search,
     searches.kernel_search,
     models.tree_classifier,
-    models.multiclass_boosting,
     importance_select,
-    full_selection_chain,
 ]
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir):
-    return QueryResults(spark, data_dir, QUERIES)
+def grown() -> Counter:
+    """How often the queries fitted a tree model with some label, number of features, kind, tree count and depth."""
+    return Counter()
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, grown):
+    fit_one, fits = TreeTrainer.fit_one, []
+
+    def recording(trainer, trial):
+        model, learner = fit_one(trainer, trial), trial.learner
+        trees = sum(getattr(member, "getNumTrees", 1) for member in model.models)
+        fits.append((learner.label, trainer.width, type(learner).__name__, trees, model.models[0].getMaxDepth()))
+        return model
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TreeTrainer, "fit_one", recording)
+        outcomes = QueryResults(spark, data_dir, QUERIES)
+    grown.update(fits)
+    return outcomes
+
+
+def test_the_queries_grow_all_their_trees_on_all_their_features(results, grown):
+    expected = {
+        ("saleprice", 51, "Forest", 200, 10): 2,
+        ("target", 19, "Forest", 200, 10): 6,
+        ("target", 19, "Boosting", 100, 5): 1,
+        ("target", 4, "Boosting", 3 * 100, 5): 1,
+        ("target", 4, "Forest", 100, 30): 1,
+        ("price", 12, "Boosting", 100, 5): 1,
+        ("price", 13, "Forest", 25, 8): 5,
+        ("price", 13, "Boosting", 20, 4): 5,
+    }
+    assert {fit: grown[fit] for fit in expected} == expected
 
 
 def last_fifth(data_dir: str, name: str, label: str):
@@ -169,6 +207,54 @@ def test_the_search_marks_its_lowest_error(results, data_dir):
     assert found.mean_rmsle.min() <= 0.7 * np.sqrt(np.mean((np.log1p(prices) - np.log1p(prices.mean())) ** 2))
 
 
+def encoded_houses(houses: pd.DataFrame, learned_from: pd.DataFrame, cardinality: int) -> pd.DataFrame:
+    def categories(rows: pd.DataFrame) -> pd.DataFrame:
+        years = rows[["yearremodadd", "garageyrblt"]].astype(float)
+        decades = (years // 10).where((years >= 1900) & (years < 2010)).astype(str)
+        return rows[list(HOUSE_NOMINALS)].fillna("nan").join(decades)
+
+    features = standardise(*(rows[list(HOUSE_MEASURES)].fillna(0) for rows in (houses, learned_from)))
+    for name, levels in HOUSE_LEVELS.items():
+        features[name] = pd.Index(levels).get_indexer(houses[name].fillna("nan"))
+    for name, values in categories(houses).items():
+        levels = pd.Index(categories(learned_from)[name].unique())
+        numbers, is_small = levels.get_indexer(values) + 1, len(levels) <= cardinality
+        for place in range(len(levels) if is_small else len(levels).bit_length()):
+            features[f"{name}_{place}"] = numbers == place + 1 if is_small else numbers >> place & 1
+    return features.astype(float)
+
+
+def test_the_encoding_search_equals_a_plain_one(results, data_dir):
+    houses, new = read(data_dir, "house_train"), read(data_dir, "house_test")
+
+    def predict(rows: pd.DataFrame, training: pd.DataFrame, cardinality: int, alpha: float) -> pd.Series:
+        weights, intercept = ridge(encoded_houses(training, training, cardinality), training.saleprice, alpha)
+        return encoded_houses(rows, training, cardinality) @ weights + intercept
+
+    def error(*setting) -> float:
+        folds = (houses.loc[ids] for ids in np.array_split(houses.index, 5))
+        return np.mean([abs(predict(fold, houses.drop(fold.index), *setting) / fold.saleprice - 1).mean() for fold in folds])
+
+    score, *best = min((round(error(limit, alpha), 9), limit, alpha) for limit in (4, 5) for alpha in (0.1, 1, 10))
+    whole = [name for name in new if houses.dtypes.get(name) == "int64"]
+    found = results.of(searches.house_encoding_search)
+    assert_allclose(found.saleprice, predict(new.assign(**np.trunc(new[whole])), houses, *best), rtol=1e-6)
+    assert_allclose(found.drop(columns="saleprice").drop_duplicates(), [[*best, score]])
+
+
+def test_the_callers_most_accurate_estimator_decides_the_new_loans(results, data_dir):
+    found = results.of(searches.loan_custom_model_select, "origin", "model_name", "id")
+    labels = read(data_dir, "loan_train").loan_status
+    held_out = found.loc["holdout"].join(labels, on="id")
+    accuracy = (held_out.prediction == held_out.loan_status).groupby("model_name").mean()[["logistic", "tree", "bayes"]]
+    assert len(held_out) == 3 * math.ceil(len(labels) / 4) and (found.prediction == (found.probability > 0.5)).all()
+    assert found.loc["test"].index.tolist() == [(accuracy.idxmax(), key) for key in read(data_dir, "loan_test").index]
+    assert accuracy.max() > held_out.loan_status.value_counts(normalize=True).max()
+    logistic = held_out.loc["logistic"]
+    assert min(logistic.cv_auc.min(), auc(logistic.loan_status, logistic.probability)) >= 0.75
+    assert held_out.setting["bayes"].isna().all() and held_out.setting["tree"].isin([3, 5, 10]).all()
+
+
 def test_the_published_model_prices_new_houses(results, data_dir):
     assert_plausible_house_prices(results.of(searches.house_price_scoring).saleprice, data_dir)
 
