@@ -1,10 +1,11 @@
 """Exact Jaccard links and components among shingle sets, for any index that proposes candidates.
 
-Sets shrink in three steps before they are compared, so that groups of copies never turn into pairs of rows:
+Sets are merged in several steps before they are compared, so that groups of copies never turn into pairs of rows:
 
 - Shingles that occur once in the corpus add to a set's size but to no overlap, and are left out. A set with too many
   of them can have no link.
 - Sets of one size with the same remaining shingles are interchangeable, and become one *node* with a number of copies.
+- Very many nodes close to one centre form a *crowd* (see :mod:`foldcraft.llm.crowds`), within which nothing is compared.
 - Highly similar nodes form a *family* of bounded size, stored as one pivot set and each member's changes to it.
 
 An index pairs up families. For each pair, only the pivot's overlaps are computed from whole sets; those of the other
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 
 from foldcraft.llm.arrays import list_column, list_rows, list_sums, locate
 from foldcraft.llm.components import connected_components, local_roots
+from foldcraft.llm.crowds import ANCHOR_SHINGLES, find_crowds
 from foldcraft.llm.rows import spread_join
 from foldcraft.llm.scratch import Store
 
-SET_SCHEMA = "size long, signature binary, anchor binary, shingles binary"
-ANCHOR_SHINGLES = 3
+SET_SCHEMA = "size long, typicality double, signature binary, anchor binary, shingles binary"
 MAX_MEMBERS = 512
 MAX_CHANGES = 1 << 15
 CHANGES_PER_PRODUCT = 2048
@@ -49,22 +50,24 @@ def set_columns(shingles: np.ndarray, offsets: np.ndarray, counts: np.ndarray, t
     """The columns of ``SET_SCHEMA`` for sorted sets, given how often the corpus holds each shingle.
 
     ``shingles`` are the shared ones, rarest first. The ``anchor`` is a min-hash of those of the set's typical
-    frequency, which leaves out both edits and boilerplate; sorting by it brings near copies together. A set that
-    can have no link gets only its size.
+    frequency, which leaves out both edits and boilerplate; sorting by it brings near copies together.
+    ``typicality`` is their share of the set. A set that can have no link gets only its size.
     """
     sizes, is_shared = np.diff(offsets), counts > 1
     can_link = (list_sums(is_shared, offsets) * threshold.denominator >= sizes * threshold.numerator) & (sizes > 0)
     columns = {name: [None] * len(sizes) for name in ("signature", "anchor", "shingles")}
+    typicality = np.zeros(len(sizes))
     for row in np.flatnonzero(can_link).tolist():
         shared = offsets[row] + np.flatnonzero(is_shared[offsets[row] : offsets[row + 1]])
         values, frequency = shingles[shared], counts[shared]
         order = frequency.argsort(kind="stable")
         median = frequency[order[len(order) // 2]]
         typical = values[(2 * frequency >= median) & (frequency <= 2 * median)]
-        columns["anchor"][row] = typical[:ANCHOR_SHINGLES].tobytes()
+        columns["anchor"][row], typicality[row] = typical[:ANCHOR_SHINGLES].tobytes(), len(typical) / sizes[row]
         columns["shingles"][row] = data = values[order].tobytes()
         columns["signature"][row] = hashlib.blake2b(data, digest_size=16, salt=sizes[row].tobytes()).digest()
-    return {"size": sizes} | {name: pa.array(values, pa.binary()) for name, values in columns.items()}
+    binaries = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
+    return {"size": sizes, "typicality": typicality} | binaries
 
 
 class Member(NamedTuple):
@@ -83,7 +86,7 @@ class CandidateIndex(Protocol):
         """A family's index entries: for each of the ``fields``, an equally long array of 64-bit integers."""
 
     def candidates(self, entries: DataFrame) -> DataFrame:
-        """Pairs (``family``, ``other``), in any order and with any repeats, from ``family`` and the ``fields``."""
+        """Pairs (``family``, ``other``), with any repeats but not of one crowd, from ``family``, ``crowd`` and fields."""
 
 
 class Family(NamedTuple):
@@ -121,8 +124,8 @@ class Family(NamedTuple):
 class _OpenFamily:
     """A family that still takes members. The first is its pivot."""
 
-    def __init__(self, first: Member) -> None:
-        self.members = [first]
+    def __init__(self, first: Member, crowd: int | None) -> None:
+        self.members, self.crowd = [first], crowd
         self._pivot = np.sort(first.shingles)
         self._changes = [self._pivot[:0], self._pivot[:0]]
         self._change_count = 0
@@ -148,14 +151,14 @@ class _OpenFamily:
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[_OpenFamily]:
     family = None
     for batch in batches:
-        numbers = (batch[name].to_pylist() for name in ("node", "copies", "size"))
-        for node, copies, size, shingles in zip(*numbers, batch["shingles"]):
+        numbers = (batch[name].to_pylist() for name in ("node", "copies", "size", "crowd"))
+        for node, copies, size, crowd, shingles in zip(*numbers, batch["shingles"]):
             member = Member(node, copies, size, np.frombuffer(shingles.as_py(), np.int64))
             if family is None:
-                family = _OpenFamily(member)
-            elif not family.admit(member):
+                family = _OpenFamily(member, crowd)
+            elif family.crowd != crowd or not family.admit(member):
                 yield family
-                family = _OpenFamily(member)
+                family = _OpenFamily(member, crowd)
     if family is not None:
         yield family
 
@@ -164,30 +167,43 @@ def _families(nodes: DataFrame, index: CandidateIndex) -> DataFrame:
     names = [*Family._fields, *index.fields]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((*family.closed(), *index.entries(family.members)) for family in _gathered(batches))
+        rows = ((family.crowd, *family.closed(), *index.entries(family.members)) for family in _gathered(batches))
         for group in batched(rows, FAMILIES_PER_BATCH):
-            yield pa.record_batch([list_column(column) for column in zip(*group)], names)
+            crowds, *lists = zip(*group)
+            yield pa.record_batch([pa.array(crowds, pa.int64()), *map(list_column, lists)], ["crowd", *names])
 
-    ordered = nodes.repartitionByRange("anchor", "node").sortWithinPartitions("anchor", "node")
-    families = ordered.mapInArrow(build, ", ".join(f"{name} array<long>" for name in names))
+    order = ("crowd", "anchor", "node")
+    schema = ", ".join(["crowd long", *(f"{name} array<long>" for name in names)])
+    families = nodes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(build, schema)
     return families.withColumn("family", F.col("nodes")[0])
 
 
+def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest node that each of the ``left`` and then the ``right`` nodes reaches.
+
+    One link per node usually connects a dense matrix, so only the links that this leaves open are listed.
+    """
+    nodes = np.concatenate([left, right])
+    roots, open_links = nodes, linked
+    while open_links.any():
+        first = np.concatenate([len(left) + open_links.argmax(axis=1), open_links.argmax(axis=0)])
+        has_link = np.concatenate([open_links.any(axis=1), open_links.any(axis=0)])
+        ordered, merged = local_roots(roots, np.where(has_link, roots[first], roots))
+        roots = merged[ordered.searchsorted(roots)]
+        open_links = linked & (roots[: len(left), None] != roots[len(left) :])
+    return roots
+
+
 def _links(left: Family, right: Family, threshold: Fraction) -> np.ndarray:
     """Three rows with a column per linked node: the node, the smallest node it reaches here, and its links."""
-    overlaps = left.overlaps(right)
-    linked = overlaps * threshold.denominator >= (left.sizes[:, None] + right.sizes - overlaps) * threshold.numerator
+    above, below = threshold.numerator, threshold.denominator
+    linked = left.overlaps(right) * (above + below) >= above * left.sizes[:, None] + above * right.sizes
     if left is right:
-        nodes, counts = left.nodes, linked @ left.copies - linked.diagonal()
+        counts = np.concatenate([linked @ left.copies - linked.diagonal(), np.zeros_like(left.copies)])
     else:
-        nodes = np.concatenate([left.nodes, right.nodes])
         counts = np.concatenate([linked @ right.copies, left.copies @ linked])
-    nodes, counts = nodes[counts > 0], counts[counts > 0]
-    if len(nodes) < 2:
-        return np.array([nodes, nodes, counts])
-    rows, columns = np.nonzero(linked)
-    ordered, roots = local_roots(left.nodes[rows], right.nodes[columns])
-    return np.array([nodes, roots[ordered.searchsorted(nodes)], counts])
+    nodes = np.concatenate([left.nodes, right.nodes])
+    return np.array([nodes, _roots(linked, left.nodes, right.nodes), counts])[:, counts > 0]
 
 
 def _verified(families: DataFrame, index: CandidateIndex, threshold: Fraction) -> DataFrame:
@@ -202,29 +218,35 @@ def _verified(families: DataFrame, index: CandidateIndex, threshold: Fraction) -
     def side(name: str) -> DataFrame:
         return families.select(F.col("family").alias(name), F.struct(*Family._fields).alias(f"{name}_sets"))
 
-    candidates = index.candidates(families.select("family", F.inline(F.arrays_zip(*index.fields))))
+    candidates = index.candidates(families.select("family", "crowd", F.inline(F.arrays_zip(*index.fields))))
     pairs = candidates.where("family != other").selectExpr("least(family, other) low", "greatest(family, other) high")
     between = pairs.distinct().join(side("low"), "low").join(side("high"), "high").hint("rebalance", "low", "high")
     schema = "node long, root long, n_links long"
-    within = side("low").select("low_sets").mapInArrow(verify, schema)
+    within = families.where("crowd IS NULL").select(F.struct(*Family._fields).alias("sets")).mapInArrow(verify, schema)
     return within.union(between.select("low_sets", "high_sets").mapInArrow(verify, schema))
 
 
-def link_sets(sets: DataFrame, index: CandidateIndex, threshold: Fraction, store: Store) -> DataFrame:
-    """Add ``n_links`` and ``component`` to stored rows that have a unique ``row`` and the columns of ``SET_SCHEMA``.
+def link_sets(
+    sets: DataFrame, index: CandidateIndex, threshold: Fraction, store: Store, count_links: bool = False
+) -> DataFrame:
+    """Add the ``component`` to stored rows that have a unique ``row`` and the columns of ``SET_SCHEMA``.
 
-    ``component`` is the smallest ``row`` that links lead to. Of ``SET_SCHEMA``, only ``size`` is passed on.
+    It is the smallest ``row`` that links lead to. Of ``SET_SCHEMA``, only ``size`` is passed on. ``count_links`` adds
+    ``n_links``. For that, a crowd must lie within half the allowed distance of its centre, so that all its sets link.
     """
-    alike = (F.first(name).alias(name) for name in ("size", "anchor", "shingles"))
+    alike = (F.first(name).alias(name) for name in ("size", "typicality", "anchor", "shingles"))
     linkable = sets.where("signature IS NOT NULL").groupBy("signature")
     nodes = store(linkable.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *alike))
-    links = store(_verified(store(_families(nodes.drop("signature"), index)), index, threshold))
+    crowds = find_crowds(nodes, (1 + threshold) / 2 if count_links else threshold, store)
+    placed = nodes.join(crowds.select("node", "crowd"), "node", "left").drop("signature", "typicality")
+    links = store(_verified(store(_families(placed, index)), index, threshold).union(crowds))
     linked = (
         links.groupBy("node")
         .agg(F.sum("n_links").alias("n_links"))
         .join(connected_components(links, store), "node", "left")
         .join(nodes.select("node", "signature"), "node")
     )
-    rows = spread_join(sets.drop("anchor", "shingles"), linked, "signature", "row")
+    rows = spread_join(sets.drop("typicality", "anchor", "shingles"), linked, "signature", "row")
     outcome = {"n_links": F.coalesce("n_links", F.lit(0)), "component": F.coalesce("root", "node", "row")}
-    return store(rows.withColumns(outcome).drop("signature", "node", "root"))
+    rows = rows.withColumns(outcome).drop("signature", "node", "root")
+    return store(rows if count_links else rows.drop("n_links"))

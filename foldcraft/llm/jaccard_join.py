@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.llm.arrays import run_offsets, sorted_sets
+from foldcraft.llm.crowds import join_across_crowds
 from foldcraft.llm.families import SET_SCHEMA, Member, exact_threshold, link_sets, set_columns
 from foldcraft.llm.rows import keep_rows, text_hash, texts_of, with_group_totals
 from foldcraft.llm.scratch import scratch_tables
@@ -54,28 +55,33 @@ class PrefixIndex:
         return np.array([member.shingles[: len(reach)], np.full(len(reach), member.size), reach])
 
     def candidates(self, entries: DataFrame) -> DataFrame:
-        order = ["shingle", "size", F.desc("reach"), "family"]
+        order = ["shingle", "crowd", "size", F.desc("reach"), "family"]
         indexed = entries.where("reach >= size").repartitionByRange(*order).sortWithinPartitions(*order)
         blocks = (
             indexed.withColumn("block", F.expr(f"monotonically_increasing_id() div {ENTRIES_PER_BLOCK}"))
-            .groupBy("shingle", F.col("size").alias("block_size"), "block")
+            .groupBy("shingle", "crowd", F.col("size").alias("block_size"), "block")
             .agg(F.sort_array(F.collect_list(F.struct("reach", "family")), asc=False).alias("entries"))
         )
-        visits = entries.join(blocks, "shingle").where("block_size <= least(size, reach) AND entries[0].reach >= size")
+        met = join_across_crowds(entries, blocks, "shingle")
+        visits = met.where("block_size <= least(size, reach) AND entries[0].reach >= size")
         strides = ", ".join(str(1 << bit) for bit in reversed(range(ENTRIES_PER_BLOCK.bit_length())))
         advance = "IF(get(entries, passed + stride - 1).reach >= size, passed + stride, passed)"
         in_reach = f"slice(entries, 1, aggregate(array({strides}), 0, (passed, stride) -> {advance}))"
         return visits.selectExpr("family", f"explode({in_reach}.family) AS other")
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``, and group them.
 
     Words are split at ASCII white space, with A-Z lower-cased. A document's set holds its distinct runs of
     ``shingle_words`` words, as 64-bit hashes; a shorter text is one shingle. No link is missed.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
-    included), ``n_links``, ``kept`` (true for one row of each component, one with that id) and ``text_hash``.
+    included), ``n_links``, ``kept`` (true for one row of each component, one with that id) and ``text_hash``. Without
+    ``count_links`` there is no ``n_links``, and more comparisons in huge groups can be skipped.
+
     A null text or one without words has no shingles and no links. Repeated rows are copies of each other. A null
     id takes part but ranks after all others. Other columns are ignored, and no rows give no rows.
     """
@@ -102,8 +108,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
             sets = map_with_totals(rows, explode, describe, schema, store_briefly, FREQUENCY_KEY_BYTES)
             sets = store(sets.withColumn("row", F.monotonically_increasing_id()))
         first = F.expr("min(struct(doc_id IS NULL, doc_id, text_hash, row)) AS first")
-        grouped = with_group_totals(link_sets(sets, PrefixIndex(exact), exact, store), ["component"], "row", first)
-        columns = ("size AS n_shingles", "first.doc_id AS component_id", "n_links", "row = first.row AS kept")
+        linked = link_sets(sets, PrefixIndex(exact), exact, store, count_links)
+        grouped = with_group_totals(linked, ["component"], "row", first)
+        counted = ["n_links"] if count_links else []
+        columns = ("size AS n_shingles", "first.doc_id AS component_id", *counted, "row = first.row AS kept")
         return materialize(grouped.selectExpr("doc_id", *columns, "text_hash"))
 
 
@@ -112,4 +120,4 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Texts without words all stay, except that rows equal in id and text stay once.
     """
-    return keep_rows(docs, jaccard_components(docs, shingle_words, threshold))
+    return keep_rows(docs, jaccard_components(docs, shingle_words, threshold, count_links=False))

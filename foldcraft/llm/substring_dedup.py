@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcraft.llm.arrays import GOLDEN, mix, offsets_of, ranges, sorted_sets, true_runs
+from foldcraft.llm.crowds import join_across_crowds
 from foldcraft.llm.families import SET_SCHEMA, Member, exact_threshold, link_sets, set_columns
 from foldcraft.llm.rows import row_key, text_hash, texts_of, with_group_totals
 from foldcraft.llm.scratch import Store, scratch_tables
@@ -54,7 +55,7 @@ class BandIndex:
         return [np.unique(mix(signatures).reshape(-1, self.rows).sum(axis=1)).view(np.int64)]
 
     def candidates(self, entries: DataFrame) -> DataFrame:
-        return entries.join(entries.withColumnRenamed("family", "other"), "band").where("family < other")
+        return join_across_crowds(entries, entries.withColumnRenamed("family", "other"), "band").where("family < other")
 
 
 class _Windows:
@@ -118,7 +119,7 @@ def _shared_text(docs: DataFrame, min_words: int, shingle_words: int, threshold:
 
 
 def _later_paragraphs(paragraphs: DataFrame, index: BandIndex, threshold: Fraction, store: Store) -> DataFrame:
-    linked = link_sets(paragraphs, index, threshold, store).where("n_links > 0")
+    linked = link_sets(paragraphs, index, threshold, store)
     grouped = with_group_totals(linked, ["component"], "row", F.min("doc_id").alias("kept_in"))
     return grouped.where("NOT doc_id <=> kept_in").select("doc_id", "text_hash", "start", "end", "kept_in")
 

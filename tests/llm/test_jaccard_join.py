@@ -7,7 +7,7 @@ from itertools import chain, combinations
 
 import pytest
 
-from foldcraft.llm import families, jaccard_join, totals
+from foldcraft.llm import crowds, families, jaccard_join, totals
 from foldcraft.llm.jaccard_join import PrefixIndex, drop_near_copies, jaccard_components
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -38,6 +38,7 @@ def tangled_texts() -> list[str]:
 @pytest.mark.parametrize(("width", "percent", "tiny_parts"), [(4, 85, False), (5, 80, True), (2, 50, True)])
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent, tiny_parts):
     if tiny_parts:
+        monkeypatch.setattr(crowds, "MIN_CROWD", 4)
         monkeypatch.setattr(families, "MAX_MEMBERS", 3)
         monkeypatch.setattr(families, "CHANGES_PER_PRODUCT", 4)
         monkeypatch.setattr(jaccard_join, "ENTRIES_PER_BLOCK", 3)
@@ -51,13 +52,29 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
     assert any(100 * len(sets[a] & sets[b]) == percent * len(sets[a] | sets[b]) for a, b in links)
 
 
-def test_a_probe_reads_exactly_the_entries_in_its_reach(spark):
-    chance = random.Random(3)
-    entries = [(family, chance.randrange(2), chance.randint(20, 21), chance.randint(17, 24)) for family in range(500)]
-    table = table_of(spark, entries, "family long, shingle long, size long, reach long")
+def test_a_probe_reads_exactly_the_entries_in_its_reach_and_outside_its_crowd(spark):
+    choices, chance = ([0, 1], [20, 21], range(17, 25), [None, None, 1, 2]), random.Random(3)
+    entries = [(family, *map(chance.choice, choices)) for family in range(900)]
+    table = table_of(spark, entries, "family long, shingle long, size long, reach long, crowd long")
     found = {tuple(sorted(pair)) for pair in PrefixIndex(Fraction(4, 5)).candidates(table).collect()}
-    in_reach = {(a[0], b[0]) for a, b in combinations(entries, 2) if a[1] == b[1] and a[2] <= b[3] and b[2] <= a[3]}
-    assert {pair for pair in found if pair[0] != pair[1]} == in_reach
+    assert {pair for pair in found if pair[0] != pair[1]} == {
+        (a[0], b[0])
+        for a, b in combinations(entries, 2)
+        if a[1] == b[1] and a[2] <= b[3] and b[2] <= a[3] and (a[4] is None or a[4] != b[4])
+    }
+
+
+def test_a_huge_group_of_near_copies_is_linked_without_pairs(spark, monkeypatch):
+    candidates, counts = PrefixIndex.candidates, []
+
+    def counting(index, entries):
+        counts.append(candidates(index, entries).count())
+        return candidates(index, entries)
+
+    monkeypatch.setattr(PrefixIndex, "candidates", counting)
+    original = prose(1, 300)
+    found = jaccard_components(documents_of(spark, (" ".join(edited(original, seed, 2)) for seed in range(3000))))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 2999, 3000)] and counts == [0]
 
 
 def test_odd_rows(spark):

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from foldcraft.llm import families, totals
+from foldcraft.llm import crowds, families, totals
 from foldcraft.llm.families import Member
 from foldcraft.llm.substring_dedup import BandIndex, remove_spans, repeated_spans
 from tests.llm.corpora import (
@@ -42,6 +42,7 @@ def plainly_cleaned(texts: list[str]) -> list[str]:
 
 
 def test_cleaned_texts_equal_those_of_all_pairs_and_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "MIN_CROWD", 6)
     monkeypatch.setattr(families, "MAX_MEMBERS", 4)
     monkeypatch.setattr(totals, "BLOCK_BYTES", 8000)
     lines = [edited(prose(size, size), seed, seed % 5) for size in (50, 70, 140) for seed in range(40)]
