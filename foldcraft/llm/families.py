@@ -5,7 +5,7 @@ Sets are merged in several steps before they are compared, so that groups of cop
 - Shingles that occur once in the corpus add to a set's size but to no overlap, and are left out. A set with too many
   of them can have no link.
 - Sets of one size with the same remaining shingles are interchangeable, and become one *node* with a number of copies.
-- Very many nodes close to one centre form a *crowd* (see :mod:`foldcraft.llm.crowds`), within which nothing is compared.
+- Very many nodes close to one centre form a *crowd* (:mod:`foldcraft.llm.crowds`), within which nothing is compared.
 - Highly similar nodes form a *family* of bounded size, stored as one pivot set and each member's changes to it.
 
 An index pairs up families. For each pair, only the pivot's overlaps are computed from whole sets; those of the other
@@ -86,7 +86,7 @@ class CandidateIndex(Protocol):
         """A family's index entries: for each of the ``fields``, an equally long array of 64-bit integers."""
 
     def candidates(self, entries: DataFrame) -> DataFrame:
-        """Pairs (``family``, ``other``), with any repeats but not of one crowd, from ``family``, ``crowd`` and fields."""
+        """Pairs (``family``, ``other``), with any repeats but never of one crowd, from the entries of all."""
 
 
 class Family(NamedTuple):

@@ -42,7 +42,7 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``typical`` is each language's held-out cross-entropy; a text whose excess over it is beyond ``limit`` is foreign."""
+    """``typical`` is each language's held-out cross-entropy; an excess over it beyond ``limit`` means rejection."""
 
     order: int
     languages: list[str]

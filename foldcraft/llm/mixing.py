@@ -100,6 +100,6 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     The draw is a hash of the seed and ``doc_id``, so reruns agree, and rows of a source with one id, or with a null
     id, are drawn alike. Null is a source of its own, and one that the plan lacks is left out. Texts without words
-    are drawn like any other. No rows give no rows. The texts are not shuffled unless the plan is too large to broadcast.
+    are drawn like any other. No rows give no rows. Texts are shuffled only if the plan is too large to broadcast.
     """
     return emit_copies(docs, plan).where("copy IS NOT NULL").select("row.*")

@@ -85,7 +85,7 @@ class _Windows:
 
 
 def _shared_text(docs: DataFrame, min_words: int, shingle_words: int, threshold: Fraction, store: Store) -> DataFrame:
-    """The paragraphs, as sets, and the stretches, as ``text``, whose shingles repeat enough for them to have a match."""
+    """The paragraphs, as sets, and the stretches, as ``text``, whose shingles repeat enough for a match."""
 
     def explode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         windows = _Windows(batch, shingle_words)

@@ -32,7 +32,9 @@ def plain_probability(counts: Counter, gram: str) -> float:
     lower = plain_probability(Counter(seen[1:] for seen in counts), gram[1:])
     following, rare = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]], Counter(counts.values())
     discount = (rare[1] + 1) / (rare[1] + 2 * rare[2] + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def test_cross_entropy_equals_the_textbook_recursion():
@@ -40,7 +42,8 @@ def test_cross_entropy_equals_the_textbook_recursion():
     grams = CharacterGrams.of(pa.array([taught]), 3)
     model = KneserNey.of_counts(grams.distinct, np.bincount(grams.which))
     found = cross_entropies([model], CharacterGrams.of(pa.array([f"12, {text.upper()}!? " for text in asked]), 3))
-    bits = [[-math.log2(plain_probability(Counter(trigrams(taught)), gram)) for gram in trigrams(text)] for text in asked]
+    counts = Counter(trigrams(taught))
+    bits = [[-math.log2(plain_probability(counts, gram)) for gram in trigrams(text)] for text in asked]
     assert found[:, 0] == pytest.approx(list(map(np.mean, bits)))
 
 

@@ -19,7 +19,8 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
 def test_excess_is_reshared_and_sources_meet_their_targets(spark, monkeypatch):
     counts = {"tiny": 20, "small": 200, "hot": 1500, None: 280, "unweighted": 40}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    docs = table_of(spark, [(row, "w " * (1 + row % 2 * 8), "en", source) for row, source in enumerate(sources)], SCHEMA)
+    rows = [(row, "w " * (1 + row % 2 * 8), "en", source) for row, source in enumerate(sources)]
+    docs = table_of(spark, rows, SCHEMA)
     weights = table_of(spark, [("tiny", 4), ("small", 1), ("hot", 2), (None, 1)], "source string, weight int")
     plan = plan_mix(document_sizes(docs), weights, share=1.0, max_rate=2)
     targets = {"tiny": 200, "small": 2000, "hot": 8000 * 2 / 3, None: 8000 / 3, "unweighted": 0}

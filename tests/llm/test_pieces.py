@@ -54,8 +54,8 @@ def test_ids_and_byte_spans_equal_the_librarys(encoders, texts):
     offsets, tokens = encoder.encode(pa.array(texts), marks=False)
     for text, (start, end) in zip(texts, pairwise(offsets)):
         expected = library.encode_as_offset_mapping(text)
-        assert tokens["ids"][start:end].tolist() == expected["ids"]
-        assert list(zip(tokens["starts"][start:end].tolist(), tokens["ends"][start:end].tolist())) == expected["offsets"]
+        ids, starts, ends = (values[start:end].tolist() for values in tokens.values())
+        assert (ids, list(zip(starts, ends))) == (expected["ids"], expected["offsets"])
 
 
 def test_odd_rows_round_trip_and_their_spans_tile_the_text(spark):

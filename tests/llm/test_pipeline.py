@@ -30,15 +30,15 @@ def staged(spark, docs, data_dir: str, folder) -> list[list]:
     return kept
 
 
-def failing_once(batches):
-    if TaskContext.get().attemptNumber() == 0:
-        raise RuntimeError("A failure made up for the test.")
-    yield from batches
-
-
 def test_each_stage_acts_on_what_the_last_kept_although_tasks_fail(spark, data_dir, tmp_path):
+    def failing_once(batches):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("A failure made up for the test.")
+        yield from batches
+
     docs = documents(spark, data_dir)
-    good, distinct, apart, mixed, encoded = staged(spark, docs.mapInArrow(failing_once, docs.schema), data_dir, tmp_path)
+    shaky = docs.mapInArrow(failing_once, docs.schema)
+    good, distinct, apart, mixed, encoded = staged(spark, shaky, data_dir, tmp_path)
     assert set(good) < set(docs.collect()) and len(good) > 0.75 * docs.count()
     assert set(distinct) == set({lowered(row.text): row for row in good}.values()) != set(good)
     roots = smallest_reachable(len(distinct), similar_pairs([shingle_set(row.text, 5) for row in distinct], 80))
