@@ -86,7 +86,8 @@ class Tuned:
     @property
     def notes(self) -> dict:
         """What is worth saving with the model."""
-        return {"settings": self.search.best_settings, "cv_score": self.search.best_score, "holdout": dict(self.holdout)}
+        search = self.search
+        return {"settings": search.best_settings, "cv_score": search.best_score, "holdout": dict(self.holdout)}
 
 
 def split_for_tuning(df: DataFrame, learner: Learner, folds: int = 5, test_share: float = 0.2) -> DataFrame:

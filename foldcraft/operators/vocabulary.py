@@ -71,7 +71,7 @@ def level_cells(df: DataFrame, columns: Sequence[str], *extras: str) -> DataFram
 
 
 def find_levels(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The one pass over a table: its levels and their ``count`` for each value of the ``per`` columns, perhaps in parts.
+    """The one pass over a table: its levels and their ``count`` by the ``per`` columns, perhaps in parts.
 
     Given ``order_by`` columns, ``first_seen`` tells where in their order a level appears.
     """

@@ -233,7 +233,8 @@ def test_the_encoding_search_equals_a_plain_one(results, data_dir):
 
     def error(*setting) -> float:
         folds = (houses.loc[ids] for ids in np.array_split(houses.index, 5))
-        return np.mean([abs(predict(fold, houses.drop(fold.index), *setting) / fold.saleprice - 1).mean() for fold in folds])
+        ratios = (predict(fold, houses.drop(fold.index), *setting) / fold.saleprice for fold in folds)
+        return np.mean([abs(ratio - 1).mean() for ratio in ratios])
 
     score, *best = min((round(error(limit, alpha), 9), limit, alpha) for limit in (4, 5) for alpha in (0.1, 1, 10))
     whole = [name for name in new if houses.dtypes.get(name) == "int64"]

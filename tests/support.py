@@ -113,7 +113,8 @@ def hinge_margins(features: np.ndarray, sides: np.ndarray) -> np.ndarray:
     highest, lowest = np.maximum(sides, 0), np.minimum(sides, 0)
     while True:
         slack = sides - products @ signed
-        up, down = np.where(signed < highest, slack, -np.inf).argmax(), np.where(signed > lowest, slack, np.inf).argmin()
+        up = np.where(signed < highest, slack, -np.inf).argmax()
+        down = np.where(signed > lowest, slack, np.inf).argmin()
         if slack[up] - slack[down] < 1e-5:
             return products @ signed + slack[up]
         unbounded = (slack[up] - slack[down]) / ((features[up] - features[down]) ** 2).sum()

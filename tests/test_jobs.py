@@ -116,12 +116,9 @@ def test_a_published_search_scores_from_its_files_alone(spark, tmp_path, new_pri
 
 def test_the_command_line_searches_with_its_own_scorer_and_scores_the_result(spark, tmp_path, new_prices):
     space, folder = json.dumps({"alpha": [1e4, 0.01], "max_one_hot": [1, 2]}), f"{tmp_path}/published"
-    main(
-        shlex.split(
-            f"search-model --input-path {tmp_path}/train.csv --model-dir {folder} --label 'sale price' --model ridge "
-            f"--space '{space}' --scorer 'count_if(abs(actual - predicted) < 5)' --larger-is-better --id-col key --folds 2"
-        )
-    )
+    paths = f"--input-path {tmp_path}/train.csv --model-dir {folder} --label 'sale price' --id-col key"
+    scorer = "--scorer 'count_if(abs(actual - predicted) < 5)' --larger-is-better"
+    main(shlex.split(f"search-model {paths} --model ridge --space '{space}' {scorer} --folds 2"))
     assert json.loads(Path(folder, "settings.json").read_text())["own_score"] == 125
     score_with_schema(spark, f"{tmp_path}/test.csv", folder, f"{tmp_path}/prices.csv")
     assert r2(new_prices, written_prices(spark, tmp_path / "prices.csv")) > 0.99
