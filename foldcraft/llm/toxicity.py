@@ -47,7 +47,7 @@ class ToxicitySettings:
     stem_bytes: tuple[int, ...] = (4, 6)
     prior: float = 2.0
     min_log_odds: float = 2.0
-    evidence_bars: tuple[float, ...] = (5.0, 7.0, 10.0, 14.0)
+    evidence_bars: tuple[float, ...] = (3.0, 5.0, 7.0, 10.0, 14.0)
 
 
 class Segment(NamedTuple):
