@@ -21,8 +21,9 @@ cloudpickle.register_pickle_by_value(foldcraft)
 
 Summary = TypeVar("Summary")
 
-# Up to this many partial summaries are fetched directly; more are first merged by other tasks.
+# Up to this many partial summaries are fetched directly; more are first merged by other tasks, down to a few.
 MAX_DIRECT_SUMMARIES = 32
+MAX_MERGED_SUMMARIES = 3
 SUMMARY_SCHEMA = "task int, summary binary"
 
 
@@ -62,9 +63,11 @@ def aggregate_batches(
         return emit(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
 
     partials = df.mapInArrow(lambda batches: emit(summarise(batches)), SUMMARY_SCHEMA)
-    if tasks is None or tasks > MAX_DIRECT_SUMMARIES:
-        mergers = math.isqrt(tasks or cluster_width(df.sparkSession))
-        partials = partials.repartition(mergers, "task").sortWithinPartitions("task")
-        partials = partials.mapInArrow(merge_partials, SUMMARY_SCHEMA)
+    remaining = tasks or cluster_width(df.sparkSession)
+    is_few = tasks is not None and tasks <= MAX_DIRECT_SUMMARIES
+    while not is_few:
+        remaining = math.isqrt(remaining)
+        partials = partials.repartition(remaining, "task").sortWithinPartitions("task")
+        partials, is_few = partials.mapInArrow(merge_partials, SUMMARY_SCHEMA), remaining <= MAX_MERGED_SUMMARIES
     rows = sorted(partials.collect())
     return reduce(merge, (pickle.loads(row.summary) for row in rows)) if rows else None

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 from foldcraft.runtime import concurrently, summary_table
@@ -46,19 +47,32 @@ def read(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet").drop_duplicates("id").set_index("id").sort_index()
 
 
+def checking_plan(action):
+    def checked(df: DataFrame, *arguments):
+        assert_scalable(plan_of(df))
+        return action(df, *arguments)
+
+    return checked
+
+
 class QueryResults:
-    """Runs queries side by side. A query's failure is raised in the test that asks for its result."""
+    """Runs queries side by side, and checks the plan of each result and of all that they collect or checkpoint.
+
+    A query's failure is raised in the test that asks for its result.
+    """
 
     def __init__(self, spark, data_dir: str, queries) -> None:
         def run(query):
             try:
-                result = query(spark, data_dir)
-                assert_scalable(plan_of(result))
-                return result.toArrow()
+                return query(spark, data_dir).toArrow()
             except Exception as failure:
                 return failure
 
-        self._outcomes = dict(zip(queries, concurrently(spark, run, queries)))
+        with pytest.MonkeyPatch.context() as patch:
+            frame = type(spark.range(0))
+            for action in ("checkpoint", "collect", "toArrow"):
+                patch.setattr(frame, action, checking_plan(getattr(frame, action)))
+            self._outcomes = dict(zip(queries, concurrently(spark, run, queries)))
 
     def arrow(self, query):
         if isinstance(self._outcomes[query], Exception):
