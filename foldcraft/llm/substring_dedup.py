@@ -161,8 +161,10 @@ def repeated_spans(
     of A-Z and the kind of white space.
 
     Returns ``doc_id``, ``text_hash``, the UTF-8 bytes from ``start`` to before ``end``, ``kept_in`` (the earlier
-    id) and ``kind``. Spans may overlap. Rows with one id do not remove from each other, and a null id ranks after
-    all others. Null, empty and short texts have no spans. Other columns are ignored.
+    id) and ``kind``. Spans may overlap. Each such earlier document is marked by one empty span of kind ``original``.
+
+    Rows with one id do not remove from each other, and a null id ranks after all others. Null, empty and short texts
+    have no spans. Other columns are ignored.
     """
     if not 2 <= shingle_words <= min_words:
         raise ValueError("A shingle needs at least two words, and no more than the shortest span.")
@@ -176,14 +178,18 @@ def repeated_spans(
             paragraphs = store(_later_paragraphs(paragraphs, index, exact, store_briefly))
         stretches = shared.where("text IS NOT NULL").select("doc_id", "text_hash", "start", "text")
         passages = _later_passages(stretches, min_words, store).withColumn("kind", F.lit("passage"))
-        return materialize(paragraphs.withColumn("kind", F.lit("paragraph")).union(passages).distinct())
+        later = store(paragraphs.withColumn("kind", F.lit("paragraph")).union(passages))
+        originals = shared.join(later.selectExpr("kept_in AS doc_id").distinct(), "doc_id", "left_semi")
+        marks = originals.selectExpr("doc_id", "text_hash", "0L", "0L", "doc_id", "'original'")
+        return materialize(later.union(marks).distinct())
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut :func:`repeated_spans` out of their texts.
 
-    Returns for each row ``doc_id``, the remaining ``text``, ``n_removed_paragraphs``, ``n_removed_passages`` and
-    ``removed_bytes``. Texts without spans are unchanged, null included. No rows give no rows.
+    Returns for each row ``doc_id``, the remaining ``text``, ``n_removed_paragraphs``, ``n_removed_passages``,
+    ``removed_bytes`` and ``has_repeats``, which is also true where a repeated text stays. Other texts are unchanged,
+    null included. No rows give no rows.
     """
     earlier = Window.partitionBy("row_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     keyed = spans.select(row_key(F.col("text_hash")), "start", "end", "kind")
@@ -206,4 +212,5 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         "coalesce(paragraphs, 0) AS n_removed_paragraphs",
         "coalesce(passages, 0) AS n_removed_passages",
         "coalesce(octet_length(text) - octet_length(rest), 0L) AS removed_bytes",
+        "tail IS NOT NULL AS has_repeats",
     )

@@ -7,11 +7,13 @@ import re
 from collections.abc import Iterable
 from itertools import combinations
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import table_of
 
+REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "row row_key kept size count salt text_hash rate copy place block log_ratio n_words ids score".split()

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -15,10 +15,11 @@ from foldcraft.llm.scratch import SHUFFLE_CLEANUP, scratch_tables
 from foldcraft.llm.words import Words, text_slices
 from foldcraft.runtime import shared_folder
 from foldcraft.sources import files
-from tests.llm.corpora import lowered, smallest_reachable, words_of
+from tests.llm.corpora import REPEATABLE, lowered, smallest_reachable, words_of
 from tests.support import table_of
 
 
+@REPEATABLE
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 300)))
 def test_varints_round_trip(values):
     data, offsets = to_varints(np.array(values, np.uint64))
@@ -26,7 +27,7 @@ def test_varints_round_trip(values):
     assert np.diff(offsets).tolist() == [max(-(-value.bit_length() // 7), 1) for value in values]
 
 
-@settings(deadline=None)
+@REPEATABLE
 @given(st.lists(st.none() | st.text("aAbÉ\x00\x1c \n\x0b ", max_size=40), min_size=1))
 def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     words = Words.of(pa.array(["skipped", *texts]).slice(1))
@@ -67,6 +68,7 @@ def test_star_steps_alone_merge_chains_and_hubs(spark, monkeypatch):
     assert sorted(found) == [(node, root) for node, root in enumerate(smallest_reachable(64, edges)) if node != root]
 
 
+@REPEATABLE
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1))
 def test_local_roots_are_the_smallest_reachable_nodes(edges):
     nodes, roots = components.local_roots(*np.array(edges).T)

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from foldcraft.llm.exact_dedup import drop_exact_copies, exact_duplicates
 from foldcraft.llm.quotient_filter import CountingQuotientFilter
-from tests.llm.corpora import documents_of, lowered, odd_documents, prose, rows_of
+from tests.llm.corpora import REPEATABLE, documents_of, lowered, odd_documents, prose, rows_of
 
 
+@REPEATABLE
 @given(st.integers(0, 64), st.lists(st.lists(st.integers(0, 2**64 - 1)), min_size=1, max_size=4))
 def test_filters_of_any_sizes_merge_without_loss(bits, parts):
     parts = [[value % 2**bits for value in part * 2][1:] for part in parts]

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -14,7 +14,7 @@ from foldcraft.llm import pieces
 from foldcraft.llm.arrays import to_varints
 from foldcraft.llm.pieces import Encoder, PieceModel, decode_pieces, encode_pieces
 from foldcraft.llm.queries import piece_model
-from tests.llm.corpora import ODD_ROWS, documents_of, odd_documents
+from tests.llm.corpora import ODD_ROWS, REPEATABLE, documents_of, odd_documents
 
 INVISIBLE = "\x00\x08\xa0　​̣́̈"
 FRAGMENTS = [*"aeA 1\n\t▁¨ﬁ①㍿ｶﾞ한𝔘😀�한", *INVISIBLE, "  ", "the", "<s>", "<0x41>"]
@@ -47,7 +47,7 @@ def encoders(request):
     return Encoder(PieceModel(serialised)), SentencePieceProcessor(model_proto=serialised)
 
 
-@settings(max_examples=300, deadline=None)
+@REPEATABLE
 @given(st.lists(TEXTS.map(b"".join), min_size=1, max_size=5))
 def test_ids_and_byte_spans_equal_the_librarys(encoders, texts):
     encoder, library = encoders

@@ -74,7 +74,8 @@ def test_bands_catch_pairs_at_the_threshold_and_few_far_below():
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = rows_of(remove_spans(docs, repeated_spans(docs)))
-    assert [row for row in found if row.removed_bytes] == [(None, "", 1, 1, len(PLAIN_TEXT))]
+    assert [row for row in found if row.removed_bytes] == [(None, "", 1, 1, len(PLAIN_TEXT), True)]
+    assert [row.doc_id for row in found if row.has_repeats] == [5, 5, None]
     assert len(found) == len(ODD_ROWS)
     assert {row[:2] for row in found if not row.removed_bytes} < {row[:2] for row in ODD_ROWS}
 

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from foldcraft.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents_of, edited, odd_documents, prose, rows_of
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, REPEATABLE, documents_of, edited, odd_documents, prose, rows_of
 from tests.support import table_of
 
 # Made up for the test, to stand in for insults.
@@ -22,6 +22,7 @@ def by_halving(scores: list[int], start: int, stop: int) -> list[tuple[int, int]
     return [*by_halving(scores, start, a), (a, b), *by_halving(scores, b, stop)] if loss < 0 else []
 
 
+@REPEATABLE
 @given(st.lists(st.integers(-5, 5), max_size=25))
 def test_the_scan_finds_all_maximal_segments(scores):
     sums, hits = [0, *accumulate(scores)], [place for place, score in enumerate(scores) if score > 0]
