@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
@@ -216,8 +217,9 @@ def encoded_houses(houses: pd.DataFrame, learned_from: pd.DataFrame, cardinality
     features = standardise(*(rows[list(HOUSE_MEASURES)].fillna(0) for rows in (houses, learned_from)))
     for name, levels in HOUSE_LEVELS.items():
         features[name] = pd.Index(levels).get_indexer(houses[name].fillna("nan"))
+    known = categories(learned_from)
     for name, values in categories(houses).items():
-        levels = pd.Index(categories(learned_from)[name].unique())
+        levels = pd.Index(known[name].unique())
         numbers, is_small = levels.get_indexer(values) + 1, len(levels) <= cardinality
         for place in range(len(levels) if is_small else len(levels).bit_length()):
             features[f"{name}_{place}"] = numbers == place + 1 if is_small else numbers >> place & 1
@@ -237,7 +239,8 @@ def test_the_encoding_search_equals_a_plain_one(results, data_dir):
         return np.mean([abs(ratio - 1).mean() for ratio in ratios])
 
     score, *best = min((round(error(limit, alpha), 9), limit, alpha) for limit in (4, 5) for alpha in (0.1, 1, 10))
-    whole = [name for name in new if houses.dtypes.get(name) == "int64"]
+    trained_types = pq.read_schema(f"{data_dir}/house_train.parquet")
+    whole = [field.name for field in trained_types if field.type == "int64" and field.name in new]
     found = results.of(searches.house_encoding_search)
     assert_allclose(found.saleprice, predict(new.assign(**np.trunc(new[whole])), houses, *best), rtol=1e-6)
     assert_allclose(found.drop(columns="saleprice").drop_duplicates(), [[*best, score]])
