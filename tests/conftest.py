@@ -7,6 +7,16 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run many thousands of tiny jobs, whose time goes into allocating, compiling and bookkeeping.
+SMALL_JOB_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that query tests read")
@@ -22,6 +32,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=SMALL_JOB_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
