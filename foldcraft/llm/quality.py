@@ -16,7 +16,7 @@ from foldcraft.llm.words import WORD_PATTERN
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 SYMBOL_PATTERN = "[#*$%&|<>]+"
 WINDOW_WORDS = 8
-MAX_BUCKETS = 1 << 20
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,15 @@ class QualityModel:
     def mean_log_ratio(self, text: Column) -> Column:
         ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + F.get(ratios, bucket))
-            return total / F.greatest(F.size(buckets), F.lit(1))
+        def of_both(token: Column, following: Column) -> Column:
+            unigram, bigram = _ngram_buckets(token, following, len(self.log_ratios))
+            return F.get(ratios, unigram) + F.coalesce(F.get(ratios, bigram), F.lit(0.0))
 
-        return _let(_ngram_buckets(text, len(self.log_ratios)), mean)
+        def mean(hashes: Column) -> Column:
+            total = F.aggregate(F.zip_with(hashes, _from(hashes, 1), of_both), F.lit(0.0), lambda a, b: a + b)
+            return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+
+        return _let(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -53,31 +57,31 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _with_later(values: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each element of an array with the one ``distance`` places on, as far as there is one."""
-    count = F.greatest(F.size(values) - distance, F.lit(0))
-    return F.zip_with(F.slice(values, 1, count), F.slice(values, distance + 1, count), combine)
+def _from(values: Column, start: int) -> Column:
+    """The rest of an array. Zipped with the whole, it gives each element a later one, or null near the end."""
+    return F.slice(values, start + 1, F.size(values))
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def hashed(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(token, F.lit(buckets)))
-        return F.concat(unigrams, _with_later(tokens, 1, lambda a, b: F.pmod(F.hash(a, b), F.lit(buckets))))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+
 
-    return _let(F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), lambda token: F.hash(token)), hashed)
+def _ngram_buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a unigram and of the bigram that it begins, from the hashes of the tokens."""
+    return token.bitwiseAND(buckets - 1), F.shiftright(token, 16).bitwiseXOR(following).bitwiseAND(buckets - 1)
 
 
 def _window_hashes(words: Column) -> Column:
     """A 64-bit hash of every window of words, by doubling the width."""
     hashes, width = words, 1
     while width < WINDOW_WORDS:
-        hashes = _let(hashes, lambda halves: _with_later(halves, width, lambda a, b: F.xxhash64(a, b)))
+        hashes = _let(hashes, lambda halves: F.zip_with(halves, _from(halves, width), lambda a, b: F.xxhash64(a, b)))
         width *= 2
-    return hashes
+    return F.slice(hashes, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -88,8 +92,8 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new_words = _with_later(starts, 1, lambda start, later: F.least(later - start, F.lit(WINDOW_WORDS)))
-        return F.aggregate(new_words, F.lit(WINDOW_WORDS), lambda so_far, count: so_far + count)
+        new_words = F.zip_with(starts, _from(starts, 1), lambda at, later: F.least(later - at, F.lit(WINDOW_WORDS)))
+        return F.aggregate(new_words, F.lit(0), lambda so_far, count: so_far + count)
 
     ordered = F.sort_array(F.transform(windows, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
@@ -113,18 +117,21 @@ def _measures(text: Column, model: QualityModel) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), measure)
 
 
-def fit_quality_model(raw: DataFrame, trusted: DataFrame, buckets: int = 10_000, prior: float = 2.0) -> QualityModel:
+def fit_quality_model(raw: DataFrame, trusted: DataFrame, buckets: int = 8192, prior: float = 2.0) -> QualityModel:
     """Count the hashed n-grams of every ``text`` of both tables. Only the totals of the buckets leave the cluster.
 
     The trusted distribution is smoothed towards the raw one with ``prior`` n-grams per bucket, so without any
     trusted text all ratios are 0 and only the other rules apply.
     """
-    if not (1 <= buckets <= MAX_BUCKETS and prior > 0):
-        raise ValueError(f"The model needs from 1 to {MAX_BUCKETS} buckets and a positive prior.")
+    if not (1 <= buckets <= MAX_BUCKETS and buckets.bit_count() == 1 and prior > 0):
+        raise ValueError(f"The buckets must be a power of two up to {MAX_BUCKETS}, and the prior positive.")
     texts = raw.select(_text().alias("text"), F.lit(0).alias("side")).union(trusted.select(_text(), F.lit(1)))
-    hashed = texts.select("side", _ngram_buckets(F.col("text"), buckets).alias("buckets"))
-    # After an inner explode, or a filter on its output, Spark would hash every text again to skip the empty ones.
-    totals = hashed.select("side", F.explode_outer("buckets").alias("bucket")).groupBy("side", "bucket").count()
+    # After an inner explode, or a filter on its output, Spark would split every text again to skip the empty ones.
+    # The generated code reads the following token from the array in place, without copying that to each row.
+    paired = texts.select("side", _tokens(F.col("text")).alias("tokens")).select("*", F.posexplode_outer("tokens"))
+    hashes = (F.when(token.isNotNull(), F.hash(token)) for token in (F.col("col"), F.expr("get(tokens, pos + 1)")))
+    hashed = paired.select("side", F.explode_outer(F.array(*_ngram_buckets(*hashes, buckets))).alias("bucket"))
+    totals = hashed.groupBy("side", "bucket").count()
     in_raw, in_trusted = counts = [1] * buckets, [0] * buckets
     for side, bucket, count in totals.collect():
         if bucket is not None:

@@ -46,10 +46,11 @@ def test_ratios_equal_those_of_unhashed_counts(spark):
 
     texts = ["the cat, the dog.", "the dog sat", "buy!!! NOW!!! the"]
     raw, trusted = Counter(sum(map(ngrams, texts), [])), Counter(sum(map(ngrams, texts[:2]), []))
-    in_raw = {gram: (count + 1) / (raw.total() + 5000) for gram, count in raw.items()}
+    in_raw = {gram: (count + 1) / (raw.total() + 4096) for gram, count in raw.items()}
     ratio = {gram: math.log((trusted[gram] + 5 * in_raw[gram]) / (trusted.total() + 5) / in_raw[gram]) for gram in raw}
     docs = documents_of(spark, texts)
-    found = rows_of(judge_quality(docs, fit_quality_model(docs, docs.where("doc_id < 2"), buckets=5000, prior=0.001)))
+    model = fit_quality_model(docs, docs.where("doc_id < 2"), buckets=4096, prior=5 / 4096)
+    found = rows_of(judge_quality(docs, model))
     expected = [sum(map(ratio.get, ngrams(text))) / len(ngrams(text)) for text in texts]
     assert [row.log_ratio for row in found] == pytest.approx(expected, abs=1e-5)
 
