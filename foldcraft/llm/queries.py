@@ -64,10 +64,11 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the :func:`standard_mix` takes from each document, beside its source's size and target.
 
-    Repeated rows are reported as one, with the copies of all.
+    Repeated rows and null ids get their own rows.
     """
     sizes = document_sizes(documents(spark, data_dir))
-    emitted = emit_copies(sizes, standard_mix(sizes)).groupBy("row", "source_size", "target", "rate")
+    numbered = sizes.withColumn("number", F.monotonically_increasing_id())
+    emitted = emit_copies(numbered, standard_mix(sizes)).groupBy("row", "source_size", "target", "rate")
     counted = emitted.agg(F.count("copy").alias("copies")).select("row.*", "*")
     return counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from foldcraft.llm.mixing import cyclic_weights, document_sizes, mix_sources, plan_mix
+from foldcraft.llm.queries import source_mix
 from foldcraft.operators import lookup
 from tests.llm.corpora import ODD_ROWS, SCHEMA, documents_of, odd_documents, words_of
 from tests.support import plan_of, table_of
@@ -46,6 +47,13 @@ def test_odd_rows_when_every_source_is_at_its_limit(spark):
     assert mixed.columns == docs.columns and Counter(mixed.collect()) == Counter(docs.collect() * 2)
 
 
+def test_the_report_keeps_repeated_rows_apart_and_within_the_limit(spark, tmp_path):
+    rows = [(1, "one two", "en", "a")] * 3 + [(None, "one", "en", "a")] * 2 + [(2, "w " * 40, "en", "b")]
+    table_of(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    report = source_mix(spark, str(tmp_path)).where("source = 'a'").select("doc_id", "size", "taken")
+    assert Counter(report.collect()) == {(1, 2, 4): 3, (None, 1, 2): 2}
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_is_taken_from_a_table_without_words(spark, texts):
     docs = documents_of(spark, texts)
