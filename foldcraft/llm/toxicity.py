@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcraft.llm.arrays import offsets_of, owners_of, ranges, run_offsets, sorted_sets
-from foldcraft.llm.rows import labelled_sample, texts_of
+from foldcraft.llm.rows import labelled_sample, text_hash, texts_of
 from foldcraft.llm.scratch import scratch_tables
 from foldcraft.llm.words import Words, map_texts, shingles, span_hashes, text_slices
 
@@ -134,6 +134,12 @@ def _strength(passages: Column) -> Column:
     return F.log1p(F.aggregate(passages, F.lit(0.0), lambda so_far, passage: so_far + passage["evidence"]))
 
 
+def _one_text_per_label(sample: DataFrame) -> DataFrame:
+    """Hold a stored sample with a unique ``row`` to its bound, however many rows share a labelled id."""
+    firsts = sample.groupBy("doc_id", "toxic").agg(F.min(F.struct(text_hash(), "row"))["row"].alias("row"))
+    return sample.join(F.broadcast(firsts.select("row")), "row", "left_semi").drop("row")
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """Leave out rows if earlier ones hold most of their min-hashes, or one text would outvote all others."""
 
@@ -224,11 +230,13 @@ def _calibrated(lexicon: Lexicon, scanned: DataFrame, lowest_score: float) -> tu
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1; other labels, null too, are ignored.
 
-    Without any labelled text, the model scores everything 0.5.
+    Of rows that share an id, one is used. Without any labelled text, the model scores everything 0.5.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     with scratch_tables(docs.sparkSession, "toxicity") as store:
-        sample = store(_without_near_copies(store(labelled_sample(docs, known, settings.max_labelled))))
+        labelled = labelled_sample(docs, known, settings.max_labelled)
+        labelled = store(labelled.withColumn("row", F.monotonically_increasing_id()))
+        sample = store(_without_near_copies(_one_text_per_label(labelled)))
         counts = _TermCounts.of(store(_count_terms(sample, settings.stem_bytes)), settings.max_terms)
         scanned = store(_left_out_scans(sample, counts, settings))
         candidates = [

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from foldcraft.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from foldcraft.llm.toxicity import ToxicitySettings, fit_toxicity, maximal_segments, score_toxicity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, REPEATABLE, documents_of, edited, odd_documents, prose, rows_of
 from tests.support import table_of
 
@@ -61,6 +61,16 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert row.score > 0.9
 
 
+def test_a_repeated_row_teaches_no_more_than_a_single_one(spark):
+    docs = documents_of(spark, (" ".join(text_of(seed, seed % 5 == 0)) for seed in range(100)))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    repeats = docs.where("doc_id = 0").selectExpr("*", "explode(sequence(1, 50)) AS copy").drop("copy")
+    settings = ToxicitySettings(evidence_bars=(7.0,))
+    plain, repeated = (fit_toxicity(rows, labels, settings) for rows in (docs, docs.union(repeats)))
+    assert repeated.lexicon.terms.tolist() == plain.lexicon.terms.tolist() != []
+    assert (repeated.intercept, repeated.slope) == pytest.approx((plain.intercept, plain.slope))
+
+
 def test_odd_rows(spark, model):
     found = score_toxicity(odd_documents(spark), model).collect()
     assert len(found) == len(ODD_ROWS) and all(0 < row.score < 0.1 and not row.passages for row in found)
