@@ -8,12 +8,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.llm.arrays import binary_parts
 from foldcraft.llm.quotient_filter import repeated_fingerprints
-from foldcraft.llm.rows import keep_rows, row_key, spread_join, text_hash, texts_of, with_group_totals
+from foldcraft.llm.rows import join_by_row, keep_rows, row_key, spread_join, text_hash, texts_of, with_group_totals
 from foldcraft.llm.scratch import scratch_tables
 from foldcraft.llm.words import map_texts
 from foldcraft.runtime import materialize
@@ -32,13 +32,16 @@ def _digests(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
     return map_texts(texts_of(docs, row_key(text_hash())), digest, schema)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a ``row`` number that tells even repeated rows apart. It is stable once the table is stored."""
+    return rows.withColumn("row", F.monotonically_increasing_id())
+
+
 def _verified(suspects: DataFrame) -> DataFrame:
     """Group rows by the bytes of their normalised text."""
-    totals = F.max("row_key").alias("keeper"), F.count("*").alias("group_size")
-    grouped = with_group_totals(suspects, ["digest", "normalised"], "row_key", *totals)
-    is_first_repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("digest")) == 1
-    kept = (F.col("row_key") == F.col("keeper")) & is_first_repeat
-    return grouped.select("row_key", "digest", "keeper", "group_size", kept.alias("kept"))
+    totals = F.max(F.struct("row_key", "row")).alias("last"), F.count("*").alias("group_size")
+    grouped = with_group_totals(suspects, ["digest", "normalised"], "row", *totals)
+    return grouped.selectExpr("row_key", "digest", "last.row_key AS keeper", "group_size", "row = last.row AS kept")
 
 
 def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
@@ -54,12 +57,13 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     if not 1 <= fingerprint_bits <= 64:
         raise ValueError("A fingerprint has from 1 to 64 bits.")
     with scratch_tables(docs.sparkSession, "exact-dedup") as store:
-        digests = store(_digests(docs, fingerprint_bits))
-        routed = store(spread_join(digests, repeated_fingerprints(digests, fingerprint_bits), "fingerprint", "row_key"))
-        repeated = routed.where("count > 1").groupBy("row_key").agg(F.first("digest").alias("digest"))
+        digests = store(_numbered(_digests(docs, fingerprint_bits)))
+        routed = store(spread_join(digests, repeated_fingerprints(digests, fingerprint_bits), "fingerprint", "row"))
+        per_key = F.first("digest").alias("digest"), F.count("*").alias("repeats")
+        repeated = store(routed.where("count > 1").groupBy("row_key").agg(*per_key))
         normalised = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-        suspects = texts_of(docs, row_key(text_hash())).join(repeated, "row_key")
-        suspects = store(suspects.select("row_key", "digest", normalised.cast("binary").alias("normalised")))
+        suspects = join_by_row(texts_of(docs, row_key(text_hash())), repeated).where("digest IS NOT NULL")
+        suspects = store(_numbered(suspects.select("row_key", "digest", normalised.cast("binary").alias("normalised"))))
         unique = routed.where("count IS NULL").selectExpr("row_key", "digest", "row_key", "1L", "true")
         verdicts = _verified(suspects).union(unique)
         columns = ("keeper.doc_id AS keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")

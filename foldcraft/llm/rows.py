@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.runtime import cluster_width
+from foldcraft.operators.lookup import MAX_SALTS, TABLE_BYTES, lookup_join
+from foldcraft.runtime import cluster_width, materialize
+
+# A row that is repeated this often is spread over many tasks in a join.
+FREQUENT_REPEATS = 1000
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -29,12 +33,31 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def join_by_row(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Left-join to a stored table that has one row per ``row_key``, with the number of its ``repeats`` in ``rows``.
+
+    The rows stay where they are if the table measures small enough to broadcast. Otherwise those of a frequent key are
+    dealt out by the partition that they come from, since repeated rows differ in nothing else.
+    """
+    commonest = table.where(F.col("repeats") >= FREQUENT_REPEATS).orderBy(F.desc("repeats")).limit(MAX_SALTS)
+    frequent = [key for (key,) in commonest.select(F.xxhash64("row_key")).collect()]
+    placed, table_bytes = rows.withColumn("origin", F.spark_partition_id()), table.selectExpr(TABLE_BYTES).first()[0]
+    return lookup_join(placed, table, "row_key", "origin", table_bytes, frequent).drop("origin")
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose verdict (``doc_id``, ``text_hash``, ``kept``) says so, untouched, and repeated ones once."""
-    kept = verdicts.where("kept").select(row_key(F.col("text_hash")))
-    rows = docs.select(row_key(text_hash()), F.struct("*").alias("row")).join(kept, "row_key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.col("row").dropFields("text").cast("string")))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    """Given a verdict (``doc_id``, ``text_hash``, ``kept``) for every row, those kept, and repeated ones once.
+
+    Only the verdicts that change something meet the texts. Repeats are merged in each task before they are shuffled.
+    """
+    totals = F.bool_or("kept").alias("kept"), F.count("*").alias("repeats")
+    changes = materialize(verdicts.groupBy(row_key(F.col("text_hash"))).agg(*totals).where("NOT kept OR repeats > 1"))
+    rows = join_by_row(docs.select(row_key(text_hash()), F.struct("*").alias("row")), changes)
+    untouched = rows.where("kept IS NULL").select("row.*")
+    if changes.where("kept").isEmpty():
+        return untouched
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    return untouched.union(rows.where("kept").groupBy("row_key").agg(first).select("row.*"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from foldcraft.llm import components
 from foldcraft.llm.arrays import from_varints, to_varints
-from foldcraft.llm.rows import spread_join, with_group_totals
+from foldcraft.llm.rows import join_by_row, keep_rows, row_key, spread_join, text_hash, with_group_totals
 from foldcraft.llm.scratch import SHUFFLE_CLEANUP, scratch_tables
 from foldcraft.llm.words import Words, text_slices
-from foldcraft.runtime import shared_folder
+from foldcraft.operators import lookup
+from foldcraft.runtime import materialize, shared_folder
 from foldcraft.sources import files
 from tests.llm.corpora import REPEATABLE, lowered, smallest_reachable, words_of
-from tests.support import table_of
+from tests.support import plan_of, table_of
 
 
 @REPEATABLE
@@ -56,6 +57,25 @@ def test_skew_safe_joins_equal_plain_ones(spark):
     assert sorted(totals.collect()) == sorted(rows.selectExpr("key", "id", "max(id) OVER (PARTITION BY key)").collect())
 
 
+def test_a_few_rows_are_dropped_without_shuffling_the_texts(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id) AS text", "map('key', id) AS origin")
+    kept = keep_rows(docs, docs.select("doc_id", text_hash(), F.expr("doc_id >= 10 AS kept")))
+    assert kept.collect() == docs.collect()[10:] and "hashpartitioning" not in plan_of(kept)
+
+
+def test_a_much_repeated_row_is_spread_over_the_tasks_of_a_large_join(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = session.range(0, 3200, 1, 32).selectExpr("7L AS doc_id", "'hot' AS text")
+    rows = materialize(docs.select(row_key(text_hash())))
+    joined = join_by_row(rows, materialize(rows.groupBy("row_key").agg(F.count("*").alias("repeats"))))
+    per_task = joined.select(F.spark_partition_id().alias("task"), "repeats").groupBy("task", "repeats").count()
+    repeats, sizes = zip(*per_task.select("repeats", "count").collect())
+    assert set(repeats) == {3200} and sum(sizes) == 3200 and max(sizes) < 1600
+
+
 def test_star_steps_alone_merge_chains_and_hubs(spark, monkeypatch):
     def oriented(edges):
         return edges.where("node != root").selectExpr("greatest(node, root) node", "least(node, root) root").distinct()

@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 
 from foldcraft.llm.exact_dedup import drop_exact_copies, exact_duplicates
 from foldcraft.llm.quotient_filter import CountingQuotientFilter
-from tests.llm.corpora import REPEATABLE, documents_of, lowered, odd_documents, prose, rows_of
+from foldcraft.operators import lookup
+from tests.llm.corpora import REPEATABLE, SCHEMA, documents_of, lowered, odd_documents, prose, rows_of
+from tests.support import table_of
 
 
 @REPEATABLE
@@ -46,5 +48,13 @@ def test_odd_rows(spark):
     assert [row.keep_id for row in found if row.group_size == 1 and row.kept] == [-7, 3, 4, 2**40, 2**40]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, 0])
+def test_of_a_much_repeated_row_one_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    staying = [(1, "alone", "en", "a"), (7, "hot", "de", "a"), (None, "no id", None, None)]
+    going = [(7, "hot", "en", "b")] * 1500 + [(2, "HOT", "en", "a")] * 2 + [(None, "no id", None, None)]
+    assert rows_of(drop_exact_copies(table_of(spark, going + staying, SCHEMA))) == staying
+
+
 def test_an_empty_table(spark):
     assert drop_exact_copies(documents_of(spark, [])).count() == 0
