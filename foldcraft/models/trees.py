@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,13 @@ class Member(NamedTuple):
     against_rest: int | None = None
 
 
+class Growth(NamedTuple):
+    """Learners with the same ``settings`` grow the same trees in the same order, and stop after so many ``trees``."""
+
+    settings: str
+    trees: int
+
+
 @dataclass(eq=False, kw_only=True)
 class TreeLearner(Learner):
     """Settings that all tree models have. ``balanced`` weighs the rows so that all classes count equally."""
@@ -56,6 +63,13 @@ class TreeLearner(Learner):
     def members(self, classes: int) -> list[Member]:
         """The MLlib estimators that make up this model. They follow from the settings alone."""
 
+    def growth(self) -> Growth:
+        return Growth(repr(self), 1)
+
+    def cut_from(self, grown: TreeModel) -> TreeModel:
+        """This learner's model, taken from one of the same :class:`Growth` with as many trees or more."""
+        return grown
+
     def _estimator(self, classifier: type, regressor: type, **params) -> Estimator:
         shared = {
             "maxDepth": MAX_DEPTH if self.max_depth is None else self.max_depth,
@@ -107,6 +121,14 @@ class Forest(TreeLearner):
             members.append(Member(estimator, trees / self.trees))
         return members
 
+    def growth(self) -> Growth:
+        has_whole_groves = self.trees % TREES_PER_GROVE == 0
+        return Growth(repr(replace(self, trees=0) if has_whole_groves else self), self.trees)
+
+    def cut_from(self, grown: TreeModel) -> TreeModel:
+        groves = grown.models[: max(self.trees // TREES_PER_GROVE, 1)]
+        return replace(grown, models=groves, shares=[grove.getNumTrees / self.trees for grove in groves])
+
 
 @dataclass(eq=False, kw_only=True)
 class Boosting(TreeLearner):
@@ -135,6 +157,23 @@ class Boosting(TreeLearner):
             for k in (range(classes) if classes > 2 else [None])
         ]
 
+    def growth(self) -> Growth:
+        return Growth(repr(replace(self, rounds=0)), self.rounds)
+
+    def cut_from(self, grown: TreeModel) -> TreeModel:
+        return replace(grown, models=[_first_rounds(model, self.rounds) for model in grown.models])
+
+
+def _first_rounds(model: Model, rounds: int) -> Model:
+    """A boosted model as it was after so many rounds. Only MLlib's JVM classes can be built from trees."""
+    if rounds == model.getNumTrees:
+        return model
+    whole = model._java_obj
+    build = getattr(SparkContext._jvm, whole.getClass().getName())
+    classes = [model.numClasses] if isinstance(model, classification.GBTClassificationModel) else []
+    start = build(model.uid, whole.trees()[:rounds], whole.treeWeights()[:rounds], model.numFeatures, *classes)
+    return model._copyValues(type(model)(start))
+
 
 def _as_vector(unordered: Sequence[int]) -> Column:
     """The features as a vector whose metadata marks label codes with so many levels. Unseen ones are a last level."""
@@ -238,6 +277,16 @@ class TreeTrainer(CountingTrainer):
             return class_label(number, len(classes)), F.expr(f"{weight} AS weight")
         return class_label(f"{number} = {against_rest}", 2), F.expr(f"{weight} AS weight")
 
+    def fit(self, trials: Sequence[Trial]) -> list[TreeModel]:
+        """Of trials that differ only in their number of trees, the largest is grown and the others are cut from it."""
+
+        def run_of(trial: Trial) -> tuple:
+            return trial.learner.growth().settings, trial.folds, trial.columns
+
+        largest = {run_of(trial): trial for trial in sorted(trials, key=lambda trial: trial.learner.growth().trees)}
+        grown = dict(zip(largest, super().fit(list(largest.values()))))
+        return [trial.learner.cut_from(grown[run_of(trial)]) for trial in trials]
+
     def fit_one(self, trial: Trial) -> TreeModel:
         classes, sizes = self.classes_of(trial), self.class_sizes(trial)
         members = trial.learner.members(len(sizes))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -19,7 +21,7 @@ from foldcraft.models.quadratic import minimise_quadratic
 from foldcraft.models.recipe import Bundle
 from foldcraft.models.registry import FAMILIAR_NAMES, FAMILIES, family_named
 from foldcraft.models.svm import SupportVectorMachine
-from foldcraft.models.trees import Forest, Tree
+from foldcraft.models.trees import Boosting, Forest, Tree
 from foldcraft.operators.frames import with_features
 from foldcraft.operators.preprocessing import Preprocessor
 from foldcraft.runtime import concurrently
@@ -141,6 +143,31 @@ def test_forests_ignore_the_stored_order_and_score_in_a_session_that_observes(sp
     assert by_id(models[0].transform(rows), "probability") == by_id(models[1].transform(rows), "probability")
 
 
+@pytest.mark.parametrize(
+    ("learner", "smaller"),
+    [
+        (Boosting(rounds=4, max_depth=2, row_share=0.8, feature_share=0.7), {"rounds": 2}),
+        (Boosting(task=CLASSIFICATION, rounds=3, max_depth=2), {"rounds": 2}),
+        (Forest(trees=50, max_depth=2), {"trees": 25}),
+    ],
+)
+def test_a_smaller_ensemble_is_cut_from_a_larger_one_and_equals_its_own_fit(spark, tmp_path, learner, smaller):
+    is_classifier = learner.task == CLASSIFICATION
+    rows = examples(spark, POINTS, GRADES, "string") if is_classifier else examples(spark, POINTS, AMOUNTS)
+    trials = [Trial(learner.with_settings(**smaller)), Trial(learner)]
+    with learner.trainer(rows) as trainer:
+        alone = trainer.fit_one(trials[0])
+        with patch.object(trainer, "fit_one", wraps=trainer.fit_one) as fit_one:
+            cut, whole = trainer.fit(trials)
+    fit_one.assert_called_once_with(trials[1])
+    save_model(spark, cut, str(tmp_path))
+
+    def outputs(model) -> list:
+        return by_id(model.transform(rows), "probabilities" if is_classifier else "prediction")
+
+    assert outputs(alone) == outputs(cut) == outputs(load_model(spark, str(tmp_path))) != outputs(whole)
+
+
 def test_a_network_trains_on_every_row_at_the_batch_size_asked_for(spark):
     rows = with_features(spark.range(25_001).selectExpr("id", "sin(id) AS x", "cos(id) AS label"), ["x"])
     model = Network(hidden=[2], passes=2, batch_size=30, partitions=1).fit(rows)
