@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import literal, stacked
 from foldcraft.functions.values import bin_number, number
 from foldcraft.operators.ordering import RowOrder
-from foldcraft.runtime import cluster_width
 
-# Sketched quantiles are off by at most one part in this many of the rows.
+# Sketches are merged in so many groups of partitions, each of which then passes on so many evenly spaced values.
+SKETCH_GROUPS = 64
+SKETCH_POINTS = 1000
+# A sketched quantile is off by at most 1 / SKETCH_ACCURACY + 0.5 / SKETCH_POINTS of the rows.
 SKETCH_ACCURACY = 10_000
-SKETCHES_PER_TASK_SLOT = 2
 
 
 def quantile_edges(df: DataFrame, values: Sequence[str], parts: int, n_rows: int | None = None) -> list[list[float]]:
@@ -37,19 +38,33 @@ def quantile_edges(df: DataFrame, values: Sequence[str], parts: int, n_rows: int
     return edges
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """One task merges the sketches of all partitions, so their number follows the cluster and not the data."""
-    return df.coalesce(SKETCHES_PER_TASK_SLOT * cluster_width(df.sparkSession))
+def partial_sketches(df: DataFrame, aggregates: Sequence[str]) -> DataFrame:
+    """The SQL ``aggregates`` of each group of partitions, so that no task has to merge the sketches of all of them."""
+    return df.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(*map(F.expr, aggregates))
+
+
+def quantile_sketch(value: str) -> str:
+    """A SQL aggregate for :func:`partial_sketches`: the number of values, and points that each stand for as many."""
+    middles = literal([(j + 0.5) / SKETCH_POINTS for j in range(SKETCH_POINTS)])
+    return f"struct(count({value}) AS n, percentile_approx({value}, {middles}, {SKETCH_ACCURACY}) AS points)"
+
+
+def merged_quantiles(sketch: str, shares: Sequence[float]) -> str:
+    """A SQL aggregate for the quantiles at positive ``shares`` of a :func:`quantile_sketch` column; nulls if empty."""
+    points = f"sort_array(flatten(collect_list(transform({sketch}.points, _x -> struct(_x AS x, {sketch}.n AS n)))))"
+    start = "struct(double(NULL) AS x, _share * aggregate(_points.n, 0L, (_sum, _n) -> _sum + _n) AS rest)"
+    advance = "IF(_at.rest > 0, struct(_point.x AS x, _at.rest - _point.n AS rest), _at)"
+    quantile = f"aggregate(_points, {start}, (_at, _point) -> {advance}).x"
+    return f"transform(array({points}), _points -> transform({literal(list(shares))}, _share -> {quantile}))[0]"
 
 
 def approx_quantile_edges(df: DataFrame, column: str, parts: int) -> list[float]:
     """Quantile edges from one pass with a sketch. Minimum and maximum are exact."""
     value = number(column)
-    shares = literal([j / parts for j in range(parts + 1)])
-    low, sketched, high = for_sketching(df).selectExpr(
-        f"min({value})", f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})", f"max({value})"
-    ).first()
-    return [] if low is None else [low, *sketched[1:-1], high]
+    groups = partial_sketches(df, [f"min({value}) AS low", f"{quantile_sketch(value)} AS q", f"max({value}) AS high"])
+    upper_edges = merged_quantiles("q", [j / parts for j in range(1, parts + 1)])
+    low, sketched, high = groups.selectExpr("min(low)", upper_edges, "max(high)").first()
+    return [] if low is None else [low, *sketched[:-1], high]
 
 
 def bin_by_edges(df: DataFrame, column: str, edges: Sequence[float], output: str = "bin") -> DataFrame:

@@ -12,6 +12,7 @@ from foldcraft.operators.distributions import histogram, kernel_density
 from foldcraft.operators.feature_scores import class_scores, linear_f_scores, mutual_information
 from foldcraft.operators.moments import pairwise_correlations
 from foldcraft.operators.profile import approx_profile, column_profile, describe, ranked_value_counts
+from foldcraft.operators.quantiles import approx_quantile_edges
 from tests.support import NAN, column_of, table_of
 
 
@@ -41,6 +42,18 @@ def test_profiles_of_an_empty_table(spark):
     assert ranked_value_counts(empty, ["x"]).isEmpty() and histogram(empty, "x", "id").isEmpty()
 
 
+def test_sketches_of_many_sorted_and_uneven_partitions_merge_within_their_error(spark):
+    table = spark.range(0, 150_000, numPartitions=150).where("id < 20000 OR id % 37 = 0 AND id < 140000")
+    values = np.sort(table.toPandas().id)
+    edges = approx_quantile_edges(table, "id", 20)
+    assert (edges[0], edges[-1]) == (values[0], values[-1])
+    assert_allclose(values.searchsorted(edges, "right") / len(values), np.linspace(0, 1, 21), atol=0.0007)
+    n_values, distinct, *quartiles = by_name(approx_profile(table, ["id"]))["id"]
+    assert n_values == len(values) and distinct == pytest.approx(len(values), rel=0.03)
+    assert_allclose(values.searchsorted(quartiles, "right") / len(values), [0.25, 0.5, 0.75], atol=0.0007)
+    assert approx_quantile_edges(table.where("id < 0"), "id", 20) == []
+
+
 def test_histograms_close_the_last_bin_and_list_empty_ones(spark):
     rows = [(0, "spread", x) for x in (0.0, 2.5, 7.5, 10.0, NAN)] + [(0, None, 3.0), (0, "gaps", None)]
     found = histogram(table_of(spark, rows, "id int, g string, x double"), "x", "g", 4).orderBy("g", "bin").collect()
