@@ -11,6 +11,7 @@ import math
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import batched
 from typing import Self
@@ -25,7 +26,7 @@ from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES, feature_level_counts, union_all
 from foldcraft.operators.metrics import metric_table
 from foldcraft.operators.ordering import seeded_hash
-from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently
+from foldcraft.runtime import CONCURRENT_ACTIONS, concurrently, materialized
 from foldcraft.stages import Fitted, Stage
 
 CLASSIFICATION = "classification"
@@ -164,6 +165,7 @@ class Trainer(ABC):
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         self.learner = learner
         self.spark = rows.sparkSession
+        self._resources = ExitStack()
         self.level_counts = feature_level_counts(rows)
         self.width = len(self.level_counts)
         self.fits_at_once = CONCURRENT_ACTIONS
@@ -183,7 +185,12 @@ class Trainer(ABC):
         self.close()
 
     def close(self) -> None:
-        """Release whatever the trainer holds in the executors' memory."""
+        """Release what the trainer holds in the executors' memory and in the shared folder. Its models stay valid."""
+        self._resources.close()
+
+    def _keep(self, table: DataFrame) -> DataFrame:
+        """Compute a table once, and keep it in the shared folder until the trainer is closed."""
+        return self._resources.enter_context(materialized(table))
 
     def classes_of(self, trial: Trial) -> Classes | None:
         """The classes among a trial's training rows; ``None`` for a regression."""

@@ -15,7 +15,6 @@ from foldcraft.models.base import CountingTrainer, Learner, Trial, chosen_featur
 from foldcraft.operators.batches import Summary, aggregate_batches, as_lists, as_matrix
 from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES
-from foldcraft.runtime import materialize
 
 MIN_ROWS_PER_TASK = 4096
 
@@ -86,10 +85,8 @@ class BlockTrainer(CountingTrainer):
         spread, self.tasks = self._spread(MIN_ROWS_PER_TASK)
         values = spread.selectExpr(f"concat({FEATURES}, array(double({label}), double({FOLD}))) AS `values`")
         # Passes read the cache. After a lost executor they read the checkpoint rather than repeat the shuffle.
-        self._blocks = materialize(values.mapInArrow(_pack, "block binary")).persist()
-
-    def close(self) -> None:
-        self._blocks.unpersist()
+        self._blocks = self._keep(values.mapInArrow(_pack, "block binary")).persist()
+        self._resources.callback(self._blocks.unpersist)
 
     def class_numbers(self, labels: Sequence) -> np.ndarray:
         """How the blocks write these labels."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import array_of
 from foldcraft.models.base import CountingTrainer, Learner, Predictor, Trainer, Trial, chosen_features, with_output
 from foldcraft.models.trees import MIN_ROWS_PER_TASK, class_label, writing_only
-from foldcraft.runtime import materialize
 
 
 @dataclass(eq=False, kw_only=True)
@@ -62,7 +61,7 @@ class EstimatorTrainer(CountingTrainer):
 
     def __init__(self, learner: Learner, rows: DataFrame) -> None:
         super().__init__(learner, rows)
-        self.rows = materialize(self._spread(MIN_ROWS_PER_TASK)[0])
+        self.rows = self._keep(self._spread(MIN_ROWS_PER_TASK)[0])
 
     def fit_one(self, trial: Trial) -> EstimatorModel:
         classes, estimator = self.classes_of(trial), trial.learner.estimator

@@ -13,7 +13,7 @@ from foldcraft.functions.sqltext import array_of, quoted
 from foldcraft.models.base import CountingTrainer, Learner, Predictor, Trainer, Trial, chosen_features
 from foldcraft.operators.frames import FEATURES
 from foldcraft.operators.neighbours import nearest_neighbours
-from foldcraft.runtime import concurrently, materialize
+from foldcraft.runtime import concurrently
 
 WEIGHTINGS = ("uniform", "distance")
 
@@ -102,7 +102,7 @@ class NeighboursTrainer(CountingTrainer):
 
         def join(search: tuple) -> DataFrame:
             widest = self.fit_one(max(sharing[search], key=lambda trial: trial.learner.k))
-            return materialize(widest.neighbours_of(self._fold_rows(search[0])))
+            return self._keep(widest.neighbours_of(self._fold_rows(search[0])))
 
         neighbours = dict(zip(sharing, concurrently(self.spark, join, sharing)))
         scored = []

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions.sqltext import array_of, literal
 from foldcraft.models.base import CLASSIFICATION, CountingTrainer, Learner, Predictor, Trainer, Trial, with_output
 from foldcraft.operators.frames import FEATURES
-from foldcraft.runtime import concurrently, materialize
+from foldcraft.runtime import concurrently
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
@@ -260,7 +260,7 @@ class TreeTrainer(CountingTrainer):
         spread, tasks = self._spread(MIN_ROWS_PER_TASK)
         self._unordered = [count if count < MAX_UNORDERED_LEVELS else 0 for count in self.level_counts]
         # Trees take a job per level. With the lineage cut, their tasks do not each carry the whole feature plan.
-        self.rows = materialize(spread.withColumn(FEATURES, _as_vector(self._unordered)))
+        self.rows = self._keep(spread.withColumn(FEATURES, _as_vector(self._unordered)))
         # Every MLlib fit caches its own binned copy of the rows, so fits overlap only while cores would be idle.
         cores = self.spark.sparkContext.defaultParallelism
         self.fits_at_once = min(math.ceil(4 * cores / tasks), self.fits_at_once)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -49,6 +50,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` a table for the length of a block, then remove the checkpoint that this call wrote."""
+    spark, kept = df.sparkSession, materialize(df)
+    written = spark._jvm.org.apache.hadoop.fs.Path(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    try:
+        yield kept
+    finally:
+        written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+
+
 def cluster_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large stage."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,10 +1,13 @@
-"""Results stay the same when tasks fail half way or cached data is lost."""
+"""Results stay the same when tasks fail half way, cached data is lost or checkpoints are released."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
+import pytest
 from numpy.testing import assert_allclose
 from pyspark import TaskContext
 
@@ -12,9 +15,11 @@ from foldcraft.models.base import Trial
 from foldcraft.models.linear import Ridge
 from foldcraft.models.network import Network
 from foldcraft.models.recipe import Recipe
+from foldcraft.models.trees import Tree
 from foldcraft.operators.folds import kfold, split_fold
 from foldcraft.operators.frames import with_features
 from foldcraft.operators.preprocessing import Preprocessor
+from foldcraft.runtime import materialize, materialized
 from tests.support import by_id
 
 
@@ -43,3 +48,28 @@ def test_training_gives_the_same_model_after_its_cache_is_lost(spark):
         before = trainer.fit_one(Trial(network))
         spark.catalog.clearCache()
         assert trainer.fit_one(Trial(network)).weights.tolist() == before.weights.tolist()
+
+
+def checkpoints(spark) -> set[Path]:
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+
+def test_a_failing_block_removes_its_own_checkpoint_and_not_that_of_its_input(spark):
+    stored = materialize(listings(spark))
+    before = checkpoints(spark)
+    with pytest.raises(LookupError), materialized(stored):
+        assert len(checkpoints(spark) - before) == 1
+        raise LookupError
+    assert checkpoints(spark) == before and stored.count() == 1200
+
+
+@pytest.mark.parametrize("learner", [Tree(label="price", max_depth=2), Network(label="price", hidden=[4], passes=1)])
+def test_models_outlive_the_checkpoints_of_their_trainer(spark, learner):
+    rows = materialize(with_features(listings(spark), ["price"]))
+    before = checkpoints(spark)
+    with learner.trainer(rows) as trainer:
+        model = trainer.fit_one(Trial(learner))
+        expected = by_id(model.transform(rows), "prediction")
+        assert checkpoints(spark) > before
+    assert checkpoints(spark) == before
+    assert by_id(model.transform(rows), "prediction") == expected
