@@ -14,7 +14,7 @@ from foldcraft.functions.sqltext import array_of, literal, quoted, unfused, uniq
 from foldcraft.operators.folds import FOLD, split_fold
 from foldcraft.operators.frames import ORIGIN_NUMBER, stack_sources, union_all, unstack_source
 from foldcraft.operators.vocabulary import Domain, Vocabulary, find_levels, level_cells
-from foldcraft.runtime import concurrently, materialize, summary_table
+from foldcraft.runtime import materialized, summary_table
 from foldcraft.stages import Fitted, Stage
 
 MODES = ("label", "one_hot", "binary", "auto")
@@ -102,21 +102,18 @@ class CategoricalEncoder(Stage):
         needs_order = self.binary or self.auto or self.label_by_appearance
         return find_levels(df, self._learned, (self.appearance_order or [self.id_col]) if needs_order else (), per)
 
-    def _vocabulary(self, df: DataFrame, levels: DataFrame) -> Vocabulary:
-        return Vocabulary.of(levels, [df.schema[name] for name in self._learned], self._by_appearance)
+    def _models(self, df: DataFrame, levels: Sequence[DataFrame]) -> list[EncoderModel]:
+        fields = [df.schema[name] for name in self._learned]
+        return [self._model(vocabulary) for vocabulary in Vocabulary.of_each(levels, fields, self._by_appearance)]
 
     def _fit(self, dataset: DataFrame) -> EncoderModel:
-        return self._model(self._vocabulary(dataset, self._find_levels(dataset)) if self._learned else Vocabulary([]))
+        return self._models(dataset, [self._find_levels(dataset)])[0] if self._learned else self._model(Vocabulary([]))
 
     def fit_per_fold(self, folded: DataFrame, folds: Sequence[int]) -> list[EncoderModel]:
-        if not self._learned:
+        if not (self._learned and folds):
             return super().fit_per_fold(folded, folds)
-        levels = materialize(self._find_levels(folded, FOLD))
-
-        def without(fold: int) -> EncoderModel:
-            return self._model(self._vocabulary(folded, split_fold(levels, fold)[0]))
-
-        return concurrently(folded.sparkSession, without, folds)
+        with materialized(self._find_levels(folded, FOLD)) as levels:
+            return self._models(folded, [split_fold(levels, fold)[0] for fold in folds])
 
     def _model(self, vocabulary: Vocabulary) -> EncoderModel:
         declared = [

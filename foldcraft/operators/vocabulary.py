@@ -22,7 +22,7 @@ from foldcraft.functions.values import MISSING_NUMBER, level, position_in
 from foldcraft.operators.frames import union_all
 from foldcraft.operators.lookup import MAX_SALTS, ROW_OVERHEAD_BYTES, lookup_join
 from foldcraft.operators.ordering import RowOrder
-from foldcraft.runtime import materialize
+from foldcraft.runtime import materialize, materialized
 
 MAX_INLINE_LEVELS = 256
 MAX_INLINE_BYTES = 64 << 10
@@ -105,27 +105,46 @@ class Vocabulary:
     ) -> Vocabulary:
         """Number what :func:`find_levels` found: in sorted order, or for some domains by first appearance."""
         first_seen = [F.min(FIRST_SEEN).alias(FIRST_SEEN)] if FIRST_SEEN in found.columns else []
-        levels = materialize(found.groupBy(*LEVEL_KEY).agg(F.sum("count").alias("count"), *first_seen))
-        domains, n_rows = cls._measure(levels, fields)
-        orders = [FIRST_SEEN if by_appearance(domain) else SORTED_ORDER for domain in domains]
-        return cls(cls._list_few(levels, domains, orders, n_rows), cls._number_large(levels, domains, orders))
+        with materialized(found.groupBy(*LEVEL_KEY).agg(F.sum("count").alias("count"), *first_seen)) as levels:
+            domains, n_rows = cls._measure(levels, fields)
+            orders = [FIRST_SEEN if by_appearance(domain) else SORTED_ORDER for domain in domains]
+            return cls(cls._list_few(levels, domains, orders, n_rows), cls._number_large(levels, domains, orders))
+
+    @classmethod
+    def of_each(
+        cls, parts: Sequence[DataFrame], fields: Sequence[StructField], by_appearance: Callable[[Domain], bool]
+    ) -> list[Vocabulary]:
+        """What :meth:`of` gives for each part, from the jobs of one call: every part's columns get their own slots."""
+        width = len(fields)
+        firsts = range(0, len(parts) * width, width)
+        found = union_all(part.withColumn("slot", F.col("slot") + first) for part, first in zip(parts, firsts))
+        whole = cls.of(found, list(fields) * len(parts), by_appearance)
+        return [whole._slice(first, first + width) for first in firsts]
+
+    def _slice(self, first: int, stop: int) -> Vocabulary:
+        domains = self.domains[first:stop]
+        if all(domain.is_small for domain in domains):
+            return Vocabulary(domains)
+        return Vocabulary(domains, _in_slots(self.table, range(first, stop)).withColumn("slot", F.col("slot") - first))
 
     @staticmethod
-    def _measure(levels: DataFrame, fields: Sequence[StructField]) -> tuple[list[Domain], int]:
+    def _measure(levels: DataFrame, fields: Sequence[StructField]) -> tuple[list[Domain], list[int]]:
         n_bytes = F.expr(f"sum(octet_length(text) + {ROW_OVERHEAD_BYTES})")
         sizes = levels.groupBy("slot").agg(F.count("*"), n_bytes, F.sum("count").alias("n_rows")).collect()
-        extents = {row.slot: row[1:3] for row in sizes}
+        extents, n_rows = {row.slot: row[1:3] for row in sizes}, {row.slot: row.n_rows for row in sizes}
         domains = [
             Domain(field.name, isinstance(field.dataType, NumericType), *extents.get(slot, (0, 0)))
             for slot, field in enumerate(fields)
         ]
-        return domains, sizes[0].n_rows if sizes else 0
+        return domains, [n_rows.get(slot, 0) for slot in range(len(fields))]
 
     @staticmethod
-    def _list_few(levels: DataFrame, domains: Sequence[Domain], orders: Sequence[str], n_rows: int) -> list[Domain]:
+    def _list_few(
+        levels: DataFrame, domains: Sequence[Domain], orders: Sequence[str], n_rows: list[int]
+    ) -> list[Domain]:
         """Fetch all levels of the small domains, and the at most ``MAX_SALTS`` frequent ones of each large domain."""
         is_small = F.col("slot").isin([slot for slot, domain in enumerate(domains) if domain.is_small])
-        few = levels.where(is_small | (F.col("count") >= n_rows / MAX_SALTS))
+        few = levels.where(is_small | F.expr(f"count >= {literal(n_rows)}[slot] / {MAX_SALTS}"))
         rows = few.selectExpr("*", "xxhash64(number) AS number_hash", "xxhash64(text) AS text_hash").collect()
         listed = []
         for slot, domain in enumerate(domains):

@@ -149,6 +149,24 @@ def test_one_pass_for_all_folds_learns_what_a_fit_per_fold_learns(spark):
         assert features.scaler.scales["size"] == pytest.approx(alone.scaler.scales["size"], rel=1e-9)
 
 
+def test_vocabularies_numbered_together_encode_like_those_of_a_fit_per_fold(spark, tmp_path, any_lookup):
+    rows = [(i, i % 3, f"v{i * i % 23}", 40 - i) for i in range(30)]
+    folded = table_of(spark, rows, "id int, kfold int, kind string, size int")
+    encoder = CategoricalEncoder(label=["kind"], binary=["size"])
+    first, second = encoder.fit_per_fold(folded, [2, 0])
+    save_model(spark, second, str(tmp_path / "encoder"))
+    together = [first, load_model(spark, str(tmp_path / "encoder"))]
+    for shared, alone in zip(together, Stage.fit_per_fold(encoder, folded, [2, 0]), strict=True):
+        assert sorted(shared.transform(folded).collect()) == sorted(alone.transform(folded).collect())
+
+
+def test_a_level_is_frequent_by_the_rows_of_its_own_training_folds(spark):
+    folded = spark.range(3300).selectExpr("id", "int(id < 300) AS kfold", "string(id) AS seller")
+    models = CategoricalEncoder(label=["seller"]).fit_per_fold(folded, [0, 1])
+    domains = [model.vocabulary.domain_of("seller") for model in models]
+    assert [(domain.size, len(domain.frequent)) for domain in domains] == [(300, 300), (3000, 0)]
+
+
 def test_other_fold_features_equal_those_of_one_fit_per_fold(spark):
     rows = [(i, i % 3, None if i == 4 else f"v{i * i % 17}", None if i == 5 else float(i * i % 11)) for i in range(20)]
     folded = table_of(spark, rows, "id int, kfold int, kind string, size double")
