@@ -19,6 +19,7 @@ from foldcraft.llm.rows import row_key, text_hash, texts_of, with_group_totals
 from foldcraft.llm.scratch import Store, scratch_tables
 from foldcraft.llm.totals import TotalsOf, map_with_totals
 from foldcraft.llm.words import Words, window_hashes
+from foldcraft.operators.lookup import lookup_join
 from foldcraft.runtime import materialize
 
 MAX_PERMUTATIONS = 128
@@ -190,6 +191,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Returns for each row ``doc_id``, the remaining ``text``, ``n_removed_paragraphs``, ``n_removed_passages``,
     ``removed_bytes`` and ``has_repeats``, which is also true where a repeated text stays. Other texts are unchanged,
     null included. No rows give no rows.
+
+    Texts are shuffled only if the cuts measure too large to broadcast. A much repeated row is then dealt out by the
+    partition that it comes from.
     """
     earlier = Window.partitionBy("row_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     keyed = spans.select(row_key(F.col("text_hash")), "start", "end", "kind")
@@ -205,7 +209,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     kept = "transform(gaps, gap -> string(substring(bytes, gap.resume + 1, gap.start - gap.resume)))"
     rest = f"transform(array(binary(text)), bytes -> concat_ws('', {kept}, string(substring(bytes, tail + 1))))[0]"
-    rows = texts_of(docs, row_key(text_hash())).join(cuts, "row_key", "left")
+    placed = texts_of(docs, row_key(text_hash()), F.spark_partition_id().alias("origin"))
+    rows = lookup_join(placed, cuts, "row_key", "origin")
     return rows.selectExpr("*", f"IF(tail IS NULL, text, {rest}) AS rest").selectExpr(
         "doc_id",
         "rest AS text",

@@ -4,10 +4,14 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from foldcraft.llm import crowds, families, totals
 from foldcraft.llm.families import Member
+from foldcraft.llm.rows import text_hash
 from foldcraft.llm.substring_dedup import BandIndex, remove_spans, repeated_spans
+from foldcraft.operators import lookup
+from foldcraft.runtime import materialize
 from tests.llm.corpora import (
     ODD_ROWS,
     PLAIN_TEXT,
@@ -22,6 +26,7 @@ from tests.llm.corpora import (
     smallest_reachable,
     words_of,
 )
+from tests.support import plan_of
 
 
 def plainly_cleaned(texts: list[str]) -> list[str]:
@@ -71,6 +76,29 @@ def test_bands_catch_pairs_at_the_threshold_and_few_far_below():
     assert sum(collide(30) for _ in range(1000)) <= 30
 
 
+def first_word_of_one_row(docs):
+    spans = docs.select("doc_id", text_hash()).where("doc_id = 7").distinct()
+    return spans.selectExpr("*", "0L AS start", "4L AS end", "'passage' AS kind")
+
+
+def test_a_few_spans_are_cut_without_shuffling_the_texts(spark):
+    docs = spark.range(10).selectExpr("id AS doc_id", "concat('cut ', id) AS text")
+    cleaned = remove_spans(docs, first_word_of_one_row(docs))
+    assert [row.text for row in rows_of(cleaned)][6:9] == ["cut 6", "7", "cut 8"]
+    assert "hashpartitioning" not in plan_of(cleaned)
+
+
+def test_a_much_repeated_row_is_cut_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = materialize(session.range(0, 3200, 1, 32).selectExpr("7L AS doc_id", "'cut hot' AS text"))
+    cleaned = remove_spans(docs, first_word_of_one_row(docs)).withColumn("task", F.spark_partition_id())
+    texts, sizes = zip(*cleaned.groupBy("task", "text").count().select("text", "count").collect())
+    assert set(texts) == {"hot"} and sum(sizes) == 3200 and max(sizes) < 1600
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = rows_of(remove_spans(docs, repeated_spans(docs)))
