@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldcraft.runtime import materialize, together
 from foldcraft.sources.tables import read_table, write_json_lines, write_parquet
@@ -20,8 +21,9 @@ def ingest_uploads(
     missing and extra columns as ``headers``. A rerun replaces all three, so no row is added twice.
     """
     lines = read_table(spark, lines_path)
-    parsed = materialize(parse_uploads(lines, columns, id_col))
-    is_accepted = parsed.status == "ok"
+    is_accepted = F.col("status") == "ok"
+    text_if_bad = F.when(~is_accepted, F.col("line_text"))
+    parsed = materialize(parse_uploads(lines, columns, id_col).withColumn("line_text", text_if_bad))
     together(
         spark,
         lambda: write_parquet(parsed.where(is_accepted).drop("line_text", "status"), f"{output_dir}/accepted"),
