@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.llm.arrays import GOLDEN, binary_column, list_sums, mix, offsets_of, ranges, sorted_sets
-from foldcraft.llm.rows import texts_of
+from foldcraft.llm.arrays import GOLDEN, binary_column, list_sums, mix, offsets_of, owners_of, ranges, sorted_sets
+from foldcraft.llm.leaf_search import constants_needed, shared_templates, token_hashes
+from foldcraft.llm.rows import row_key, text_hash, texts_of
+from foldcraft.llm.scratch import Store, scratch_tables
 from foldcraft.llm.totals import TotalsOf, map_with_totals
-from foldcraft.llm.words import Words
+from foldcraft.llm.words import Words, map_texts
+from foldcraft.operators.lookup import lookup_join
 from foldcraft.runtime import materialize
 
 WILDCARD = b"<*>"
@@ -24,67 +27,43 @@ class TemplateTree:
     """How lines are parsed into templates.
 
     The first level of the tree is a line's token count and the next are its ``leading_tokens``. A token with a digit
-    is a variable anywhere. In the leaf, the other tokens are cut into ``fields`` of equal length, of which up to
-    ``variable_fields`` may be generalised too, as long as a ``similarity`` share of all tokens stays constant.
+    is a variable anywhere. In the leaf, any other tokens may be generalised too, wherever they stand, as long as a
+    ``similarity`` share of all tokens stays constant.
 
-    A log parser compares each line with the templates that its leaf has so far. Here each line names all the
-    templates that it fits, and counts decide. So the result does not depend on the order of lines, and a leaf may
-    hold any share of the corpus, since it is never gathered in one task.
+    A log parser compares each line with the templates that its leaf has so far. Here a line is compared with all
+    lines of its leaf, so the result does not depend on their order.
     """
 
     leading_tokens: int = 2
-    fields: int = 5
-    variable_fields: int = 2
     similarity: float = 0.6
 
     def __post_init__(self) -> None:
-        if self.leading_tokens < 0 or not 0 <= self.variable_fields < self.fields or not 0 < self.similarity <= 1:
-            raise ValueError("A tree needs more fields than variable ones, and a similarity above 0 and at most 1.")
+        if self.leading_tokens < 0 or not 0 < self.similarity <= 1:
+            raise ValueError("A tree needs zero or more leading tokens, and a similarity above 0 and at most 1.")
 
-    def constant_parts(self) -> np.ndarray:
-        """One row per way to generalise, the least general first: flags for the leading tokens and each field."""
-        numbers = range(1, self.fields + 1)
-        variable = (chosen for count in range(self.variable_fields + 1) for chosen in combinations(numbers, count))
-        return np.array([[part not in chosen for part in range(self.fields + 1)] for chosen in variable])
+    @property
+    def exact_similarity(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator(1_000_000)
 
 
 class _ParsedLines:
-    """The lines of some texts. ``keys[line, way]`` hashes a template where it ``fits``; way 0 is the line verbatim."""
+    """The lines of some texts. Text ``i`` begins with line ``text_offsets[i]``, and ``lengths`` count tokens."""
 
-    def __init__(self, texts: pa.Array, tree: TemplateTree) -> None:
+    def __init__(self, texts: pa.Array) -> None:
         self._words = words = Words.of(texts, lower=False)
         self._byte_offsets, self._offsets = words.lines()
         self.text_offsets = self._byte_offsets.searchsorted(words.text_offsets)
-        lengths = np.diff(self._offsets)
-        digits = np.flatnonzero(np.frombuffer(words.data, np.uint8) - ord("0") < 10)
-        self._is_constant = np.ones(len(words.starts), bool)
-        self._is_constant[words.starts.searchsorted(digits, "right") - 1] = False
-
-        leading = np.minimum(lengths, tree.leading_tokens)[:, None]
-        part_ends = leading + (lengths[:, None] - leading) * np.arange(tree.fields + 1) // tree.fields
-        self._part_lengths, self._ways = np.diff(part_ends, prepend=0), tree.constant_parts()
-        parts = offsets_of(self._part_lengths.ravel())
-
-        def over_constants(values: np.ndarray) -> np.ndarray:
-            per_part = list_sums(values, parts).reshape(part_ends.shape)
-            return per_part @ self._ways.T.astype(per_part.dtype)
-
-        placed = mix(words.hashes() + ranges(1, lengths).view(np.uint64))
-        sums = np.column_stack([list_sums(placed, self._offsets), over_constants(placed * self._is_constant)])
-        self.keys = mix(sums + lengths[:, None].astype(np.uint64) * GOLDEN)
-        constant = np.column_stack([lengths, over_constants(self._is_constant)])
-        self.fits = constant / np.maximum(lengths, 1)[:, None] >= tree.similarity
+        self.lengths = np.diff(self._offsets)
 
-    def keys_by_text(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each template once for every text that has it."""
-        keys, _ = sorted_sets(self.keys[self.fits], offsets_of(self.fits.sum(axis=1))[self.text_offsets])
-        return keys, np.ones(len(keys), np.uint8)
+    def texts(self) -> pa.Array:
+        """Each line with its line break."""
+        return binary_column(self._words.data, self._byte_offsets)
 
-    def template(self, line: int, way: int) -> bytes:
+    def template(self, line: int, places: bytes | None) -> bytes:
+        """The line with only the tokens at the set bits of ``places``, or with all if there are no places."""
         tokens = self._words.data[self._byte_offsets[line] : self._byte_offsets[line + 1]].split()
-        if way:
-            in_constant_part = np.repeat(self._ways[way - 1], self._part_lengths[line])
-            is_constant = self._is_constant[self._offsets[line] : self._offsets[line + 1]] & in_constant_part
+        if places:
+            is_constant = np.unpackbits(np.frombuffer(places, np.uint8), count=len(tokens), bitorder="little")
             tokens = [token if constant else WILDCARD for token, constant in zip(tokens, is_constant)]
         return b" ".join(tokens)
 
@@ -97,12 +76,82 @@ class _ParsedLines:
         return binary_column(np.delete(data, last_breaks), offsets_of(np.maximum(sizes - 1, 0)))
 
 
+class _HashedLines(_ParsedLines):
+    """The three rows of ``keys`` hash the ``filled`` lines: verbatim, as patterns without digit tokens, and by leaf."""
+
+    def __init__(self, texts: pa.Array, tree: TemplateTree) -> None:
+        super().__init__(texts)
+        hashes, self._is_word = token_hashes(self._words)
+        places = ranges(1, self.lengths)
+        placed = mix(hashes + places.view(np.uint64))
+        masked = placed * self._is_word
+        parts = placed, masked, masked * (places <= tree.leading_tokens)
+        sums = np.array([list_sums(part, self._offsets) for part in parts])
+        self.filled = np.flatnonzero(self.lengths)
+        kinds = (3 * self.lengths + np.arange(3)[:, None]).astype(np.uint64)
+        self.keys = mix(sums + kinds * GOLDEN)[:, self.filled]
+        needed = constants_needed(self.lengths, tree.exact_similarity)
+        self.has_pattern = (list_sums(self._is_word, self._offsets) >= needed)[self.filled]
+
+    def keys_by_text(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each key once for every text that has it."""
+        keys, _ = sorted_sets(self.keys.T.ravel(), 3 * self.filled.searchsorted(self.text_offsets))
+        return keys, np.ones(len(keys), np.uint8)
+
+    def word_places(self, line: int) -> bytes:
+        return np.packbits(self._is_word[self._offsets[line] : self._offsets[line + 1]], bitorder="little").tobytes()
+
+
+def _suspect_lines(docs: DataFrame, min_documents: int, tree: TemplateTree, store: Store) -> DataFrame:
+    """The lines of the leaves that enough rows reach.
+
+    Those that recur verbatim or but for their digit tokens have that template's ``places``, and the others a ``row``.
+    """
+
+    def explode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _HashedLines(batch["text"], tree).keys_by_text()
+
+    def select(batch: pa.RecordBatch, totals_of: TotalsOf) -> dict:
+        lines = _HashedLines(batch["text"], tree)
+        verbatim, masked, crowded = totals_of(lines.keys.ravel()).reshape(lines.keys.shape) >= min_documents
+        suspect = verbatim | crowded & lines.has_pattern
+        chosen, (_, patterns, leaves) = lines.filled[suspect], lines.keys.view(np.int64)[:, suspect]
+        text, generalised = owners_of(lines.text_offsets)[chosen], (masked & ~verbatim)[suspect]
+        places = [lines.word_places(line) if wanted else None for line, wanted in zip(chosen, generalised)]
+        return {
+            "doc_id": batch["doc_id"].take(text),
+            "text_hash": batch["text_hash"].take(text),
+            "row": pa.array(batch["row"].to_numpy()[text], mask=masked[suspect]),
+            "line": chosen - lines.text_offsets[text],
+            "leaf": leaves,
+            "pattern": patterns,
+            "places": pa.array(places, pa.binary()),
+            "text": lines.texts().take(chosen),
+        }
+
+    rows = texts_of(docs, text_hash(), F.monotonically_increasing_id().alias("row"))
+    schema = "doc_id long, text_hash long, row long, line long, leaf long, pattern long, places binary, text binary"
+    return map_with_totals(rows, explode, select, schema, store).withColumn("text", F.expr("string(text)"))
+
+
+def _template_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
+    """For each ``row_key`` that loses lines, the ``drops``: their numbers and their templates' constant places."""
+    with scratch_tables(docs.sparkSession, "line-templates") as store:
+        with scratch_tables(docs.sparkSession, "line-counts") as store_briefly:
+            lines = store(_suspect_lines(docs, min_documents, tree, store_briefly))
+        shared = shared_templates(lines, min_documents, tree.exact_similarity, store)
+        variants = lines.where("row IS NOT NULL").drop("places").join(shared, "pattern")
+        dropped = lines.where("row IS NULL").unionByName(variants).groupBy(row_key(F.col("text_hash")))
+        return materialize(dropped.agg(F.expr("collect_set(struct(line, places)) AS drops")))
+
+
 def drop_template_lines(docs: DataFrame, min_documents: int = 5, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Remove from every text all lines that fit a template which at least ``min_documents`` rows share.
 
     Lines end at a line feed, and tokens at ASCII white space. Returns for each row ``doc_id``, the remaining ``text``,
-    ``n_lines`` (with a token), ``n_dropped_lines`` and ``templates``, the most specific recurring one of each dropped
-    line. Blank lines stay, and a line repeated within a text counts once.
+    ``n_lines`` (with a token), ``n_dropped_lines`` and ``templates``, a recurring one for each dropped line: the line
+    itself, or else the line without its digit tokens, or else what it shares with lines close to it. Blank lines stay,
+    and a line repeated within a text counts once.
 
     A null text is empty. Repeated rows count as so many documents, and null ids are passed on. Other columns are
     ignored, and no rows give no rows.
@@ -110,24 +159,24 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 5, tree: TemplateT
     if min_documents < 2:
         raise ValueError("A template recurs in two documents or more.")
 
-    def drop(batch: pa.RecordBatch, totals_of: TotalsOf) -> dict:
-        lines = _ParsedLines(batch["text"], tree)
-        recurs = lines.fits.copy()
-        recurs[lines.fits] = totals_of(lines.keys[lines.fits]) >= min_documents
-        dropped = recurs.any(axis=1)
-        templates = pa.array(map(lines.template, np.flatnonzero(dropped), recurs[dropped].argmax(axis=1)), pa.binary())
-        counts = list_sums(dropped, lines.text_offsets)
+    def drop(batch: pa.RecordBatch) -> dict:
+        lines = _ParsedLines(batch["text"])
+        counts = batch["drops"].value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        numbers, places = batch["drops"].flatten().flatten()
+        dropped = numbers.to_numpy() + np.repeat(lines.text_offsets[:-1], counts)
+        kept = np.ones(len(lines.lengths), bool)
+        kept[dropped] = False
+        templates = pa.array(map(lines.template, dropped, places.to_pylist()), pa.binary())
         return {
             "doc_id": batch["doc_id"],
-            "text": lines.joined(~dropped),
-            "n_lines": list_sums(lines.fits[:, 0], lines.text_offsets),
+            "text": lines.joined(kept),
+            "n_lines": list_sums(lines.lengths > 0, lines.text_offsets),
             "n_dropped_lines": counts,
             "templates": pa.ListArray.from_arrays(offsets_of(counts), templates),
         }
 
-    def explode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return _ParsedLines(batch["text"], tree).keys_by_text()
-
+    placed = texts_of(docs, row_key(text_hash()), F.spark_partition_id().alias("origin"))
+    rows = lookup_join(placed, _template_lines(docs, min_documents, tree), "row_key", "origin")
     schema = "doc_id long, text binary, n_lines long, n_dropped_lines long, templates array<binary>"
-    cleaned = map_with_totals(texts_of(docs), explode, drop, schema, materialize)
+    cleaned = map_texts(rows.selectExpr("doc_id", "text", "sort_array(drops) AS drops"), drop, schema)
     return cleaned.withColumns({"text": F.expr("string(text)"), "templates": F.col("templates").cast("array<string>")})

@@ -4,20 +4,22 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from foldcraft.llm import totals
+import pytest
+
+from foldcraft.llm import leaf_search, totals
 from foldcraft.llm.line_templates import drop_template_lines
 from tests.llm.corpora import ODD_ROWS, PLAIN_TEXT, documents_of, odd_documents, prose, rows_of, words_of
 
 
 def templates_of(line: str) -> set[tuple]:
     tokens = words_of(line)
-    rest = max(len(tokens) - 2, 0)
-    fields = [range(2 + rest * field // 5, 2 + rest * (field + 1) // 5) for field in range(5)]
+    words = [place for place, token in enumerate(tokens) if not re.search("[0-9]", token)]
+    free = [place for place in words if place >= 2]
     found = {tuple(tokens)}
-    for chosen in (chosen for count in range(3) for chosen in combinations(fields, count)):
-        variable = {place for place, token in enumerate(tokens) if re.search("[0-9]", token)}.union(*chosen)
-        if 10 * len(variable) <= 4 * len(tokens):
-            found.add(tuple(None if place in variable else token for place, token in enumerate(tokens)))
+    for variable in (chosen for count in range(len(free) + 1) for chosen in combinations(free, count)):
+        constant = set(words) - set(variable)
+        if constant and 10 * len(constant) >= 6 * len(tokens):
+            found.add(tuple(token if place in constant else None for place, token in enumerate(tokens)))
     return found if tokens else set()
 
 
@@ -34,6 +36,32 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert found[0].templates == ["Posted by <*> in the forum <*> with love", "Page <*> of this site", "The end"]
 
 
+def test_variable_tokens_may_be_scattered_over_the_line(spark):
+    def line(seed: int, names: list[str]) -> str:
+        words = prose(seed, 60)
+        words[5::12] = names
+        return " ".join(words)
+
+    in_five, in_four = ([line(rows, prose(100 + row, 5)) for row in range(rows)] for rows in (5, 4))
+    in_four[0] += "\n" + line(4, prose(200, 5))
+    found = rows_of(drop_template_lines(documents_of(spark, in_five + in_four)))
+    assert [row.text for row in found] == [""] * 5 + in_four
+    assert found[0].templates == [line(5, ["<*>"] * 5)]
+
+
+@pytest.mark.parametrize("tile_patterns", [4, 1000])
+def test_common_words_vary_too_however_a_leaf_is_tiled(spark, monkeypatch, tile_patterns):
+    monkeypatch.setattr(leaf_search, "TILE_PATTERNS", tile_patterns)
+    lines = [" ".join(["of", "the", *prose(seed, 8, vocabulary=5)]) for seed in range(250)]
+    counts = Counter(each for line in lines for each in templates_of(line))
+    recurring = [{each for each in templates_of(line) if counts[each] >= 5} for line in lines]
+    found = rows_of(drop_template_lines(documents_of(spark, lines)))
+    assert [row.text for row in found] == ["" if shared else line for line, shared in zip(lines, recurring)]
+    for row, shared in zip(found, recurring):
+        assert set(row.templates) <= {" ".join(token or "<*>" for token in each) for each in shared}
+    assert any(recurring) and not all(recurring)
+
+
 def test_dropped_lines_equal_those_of_plain_counting(spark, monkeypatch):
     monkeypatch.setattr(totals, "BLOCK_BYTES", 2000)
     lines = [" ".join(prose(seed, seed % 11, vocabulary=5)).replace("u", f"n{seed % 7}") for seed in range(1500)]
@@ -51,5 +79,9 @@ def test_odd_rows(spark):
     assert Counter(row[:2] for row in found) == Counter(expected)
 
 
+def test_a_table_without_tokens(spark):
+    assert [row.text for row in rows_of(drop_template_lines(documents_of(spark, [None, " \n"])))] == ["", " \n"]
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(documents_of(spark, [])).count() == 0
