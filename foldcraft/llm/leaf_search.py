@@ -34,8 +34,8 @@ def token_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), is_word
 
 
-def constants_needed(counts: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """How many of so many tokens a template must keep: a ``similarity`` share, and one at least."""
+def _constants_needed(counts: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """How many of so many digit-free tokens a template must keep: a ``similarity`` share, and one at least."""
     return np.maximum(-(-counts * similarity.numerator // similarity.denominator), 1)
 
 
@@ -94,7 +94,7 @@ def _tiles(texts: pa.Array, holders: pa.Array, similarity: Fraction) -> Iterator
     columns = token_hashes(words)
     for start, end, rows in zip(words.offsets, words.offsets[1:], holders.to_pylist()):
         tokens, is_word = (column[start:end].reshape(len(rows), -1) for column in columns)
-        yield _Tile(tokens, is_word, constants_needed(np.full(len(rows), tokens.shape[1]), similarity), rows)
+        yield _Tile(tokens, is_word, _constants_needed(is_word.sum(axis=1), similarity), rows)
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

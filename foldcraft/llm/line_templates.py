@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.llm.arrays import GOLDEN, binary_column, list_sums, mix, offsets_of, owners_of, ranges, sorted_sets
-from foldcraft.llm.leaf_search import constants_needed, shared_templates, token_hashes
+from foldcraft.llm.leaf_search import shared_templates, token_hashes
 from foldcraft.llm.rows import row_key, text_hash, texts_of
 from foldcraft.llm.scratch import Store, scratch_tables
 from foldcraft.llm.totals import TotalsOf, map_with_totals
@@ -28,7 +28,7 @@ class TemplateTree:
 
     The first level of the tree is a line's token count and the next are its ``leading_tokens``. A token with a digit
     is a variable anywhere. In the leaf, any other tokens may be generalised too, wherever they stand, as long as a
-    ``similarity`` share of all tokens stays constant.
+    ``similarity`` share of the tokens without a digit stays constant. A line that has none recurs only verbatim.
 
     A log parser compares each line with the templates that its leaf has so far. Here a line is compared with all
     lines of its leaf, so the result does not depend on their order.
@@ -90,8 +90,7 @@ class _HashedLines(_ParsedLines):
         self.filled = np.flatnonzero(self.lengths)
         kinds = (3 * self.lengths + np.arange(3)[:, None]).astype(np.uint64)
         self.keys = mix(sums + kinds * GOLDEN)[:, self.filled]
-        needed = constants_needed(self.lengths, tree.exact_similarity)
-        self.has_pattern = (list_sums(self._is_word, self._offsets) >= needed)[self.filled]
+        self.has_pattern = list_sums(self._is_word, self._offsets)[self.filled] > 0
 
     def keys_by_text(self) -> tuple[np.ndarray, np.ndarray]:
         """Each key once for every text that has it."""

@@ -18,7 +18,7 @@ def templates_of(line: str) -> set[tuple]:
     found = {tuple(tokens)}
     for variable in (chosen for count in range(len(free) + 1) for chosen in combinations(free, count)):
         constant = set(words) - set(variable)
-        if constant and 10 * len(constant) >= 6 * len(tokens):
+        if constant and 10 * len(constant) >= 6 * len(words):
             found.add(tuple(token if place in constant else None for place, token in enumerate(tokens)))
     return found if tokens else set()
 
@@ -49,6 +49,24 @@ def test_variable_tokens_may_be_scattered_over_the_line(spark):
     assert found[0].templates == [line(5, ["<*>"] * 5)]
 
 
+def test_tokens_with_digits_do_not_count_against_a_template(spark):
+    names = prose(7, 10)
+    # Made-up boilerplate.
+    texts = [
+        f"Last updated 2024-03-0{row} 12:00:0{row}\n{row} {row}.5 {row}%\n"
+        f"Posted by {names[row]} in the forum {names[row + 5]} on 2024-03-0{row} with much love\n"
+        f"Seen by {names[row]} on {row}/3 at {row}:00 +0{row} #{row}"
+        for row in range(5)
+    ]
+    found = rows_of(drop_template_lines(documents_of(spark, texts)))
+    assert [row.text for row in found] == [f"{row} {row}.5 {row}%" for row in range(5)]
+    assert found[0].templates == [
+        "Last updated <*> <*>",
+        "Posted by <*> in the forum <*> on <*> with much love",
+        "Seen by <*> on <*> at <*> <*> <*>",
+    ]
+
+
 @pytest.mark.parametrize("tile_patterns", [4, 1000])
 def test_common_words_vary_too_however_a_leaf_is_tiled(spark, monkeypatch, tile_patterns):
     monkeypatch.setattr(leaf_search, "TILE_PATTERNS", tile_patterns)
