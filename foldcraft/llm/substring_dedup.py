@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcraft.llm.arrays import GOLDEN, mix, offsets_of, ranges, sorted_sets, true_runs
+from foldcraft.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_offsets, sorted_sets, true_runs
 from foldcraft.llm.crowds import join_across_crowds
 from foldcraft.llm.families import SET_SCHEMA, Member, exact_threshold, link_sets, set_columns
 from foldcraft.llm.rows import row_key, text_hash, texts_of, with_group_totals
 from foldcraft.llm.scratch import Store, scratch_tables
 from foldcraft.llm.totals import TotalsOf, map_with_totals
 from foldcraft.llm.words import Words, window_hashes
+from foldcraft.llm.words import shingles as padded_shingles
 from foldcraft.operators.lookup import lookup_join
 from foldcraft.runtime import materialize
 
@@ -27,6 +28,7 @@ SHINGLES_PER_PRODUCT = 4096
 # Shingle counts only rule out text that nothing else resembles. Confusing two shingles lets more text through.
 FREQUENCY_KEY_BYTES = 4
 SPAN_SCHEMA = "doc_id long, text_hash long, start long, end long"
+LINES_SCHEMA = "lines array<struct<start: long, end: long, place: long, words: long>>"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,8 @@ class _Windows:
 
     def __init__(self, batch: pa.RecordBatch, width: int) -> None:
         self.words, self._batch, self._width = Words.of(batch["text"]), batch, width
-        self.hashes = window_hashes(self.words.hashes(), width)
+        self.word_hashes = self.words.hashes()
+        self.hashes = window_hashes(self.word_hashes, width)
         self.per_text = np.maximum(np.diff(self.words.offsets) - width + 1, 0)
         self.places = ranges(self.words.offsets[:-1], self.per_text)
 
@@ -85,21 +88,73 @@ class _Windows:
         return identity | {"start": starts + shift, "end": ends + shift}
 
 
+class _Lines:
+    """The lines that have a word. ``keys`` are the shingles of the texts, then the lines too short to have one."""
+
+    def __init__(self, batch: pa.RecordBatch, width: int) -> None:
+        self.windows = windows = _Windows(batch, width)
+        byte_offsets, offsets = windows.words.lines()
+        filled = np.flatnonzero(np.diff(offsets))
+        self._starts, self._ends, self._width = byte_offsets[filled], byte_offsets[filled + 1], width
+        self._lengths = np.diff(offsets)[filled]
+        self._offsets = offsets_of(self._lengths)
+        self._texts = windows.words.text_offsets.searchsorted(self._starts, "right") - 1
+        self._tiny = np.flatnonzero(self._lengths < width)
+        words = windows.word_hashes[ranges(self._offsets[self._tiny], self._lengths[self._tiny])]
+        self._tiny_keys, _ = padded_shingles(words, offsets_of(self._lengths[self._tiny]), width)
+        self.keys = np.concatenate([windows.hashes[windows.places], self._tiny_keys])
+
+    def counts(self, totals_of: TotalsOf) -> np.ndarray:
+        """How often the corpus holds each window, and after those each line that is shorter than a window."""
+        counts = np.zeros(len(self.windows.hashes), np.uint64)
+        counts[self.windows.places], tiny = np.split(totals_of(self.keys), [len(self.windows.places)])
+        return np.concatenate([counts, tiny])
+
+    def _paragraphs(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first line of each paragraph, the line after its last, and whether it is an excerpt of a block."""
+        lines, is_long = np.arange(len(self._lengths)), self._lengths >= min_words
+        edges = run_offsets(2 * (self._texts + np.cumsum(is_long)) - is_long)
+        is_block = (np.diff(edges) > 1) & (np.diff(self._offsets[edges]) >= min_words)
+        enough = self._offsets.searchsorted(self._offsets[:-1] + min_words)
+        has_excerpt = ~is_long & (enough <= np.repeat(edges[1:], np.diff(edges)))
+        firsts = np.concatenate([lines, edges[:-1][is_block], lines[has_excerpt]])
+        stops = np.concatenate([lines + 1, edges[1:][is_block], enough[has_excerpt]])
+        return firsts, stops, np.arange(len(firsts)) >= len(firsts) - has_excerpt.sum()
+
+    def _listed(self, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The column of ``LINES_SCHEMA``. A line's ``place`` counts the lines with a word before it in its text."""
+        lines = ranges(firsts, stops - firsts)
+        spans = self.windows.spans(self._starts[lines], self._ends[lines])
+        places = lines - self._texts.searchsorted(self._texts[lines])
+        fields = {"start": spans["start"], "end": spans["end"], "place": places, "words": self._lengths[lines]}
+        return pa.ListArray.from_arrays(offsets_of(stops - firsts), pa.record_batch(fields).to_struct_array())
+
+    def sets(self, counts: np.ndarray, min_words: int, threshold: Fraction) -> pa.Table:
+        """The paragraphs with enough repeated shingles to reach the threshold."""
+        firsts, stops, is_excerpt = self._paragraphs(min_words)
+        sizes = self._offsets[stops] - self._offsets[firsts] - self._width + 1
+        starts = np.where(sizes > 0, self._offsets[firsts], len(self.windows.hashes) + self._tiny.searchsorted(firsts))
+        sizes, repeated = np.maximum(sizes, 1), offsets_of(counts > 1)
+        can_link = (repeated[starts + sizes] - repeated[starts]) * threshold.denominator >= sizes * threshold.numerator
+        firsts, stops, starts, sizes = (values[can_link] for values in (firsts, stops, starts, sizes))
+
+        places = ranges(starts, sizes)
+        hashes = np.concatenate([self.windows.hashes, self._tiny_keys])[places]
+        # An excerpt's shingles are tied to their line, or overlapping excerpts would chain a block into one component.
+        line_numbers = self._offsets.searchsorted(places, "right") - np.repeat(firsts, sizes)
+        hashes += (line_numbers * np.repeat(is_excerpt[can_link], sizes)).astype(np.uint64) * GOLDEN
+        sets = set_columns(*sorted_sets(hashes, offsets_of(sizes), counts[places]), threshold)
+        spans = self.windows.spans(self._starts[firsts], self._ends[stops - 1])
+        table = pa.table(spans | sets | {"lines": self._listed(firsts, stops)})
+        return table.filter(table["signature"].is_valid())
+
+
 def _shared_text(docs: DataFrame, min_words: int, shingle_words: int, threshold: Fraction, store: Store) -> DataFrame:
     """The paragraphs, as sets, and the stretches, as ``text``, whose shingles repeat enough for a match."""
 
     def explode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        windows = _Windows(batch, shingle_words)
-        return windows.hashes[windows.places], np.ones(len(windows.places), np.uint8)
-
-    def paragraphs(windows: _Windows, counts: np.ndarray) -> pa.Table:
-        byte_offsets, offsets = windows.words.lines()
-        long = np.flatnonzero(np.diff(offsets) >= min_words)
-        lengths = np.diff(offsets)[long] - shingle_words + 1
-        places = ranges(offsets[long], lengths)
-        sets = sorted_sets(windows.hashes[places], offsets_of(lengths), counts[places])
-        table = pa.table(windows.spans(byte_offsets[long], byte_offsets[long + 1]) | set_columns(*sets, threshold))
-        return table.filter(table["signature"].is_valid())
+        keys = _Lines(batch, shingle_words).keys
+        return keys, np.ones(len(keys), np.uint8)
 
     def stretches(windows: _Windows, counts: np.ndarray) -> pa.Table:
         firsts, stops = true_runs(counts > 1)
@@ -109,20 +164,28 @@ def _shared_text(docs: DataFrame, min_words: int, shingle_words: int, threshold:
         return pa.table(windows.spans(starts, ends) | {"text": texts})
 
     def select(batch: pa.RecordBatch, totals_of: TotalsOf) -> dict:
-        windows = _Windows(batch, shingle_words)
-        counts = windows.totals(totals_of)
-        both = pa.concat_tables([paragraphs(windows, counts), stretches(windows, counts)], promote_options="default")
+        lines = _Lines(batch, shingle_words)
+        windows, counts = lines.windows, lines.counts(totals_of)
+        tables = lines.sets(counts, min_words, threshold), stretches(windows, counts[: len(windows.hashes)])
+        both = pa.concat_tables(tables, promote_options="default")
         return dict(zip(both.column_names, both.columns))
 
     rows = texts_of(docs, text_hash(), F.lit(0).alias("start"))
-    schema = f"{SPAN_SCHEMA}, {SET_SCHEMA}, text binary"
+    schema = f"{SPAN_SCHEMA}, {SET_SCHEMA}, {LINES_SCHEMA}, text binary"
     return map_with_totals(rows, explode, select, schema, store, FREQUENCY_KEY_BYTES)
 
 
-def _later_paragraphs(paragraphs: DataFrame, index: BandIndex, threshold: Fraction, store: Store) -> DataFrame:
+def _later_paragraphs(
+    paragraphs: DataFrame, min_words: int, index: BandIndex, threshold: Fraction, store: Store
+) -> DataFrame:
+    """The lines of paragraphs that an earlier document has, where adjacent ones add up to ``min_words``."""
     linked = link_sets(paragraphs, index, threshold, store)
     grouped = with_group_totals(linked, ["component"], "row", F.min("doc_id").alias("kept_in"))
-    return grouped.where("NOT doc_id <=> kept_in").select("doc_id", "text_hash", "start", "end", "kept_in")
+    later = grouped.where("NOT doc_id <=> kept_in").select("doc_id", "text_hash", F.inline("lines"), "kept_in")
+    lines = later.groupBy(later.columns[:-1]).agg(F.min("kept_in").alias("kept_in"))
+    runs = lines.withColumn("run", F.expr("place - row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY place)"))
+    sized = runs.withColumn("run_words", F.expr("sum(words) OVER (PARTITION BY doc_id, text_hash, run)"))
+    return sized.where(F.col("run_words") >= min_words).select("doc_id", "text_hash", "start", "end", "kept_in")
 
 
 def _later_passages(stretches: DataFrame, min_words: int, store: Store) -> DataFrame:
@@ -153,9 +216,12 @@ def repeated_spans(
 ) -> DataFrame:
     """Find the text of at least ``min_words`` words that a document with a smaller id has too.
 
-    A *paragraph* is a line. Those whose MinHash bands collide, which a pair at the ``threshold`` does with a chance
-    of ``recall``, are linked if the exact Jaccard similarity of their shingles reaches it. Of each connected
-    component, only the paragraphs of the smallest id stay.
+    A *paragraph* is a line of any length, a whole block of adjacent lines that are each shorter than ``min_words``, or
+    an excerpt of a block: the fewest lines, from any line on, that have ``min_words``. Excerpts are compared line by
+    line. Paragraphs whose MinHash bands collide, which a pair at the ``threshold`` does with a chance of ``recall``,
+    are linked if the exact Jaccard similarity of their shingles reaches it. Of each connected component, the
+    paragraphs of the smallest id stay. The lines of the others go, one span each, where adjacent ones add up to
+    ``min_words``. Blank lines stay and separate nothing.
 
     A *passage* quoted inside a longer paragraph, or running across several, leaves those paragraphs dissimilar.
     So an exact check follows, for windows of ``min_words`` words that repeat verbatim anywhere. Both ignore the case
@@ -176,7 +242,7 @@ def repeated_spans(
             shared = store(shared.withColumn("row", F.monotonically_increasing_id()))
         with scratch_tables(spark, "paragraph-links") as store_briefly:
             paragraphs = shared.where("signature IS NOT NULL").drop("text")
-            paragraphs = store(_later_paragraphs(paragraphs, index, exact, store_briefly))
+            paragraphs = store(_later_paragraphs(paragraphs, min_words, index, exact, store_briefly))
         stretches = shared.where("text IS NOT NULL").select("doc_id", "text_hash", "start", "text")
         passages = _later_passages(stretches, min_words, store).withColumn("kind", F.lit("passage"))
         later = store(paragraphs.withColumn("kind", F.lit("paragraph")).union(passages))

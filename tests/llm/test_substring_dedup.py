@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,14 +30,35 @@ from tests.llm.corpora import (
 from tests.support import plan_of
 
 
+def word_count(lines: list[re.Match]) -> int:
+    return sum(len(words_of(line[0])) for line in lines)
+
+
+def paragraphs_of(lines: list[re.Match]):
+    yield from (([line], shingle_set(line[0], 5)) for line in lines)
+    for is_short, block in groupby(lines, lambda line: word_count([line]) < 50):
+        block = list(block)
+        if is_short and word_count(block) >= 50:
+            yield block, shingle_set("".join(line[0] for line in block), 5)
+            for excerpt in (block[first:stop] for stop in range(len(block) + 1) for first in range(stop)):
+                if word_count(excerpt[:-1]) < 50 <= word_count(excerpt):
+                    numbered = [(at, word) for at, line in enumerate(excerpt) for word in words_of(lowered(line[0]))]
+                    numbers, words = zip(*numbered)
+                    yield excerpt, {(numbers[at], *words[at : at + 5]) for at in range(len(words) - 4)}
+
+
 def plainly_cleaned(texts: list[str]) -> list[str]:
-    removed = [set() for _ in texts]
-    lines = [(row, line) for row, text in enumerate(texts) for line in re.finditer(r"[^\n]*\n?", text)]
-    lines = [(row, line) for row, line in lines if len(words_of(line[0])) >= 50]
-    links = similar_pairs([shingle_set(line[0], 5) for _, line in lines], 80)
-    for (row, line), root in zip(lines, smallest_reachable(len(lines), links)):
-        if lines[root][0] < row:
-            removed[row].update(range(*line.span()))
+    removed, matched = [set() for _ in texts], set()
+    lines = [[line for line in re.finditer(r"[^\n]*\n?", text) if words_of(line[0])] for text in texts]
+    paragraphs = [(row, *paragraph) for row, own in enumerate(lines) for paragraph in paragraphs_of(own)]
+    links = similar_pairs([shingles for *_, shingles in paragraphs], 80)
+    for (row, members, _), root in zip(paragraphs, smallest_reachable(len(paragraphs), links)):
+        if paragraphs[root][0] < row:
+            matched.update(members)
+    for row, own in enumerate(lines):
+        for run in (list(run) for is_matched, run in groupby(own, matched.__contains__) if is_matched):
+            if word_count(run) >= 50:
+                removed[row].update(*(range(*line.span()) for line in run))
     first = {}
     for row, text in enumerate(texts):
         words = list(re.finditer(r"\S+", lowered(text)))
@@ -64,6 +86,32 @@ def test_cleaned_texts_equal_those_of_all_pairs_and_all_windows(spark, monkeypat
     assert [row.removed_bytes + len(row.text.encode()) for row in found] == [len(text.encode()) for text in texts]
 
 
+def test_near_copies_made_of_short_lines_go(spark):
+    def wrapped(words: list[str], *lengths: int) -> str:
+        return "".join(" ".join(line) + "\n" for line in np.split(np.array(words), np.cumsum(lengths)[:-1]))
+
+    def changed(words: list[str], *places: int) -> list[str]:
+        return ["zig" if place in places else word for place, word in enumerate(words)]
+
+    block, quoted, long, beside, alone = (prose(seed, size) for seed, size in enumerate((96, 80, 60, 30, 30)))
+    before, after = wrapped(prose(10, 40), 40), wrapped(prose(11, 40), 40)
+    originals = [
+        wrapped(block, 25, 48, 2, 21),
+        wrapped(quoted, *[10] * 8),
+        wrapped(long, 60) + wrapped(beside, 27, 3),
+        wrapped(alone, 30),
+    ]
+    copies = {
+        wrapped(changed(block, 25, 47), 25, 48, 2, 21): "",
+        wrapped(changed(block, 30, 70), *[12] * 8): "",
+        before + wrapped(changed(quoted, 44), *[10] * 8) + after: before + after,
+        wrapped(changed(long, 30), 60) + "\n" + wrapped(changed(beside, 0), 27, 3): "\n",
+        wrapped(alone, 30): wrapped(alone, 30),
+    }
+    docs = documents_of(spark, [*originals, *copies])
+    assert [row.text for row in rows_of(remove_spans(docs, repeated_spans(docs)))] == [*originals, *copies.values()]
+
+
 def test_bands_catch_pairs_at_the_threshold_and_few_far_below():
     index, chance = BandIndex.tuned(0.8, 0.9999), np.random.default_rng(0)
 
