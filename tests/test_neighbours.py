@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from foldcraft.models.registry import FAMILIES
+from foldcraft.models.base import REGRESSION
+from foldcraft.models.registry import family_named
 from foldcraft.operators import neighbours
 from foldcraft.operators.kdtree import KdTree
 from foldcraft.operators.neighbours import nearest_neighbours
@@ -55,6 +56,13 @@ def test_slack_bounds_every_distance(spark):
     assert np.isclose(distances, true).mean() > 0.8
 
 
+def test_the_registered_family_finds_the_exact_neighbours(spark):
+    draw = np.random.default_rng(7)
+    points, queries = draw.normal(size=(16_400, 20)), draw.normal(size=(100, 20))
+    rows, _ = search(spark, queries, points, k=5, **family_named("knn", REGRESSION).learner.search)
+    assert np.array_equal(rows, nearest(queries, points, 5, 2)[0])
+
+
 def test_probing_bounds_the_cells_per_query_and_finds_most_neighbours_among_100_features(spark, monkeypatch):
     draw, search_cells, visits = np.random.default_rng(6), neighbours._search, []
     mixed = draw.normal(size=(16_600, 8)) @ draw.normal(size=(8, 100)) + draw.normal(size=(16_600, 100))
@@ -65,6 +73,6 @@ def test_probing_bounds_the_cells_per_query_and_finds_most_neighbours_among_100_
         return search_cells(routed, held, *more)
 
     monkeypatch.setattr(neighbours, "_search", counting)
-    rows, _ = search(spark, queries, points, k=5, probes=FAMILIES["knn"].learner.probes)
+    rows, _ = search(spark, queries, points, k=5, **family_named("knn", REGRESSION, probes=12).learner.search)
     assert visits == [(12 * len(queries), 64)]
     assert np.mean([np.isin(true, found) for true, found in zip(nearest(queries, points, 5, 2)[0], rows)]) >= 0.95
