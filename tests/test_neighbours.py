@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose
 
 from foldcraft.models.base import REGRESSION
 from foldcraft.models.registry import family_named
-from foldcraft.operators import neighbours
+from foldcraft.operators import kdtree, neighbours
 from foldcraft.operators.kdtree import KdTree
 from foldcraft.operators.neighbours import nearest_neighbours
 from tests.support import assert_scalable, examples, nearest, plan_of
@@ -76,3 +76,16 @@ def test_probing_bounds_the_cells_per_query_and_finds_most_neighbours_among_100_
     rows, _ = search(spark, queries, points, k=5, **family_named("knn", REGRESSION, probes=12).learner.search)
     assert visits == [(12 * len(queries), 64)]
     assert np.mean([np.isin(true, found) for true, found in zip(nearest(queries, points, 5, 2)[0], rows)]) >= 0.95
+
+
+@pytest.mark.parametrize("offset, scale, outlier", [(0, 1, 1), (1e9, 0.1, 1), (0, 1e-25, 1), (0, 1, 1e30)])
+def test_wide_points_are_searched_exactly_without_an_axis_by_axis_comparison(monkeypatch, offset, scale, outlier):
+    points = offset + scale * np.random.default_rng(5).integers(0, 3, (5000, 30)).astype(float)
+    points[7] *= outlier
+    queries = points[:300]
+    every = kdtree._distances(queries, points, 2)
+    expected = np.argsort(every, kind="stable")[:, :5]
+    monkeypatch.setattr(kdtree, "_distances", None)
+    _, partners, distances = kdtree.nearest_within(queries, points, np.full(300, np.inf), 5, 2, 1.0)
+    assert partners.tolist() == expected.ravel().tolist()
+    assert distances.tolist() == np.take_along_axis(every, expected, axis=1).ravel().tolist()
