@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import time
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from foldcraft.models import trees
+from foldcraft.models.base import Trial
 from foldcraft.operators.frames import with_features
 from foldcraft.runtime import Allowance, concurrently
+from tests.support import by_id
 
 
 def waves(spark, n_rows: int = 400):
@@ -45,3 +48,14 @@ def test_shares_are_held_together_and_given_back_after_a_failure():
     with pytest.raises(LookupError), allowance.holding(0.5), allowance.holding(0.5):
         raise LookupError
     assert not allowance._held
+
+
+def test_trials_on_the_same_features_slice_them_once_and_equal_their_own_fits(spark):
+    rows = waves(spark)
+    trials = [Trial(trees.Boosting(rounds=2, max_depth=2, learning_rate=rate), (0,), (2, 0)) for rate in (0.1, 0.5)]
+    with trials[0].learner.trainer(rows) as trainer:
+        alone = trainer.fit_one(trials[1])
+        with patch.object(trees, "VectorSlicer", wraps=trees.VectorSlicer) as slicer:
+            _, shared = trainer.fit(trials)
+    assert slicer.call_count == 1
+    assert by_id(shared.transform(rows), "prediction") == by_id(alone.transform(rows), "prediction")
