@@ -11,6 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from foldcraft.models import trees
 from foldcraft.models.base import Trial
 from foldcraft.operators.frames import with_features
+from foldcraft.plans import training
 from foldcraft.runtime import Allowance, concurrently
 from tests.support import by_id
 
@@ -59,3 +60,16 @@ def test_trials_on_the_same_features_slice_them_once_and_equal_their_own_fits(sp
             _, shared = trainer.fit(trials)
     assert slicer.call_count == 1
     assert by_id(shared.transform(rows), "prediction") == by_id(alone.transform(rows), "prediction")
+
+
+def test_folds_of_a_large_table_are_trained_in_turn(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_CORE", 1)
+    waves(spark).drop("features").write.parquet(f"{tmp_path}/folds.parquet")
+    seen = overlap_of(monkeypatch, training, "_tuned_bundle")
+    training.train_folds(spark, f"{tmp_path}/folds.parquet", f"{tmp_path}/models", "label", "ridge", folds=2, draws=1)
+    assert seen == [1, 1]
+
+
+def test_a_forest_of_the_default_depth_ends_before_its_first_checkpoint():
+    for member in trees.Forest().members(classes=1):
+        assert member.estimator.getCheckpointInterval() > member.estimator.getMaxDepth() + 1
