@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 from unittest.mock import patch
 
+import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from foldcraft.models import trees
-from foldcraft.models.base import Trial
+from foldcraft.models import newton, svm, trees
+from foldcraft.models.base import CLASSIFICATION, Trial
 from foldcraft.operators.frames import with_features
 from foldcraft.plans import training
 from foldcraft.runtime import Allowance, concurrently
@@ -73,3 +76,35 @@ def test_folds_of_a_large_table_are_trained_in_turn(spark, tmp_path, monkeypatch
 def test_a_forest_of_the_default_depth_ends_before_its_first_checkpoint():
     for member in trees.Forest().members(classes=1):
         assert member.estimator.getCheckpointInterval() > member.estimator.getMaxDepth() + 1
+
+
+@pytest.mark.parametrize("kernel", svm.KERNELS)
+def test_derivatives_from_the_rows_near_the_margin_equal_those_from_all_rows(kernel):
+    draw = np.random.default_rng(2)
+    features, labels = draw.normal(size=(700, 3)), draw.integers(0, 2, 700)
+    kernel_map = svm.KernelMap.through(features[:20], kernel, 0.3, 3)
+    mapped, loss = kernel_map(features), partial(svm._margin_loss, positive=1, rounding=0.15)
+    points = [(loss, size * draw.normal(size=(1, mapped.shape[1] + 1))) for size in (0, 1)]
+    found = svm._hinge_derivatives(features, labels, points, kernel_map, floor=0.0)
+    for sums, expected in zip(found, newton._linear_derivatives(mapped, labels, points), strict=True):
+        for part, whole in zip(sums, expected):
+            assert_allclose(part, whole, atol=1e-7)
+
+
+def test_margin_models_share_their_passes_and_equal_their_own_fits(spark, monkeypatch):
+    monkeypatch.setattr(svm, "ROUNDINGS", (0.5,))
+    machine = svm.SupportVectorMachine(landmarks=8)
+    with machine.trainer(waves(spark)) as trainer, patch.object(svm, "minimise", wraps=svm.minimise) as minimise:
+        alone = trainer.fit_one(Trial(machine, (1,)))
+        _, shared = trainer.fit([Trial(machine, (0,)), Trial(machine, (1,))])
+    assert minimise.call_count == 2
+    assert_allclose(shared.weights, alone.weights, atol=1e-12)
+
+
+@pytest.mark.filterwarnings("error:.*had not converged")
+def test_a_margin_between_many_separable_rows_converges(spark, monkeypatch):
+    monkeypatch.setattr(svm, "ROUNDINGS", (0.5,))
+    monkeypatch.setattr(newton, "MAX_PASSES", 50)
+    table = spark.range(200_000).selectExpr("id", "4 * (id % 2) + sin(id) AS x", "cos(id) AS y", "id % 2 AS label")
+    model = svm.SupportVectorMachine(task=CLASSIFICATION, kernel="linear").fit(with_features(table, ["x", "y"]))
+    assert_allclose(model.weights, [[1.5, 0, -3]], atol=0.05)
