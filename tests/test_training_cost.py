@@ -13,6 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from foldcraft.models import newton, svm, trees
 from foldcraft.models.base import CLASSIFICATION, Trial
+from foldcraft.operators import lookup, vocabulary
 from foldcraft.operators.frames import with_features
 from foldcraft.plans import training
 from foldcraft.runtime import Allowance, concurrently
@@ -108,3 +109,19 @@ def test_a_margin_between_many_separable_rows_converges(spark, monkeypatch):
     table = spark.range(200_000).selectExpr("id", "4 * (id % 2) + sin(id) AS x", "cos(id) AS y", "id % 2 AS label")
     model = svm.SupportVectorMachine(task=CLASSIFICATION, kernel="linear").fit(with_features(table, ["x", "y"]))
     assert_allclose(model.weights, [[1.5, 0, -3]], atol=0.05)
+
+
+def test_folds_share_one_join_for_a_category_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/folds.parquet"
+    waves(spark, 1000).selectExpr("id", "x", "string(id % 701) AS seller", "label", "kfold").write.parquet(path)
+
+    def joins_and_predictions(folder: str) -> tuple[int, list[float]]:
+        with patch.object(vocabulary, "lookup_join", wraps=lookup.lookup_join) as join:
+            training.train_folds(spark, path, folder, "label", "ridge", folds=2, draws=2)
+        return join.call_count, by_id(training.validate_folds(spark, path, folder, "ridge", folds=2)[0], "prediction")
+
+    _, expected = joins_and_predictions(f"{tmp_path}/broadcast")
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    joins, predictions = joins_and_predictions(f"{tmp_path}/shuffled")
+    assert joins == 1
+    assert_allclose(predictions, expected, atol=1e-9)
