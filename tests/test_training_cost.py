@@ -13,11 +13,12 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from foldcraft.models import newton, svm, trees
 from foldcraft.models.base import CLASSIFICATION, Trial
+from foldcraft.models.logistic import Logistic
 from foldcraft.operators import lookup, vocabulary
 from foldcraft.operators.frames import with_features
 from foldcraft.plans import training
 from foldcraft.runtime import Allowance, concurrently
-from tests.support import by_id
+from tests.support import by_id, examples, logistic
 
 
 def waves(spark, n_rows: int = 400):
@@ -125,3 +126,21 @@ def test_folds_share_one_join_for_a_category_too_large_to_broadcast(spark, tmp_p
     joins, predictions = joins_and_predictions(f"{tmp_path}/shuffled")
     assert joins == 1
     assert_allclose(predictions, expected, atol=1e-9)
+
+
+def test_large_hessians_are_added_up_before_they_are_fetched(spark, monkeypatch):
+    features = np.random.default_rng(4).normal(size=(200, 300))
+    labels, learner = (features[:, 0] > 0).astype(int), Logistic(c=0.001, partitions=4)
+    rows, fetched = examples(spark, features, labels, "int"), []
+    collect = type(rows).collect
+
+    def counting(df) -> list:
+        found = collect(df)
+        fetched.append(len(found))
+        return found
+
+    with learner.trainer(rows) as trainer:
+        monkeypatch.setattr(type(rows), "collect", counting)
+        model = trainer.fit_one(Trial(learner))
+    assert set(fetched) == {1}
+    assert_allclose(model.weights[0], logistic(features, labels, 0.001), atol=1e-8)
