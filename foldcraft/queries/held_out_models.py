@@ -13,6 +13,9 @@ from foldcraft.queries.datasets import measured_flowers, priced_cars, table
 
 def _predict_last_fifth(df: DataFrame, family: Family, **feature_settings) -> DataFrame:
     training, held_out = split_fold(holdout(df, 20), 1)
+    # The highest ids may all lie in a few partitions, which would leave most cores idle while they are scored.
+    if (tasks := df.rdd.getNumPartitions()) > 1:
+        held_out = held_out.repartition(tasks, "id")
     return Recipe(family.preprocessor(df, **feature_settings), family.learner).fit(training).transform(held_out)
 
 

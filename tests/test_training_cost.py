@@ -14,9 +14,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from foldcraft.models import newton, svm, trees
 from foldcraft.models.base import CLASSIFICATION, Trial
 from foldcraft.models.logistic import Logistic
+from foldcraft.models.registry import family_named
 from foldcraft.operators import lookup, vocabulary
 from foldcraft.operators.frames import with_features
 from foldcraft.plans import training
+from foldcraft.queries.held_out_models import _predict_last_fifth
 from foldcraft.runtime import Allowance, concurrently
 from tests.support import by_id, examples, logistic
 
@@ -144,3 +146,10 @@ def test_large_hessians_are_added_up_before_they_are_fetched(spark, monkeypatch)
         model = trainer.fit_one(Trial(learner))
     assert set(fetched) == {1}
     assert_allclose(model.weights[0], logistic(features, labels, 0.001), atol=1e-8)
+
+
+def test_the_last_fifth_of_a_table_in_id_order_is_scored_by_all_tasks(spark):
+    table = spark.range(0, 1000, numPartitions=5).selectExpr("id", "sin(id) AS x", "cos(id) AS label")
+    scored = _predict_last_fifth(table, family_named("ridge")).selectExpr("id", "spark_partition_id() AS task")
+    assert by_id(scored, "id") == list(range(800, 1000))
+    assert len(set(by_id(scored, "task"))) == 5
