@@ -153,3 +153,17 @@ def test_the_last_fifth_of_a_table_in_id_order_is_scored_by_all_tasks(spark):
     scored = _predict_last_fifth(table, family_named("ridge")).selectExpr("id", "spark_partition_id() AS task")
     assert by_id(scored, "id") == list(range(800, 1000))
     assert len(set(by_id(scored, "task"))) == 5
+
+
+def test_the_log_loss_of_several_classes_runs_along_whole_columns():
+    draw = np.random.default_rng(8)
+    features, labels, weights = draw.normal(size=(50, 4)), draw.integers(0, 3, 50), draw.normal(size=(3, 5))
+
+    def loss(margins: np.ndarray, labels: np.ndarray) -> tuple:
+        total, slopes, curvature = newton.log_loss(margins, labels, np.arange(3))
+        assert margins.flags.f_contiguous and slopes.flags.f_contiguous
+        return total, slopes, curvature
+
+    ((total, _, _),) = newton._linear_derivatives(features, labels, [(loss, weights)])
+    odds = np.exp(features @ weights[:, :-1].T + weights[:, -1])
+    assert total == pytest.approx(-np.log(odds[np.arange(50), labels] / odds.sum(axis=1)).sum())
