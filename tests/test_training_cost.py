@@ -7,15 +7,17 @@ from functools import partial
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from foldcraft.models import newton, svm, trees
+from foldcraft.models import blocks, newton, svm, trees
 from foldcraft.models.base import CLASSIFICATION, Trial
 from foldcraft.models.logistic import Logistic
 from foldcraft.models.registry import family_named
 from foldcraft.operators import lookup, vocabulary
+from foldcraft.operators.batches import as_lists
 from foldcraft.operators.frames import with_features
 from foldcraft.plans import training
 from foldcraft.queries.held_out_models import _predict_last_fifth
@@ -167,3 +169,13 @@ def test_the_log_loss_of_several_classes_runs_along_whole_columns():
     ((total, _, _),) = newton._linear_derivatives(features, labels, [(loss, weights)])
     odds = np.exp(features @ weights[:, :-1].T + weights[:, -1])
     assert total == pytest.approx(-np.log(odds[np.arange(50), labels] / odds.sum(axis=1)).sum())
+
+
+@pytest.mark.parametrize("odd_values", [[], [0.5, 128, -129, 1e300, np.inf, np.nan]])
+def test_blocks_of_indicators_are_stored_compactly_and_come_back_unchanged(odd_values):
+    block = np.random.default_rng(1).integers(-1, 2, (500, 60)).astype(float)
+    block[3, : len(odd_values)] = odd_values
+    (packed,) = blocks._pack([pa.record_batch({"values": as_lists(block)})])
+    (unpacked,) = blocks._unpack([packed], 58)
+    assert packed.nbytes < block.nbytes / 4
+    assert np.array_equal(unpacked, block, equal_nan=True)
