@@ -85,3 +85,11 @@ def test_histograms_equal_plain_sums_with_and_without_paired_features(n_rows, cl
 def test_settings_that_mllib_refuses_are_refused_on_large_tables(rows):
     with pytest.raises(Exception, match="featureSubsetStrategy"):
         Forest(max_features=1.5).fit(rows)
+
+
+@pytest.mark.parametrize("settings", [{}, {"min_leaf": 40}])
+def test_boosting_equals_mllib_and_leaves_no_checkpoint(spark, rows, monkeypatch, settings):
+    monkeypatch.setattr(growing, "ROUNDS_PER_CHECKPOINT", 2)
+    before = checkpoints(spark)
+    assert_equals_mllib(Boosting(rounds=6, max_depth=3, **settings), rows)
+    assert checkpoints(spark) == before
