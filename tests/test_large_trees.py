@@ -93,3 +93,13 @@ def test_boosting_equals_mllib_and_leaves_no_checkpoint(spark, rows, monkeypatch
     before = checkpoints(spark)
     assert_equals_mllib(Boosting(rounds=6, max_depth=3, **settings), rows)
     assert checkpoints(spark) == before
+
+
+def test_trials_share_the_bins_of_their_folds_and_learn_nothing_from_other_rows(rows):
+    learners = [Tree(max_depth=2), Tree(max_depth=7, min_leaf=8)]
+    with patch.object(trees, "binned", wraps=growing.binned) as binned, learners[0].trainer(rows) as trainer:
+        models = trainer.fit([Trial(learner, (fold,)) for fold in (0, 1) for learner in learners])
+        (score,) = trainer.score([(models[3], 0)], ["r2"])
+    assert binned.call_count == 2
+    assert score["n_rows"] == 750 and score["r2"] > 0.8
+    assert_allclose(outputs(models[3], rows), outputs(learners[1].fit(rows.where("kfold = 1")), rows), atol=1e-12)
