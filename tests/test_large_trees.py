@@ -103,3 +103,14 @@ def test_trials_share_the_bins_of_their_folds_and_learn_nothing_from_other_rows(
     assert binned.call_count == 2
     assert score["n_rows"] == 750 and score["r2"] > 0.8
     assert_allclose(outputs(models[3], rows), outputs(learners[1].fit(rows.where("kfold = 1")), rows), atol=1e-12)
+
+
+def test_a_forest_depends_neither_on_partitions_nor_on_the_size_of_its_passes(spark, rows, tmp_path, monkeypatch):
+    forest = Forest(trees=3, max_depth=6, min_leaf=3)
+    save_model(spark, forest.fit(rows), str(tmp_path))
+    limits = {"MAX_SUMS_PER_HISTOGRAM": 2000, "MAX_SUMS_PER_TASK": 4000, "MAX_FETCHED_SUMS": 0}
+    for name, value in (limits | {"MIN_ROWS_PER_TASK": 500, "ROWS_PER_BLOCK": 200}).items():
+        monkeypatch.setattr(growing, name, value)
+    expected = outputs(load_model(spark, str(tmp_path)), rows)
+    assert_allclose(outputs(forest.fit(rows.repartition(5)), rows), expected, atol=1e-12)
+    assert np.corrcoef(expected, by_id(rows, "label"))[0, 1] > 0.9
