@@ -114,3 +114,9 @@ def test_a_forest_depends_neither_on_partitions_nor_on_the_size_of_its_passes(sp
     expected = outputs(load_model(spark, str(tmp_path)), rows)
     assert_allclose(outputs(forest.fit(rows.repartition(5)), rows), expected, atol=1e-12)
     assert np.corrcoef(expected, by_id(rows, "label"))[0, 1] > 0.9
+
+
+@pytest.mark.parametrize("label, balanced", [("is_high", True), ("grade", False)])
+def test_boosted_classes_equal_mllib(rows, label, balanced):
+    learner = Boosting(task=CLASSIFICATION, label=label, rounds=3, max_depth=2, balanced=balanced)
+    assert_equals_mllib(learner, rows if label == "is_high" else ordered(rows))
