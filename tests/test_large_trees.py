@@ -120,3 +120,7 @@ def test_a_forest_depends_neither_on_partitions_nor_on_the_size_of_its_passes(sp
 def test_boosted_classes_equal_mllib(rows, label, balanced):
     learner = Boosting(task=CLASSIFICATION, label=label, rounds=3, max_depth=2, balanced=balanced)
     assert_equals_mllib(learner, rows if label == "is_high" else ordered(rows))
+
+
+def test_trees_without_resampling_see_every_row_and_equal_mllib(rows):
+    assert_equals_mllib(Forest(trees=2, max_depth=7, min_leaf=15, max_features="all", bootstrap=False), rows)
