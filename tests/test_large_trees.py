@@ -124,3 +124,21 @@ def test_boosted_classes_equal_mllib(rows, label, balanced):
 
 def test_trees_without_resampling_see_every_row_and_equal_mllib(rows):
     assert_equals_mllib(Forest(trees=2, max_depth=7, min_leaf=15, max_features="all", bootstrap=False), rows)
+
+
+@pytest.mark.parametrize("label, balanced", [("is_high", True), ("grade", False)])
+def test_class_shares_of_a_forest_equal_mllib(rows, label, balanced):
+    settings = {"trees": 2, "max_depth": 4, "min_leaf": 25, "max_features": "all", "bootstrap": False}
+    assert_equals_mllib(Forest(task=CLASSIFICATION, label=label, balanced=balanced, **settings), ordered(rows))
+
+
+def test_bootstrap_samples_are_poisson_and_differ_between_trees():
+    draw = np.random.default_rng(5)
+    settings = {"columns": [0], "tried": 1, "max_depth": 1, "min_leaf": 1, "seed": 0}
+    rules = histograms.Rules(bins=histograms.Bins([], []), bootstrap=True, **settings)
+    keys, counts = draw.integers(2**32, size=100_000, dtype=np.uint32), np.zeros((2, 100_000))
+    for own, salt in zip(counts, draw.integers(2**32, size=(2, 2), dtype=np.uint32)):
+        np.put(own, *rules.sample(keys, salt))
+    assert_allclose(counts.mean(axis=1), 1, atol=0.02)
+    assert_allclose(np.cov(counts), np.eye(2), atol=0.02)
+    assert_allclose((counts == 0).mean(), np.exp(-1), atol=0.01)
