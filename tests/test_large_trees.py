@@ -142,3 +142,42 @@ def test_bootstrap_samples_are_poisson_and_differ_between_trees():
     assert_allclose(counts.mean(axis=1), 1, atol=0.02)
     assert_allclose(np.cov(counts), np.eye(2), atol=0.02)
     assert_allclose((counts == 0).mean(), np.exp(-1), atol=0.01)
+
+
+class OneTask(list):
+    """Blocks that are summed in the test's own process, where the work on them can be counted."""
+
+    def getNumPartitions(self) -> int:
+        return 1
+
+    def mapPartitions(self, function) -> OneTask:
+        return OneTask(function(self))
+
+    def collect(self) -> list:
+        return self
+
+
+def binned_block(n_rows: int, **settings) -> tuple[OneTask, histograms.Rules]:
+    draw = np.random.default_rng(7)
+    features = np.hstack([draw.normal(size=(n_rows, 3)), draw.integers(0, 2, (n_rows, 5))])
+    labels = features @ draw.normal(size=8) + draw.normal(size=n_rows)
+    bins, keys = histograms.Bins.of(features, [0] * 8, 16), draw.integers(2**32, size=n_rows, dtype=np.uint32)
+    settings = {"columns": range(8), "tried": 8, "max_depth": 4, "min_leaf": 1, "seed": 0} | settings
+    block = bins.codes(features), keys, labels > 0 if "class_weights" in settings else labels, None
+    return OneTask([block]), histograms.Rules(bins=bins, **settings)
+
+
+def additions_in(action) -> tuple[object, list[int]]:
+    """What an action returns, and the number of values in each of its scattered additions."""
+    with patch.object(np, "add", wraps=np.add) as add:
+        return action(), [len(call.args[1]) for call in add.at.call_args_list]
+
+
+def test_only_the_lighter_sibling_is_summed_and_features_with_few_bins_share_an_addition():
+    blocks, rules = binned_block(40_000)
+    (tree,), additions = additions_in(lambda: growing.grow(blocks, rules, [0]))
+    assert sum(additions) <= 2 * 40_000 * (1 + 3 / 2)
+    codes, _, labels, _ = blocks[0]
+    means, leaves = np.unique(tree(codes)[:, 0], return_inverse=True)
+    assert len(means) == 16
+    assert_allclose(means, np.bincount(leaves, labels) / np.bincount(leaves), rtol=0, atol=1e-12)
