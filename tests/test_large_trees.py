@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from foldcraft.models import growing, histograms, trees
-from foldcraft.models.base import CLASSIFICATION, Trial
+from foldcraft.models import growing, histograms, packing, trees
+from foldcraft.models.base import CLASSIFICATION, Trainer, Trial
 from foldcraft.models.selection import eliminate
 from foldcraft.models.trees import Boosting, Forest, Tree
 from foldcraft.operators.frames import feature_array
@@ -181,3 +181,34 @@ def test_only_the_lighter_sibling_is_summed_and_features_with_few_bins_share_an_
     means, leaves = np.unique(tree(codes)[:, 0], return_inverse=True)
     assert len(means) == 16
     assert_allclose(means, np.bincount(leaves, labels) / np.bincount(leaves), rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("settings", [{}, {"task": CLASSIFICATION, "label": "is_high"}])
+def test_a_shallow_forest_is_cut_from_a_deep_one(rows, settings):
+    shallow, deep = (Forest(trees=3, max_depth=depth, **settings) for depth in (3, 5))
+    with patch.object(growing, "_splits_of", wraps=growing._splits_of) as passes, deep.trainer(rows) as trainer:
+        cut, _ = trainer.fit([Trial(shallow), Trial(deep)])
+        assert passes.call_count == 5
+        grown = trainer.fit_one(Trial(shallow))
+    assert_allclose(outputs(cut, rows), outputs(grown, rows), rtol=0, atol=1e-12)
+    assert_allclose(cut.importances, grown.importances, rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("settings, metric", [({}, "mse"), ({"task": CLASSIFICATION, "label": "size"}, "auc")])
+def test_all_folds_are_fitted_and_scored_from_one_reading_of_the_rows(rows, settings, metric):
+    rows = rows.selectExpr("id", "features", "label", "IF(label > 1, 'big', 'small') AS size", "id % 3 - 1 AS kfold")
+    tree = Tree(max_depth=2, **settings)
+    with patch.object(trees, "packed", wraps=growing.packed) as packed, tree.trainer(rows) as trainer:
+        models = trainer.fit([Trial(tree, (fold,)) for fold in (0, 1)])
+        checks = [(models[0], 1), (models[1], 0), (models[0], -1), (models[0].first(1, 1), 1)]
+        *found, empty = trainer.score([*checks, (models[0], 7)], [metric])
+        assert found == [pytest.approx(one, rel=1e-12) for one in Trainer.score(trainer, checks, [metric])]
+    assert empty == {"n_rows": 0, metric: None}
+    assert packed.call_count == 1
+
+
+def test_the_sample_of_packed_rows_has_the_lowest_hashes_even_if_their_range_must_be_widened(rows):
+    lowest = rows.where("kfold = 1").selectExpr("*", "xxhash64(3L, id, label, features) AS key").orderBy("key").head(40)
+    features, labels = packing.sample(packing.pack(rows, 3), (1,), n_rows=3000, size=40)
+    assert features.tolist() == [row.features for row in lowest]
+    assert labels.tolist() == [row.label for row in lowest]
