@@ -212,3 +212,15 @@ def test_the_sample_of_packed_rows_has_the_lowest_hashes_even_if_their_range_mus
     features, labels = packing.sample(packing.pack(rows, 3), (1,), n_rows=3000, size=40)
     assert features.tolist() == [row.features for row in lowest]
     assert labels.tolist() == [row.label for row in lowest]
+
+
+def test_the_trees_of_a_forest_look_bins_up_in_one_copy_by_row_whatever_the_stretch(monkeypatch):
+    blocks, rules = binned_block(20_000, tried=3, max_depth=2, bootstrap=True)
+    with patch.object(histograms, "_tested_codes", wraps=histograms._tested_codes) as lookups:
+        forest = growing.grow(blocks, rules, range(5))
+    assert lookups.call_count > 1 and len({id(call.args[0]) for call in lookups.call_args_list}) == 1
+    _, candidates, nodes, numbers = arguments = lookups.call_args.args
+    monkeypatch.setattr(histograms, "LOOKUPS_PER_STRETCH", 1000)
+    assert np.array_equal(histograms._tested_codes(*arguments), blocks[0][0][candidates[:, nodes], numbers])
+    for tree, again in zip(forest, growing.grow(blocks, rules, range(5)), strict=True):
+        assert np.array_equal(tree.outputs, again.outputs)
