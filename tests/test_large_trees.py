@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from unittest.mock import patch
+from functools import partial
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
@@ -224,3 +225,17 @@ def test_the_trees_of_a_forest_look_bins_up_in_one_copy_by_row_whatever_the_stre
     assert np.array_equal(histograms._tested_codes(*arguments), blocks[0][0][candidates[:, nodes], numbers])
     for tree, again in zip(forest, growing.grow(blocks, rules, range(5)), strict=True):
         assert np.array_equal(tree.outputs, again.outputs)
+
+
+def test_class_labels_take_a_byte_and_gradients_are_computed_for_summed_rows_only(rows):
+    classified = rows.selectExpr("id", "features", "kfold", "double(is_high) AS label")
+    with growing.binned(packing.pack(classified, 0), 1500, [0] * 4, None, 8, None) as table:
+        assert table.blocks.first()[2].itemsize == 1
+    blocks, rules = binned_block(20_000)
+    codes, keys, labels, _ = blocks[0]
+    goal = Mock(wraps=partial(growing._descent, positive=1, class_weights=(1.0, 7 / 3)))
+    scored = OneTask([(codes, keys, (labels > 1).astype(np.uint8), np.sin(labels))])
+    (tree,) = growing.grow(scored, rules, [1], goal)
+    assert sum(len(call.args[0]) for call in goal.call_args_list) < 3 * 20_000
+    (targets, weights), (means, leaves) = goal(*scored[0][2:]), np.unique(tree(codes)[:, 0], return_inverse=True)
+    assert_allclose(means, np.bincount(leaves, weights * targets) / np.bincount(leaves, weights), rtol=0, atol=1e-10)
