@@ -239,3 +239,16 @@ def test_class_labels_take_a_byte_and_gradients_are_computed_for_summed_rows_onl
     assert sum(len(call.args[0]) for call in goal.call_args_list) < 3 * 20_000
     (targets, weights), (means, leaves) = goal(*scored[0][2:]), np.unique(tree(codes)[:, 0], return_inverse=True)
     assert_allclose(means, np.bincount(leaves, weights * targets) / np.bincount(leaves, weights), rtol=0, atol=1e-10)
+
+
+@pytest.mark.parametrize("bootstrap", [False, True])
+def test_trees_that_see_all_rows_share_their_sums_while_they_split_alike(bootstrap):
+    blocks, rules = binned_block(3000, tried=3, max_depth=3, bootstrap=bootstrap)
+    with patch.object(histograms, "histogram", wraps=histograms.histogram) as summed:
+        forest = growing.grow(blocks, rules, range(40))
+    per_level = np.bincount([call.args[1].branches.depth for call in summed.call_args_list]).tolist()
+    assert per_level == [40] * 3 if bootstrap else per_level[0] == 1 and per_level[1] <= 8
+    for number, tree in enumerate(forest):
+        (alone,) = growing.grow(blocks, rules, [number])
+        assert np.array_equal(tree.branches.feature, alone.branches.feature)
+        assert_allclose(tree.outputs, alone.outputs, rtol=0, atol=1e-12)
