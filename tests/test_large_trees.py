@@ -252,3 +252,14 @@ def test_trees_that_see_all_rows_share_their_sums_while_they_split_alike(bootstr
         (alone,) = growing.grow(blocks, rules, [number])
         assert np.array_equal(tree.branches.feature, alone.branches.feature)
         assert_allclose(tree.outputs, alone.outputs, rtol=0, atol=1e-12)
+
+
+def test_classes_are_counted_in_whole_numbers_from_the_exact_poisson_quantiles():
+    blocks, rules = binned_block(5000, tried=3, bootstrap=True, class_weights=(1.0, 1.0))
+    shares = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+    expected = np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16))
+    drawn, counts = rules.sample(np.arange(1 << 16, dtype=np.uint32) << 16, np.uint32([0, 1]))
+    assert np.array_equal(drawn, np.flatnonzero(expected)) and np.array_equal(counts, expected[drawn])
+    with patch.object(np, "add", wraps=np.add) as add:
+        growing.grow(blocks, rules, [0])
+    assert {call.args[0].dtype for call in add.at.call_args_list} == {np.dtype(np.uint32)}
