house_encoding_search: share passes among folds and encodings

Symptom: A ridge search rebuilt every row's features for each fold and one-hot limit, and again for each candidate that it scored.
Evidence: On 200,000 houses, 10 training passes and 30 scoring scans took two thirds of 69.5 JVM CPU seconds.
Fix: Learn scales and levels once, derive each fold's fit from one pass of sums over plain numbers and level indicators, and score all candidates in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1440 -> 448 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 68 -> 35 MB; at 6 GB of input CPU 3968 -> 1340 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 68 -> 42 MB; with hot keys, at 1 GB of input CPU 1483 -> 592 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -90,16 +90,21 @@ def chosen_features(columns: Sequence[int] | None) -> str:
     return FEATURES if columns is None else wide_array_of([f"{FEATURES}[{i}]" for i in columns])
 
 
-def linear_combination(weights: np.ndarray, intercept: float, columns: Sequence[int] | None) -> str:
-    """SQL for a weighted sum of features. Terms are paired up so that wide models do not nest deeply."""
-    positions = range(len(weights)) if columns is None else columns
-    products = (f"{FEATURES}[{i}] * {literal(weight)}" for i, weight in zip(positions, weights) if weight)
-    terms = unfused([literal(intercept), *products])
+def wide_sum_of(terms: Sequence[str]) -> str:
+    """SQL for a sum. Terms are paired up so that wide models do not nest deeply."""
+    terms = unfused(terms)
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
     return terms[0]
 
 
+def linear_combination(weights: np.ndarray, intercept: float, columns: Sequence[int] | None) -> str:
+    """SQL for a weighted sum of features."""
+    positions = range(len(weights)) if columns is None else columns
+    products = (f"{FEATURES}[{i}] * {literal(weight)}" for i, weight in zip(positions, weights) if weight)
+    return wide_sum_of([literal(intercept), *products])
+
+
 def with_output(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a model's output so that it is computed once.
 

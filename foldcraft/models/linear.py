@@ -7,21 +7,25 @@ and every penalty, fold and feature subset is then fitted, and scored, without r
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.models.base import Learner, Predictor, Trainer, Trial, linear_combination, with_output
+from foldcraft.models.base import Learner, Predictor, Trainer, Trial, linear_combination, wide_sum_of, with_output
 from foldcraft.models.quadratic import minimise_quadratic
 from foldcraft.operators.folds import FOLD
 from foldcraft.operators.frames import FEATURES
 from foldcraft.operators.moments import Moments, grouped_moments
+from foldcraft.operators.recoding import Recoding
+from foldcraft.runtime import summary_table
 
 # The products of this many features take 128 MB per fold.
 MAX_FEATURES = 4096
+METRICS_FROM_MOMENTS = {"mse", "rmse", "r2"}
 
 
 @dataclass(eq=False, kw_only=True)
@@ -90,8 +94,11 @@ class MomentTrainer(Trainer):
         super().__init__(learner, rows)
         if self.width > MAX_FEATURES:
             raise ValueError(f"Linear models take up to {MAX_FEATURES} features; encode large categories as binary.")
-        self._moments = grouped_moments(self.rows, f"concat({FEATURES}, array(label))", FOLD)
-        self._last_weights: dict[tuple | None, np.ndarray] = {}
+        self._moments = self._fold_moments(f"concat({FEATURES}, array(label))")
+        self._last_weights: dict[Hashable, np.ndarray] = {}
+
+    def _fold_moments(self, values: str) -> dict[int, Moments]:
+        return grouped_moments(self.rows, values, FOLD)
 
     def _with_label(self, moments: Moments, columns: Sequence[int] | None) -> Moments:
         return moments if columns is None else moments.of_columns([*columns, self.width])
@@ -100,23 +107,30 @@ class MomentTrainer(Trainer):
         return [self.fit_one(trial) for trial in trials]
 
     def fit_one(self, trial: Trial) -> LinearModel:
-        learner = trial.learner
+        return self._solve(trial, self._with_label(self._pooled(trial), trial.columns), trial.columns)
+
+    def _pooled(self, trial: Trial) -> Moments:
         parts = [moments for fold, moments in self._moments.items() if trial.uses(fold)]
         if not parts:
             raise ValueError("There are no labelled rows to train on.")
-        count, means, products = self._with_label(Moments.pooled(parts), trial.columns)
+        return Moments.pooled(parts)
+
+    def _solve(self, trial: Trial, moments: Moments, feature_set: Hashable) -> LinearModel:
+        """The optimum, searched from the last one found for the same ``feature_set``."""
+        learner = trial.learner
+        count, means, products = moments
         if not learner.fit_intercept:
             products = products + count * np.outer(means, means)
         l1, l2 = learner.penalties(count)
         curvature = products[:-1, :-1] + l2 * np.eye(len(means) - 1)
-        start = self._last_weights.get(trial.columns)
+        start = self._last_weights.get(feature_set)
         weights = minimise_quadratic(curvature, products[:-1, -1], l1, learner.positive, start)
-        self._last_weights[trial.columns] = weights
+        self._last_weights[feature_set] = weights
         intercept = float(means[-1] - means[:-1] @ weights) if learner.fit_intercept else 0.0
         return LinearModel(weights=weights, intercept=intercept, columns=trial.columns)
 
     def score(self, checks: Sequence[tuple[Predictor, int]], metrics: Sequence[str]) -> list[dict]:
-        if not set(metrics) <= {"mse", "rmse", "r2"}:
+        if not set(metrics) <= METRICS_FROM_MOMENTS:
             return super().score(checks, metrics)
         found = [self._squared_errors(model, fold) for model, fold in checks]
         return [{name: errors.get(name) for name in ("n_rows", *metrics)} for errors in found]
@@ -130,3 +144,46 @@ class MomentTrainer(Trainer):
         variance = float(products[-1, -1] / count)
         r2 = 1 - mse / variance if variance else float(mse == 0)
         return {"n_rows": count, "mse": mse, "rmse": math.sqrt(mse), "r2": r2}
+
+
+@dataclass(frozen=True)
+class RecodedTrial(Trial):
+    """A trial on all the features that a ``recoding`` makes of the trainer's own."""
+
+    recoding: Recoding | None = None
+
+
+class RecodingTrainer(MomentTrainer):
+    """Cross-validates trials that each scale and encode the same plain features in their own way.
+
+    It holds the moments of their terms (see ``operators.recoding``). Its models have one weight per term, not per
+    feature, so they are only good for :meth:`score`.
+    """
+
+    def _fold_moments(self, values: str) -> dict[int, Moments]:
+        return grouped_moments(self.rows, values, FOLD, [*self.level_counts, 0])
+
+    def fit_one(self, trial: RecodedTrial) -> LinearModel:
+        recoding = trial.recoding
+        with_label = Recoding.side_by_side([recoding, Recoding.of_number()])
+        model = self._solve(trial, with_label.moments_from(self._pooled(trial)), recoding)
+        weights = recoding.factors @ model.weights
+        return LinearModel(weights=weights, intercept=float(model.intercept - recoding.centres @ weights))
+
+    def score(self, checks: Sequence[tuple[Predictor, int]], metrics: Sequence[str]) -> list[dict]:
+        """All models are scored in one pass, in which each row meets the weights of its own fold's models."""
+        if set(metrics) <= METRICS_FROM_MOMENTS:
+            return super().score(checks, metrics)
+        models = summary_table(
+            self.spark,
+            [(place, fold, model.intercept, model.weights.tolist()) for place, (model, fold) in enumerate(checks)],
+            f"check_no int, {FOLD} int, intercept double, weights array<double>",
+        )
+        starts = accumulate((count + 1 for count in self.level_counts), initial=0)
+        effects = [
+            f"weights[{start + 1} + int({FEATURES}[{i}])]" if count else f"weights[{start}] * {FEATURES}[{i}]"
+            for i, (start, count) in enumerate(zip(starts, self.level_counts))
+        ]
+        prediction = F.expr(wide_sum_of(["intercept", *effects]))
+        scored = self.rows.join(F.broadcast(models), FOLD).withColumn("prediction", prediction)
+        return self._metrics_by_check(scored, len(checks), metrics, None)

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.models.base import CLASSIFICATION, REGRESSION, Learner, Predictor, Trainer, Trial
+from foldcraft.models.linear import LeastSquares, RecodedTrial, RecodingTrainer
 from foldcraft.models.recipe import Recipe, feature_overlap
 from foldcraft.models.spaces import Space, draw_candidates
 from foldcraft.operators.correlation import not_repeating
@@ -20,6 +21,7 @@ from foldcraft.operators.folds import NO_FOLD, kfold, split_fold, stratified_kfo
 from foldcraft.operators.frames import union_all
 from foldcraft.operators.metrics import metric_named
 from foldcraft.operators.preprocessing import PreprocessorModel
+from foldcraft.operators.recoding import plain_features, recoding_of
 from foldcraft.runtime import concurrently, summary_table
 
 TUNING_METHODS = ("random",)
@@ -153,6 +155,7 @@ def search_recipe(recipe: Recipe, folded: DataFrame, space: Space, draws: int, f
     """Cross-validate settings of a whole recipe. Every stage learns from the training folds alone.
 
     Candidates that encode alike share a fold's fitted preprocessing, correlations and cached features.
+    Unfiltered least-squares candidates with :func:`plain_features` share their passes across folds and encodings too.
     """
     metric_named(metric)
     candidates = draw_candidates(space, draws, recipe.learner.seed)
@@ -173,9 +176,23 @@ def search_recipe(recipe: Recipe, folded: DataFrame, space: Space, draws: int, f
         with recipe.learner.trainer(rows) as trainer:
             return {(number, fold): score for number, score in zip(variants, trainer.cross_validate(trials, metric))}
 
-    jobs = []
-    for variants in alike.values():
-        per_fold = variants[min(variants)].preprocessor.fit_per_fold(folded, range(folds))
-        jobs += [(fold, features, variants) for fold, features in enumerate(per_fold)]
-    scores = {key: score for found in concurrently(folded.sparkSession, validate, jobs) for key, score in found.items()}
+    def validate_together(plain: PreprocessorModel) -> dict:
+        trials = {}
+        for fold, features, variants in jobs:
+            recoding = recoding_of(features, plain)
+            for number, variant in variants.items():
+                trial = replace(RecodedTrial.leaving_out(variant.learner, fold, folds), recoding=recoding)
+                trials[number, fold] = trial, fold
+        with RecodingTrainer(recipe.learner, plain.transform(folded)) as trainer:
+            return dict(zip(trials, trainer.cross_validate(list(trials.values()), metric)))
+
+    fitted = recipe.preprocessor.fit_per_limit(folded, range(folds), alike)
+    jobs = [(fold, features, alike[limit]) for limit in alike for fold, features in enumerate(fitted[limit])]
+    filters = {variant.max_correlation for variants in alike.values() for variant in variants.values()}
+    is_linear = isinstance(recipe.learner, LeastSquares) and filters == {None}
+    if is_linear and (plain := plain_features(folded, [features for _, features, _ in jobs])):
+        scores = validate_together(plain)
+    else:
+        found = concurrently(folded.sparkSession, validate, jobs)
+        scores = {key: score for of_job in found for key, score in of_job.items()}
     return Search(candidates, metric, [[scores[i, fold] for fold in range(folds)] for i in range(len(candidates))])

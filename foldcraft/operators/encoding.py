@@ -115,6 +115,20 @@ class CategoricalEncoder(Stage):
         with materialized(self._find_levels(folded, FOLD)) as levels:
             return self._models(folded, [split_fold(levels, fold)[0] for fold in folds])
 
+    def adapt(self, fitted: EncoderModel) -> EncoderModel | None:
+        """What this encoder would learn from the rows behind a fit of its own with a lower ``max_one_hot``.
+
+        Columns that become one-hot only need their levels sorted. If those are in a table, the result is ``None``.
+        """
+        domains = []
+        for domain in map(fitted.vocabulary.domain_of, self._learned):
+            if fitted.kinds[domain.column] == "binary" and not self._is_binary(domain):
+                if domain.levels is None:
+                    return None
+                domain = replace(domain, levels=sorted(domain.levels))
+            domains.append(domain)
+        return self._model(replace(fitted.vocabulary, domains=domains))
+
     def _model(self, vocabulary: Vocabulary) -> EncoderModel:
         declared = [
             Domain(name, all(isinstance(level, int) for level in levels), len(levels), levels=list(levels))
@@ -158,6 +172,18 @@ class EncoderModel(Fitted):
                 digits = enumerate(reversed(range(domain.size.bit_length())))
                 return [Feature(f"{column}_{i}", f"int(shiftright({code} + 1, {bit}) & 1)") for i, bit in digits]
 
+    def values_of(self, column: str, levels: Sequence) -> list[list[int]]:
+        """What :meth:`features_of` computes for each of some levels, if the column's own are not in a table."""
+        domain = self.vocabulary.domain_of(column)
+        codes = [domain.levels.index(level) if level in domain.levels else -1 for level in levels]
+        match self.kinds[column]:
+            case "label" | "ordinal":
+                return [[code] for code in codes]
+            case "one_hot":
+                return [[int(code == i) for i in range(domain.size)] for code in codes]
+            case _:
+                return [[(code + 1) >> bit & 1 for bit in reversed(range(domain.size.bit_length()))] for code in codes]
+
     def features(self) -> list[Feature]:
         return [feature for column in self.kinds for feature in self.features_of(column)]
 

@@ -7,7 +7,7 @@ stays accurate for columns with a large mean and gives exactly 0 for constant on
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -64,16 +64,32 @@ def _merge_groups(left: dict, right: dict) -> dict:
     return left | {group: _merge_moments(left[group], part) if group in left else part for group, part in right.items()}
 
 
-def _summarise_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _with_indicators(matrix: np.ndarray, level_counts: Sequence[int]) -> np.ndarray:
+    if not any(level_counts):
+        return matrix
+    columns = zip(matrix.T, level_counts)
+    return np.column_stack([values[:, None] == np.arange(-1, count) if count else values for values, count in columns])
+
+
+def _summarise_groups(batches: Iterator[pa.RecordBatch], level_counts: Sequence[int]) -> Iterator[dict]:
+    """Indicators widen the rows, so each batch is taken in pieces that end up no larger than it is."""
+    widening = 1 + sum(level_counts) / max(len(level_counts), 1)
     for batch in batches:
-        matrix, groups = as_matrix(batch["values"]), batch["part"].to_numpy()
-        yield {int(group): _moments_of(matrix[groups == group]) for group in np.unique(groups)}
+        step = max(int(len(batch) / widening), 1)
+        for piece in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            matrix, groups = _with_indicators(as_matrix(piece["values"]), level_counts), piece["part"].to_numpy()
+            yield {int(group): _moments_of(matrix[groups == group]) for group in np.unique(groups)}
 
 
-def grouped_moments(df: DataFrame, values: str, group: str = "0") -> dict[int, Moments]:
-    """In one pass, the moments of an array of doubles without gaps, for each of a few integer groups."""
+def grouped_moments(
+    df: DataFrame, values: str, group: str = "0", level_counts: Sequence[int] = ()
+) -> dict[int, Moments]:
+    """In one pass, the moments of an array of doubles without gaps, for each of a few integer groups.
+
+    An element with a positive one of the ``level_counts`` is a label code, and gives an indicator per code from -1 up.
+    """
     rows = df.selectExpr(f"{values} AS `values`", f"int({group}) AS part")
-    found = aggregate_batches(rows, _summarise_groups, _merge_groups) or {}
+    found = aggregate_batches(rows, partial(_summarise_groups, level_counts=level_counts), _merge_groups) or {}
     return {part: Moments(*moments) for part, moments in sorted(found.items())}
 
 

@@ -87,6 +87,21 @@ class Preprocessor(Stage):
     def fit_per_fold(self, folded: DataFrame, folds: Sequence[int]) -> list[PreprocessorModel]:
         return self._learn(folded, lambda stage, cleaned: stage.fit_per_fold(cleaned, folds))
 
+    def fit_per_limit(
+        self, folded: DataFrame, folds: Sequence[int], limits: Collection[int]
+    ) -> dict[int, list[PreprocessorModel]]:
+        """:meth:`fit_per_fold` for several values of ``max_one_hot``. Higher ones reuse what a lower one learned."""
+        fitted, models = {}, []
+        for limit in sorted(limits):
+            encoder = self.encoder.with_settings(max_one_hot=limit)
+            adapted = [encoder.adapt(model.encoder) for model in models]
+            if adapted and None not in adapted:
+                models = [replace(model, encoder=own) for model, own in zip(models, adapted)]
+            else:
+                models = self.with_settings(encoder=encoder).fit_per_fold(folded, folds)
+            fitted[limit] = models
+        return fitted
+
 
 @dataclass(eq=False)
 class PreprocessorModel(Fitted):
