@@ -1,18 +1,20 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.ml import Pipeline
 
 from foldcraft.operators import lookup, vocabulary
 from foldcraft.operators.cleaning import LabelledBins, apply_bins, classify_by_cuts, fill_missing, with_class_weights
 from foldcraft.operators.encoding import CategoricalEncoder, encode_jointly
-from foldcraft.operators.frames import array_to_columns
+from foldcraft.operators.frames import ORIGIN_NUMBER, array_to_columns, stack_sources
 from foldcraft.operators.leak_free import with_other_fold_codes, with_other_fold_scaling
 from foldcraft.operators.preprocessing import Preprocessor
 from foldcraft.operators.scaling import Standardizer
 from foldcraft.sources.bundles import load_model, save_model
 from foldcraft.stages import NotFittedError, Stage
-from tests.support import NAN, by_id, column_of, table_of
+from tests.support import NAN, by_id, column_of, plan_of, table_of
 
 
 @pytest.fixture(params=["inline", "broadcast", "salted"])
@@ -77,6 +79,29 @@ def test_joint_encoding_counts_labelled_rows_first_and_gives_both_tables_back(sp
     assert joint.test.first().asDict() == {"id": 1, "x_0": 1, "x_1": 0}
 
 
+@pytest.mark.parametrize("mode", ["auto", "label"])
+def test_joint_levels_are_gathered_by_one_shuffle(spark, mode):
+    table = spark.range(20).selectExpr("id", "id % 7 AS x")
+    with patch.object(vocabulary, "materialized", wraps=vocabulary.materialized) as kept:
+        encode_jointly(table, table, ["x"], mode)
+    plan = plan_of(kept.call_args.args[0].select("*"))
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("kept", ["TRUE", "FALSE"])
+def test_joint_order_holds_for_null_and_repeated_ids_and_an_empty_table(spark, monkeypatch, kept):
+    monkeypatch.setattr(vocabulary, "MAX_INLINE_LEVELS", 0)
+    rows = [(2**62, "late"), (None, "no id"), (5, None), (5, None), (7, ""), (None, ""), (9, "nan")]
+    train = table_of(spark, rows, "id bigint, x string").where(kept)
+    new_rows = [(-(2**62), "new"), (1, "late"), (2, "no id"), (5, "newer"), (8, None)]
+    test = table_of(spark, new_rows, "id bigint, x string")
+    stack = stack_sources({"train": train, "test": test})
+    general = CategoricalEncoder(binary=["x"], appearance_order=[ORIGIN_NUMBER, "id"]).fit(stack)
+    orders = {"TRUE": ["no id", "nan", "", "late", "new", "newer"], "FALSE": ["new", "late", "no id", "newer", "nan"]}
+    for encoder in (general, encode_jointly(train, test, ["x"], "binary").encoder):
+        assert [row.level for row in encoder.vocabulary.codes_of("x").orderBy("code").collect()] == orders[kept]
+
+
 def test_misuse_is_rejected(spark):
     with pytest.raises(ValueError, match="Unknown encoding mode"):
         CategoricalEncoder.in_mode("hashing", ["x"])
