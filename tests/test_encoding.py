@@ -102,6 +102,26 @@ def test_joint_order_holds_for_null_and_repeated_ids_and_an_empty_table(spark, m
         assert [row.level for row in encoder.vocabulary.codes_of("x").orderBy("code").collect()] == orders[kept]
 
 
+def test_rows_are_shuffled_with_the_codes_of_other_columns_in_place_of_their_text(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_INLINE_LEVELS", 3)
+    rows = [
+        (i % 25 or None, f"s{i}" if i % 9 else None, i % 17, f"m{i % 6}" if i else "", ["a", "", None][i % 3])
+        for i in range(30)
+    ]
+    table = table_of(spark, rows + rows[:4], "id int, seller string, street int, model string, tone string")
+    encoder = CategoricalEncoder(label=["seller", "street", "model"], one_hot=["tone"]).fit(table.where("id < 20"))
+    without_shuffle = encoder.transform(table).collect()
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", encoder.vocabulary.domain_of("model").n_bytes)
+    encoded = encoder.transform(table)
+    node, carried = encoded._jdf.queryExecution().optimizedPlan(), []
+    while node.children().nonEmpty():
+        is_join, node = node.nodeName() == "Join", node.children().head()
+        if is_join and "_salt" in (columns := set(node.schema().fieldNames())):
+            carried.append(columns - {"id", "_salt"})
+    assert carried == [{"_code0", "_level1", "_code2", "_code3"}, {"_level0", "_level1", "_code2", "_code3"}]
+    assert sorted(encoded.collect(), key=str) == sorted(without_shuffle, key=str)
+
+
 def test_misuse_is_rejected(spark):
     with pytest.raises(ValueError, match="Unknown encoding mode"):
         CategoricalEncoder.in_mode("hashing", ["x"])
